@@ -39,17 +39,26 @@ def differences(values: Column) -> Column:
     return F.array_compact(F.zip_with(after(values, 1), values, lambda new, old: new - old))
 
 
+def centre(values: Column) -> Column:
+    """The mean, but without rounding error if the values are all equal."""
+    least = F.array_min(values)
+    return F.when(least == F.array_max(values), least).otherwise(mean(values))
+
+
 def deviations(values: Column) -> Column:
-    """Distances from the mean; exactly zero throughout if the values are all equal."""
+    """Distances from the mean; exactly zero throughout for a constant series."""
 
     def from_centre(bound: Column) -> Column:
-        least = F.array_min(bound)
-        centre = F.when(least == F.array_max(bound), least).otherwise(mean(bound))
-        return _let(centre, lambda middle: F.transform(bound, lambda value: value - middle))
+        return _let(centre(bound), lambda middle: F.transform(bound, lambda value: value - middle))
 
     return _let(values, from_centre)
 
 
+def variance(values: Column) -> Column:
+    """The population variance, null if there are no values."""
+    return mean(F.transform(deviations(values), lambda deviation: deviation * deviation))
+
+
 def _lagged_products(centred: Column, lags: int) -> Column:
     every_lag = F.sequence(F.lit(0), F.lit(lags))
     return F.transform(every_lag, lambda lag: dot(centred, after(centred, lag)))

@@ -6,11 +6,18 @@ whole block. Values before the first period count as zero. The model is
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+# A fit ends after this many steps, or once a step changes the error by less than this share.
+NEWTON_STEPS, SETTLED = 8, 1e-4
+
+# Keeps a step finite where AR and MA terms cancel each other.
+DAMPING = 1e-4
 
-NEWTON_STEPS = 8
-SETTLED = 1e-4
 STABILITY_LIMIT = 0.995
 STARTING_PERIODS = 13
+
+# Keeps the AICc of a perfect fit finite.
 LEAST_VARIANCE = 1e-24
 
 
@@ -19,29 +26,24 @@ def candidate_orders(max_order: int) -> list[tuple[int, int]]:
     return [(p, size - p) for size in range(max_order + 1) for p in range(size + 1)]
 
 
-def lagged(x: np.ndarray, lag: int) -> np.ndarray:
-    """``x`` moved ``lag`` periods later."""
-    moved = np.zeros_like(x)
-    moved[lag:] = x[: max(len(x) - lag, 0)]
-    return moved
-
-
 def convolve(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Multiply ``x`` by the lag polynomial ``1 + weights[0] B + weights[1] B^2 + ...``."""
-    result = x.copy()
-    for lag, weight in enumerate(weights, 1):
-        result[lag:] += weight * x[:-lag]
-    return result
+    return x + np.einsum("lts,ls->ts", _lags(x, len(weights)), weights)
 
 
 def deconvolve(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The inverse of :func:`convolve`."""
-    result = x.copy()
-    rows, factors = list(result), list(enumerate(weights, 1))
-    for t, row in enumerate(rows):
-        for lag, weight in factors[:t]:
-            row -= weight * rows[t - lag]
-    return result
+    reach = len(weights)
+    result = np.concatenate([x, np.zeros((reach, x.shape[1]))])
+    for t in range(len(x)):
+        result[t + 1 : t + 1 + reach] -= weights * result[t]
+    return result[: len(x)]
+
+
+def _lags(x: np.ndarray, count: int) -> np.ndarray:
+    """``x`` moved 1 to ``count`` periods later, by lag, time and series."""
+    padded = np.concatenate([np.zeros((count, x.shape[1])), x])
+    return sliding_window_view(padded, len(x), axis=0)[::-1][1:].transpose(0, 2, 1)
 
 
 def innovations(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
@@ -67,25 +69,26 @@ def is_stable(ar: np.ndarray) -> np.ndarray:
     return stable
 
 
-def fit_arma(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Improve stable starting values by damped Gauss-Newton steps on the squared innovations.
+def fit_arma(x: np.ndarray, start: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Improve stable coefficients by damped Gauss-Newton steps on the squared innovations.
 
-    A step is taken only where it lowers the error and keeps the model stationary and invertible.
-    Returns ``ar``, ``ma`` and the sum of squared innovations.
+    ``start`` holds equally many AR and MA rows, and ``free`` says which of them a series has. A step
+    is taken only where it lowers the error and keeps the model stationary and invertible. Returns
+    the coefficients and the sum of squared innovations.
     """
-    p, q = len(ar), len(ma)
-    best = np.vstack([ar, ma])
-    errors = innovations(x, ar, ma)
+    best = start.copy()
+    errors = innovations(x, *np.split(best, 2))
     sse = (errors**2).sum(axis=0)
     reach = np.ones_like(sse)
     live = np.flatnonzero(sse > 0)
     for _ in range(NEWTON_STEPS):
         if not len(live):
             break
-        trial = best[:, live] + reach[live] * _newton_step(errors[:, live], best[:, live], p, q)
-        allowed = is_stable(trial[:p]) & is_stable(-trial[p:])
-        trial = np.where(allowed, trial, best[:, live])
-        trial_errors = innovations(x[:, live], trial[:p], trial[p:])
+        now = best.take(live, axis=1)
+        trial = now + reach[live] * _newton_step(errors.take(live, axis=1), now, free[:, live])
+        ar, ma = np.split(trial, 2)
+        allowed = is_stable(ar) & is_stable(-ma)
+        trial_errors = innovations(x.take(live, axis=1), ar * allowed, ma * allowed)
         gain = 1 - (trial_errors**2).sum(axis=0) / sse[live]
         better = allowed & (gain > 0)
         moved = live[better]
@@ -93,25 +96,23 @@ def fit_arma(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray,
         sse[moved] *= 1 - gain[better]
         reach[live] = np.where(better, np.minimum(2 * reach[live], 1), reach[live] / 3)
         live = live[~allowed | (np.abs(gain) > SETTLED)]
-    return best[:p], best[p:], sse
+    return best, sse
 
 
-def _newton_step(errors: np.ndarray, coefficients: np.ndarray, p: int, q: int) -> np.ndarray:
-    by_ar = deconvolve(errors, -coefficients[:p])
-    by_ma = deconvolve(errors, coefficients[p:])
-    slopes = [lagged(by_ar, i + 1) for i in range(p)] + [lagged(by_ma, j + 1) for j in range(q)]
-    slopes = np.stack(slopes)
-    curvature = np.einsum("its,jts->sij", slopes, slopes)
-    curvature += 1e-4 * (errors**2).sum(axis=0)[:, None, None] * np.eye(p + q)
-    gradient = np.einsum("its,ts->si", slopes, errors)
-    return np.linalg.solve(curvature, gradient[..., None])[..., 0].T
+def _newton_step(errors: np.ndarray, coefficients: np.ndarray, free: np.ndarray) -> np.ndarray:
+    ar, ma = np.split(coefficients, 2)
+    slopes = np.concatenate([_lags(deconvolve(errors, side), len(side)) for side in (-ar, ma)])
+    curvature = np.einsum("its,jts->ijs", slopes, slopes) * free * free[:, None]
+    curvature += DAMPING * (errors**2).sum(axis=0) * np.eye(len(free))[..., None]
+    gradient = np.einsum("its,ts->is", slopes, errors) * free
+    return np.linalg.solve(curvature.T, gradient.T[..., None])[..., 0].T
 
 
 def search_orders(u: np.ndarray, d: np.ndarray, max_order: int, other_terms: int) -> dict:
     """Stepwise search for the ARMA orders of ``u``, differenced ``d`` times, with the least AICc.
 
-    Starting from white noise, each step adds one term of either kind to the best model so far, for
-    as long as that helps. Every candidate is scored on all of the series' periods. ``aicc`` follows
+    Starting from white noise, each step tries one more term of either kind, for as long as that
+    helps. Every candidate is scored on all of the series' periods. ``aicc`` follows
     :func:`candidate_orders` and is infinite for the orders that were not tried.
     """
     known = ~np.isnan(u)
@@ -129,15 +130,21 @@ def search_orders(u: np.ndarray, d: np.ndarray, max_order: int, other_terms: int
     orders = candidate_orders(max_order)
     scores = np.full((len(orders), len(d)), np.inf)
     scores[0] = aicc((x**2).sum(axis=0), n, 0)
-    ar, ma = np.zeros((2, len(orders), max_order, len(d)))
-    for at, (p, q) in enumerate(orders[1:], 1):
-        leader = scores[: orders.index((0, p + q))].argmin(axis=0)
-        parents = [orders.index(order) for order in [(p - 1, q), (p, q - 1)] if order in orders]
-        some = np.flatnonzero(np.isin(leader, parents))
-        fitted = fit_arma(x[:, some], ar[leader[some], :p, some].T, ma[leader[some], :q, some].T)
-        ar[at][:p, some], ma[at][:q, some], sse = fitted
-        scores[at, some] = aicc(sse, n[some], p + q)
-
-    best, series = scores.argmin(axis=0), np.arange(len(d))
-    p, q = np.array(orders, dtype=np.int32)[best].T
-    return {"p": p, "q": q, "ar": ar[best, :, series].T, "ma": ma[best, :, series].T, "aicc": scores}
+    p, q = np.zeros((2, len(d)), dtype=np.int32)
+    ar, ma = np.zeros((2, max_order, len(d)))
+    improving = np.arange(len(d))
+    for order in range(1, max_order + 1):
+        series = np.tile(improving, 2)
+        tried_p = p[series] + np.repeat([0, 1], len(improving))
+        lags = np.arange(order)[:, None]
+        free = np.vstack([lags < tried_p, lags < order - tried_p])
+        start = np.vstack([ar[:order], ma[:order]]).take(series, axis=1)
+        fitted, sse = fit_arma(x.take(series, axis=1), start, free)
+        place = orders.index((0, order)) + tried_p
+        scores[place, series] = aicc(sse, n[series], order)
+
+        won = scores.argmin(axis=0)[series] == place
+        improving = series[won]
+        p[improving], q[improving] = tried_p[won], order - tried_p[won]
+        ar[:order, improving], ma[:order, improving] = np.split(fitted[:, won], 2)
+    return {"p": p, "q": q, "ar": ar, "ma": ma, "aicc": scores}

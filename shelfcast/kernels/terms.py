@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,9 @@ from shelfcast.kernels.arma import innovations, with_unit_roots
 ALWAYS = "always"
 LEAST_REPEATS = 2
 
+# Zeros before a series' first sale are ignored, as long as this much history remains.
+LEAST_HISTORY_DAYS = 3 * 364
+
 # Optional terms stay if their joint test statistic is this many standard deviations above chance.
 EVIDENCE = 2.33
 
@@ -28,7 +32,7 @@ class Season(NamedTuple):
 
 
 class Design(NamedTuple):
-    """Regression terms by time, term and series.
+    """Regression terms by time, series and term.
 
     ``parts`` names the component that each term adds to. Terms of one of the ``groups`` are kept
     or dropped together.
@@ -38,9 +42,8 @@ class Design(NamedTuple):
     parts: np.ndarray
     groups: np.ndarray
 
-    def part(self, beta: np.ndarray, *names: str) -> np.ndarray:
-        chosen = np.isin(self.parts, names) if names else slice(None)
-        return np.einsum("tks,ks->ts", self.values[:, chosen], beta[chosen])
+    def part(self, beta: np.ndarray, name: str) -> np.ndarray:
+        return _predict(self.values, beta * (self.parts == name))
 
 
 @dataclass(frozen=True)
@@ -51,43 +54,63 @@ class CalendarTerms:
     seasons: Sequence[Season]
     holidays: Sequence[Sequence[int]]
     holiday_window: int
+    from_opening: bool
+
+    def learned_periods(self, y: np.ndarray) -> np.ndarray:
+        """Which values to fit. The last period always counts, so that no series is left empty."""
+        known = ~np.isnan(y)
+        if self.from_opening:
+            early = slice(-(LEAST_HISTORY_DAYS // self.step))
+            known[early] &= np.logical_or.accumulate(np.abs(y[early]) > 0)
+        known[-1] = True
+        return known
 
     def design(self, known: np.ndarray, last_day: np.ndarray, x: Sequence, ahead: int) -> Design:
-        """The terms over the history and ``ahead`` more periods, in which ``x`` counts as zero."""
-        history, n = len(known), known.sum(axis=0)
-        offsets = np.arange(1 - history, ahead + 1)[:, None]
+        """The terms over the history and ``ahead`` more periods, in which ``x`` counts as zero.
+
+        A season or holiday that a series has not lived through twice is zero for that series.
+        """
+        offsets = np.arange(1 - len(known), ahead + 1)[:, None]
         last_days, own = np.unique(last_day, return_inverse=True)
         days = last_days + self.step * offsets
+        n = known.sum(axis=0)
 
-        terms = [("regressor", ALWAYS, np.pad(np.nan_to_num(v), [(0, ahead), (0, 0)])) for v in x]
-        terms += [("level", ALWAYS, 1.0), ("level", "trend", offsets / n + 1)]
+        terms = [("level", ALWAYS, np.ones(days.shape), n > 0)]
         for name, cycle, harmonics in self.seasons:
-            repeats = n * self.step >= LEAST_REPEATS * cycle
-            for harmonic in range(1, harmonics + 1):
-                for wave in (np.sin, np.cos):
-                    values = wave(2 * np.pi * harmonic * days / cycle)[:, own] * repeats
-                    terms.append((name, f"{name} {harmonic}", values))
-        for dates in self.holidays:
-            for shift in range(-self.holiday_window, self.holiday_window + 1):
-                start = days - shift * self.step
-                hit = np.searchsorted(dates, start + self.step) > np.searchsorted(dates, start)
-                repeats = (hit[:history, own] & known).sum(axis=0) >= LEAST_REPEATS
-                part = "window" if shift else "regional"
-                terms.append((part, f"holiday {shift}", hit[:, own] & repeats))
-
-        active = np.pad(known, [(0, ahead), (0, 0)], constant_values=True)
-        parts, groups, columns = zip(*terms)
-        values = np.empty((len(active), len(terms), len(n)))
-        for at, column in enumerate(columns):
-            np.multiply(column, active, out=values[:, at])
-        return Design(values, np.array(parts), np.array(groups))
+            repeated = n * self.step >= LEAST_REPEATS * cycle
+            for harmonic, wave in product(range(1, harmonics + 1), [np.sin, np.cos]):
+                values = wave(2 * np.pi * harmonic * days / cycle)
+                terms.append((name, f"{name} {harmonic}", values, repeated))
+        shifts = range(-self.holiday_window, self.holiday_window + 1)
+        for dates, shift in product(self.holidays, shifts):
+            start = days - shift * self.step
+            hit = np.searchsorted(dates, start + self.step) > np.searchsorted(dates, start)
+            repeated = (hit[: len(known), own] & known).sum(axis=0) >= LEAST_REPEATS
+            terms.append(("window" if shift else "regional", f"holiday {shift}", hit, repeated))
+        parts, groups, shared, usable = zip(*terms)
+
+        values = np.zeros((len(days), len(n), len(x) + 1 + len(terms)))
+        for at, regressor in enumerate(x):
+            values[: len(known), :, at] = np.nan_to_num(regressor)
+        values[..., len(x)] = offsets / n + 1
+        values[..., len(x) + 1 :] = np.stack(shared, axis=-1).take(own, axis=1)
+        values[..., len(x) + 1 :] *= np.stack(usable, axis=-1)
+        values[: len(known)][~known] = 0
+        return Design(
+            values,
+            np.array(len(x) * ["regressor"] + ["level", *parts]),
+            np.array(len(x) * [ALWAYS] + ["trend", *groups]),
+        )
+
+
+def _predict(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    return np.einsum("tsk,sk->ts", x, beta)
 
 
 def shrunken_fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Least squares that drops each group without evidence and shrinks the rest as James-Stein."""
-    by_series = np.ascontiguousarray(x.transpose(2, 0, 1))
-    gram = by_series.transpose(0, 2, 1) @ by_series
-    moments = np.einsum("tks,ts->sk", x, y)
+    gram = x.transpose(1, 2, 0) @ x.transpose(1, 0, 2)
+    moments = np.einsum("tsk,ts->sk", x, y)
     size, identity = np.einsum("skk->sk", gram), np.eye(len(groups))
     kept = size > 0
 
@@ -99,7 +122,7 @@ def shrunken_fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, groups: np.ndarray
     penalty = np.tile(np.where(groups == ALWAYS, NO_PENALTY, TRIAL_PENALTY), (len(n), 1))
     solver = inverse(penalty)
     beta = np.einsum("sjk,sk->sj", solver, moments)
-    sse = ((y - np.einsum("tks,ks->ts", x, beta.T.copy())) ** 2).sum(axis=0)
+    sse = ((y - _predict(x, beta)) ** 2).sum(axis=0)
     noise = sse / np.maximum(n - kept.sum(axis=1), 1)
     variance = noise[:, None] * np.einsum("sjk,sjk->sj", solver @ gram, solver)
     strength = np.divide(beta**2, variance, out=np.zeros_like(beta), where=variance > 0)
@@ -110,7 +133,7 @@ def shrunken_fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, groups: np.ndarray
         needed = EVIDENCE * np.sqrt(2 / count)
         kept[:, members] &= (excess > needed)[:, None]
         penalty[:, members] = (1 / np.maximum(excess, needed) + TRIAL_PENALTY**2)[:, None]
-    return np.einsum("sjk,sk->js", inverse(penalty), moments).copy()
+    return np.einsum("sjk,sk->sj", inverse(penalty), moments)
 
 
 def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -120,11 +143,11 @@ def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def remove_calendar(terms: CalendarTerms, y: np.ndarray, last_day: np.ndarray, *x) -> dict:
     """What the regressors, seasons and holidays leave of ``y``; any trend stays in."""
-    known, y = ~np.isnan(y), np.nan_to_num(y)
+    known, y = terms.learned_periods(y), np.nan_to_num(y)
     design = terms.design(known, last_day, x, ahead=0)
     beta = shrunken_fit(design.values, y, known.sum(axis=0), design.groups)
-    beta[design.groups == "trend"] = 0
-    return {"u": np.where(known, _without_dust(y - design.part(beta), y), np.nan)}
+    rest = y - _predict(design.values, beta * (design.groups != "trend"))
+    return {"u": np.where(known, _without_dust(rest, y), np.nan)}
 
 
 def fit_jointly(
@@ -141,15 +164,18 @@ def fit_jointly(
 
     Components cover the history and the horizon. ``base`` is level, trend and ARIMA errors.
     """
-    known, y = ~np.isnan(y), np.nan_to_num(y)
+    known, y = terms.learned_periods(y), np.nan_to_num(y)
     history, n = len(y), known.sum(axis=0)
     arma_terms = np.count_nonzero(ar, axis=0) + np.count_nonzero(ma, axis=0)
     ar = with_unit_roots(ar, d)
     design = terms.design(known, last_day, x, horizon)
-    whitened = innovations(design.values[:history], ar, ma)
+    past = design.values[:history]
+    filters = (side.repeat(past.shape[-1], axis=1) for side in (ar, ma))
+    whitened = innovations(past.reshape(history, -1), *filters).reshape(past.shape)
     beta = shrunken_fit(whitened, innovations(y, ar, ma), n, design.groups)
-    errors = innovations(_without_dust(y - design.part(beta)[:history], y), ar, ma)
-    sigma2 = (errors**2).sum(axis=0) / np.maximum(n - np.count_nonzero(beta, axis=0) - arma_terms, 1)
+    errors = innovations(_without_dust(y - _predict(past, beta), y), ar, ma)
+    freedom = n - np.count_nonzero(beta, axis=1) - arma_terms
+    sigma2 = (errors**2).sum(axis=0) / np.maximum(freedom, 1)
 
     def respond(shocks: np.ndarray, periods: int) -> np.ndarray:
         """Run the ARIMA model forwards, with no further shocks after the given ones."""
@@ -161,8 +187,8 @@ def fit_jointly(
     active = np.pad(known, [(0, horizon), (0, 0)], constant_values=True)
     psi = respond(np.ones((1, len(n))), horizon)
     return {
-        "effects": beta[: len(x)],
         "sigma2": sigma2,
+        "effects": beta[:, : len(x)].T,
         "se_path": np.sqrt(sigma2 * (psi**2).cumsum(axis=0)),
         "errors": np.where(known, errors, np.nan),
         **{name: np.where(active, values, np.nan) for name, values in components.items()},

@@ -2,8 +2,8 @@
 
 The fit is one Spark stage after the panel has been spread by series:
 
-1. windows mask the time before a series opened, and take out its spikes and level shifts;
-2. each series is packed into a row, and its regressors, seasons and holidays are regressed out;
+1. windows take spikes and level shifts out of each series;
+2. the series is packed into a row, and its regressors, seasons and holidays are regressed out;
 3. KPSS tests on what is left choose the number of differences;
 4. a stepwise AICc search chooses the ARMA orders;
 5. the regression is fitted again under those errors and projected over the horizon.
@@ -14,7 +14,7 @@ A series that is too short, constant, broken or numerically hopeless falls back
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,10 @@ from shelfcast.kernels.arma import candidate_orders, search_orders
 from shelfcast.kernels.blocks import series_udf
 from shelfcast.kernels.terms import CalendarTerms, Season, fit_jointly, remove_calendar
 from shelfcast.models.forecasting import beta_map, part_name
-from shelfcast.models.regression import with_residuals
+from shelfcast.models.regression import effect_name, with_effects
 from shelfcast.operators.decomposition import adjust_level_shifts, clean_spikes
 from shelfcast.operators.panels import named, pack, spread_series
-from shelfcast.series import WEEKLY, SeriesSpec
+from shelfcast.series import DAY, WEEKLY, SeriesSpec
 
 YEAR_DAYS = 365.25
 SEASONS = (
@@ -37,12 +37,8 @@ SEASONS = (
     Season("weekly", 7, harmonics=3),
 )
 
-FITTED, FALLBACK = "fitted", "fallback"
 LEAST_PERIODS = 20
 
-# Zeros before a series' first sale are ignored, as long as this much history remains.
-LEAST_HISTORY_DAYS = 3 * 364
-
 # Spikes and shifts must be plainer here than in a report, because the season is still in the data
 # and a false finding harms the forecast. Sales among mostly empty periods are not spikes.
 SPIKE_WIDTH, SPIKE_SIGMAS, SPIKE_BUSY_SHARE = 6, 6, 0.75
@@ -63,7 +59,7 @@ class AutoArima:
         holiday_window: periods on either side of a holiday that may get effects of their own.
         seasons: cycles to look for; those that the panel's step cannot show are skipped.
         max_order: the greatest ``p + q``.
-        clean: whether to mask the time before opening and take out spikes and level shifts.
+        clean: whether to take out spikes and level shifts and to skip the time before opening.
     """
 
     spec: SeriesSpec = WEEKLY
@@ -75,58 +71,51 @@ class AutoArima:
     clean: bool = True
 
     def fit(self, panel: DataFrame, horizon: int) -> DataFrame:
-        """The model table: orders, coefficients and paths for ``horizon`` periods per series.
+        """The model table: status, orders, coefficients and ``horizon``-long paths per series.
 
         ``seasonal_path`` and ``regional_path`` are shares of ``base_path``, kept to explain it.
+        ``last_value`` and ``mean_value`` are the naive forecasts that the model should beat.
         """
-        fits = self._fit_series(panel, horizon)
-        nothing, zeros = F.array().cast("array<double>"), F.array_repeat(F.lit(0.0), horizon)
-
-        def ahead(*components: str) -> Column:
-            summed = zeros
-            for name in components:
-                part = F.slice(F.col("fit")[name], -horizon, horizon)
-                summed = F.zip_with(summed, part, lambda a, b: a + b)
-            return summed
-
-        variance = sequences.mean(F.transform(sequences.deviations(_observed()), lambda e: e * e))
-        everything = ahead("base", "regional", "window", *self._season_names)
+        zeros = f"array_repeat(0d, {horizon})"
+
+        def ahead(*components: str) -> str:
+            parts = [f"element_at(fit.`{name}`, back)" for name in components]
+            return f"transform(sequence(-{horizon}, -1), back -> {' + '.join([*parts, '0d'])})"
+
         columns = {
-            "status": _or_fallback(F.lit(FITTED), FALLBACK),
+            "status": _fitted_or("'fitted'", "'fallback'"),
             "n_obs": F.size("y"),
             "last_period": F.col("last_period"),
             "last_value": F.element_at("y", -1),
-            "mean_value": _mean(),
-            "p": _or_fallback(F.col("search.p"), 0),
-            "d": _or_fallback(F.col("d"), 0),
-            "q": _or_fallback(F.col("search.q"), 0),
-            "ar": _or_fallback(F.slice("search.ar", 1, F.col("search.p")), nothing),
-            "ma": _or_fallback(F.slice("search.ma", 1, F.col("search.q")), nothing),
-            "aicc": _or_fallback(F.array_min("search.aicc"), None),
-            "sigma2": _or_fallback(F.col("fit.sigma2"), F.coalesce(variance, F.lit(0.0))),
+            "mean_value": F.col("mean_value"),
+            "p": _fitted_or("search.p", "0"),
+            "d": _fitted_or("d", "0"),
+            "q": _fitted_or("search.q", "0"),
+            "ar": _fitted_or("slice(search.ar, 1, search.p)", "array()"),
+            "ma": _fitted_or("slice(search.ma, 1, search.q)", "array()"),
+            "aicc": _fitted_or("array_min(search.aicc)", "NULL"),
+            "sigma2": _fitted_or("fit.sigma2", "variance"),
             "seasons": self._detected_seasons(),
-            "beta": beta_map(self._effects()),
-            "base_path": _or_fallback(everything, F.array_repeat(_mean(), horizon)),
-            "seasonal_path": _or_fallback(ahead(*self._season_names), zeros),
-            "regional_path": _or_fallback(ahead("regional", "window"), zeros),
+            "beta": self._beta(),
+            "base_path": _fitted_or(ahead(*self._components), f"array_repeat(mean_value, {horizon})"),
+            "se_path": _fitted_or("fit.se_path", f"array_repeat(sqrt(variance), {horizon})"),
+            "seasonal_path": _fitted_or(ahead(*self._season_names), zeros),
+            "regional_path": _fitted_or(ahead("regional", "window"), zeros),
         }
-        se_path = _or_fallback(F.col("fit.se_path"), F.array_repeat(F.sqrt("sigma2"), horizon))
-        return fits.withColumns(columns).select(*self.spec.keys, *columns, se_path.alias("se_path"))
+        return self._fitted(self._packed(panel), horizon).select(*self.spec.keys, *named(columns))
 
     def candidates(self, panel: DataFrame) -> DataFrame:
         """One row per series and order that the search tried, with ``aicc`` and ``is_chosen``."""
         p, q = (F.lit(list(orders)) for orders in zip(*candidate_orders(self.max_order)))
         scored = F.arrays_zip(p.alias("p"), q.alias("q"), F.col("search.aicc").alias("aicc"))
-        rows = self._search(panel).select("*", F.inline(scored))
-        tried = _or_fallback(F.col("aicc") < float("inf"), F.col("p") + F.col("q") == 0)
-        won = (F.col("p") == F.col("search.p")) & (F.col("q") == F.col("search.q"))
-        return rows.where(tried).select(
+        rows = self._searched(self._packed(panel)).select("*", F.inline(scored))
+        return rows.where(_fitted_or("aicc < double('inf')", "p + q = 0")).select(
             *self.spec.keys,
             "p",
-            _or_fallback(F.col("d"), 0).alias("d"),
+            _fitted_or("d", "0").alias("d"),
             "q",
-            _or_fallback(F.col("aicc"), None).alias("aicc"),
-            _or_fallback(won, True).alias("is_chosen"),
+            _fitted_or("aicc", "NULL").alias("aicc"),
+            _fitted_or("p = search.p AND q = search.q", "true").alias("is_chosen"),
         )
 
     def decompose(self, panel: DataFrame) -> DataFrame:
@@ -137,106 +126,104 @@ class AutoArima:
         ``step_part`` is how far the level then lay from that. ``expected`` is the one-step
         prediction of the value, which foresees neither a spike nor a shift; ``sigma`` is its error.
         """
-        spec, n = self.spec, F.size("y")
-
-        def past(name: str) -> Column:
-            """A fitted array over the history, with zeros for the time before the series opened."""
-            known = F.size("fit.errors")
-            fitted = F.slice(F.col("fit")[name], 1, known)
-            return F.concat(F.array_repeat(F.lit(0.0), n - known), fitted).alias(name)
-
-        components = ["base", "errors", "regional", "window", *self._season_names]
-        arrays = ["at", "original", "y", "spike", "step", "shift", *self.regressors]
-        series = self._fit_series(panel, horizon=1).select(
-            *spec.keys,
+        detail = ["original", "spike", "step", "shift"]
+        before_opening = "array_repeat(double(NULL), size(y) - size(fit.errors))"
+        fitted = (
+            F.expr(f"concat({before_opening}, slice(fit.`{name}`, 1, size(fit.errors))) AS `{name}`")
+            for name in ["errors", *self._components]
+        )
+        periods = self._fitted(self._packed(panel, *detail), horizon=1).select(
+            *self.spec.keys,
             "is_fitted",
+            _fitted_or("0d", "mean_value").alias("level"),
+            _fitted_or("sqrt(fit.sigma2)", "sqrt(variance)").alias("sigma"),
             self._detected_seasons().alias("seasons"),
-            beta_map(self._effects()).alias("beta"),
-            F.sqrt("fit.sigma2").alias("sigma"),
-            _mean().alias("mean"),
-            F.arrays_zip(*arrays, *map(past, components)).alias("periods"),
+            self._beta().alias("beta"),
+            F.arrays_zip("periods", "y", *detail, *self.regressors, *fitted).alias("history"),
+        )
+        periods = periods.select("*", F.inline_outer("history")).withColumn(
+            "is_fitted", F.expr("is_fitted AND errors IS NOT NULL")
         )
-        y, mean = F.col("y"), F.col("mean")
-        shares = {f"{name}_part": F.col(name) for name in self._season_names}
-        shares |= {part_name(x): F.col("beta")[x] * F.col(x) + 0.0 for x in self.regressors}
-        shares |= {f"{name}_part": F.col(name) for name in ["regional", "window", "spike", "step"]}
-        unforeseen = F.col("errors") + F.col("spike") + F.col("shift")
-        return series.select("*", F.inline_outer("periods")).select(
-            F.col("at").alias(spec.time),
-            *spec.keys,
-            F.col("original").alias(spec.value),
+
+        parts = {f"{name}_part": f"`{name}`" for name in self._season_names}
+        parts |= {part_name(name): f"beta['{name}'] * `{name}` + 0" for name in self.regressors}
+        parts |= {f"{name}_part": f"`{name}`" for name in ["regional", "window", "spike", "step"]}
+        return periods.select(
+            F.col("periods").alias(self.spec.time),
+            *self.spec.keys,
+            F.col("original").alias(self.spec.value),
             "seasons",
-            _or_fallback(F.col("base") - F.col("errors"), mean).alias("trend"),
-            *named({name: _or_fallback(share, 0.0) for name, share in shares.items()}),
-            _or_fallback(F.col("errors"), y - mean).alias("residual"),
-            _or_fallback(y - unforeseen, mean).alias("expected"),
+            _fitted_or("base - errors", "level").alias("trend"),
+            *(_fitted_or(part, "0d").alias(name) for name, part in parts.items()),
+            _fitted_or("errors", "y - level").alias("residual"),
+            _fitted_or("y - errors - spike - shift", "level").alias("expected"),
             "sigma",
         )
 
-    @property
+    @cached_property
     def _terms(self) -> CalendarTerms:
-        epoch = date(1970, 1, 1)
+        epoch, step = date(1970, 1, 1), self.spec.step
         day_numbers = [
             sorted((day - epoch).days for day in days) for _, days in sorted(self.holidays.items())
         ]
-        step = self.spec.step
         visible = [season for season in self.seasons if season.days > 2 * season.harmonics * step]
-        return CalendarTerms(step, visible, day_numbers, self.holiday_window)
+        return CalendarTerms(step, visible, day_numbers, self.holiday_window, self.clean)
 
     @property
     def _season_names(self) -> list[str]:
         return [season.name for season in self._terms.seasons]
 
     @property
-    def _history(self) -> list[Column]:
+    def _components(self) -> list[str]:
+        """The fitted arrays that add up to a series without its regressors."""
+        return ["base", "regional", "window", *self._season_names]
+
+    @property
+    def _history(self) -> list[Column | str]:
         """The columns of a packed series that the regression kernels take."""
-        return [F.col("adjusted"), F.unix_date("last_period"), *map(F.col, self.regressors)]
+        return ["adjusted", F.unix_date("last_period"), *self.regressors]
 
-    def _effects(self) -> dict[str, Column]:
-        effects = F.col("fit.effects")
-        return {x: _or_fallback(F.get(effects, at), 0.0) for at, x in enumerate(self.regressors)}
+    def _beta(self) -> Column:
+        effects = (_fitted_or(f"fit.effects[{at}]", "0d") for at in range(len(self.regressors)))
+        return beta_map(dict(zip(self.regressors, effects)))
 
     def _detected_seasons(self) -> Column:
-        found = (
-            F.when(F.col("is_fitted") & (F.array_max(F.col("fit")[name]) > 0), name)
-            for name in self._season_names
-        )
-        return F.array_compact(F.array(*found).cast("array<string>"))
+        found = [f"if(array_max(fit.`{name}`) > 0, '{name}', NULL)" for name in self._season_names]
+        return _fitted_or(f"array_compact(array({', '.join(found)}))", "array()").cast("array<string>")
 
     def _cleaned(self, panel: DataFrame) -> DataFrame:
-        """Add ``spike``, ``shift``, ``step`` and the ``adjusted`` value, null before the opening.
+        """Add each period's ``spike``, its ``shift`` and its ``step`` from the latest level.
 
         The search runs on what the regressors leave, so that their effects are not taken for
-        spikes, and it spares the public holidays for the same reason.
+        spikes. For the same reason it spares the public holidays, and compares a day only with
+        others of its weekday.
         """
-        spec, time, y = self.spec, F.col(self.spec.time), F.col("y")
-        first_sale = F.min(F.when(y != 0, time)).over(spec.whole)
-        latest_start = F.date_sub(F.max(time).over(spec.whole), LEAST_HISTORY_DAYS)
-        opened = panel.withColumn("open", F.when(time >= F.least(first_sale, latest_start), y))
-
-        nearby = spec.ordered.rowsBetween(-SPIKE_WIDTH, SPIKE_WIDTH)
-        is_quiet = F.avg((F.col("open") != 0).cast("double")).over(nearby) <= SPIKE_BUSY_SHARE
-        rest = with_residuals(opened.withColumn("is_quiet", is_quiet), spec.of("open"), self.regressors)
-        exempt = F.col("is_quiet") | self._has_public_holiday(time)
-        rest = clean_spikes(rest, spec.of("residual"), SPIKE_WIDTH, SPIKE_SIGMAS, exempt)
-        rest = adjust_level_shifts(rest, spec.of("cleaned"), SHIFT_WIDTH, SHIFT_SIGMAS)
-
-        spike, step = F.col("residual") - F.col("cleaned"), F.col("cleaned") - F.col("adjusted")
-        return rest.withColumns(
-            {
-                "spike": F.coalesce(spike, F.lit(0.0)),
-                "step": F.coalesce(step, F.lit(0.0)),
-                "shift": F.col("shift_size"),
-                "adjusted": F.col("open") - spike - step,
-            }
+        spec = self.spec
+        selling = with_effects(
+            panel.withColumn("sold", F.nullifzero("y")), spec.of("sold"), self.regressors
+        )
+        effects = sum(F.col(effect_name(name)) * F.col(name) for name in self.regressors)
+        alike = (spec.split_by("weekday") if spec.step == DAY else spec).of("rest")
+        nearby = alike.around(SPIKE_WIDTH)
+        is_quiet = F.count("sold").over(nearby) <= SPIKE_BUSY_SHARE * F.count("*").over(nearby)
+        exempt = is_quiet | self._has_public_holiday()
+        return (
+            selling.withColumns({"rest": F.col("y") - effects, "weekday": F.weekday(spec.time)})
+            .transform(clean_spikes, alike, SPIKE_WIDTH, SPIKE_SIGMAS, exempt)
+            .transform(adjust_level_shifts, spec.of("cleaned"), SHIFT_WIDTH, SHIFT_SIGMAS)
+            .selectExpr(
+                "*", "rest - cleaned AS spike", "shift_size AS shift", "cleaned - adjusted AS step"
+            )
         )
 
-    def _has_public_holiday(self, time: Column) -> Column:
+    def _has_public_holiday(self) -> Column:
         days = {day for holiday in self._terms.holidays for day in holiday}
         starts = sorted({day - back for day in days for back in range(self.spec.step)})
-        return F.unix_date(time).isin(starts)
+        if not starts:
+            return F.lit(False)
+        return F.expr(f"unix_date(`{self.spec.time}`) IN ({', '.join(map(str, starts))})")
 
-    def _packed(self, panel: DataFrame) -> DataFrame:
+    def _packed(self, panel: DataFrame, *detail: str) -> DataFrame:
         """One row per series; ``is_fitted`` says whether it is unbroken, long enough and varies."""
         spec, value = self.spec, F.col(self.spec.value).cast("double")
         rows = spread_series(panel, spec).select(
@@ -245,59 +232,54 @@ class AutoArima:
             F.when(F.abs(value) < LARGEST_VALUE, value).alias("y"),
             *(F.col(name).cast("double") for name in self.regressors),
         )
-        untouched = dict.fromkeys(["spike", "step", "shift"], F.lit(0.0)) | {"adjusted": F.col("y")}
+        untouched = dict.fromkeys(["spike", "step", "shift"], F.lit(0.0))
         rows = self._cleaned(rows) if self.clean else rows.withColumns(untouched)
-        columns = {name: F.col(name) for name in ["original", "y", *untouched, *self.regressors]}
-        series = pack(rows, spec, at=F.col(spec.time), **columns)
-
-        grid = F.sequence(F.col("at")[0], "last_period", F.make_interval(days=F.lit(spec.step)))
-        unbroken = (F.col("at") == grid) & (F.size(_observed()) == F.size("y"))
-        varies = F.array_min("y") < F.array_max("y")
-        checked = series.withColumn("is_fitted", unbroken & varies & (F.size("y") >= LEAST_PERIODS))
-        harmless = F.array_repeat(F.lit(0.0), F.size("y"))
-        return checked.withColumn("adjusted", _or_fallback(F.col("adjusted"), harmless))
+        columns = {name: F.col(name) for name in ["y", *self.regressors, *detail]}
+        series = pack(rows, spec, adjusted=F.expr("y - spike - step"), **columns)
+
+        observed = F.array_compact("y")
+        is_fitted = F.expr(f"""
+            periods = sequence(periods[0], last_period, INTERVAL {spec.step} DAYS)
+            AND size(array_compact(y)) = size(y)
+            AND size(y) >= {LEAST_PERIODS}
+            AND array_min(y) < array_max(y)
+        """)
+        return series.withColumns(
+            {
+                "is_fitted": is_fitted,
+                "mean_value": F.zeroifnull(sequences.centre(observed)),
+                "variance": F.when(~is_fitted, F.zeroifnull(sequences.variance(observed))),
+            }
+        )
 
-    def _search(self, panel: DataFrame) -> DataFrame:
+    def _searched(self, series: DataFrame) -> DataFrame:
         """Packed series with their ``d`` and the result of their order ``search``."""
         remove = series_udf(partial(remove_calendar, self._terms), "u array<double>")
         search = series_udf(
             partial(search_orders, max_order=self.max_order, other_terms=len(self.regressors) + 1),
             "p int, q int, ar array<double>, ma array<double>, aicc array<double>",
         )
-        u = F.col("u")
-        d = sequences.differencing_order(sequences.kpss(u), sequences.kpss(sequences.differences(u)))
+        tests = map(sequences.kpss, [F.col("u"), sequences.differences(F.col("u"))])
         return (
-            self._packed(panel)
-            .withColumn("u", remove(*self._history)["u"])
-            .withColumn("d", d)
+            series.withColumn("u", remove(*self._history)["u"])
+            .withColumn("d", sequences.differencing_order(*tests))
             .withColumn("search", search("u", "d"))
         )
 
-    def _fit_series(self, panel: DataFrame, horizon: int) -> DataFrame:
-        """Searched series with their final ``fit``."""
+    def _fitted(self, series: DataFrame, horizon: int) -> DataFrame:
+        """Packed series with their ``search`` and their final ``fit``."""
         if horizon < 1:
             raise ValueError("the horizon must be at least one period")
-        arrays = ["se_path", "errors", "base", "regional", "window", *self._season_names]
-        fit = series_udf(
-            partial(fit_jointly, self._terms, horizon),
-            ", ".join(["effects array<double>, sigma2 double", *(f"{a} array<double>" for a in arrays)]),
-        )
-        fits = self._search(panel).withColumn(
-            "fit", fit("d", "search.ar", "search.ma", *self._history)
+        arrays = ["effects", "se_path", "errors", *self._components]
+        returns = ", ".join(["sigma2 double", *(f"`{name}` array<double>" for name in arrays)])
+        fit = series_udf(partial(fit_jointly, self._terms, horizon), returns)
+        return (
+            self._searched(series)
+            .withColumn("fit", fit("d", "search.ar", "search.ma", *self._history))
+            .withColumn("is_fitted", F.expr("is_fitted AND fit.sigma2 < double('inf')"))
         )
-        is_finite = F.col("fit.sigma2") < float("inf")
-        return fits.withColumn("is_fitted", F.col("is_fitted") & is_finite)
-
-
-def _or_fallback(fitted: Column, fallback: object) -> Column:
-    return F.when(F.col("is_fitted"), fitted).otherwise(fallback)
-
-
-def _observed() -> Column:
-    return F.array_compact("y")
 
 
-def _mean() -> Column:
-    """A packed series' mean; exactly its value if it is constant, and 0 if it has none."""
-    constant = F.when(F.array_min("y") == F.array_max("y"), F.array_min("y"))
-    return F.coalesce(constant, sequences.mean(_observed()), F.lit(0.0))
+def _fitted_or(fitted: str, fallback: str) -> Column:
+    """One SQL expression for fitted series and another for those that fall back."""
+    return F.expr(f"if(is_fitted, {fitted}, {fallback})")

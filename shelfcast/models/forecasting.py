@@ -16,7 +16,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import periods_between
 from shelfcast.series import SeriesSpec
 from shelfcast.sources.inputs import open_table
 from shelfcast.sources.schemas import checked
@@ -77,11 +76,12 @@ def forecast(
     """
     if horizon < 1:
         raise ValueError("the horizon must be at least one period")
-    first = periods_between("last_period", F.lit(start), spec.step) if start else F.lit(1)
+    days_ahead = F.datediff(F.lit(start), "last_period") if start else F.lit(spec.step)
+    first = (days_ahead / spec.step).cast("int")
     last = first + (horizon - 1)
-    steps = F.when((first >= 1) & (last <= F.size("base_path")), F.sequence(first, last)).otherwise(
-        F.raise_error(_about(spec, "the periods asked for lie outside the fitted horizon"))
-    )
+    covered = (days_ahead % spec.step == 0) & (first >= 1) & (last <= F.size("base_path"))
+    refusal = F.raise_error(_about(spec, "the periods asked for lie outside the fitted horizon"))
+    steps = F.when(covered, F.sequence(first, last)).otherwise(refusal)
     rows = models.withColumn("step", F.explode(steps)).withColumn(
         spec.time, F.date_add("last_period", F.col("step") * spec.step)
     )

@@ -24,14 +24,14 @@ def effect_name(regressor: str) -> str:
 
 def _moments(spec: SeriesSpec, regressors: Sequence[str]) -> dict[str, Column]:
     """Means and covariances over the periods with a value. The value has the last index."""
-    y = F.col(spec.value).cast("double")
-    terms = [*(F.when(y.isNotNull(), F.col(name).cast("double")) for name in regressors), y]
-    moments = {"_low": F.min(y), "_high": F.max(y)}
+    y = f"double(`{spec.value}`)"
+    terms = [*(f"nvl2({y}, double(`{name}`), NULL)" for name in regressors), y]
+    moments = {"_low": f"min({y})", "_high": f"max({y})"}
     for i, term in enumerate(terms):
-        moments[f"_mean{i}"] = F.avg(term)
+        moments[f"_mean{i}"] = f"avg({term})"
         for j in range(i, len(terms)):
-            moments[f"_cov{i}_{j}"] = F.covar_pop(term, terms[j])
-    return moments
+            moments[f"_cov{i}_{j}"] = f"covar_pop({term}, {terms[j]})"
+    return {name: F.expr(moment) for name, moment in moments.items()}
 
 
 def _solve(moments: DataFrame, regressors: Sequence[str]) -> DataFrame:
@@ -39,22 +39,18 @@ def _solve(moments: DataFrame, regressors: Sequence[str]) -> DataFrame:
     k = len(regressors)
     cells = {(i, j): f"_cov{min(i, j)}_{max(i, j)}" for i in range(k) for j in range(k + 1)}
     for at in range(k):
-        pivot = F.col(cells[at, at])
-        independent = pivot > REDUNDANT_BELOW * F.col(f"_cov{at}_{at}")
-        swept = {}
+        pivot, swept = cells[at, at], {}
         for j in range(at + 1, k + 1):
-            ratio = F.when(independent, F.col(cells[at, j]) / pivot).otherwise(0.0)
+            ratio = f"if({pivot} > {REDUNDANT_BELOW} * _cov{at}_{at}, {cells[at, j]} / {pivot}, 0)"
             for i in range(k):
-                swept[i, j] = ratio if i == at else F.col(cells[i, j]) - F.col(cells[i, at]) * ratio
+                swept[i, j] = ratio if i == at else f"{cells[i, j]} - {cells[i, at]} * {ratio}"
         cells = {(i, j): f"_step{at}_{i}_{j}" for i, j in swept}
-        moments = moments.withColumns({cells[cell]: value for cell, value in swept.items()})
+        moments = moments.selectExpr("*", *(f"{swept[cell]} AS {cells[cell]}" for cell in swept))
 
-    effects = [F.col(cells[i, k]) for i in range(k)]
-    mean = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(F.col(f"_mean{k}"))
-    intercept = mean - sum(effect * F.col(f"_mean{i}") for i, effect in enumerate(effects))
-    return moments.withColumns(
-        {"intercept": intercept, **dict(zip(map(effect_name, regressors), effects))}
-    )
+    mean = f"if(_low = _high, _low, _mean{k})"
+    intercept = " - ".join([mean, *(f"{cells[i, k]} * _mean{i}" for i in range(k))])
+    effects = (f"{cells[i, k]} AS `{effect_name(name)}`" for i, name in enumerate(regressors))
+    return moments.selectExpr("*", f"{intercept} AS intercept", *effects)
 
 
 def regressor_effects(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str]) -> DataFrame:
@@ -70,16 +66,21 @@ def regressor_effects(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[s
     return solved.select(*spec.keys, "intercept", *effects, r_squared.alias("r_squared"))
 
 
+def with_effects(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str]) -> DataFrame:
+    """Add to each row its series' ``intercept``, effects and ``largest`` absolute value."""
+    whole = spec.whole
+    moments = {name: moment.over(whole) for name, moment in _moments(spec, regressors).items()}
+    largest = F.expr("greatest(abs(_low), abs(_high)) AS largest")
+    solved = _solve(panel.withColumns(moments), regressors)
+    return solved.select(*panel.columns, "intercept", *map(effect_name, regressors), largest)
+
+
 def with_residuals(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str]) -> DataFrame:
     """Add to each row its series' ``intercept`` and effects, and its own ``residual``."""
-    moments = {name: term.over(spec.whole) for name, term in _moments(spec, regressors).items()}
-    solved = _solve(panel.withColumns(moments), regressors)
-    effects = [effect_name(name) for name in regressors]
-    fitted = F.col("intercept") + sum(F.col(e) * F.col(x) for e, x in zip(effects, regressors))
+    fitted = sum((F.col(effect_name(x)) * F.col(x) for x in regressors), F.col("intercept"))
     residual = F.col(spec.value).cast("double") - fitted
-    is_dust = F.abs(residual) <= DUST * F.greatest(F.abs("_low"), F.abs("_high"))
-    residual = F.when(is_dust, 0.0).otherwise(residual)
-    return solved.select(*panel.columns, "intercept", *effects, residual.alias("residual"))
+    residual = F.when(F.abs(residual) <= DUST * F.col("largest"), 0.0).otherwise(residual)
+    return with_effects(panel, spec, regressors).withColumn("residual", residual).drop("largest")
 
 
 def shared_term_effects(

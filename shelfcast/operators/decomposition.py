@@ -1,8 +1,8 @@
 """Taking spikes, level shifts and the season out of gap-free series.
 
 Each step is a set of windows over one series, so a chain of them runs without a shuffle once the
-panel is spread by series. The windows look ahead: cut off any holdout first. Values in whole cents
-keep sums exact, so that ties are real ties.
+panel is spread by series. The windows look ahead: cut off any holdout first. Values are doubles;
+in whole cents their sums are exact, so that ties are real ties.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ def _middle(ascending: str) -> Column:
 
 
 def clean_spikes(
-    panel: DataFrame, spec: SeriesSpec, width: int = 6, k: float = 3, exempt: Column | None = None
+    panel: DataFrame, spec: SeriesSpec, width: int = 6, k: float = 3, exempt: Column | bool = False
 ) -> DataFrame:
     """The Hampel filter: add ``local_median``, ``is_spike`` and the ``cleaned`` value.
 
@@ -30,20 +30,18 @@ def clean_spikes(
     either side of it, and is replaced by that median. ``exempt`` rows are left alone, and so are
     windows in which most values are equal, as in sparse series.
     """
-    value = F.col(spec.value).cast("double")
-    nearby = F.collect_list(value).over(spec.ordered.rowsBetween(-width, width))
-    median = F.col("local_median")
-    measured = (
-        panel.withColumn("_nearby", F.sort_array(nearby))
-        .withColumn("local_median", _middle("_nearby"))
-        .withColumn("_spread", F.sort_array(F.transform("_nearby", lambda v: F.abs(v - median))))
+    value, median = F.col(spec.value), F.col("local_median")
+    nearby = F.collect_list(value).over(spec.around(width))
+    measured = panel.withColumns({"_nearby": F.sort_array(nearby), "_exempt": F.lit(exempt)})
+    measured = measured.withColumn("local_median", _middle("_nearby")).withColumn(
+        "_spread", F.sort_array(F.transform("_nearby", lambda other: F.abs(other - median)))
     )
     distance = F.try_divide(F.abs(value - median), _middle("_spread"))
-    is_spike = F.coalesce(distance > round(k * SIGMA_PER_MAD, 12), F.lit(False))
-    return (
-        measured.withColumn("is_spike", is_spike if exempt is None else is_spike & ~exempt)
-        .withColumn("cleaned", F.when(F.col("is_spike"), median).otherwise(value))
-        .drop("_nearby", "_spread")
+    is_far = F.coalesce(distance > round(k * SIGMA_PER_MAD, 12), F.lit(False))
+    is_spike = is_far & ~F.col("_exempt")
+    cleaned = F.when(is_spike, median).otherwise(value)
+    return measured.withColumns({"is_spike": is_spike, "cleaned": cleaned}).drop(
+        "_nearby", "_exempt", "_spread"
     )
 
 
@@ -56,19 +54,13 @@ def adjust_level_shifts(
     before it. A shift is a gap of over ``k`` pooled standard deviations that no other such gap
     less than ``width`` periods away exceeds; of equal ones the earliest counts.
     """
-    value = F.col(spec.value).cast("double")
-    ahead = spec.ordered.rowsBetween(0, width - 1)
-    stretches = panel.withColumns(
-        {
-            "_sum": F.when(F.count(value).over(ahead) == width, F.sum(value).over(ahead)),
-            "_variance": F.var_pop(value).over(ahead),
-        }
-    )
-    jump = F.col("_sum") - F.lag("_sum", width).over(spec.ordered)
-    noise = F.sqrt((F.col("_variance") + F.lag("_variance", width).over(spec.ordered)) / 2)
-    candidates = stretches.withColumn(
-        "_jump", F.when(F.abs(jump) > k * width * noise, jump).otherwise(0.0)
-    )
+    value = F.col(spec.value)
+    ahead, behind = spec.ordered.rowsBetween(0, width - 1), spec.ordered.rowsBetween(-width, -1)
+    ends = F.lag(value, width).over(spec.ordered) + F.lead(value, width - 1).over(spec.ordered)
+    jump = F.sum(value).over(ahead) - F.sum(value).over(behind)
+    noise = F.sqrt((F.var_pop(value).over(ahead) + F.var_pop(value).over(behind)) / 2)
+    stands_out = ends.isNotNull() & (F.abs(jump) > k * width * noise)
+    candidates = panel.withColumn("_jump", F.when(stands_out, jump).otherwise(0.0))
 
     def strongest(start: int, end: int) -> Column:
         return F.max(F.abs("_jump")).over(spec.ordered.rowsBetween(start, end))
@@ -79,9 +71,8 @@ def adjust_level_shifts(
     shifts = candidates.withColumn("is_shift", F.coalesce(is_shift, F.lit(False)))
     taken = F.when(F.col("is_shift"), F.col("_jump")).otherwise(0.0)
     later = F.sum(taken).over(spec.whole) - F.sum(taken).over(spec.so_far)
-    return shifts.withColumns({"shift_size": taken / width, "adjusted": value + later / width}).drop(
-        "_sum", "_variance", "_jump"
-    )
+    rebased = shifts.withColumns({"shift_size": taken / width, "adjusted": value + later / width})
+    return rebased.drop("_jump")
 
 
 def seasonal_components(
@@ -92,7 +83,7 @@ def seasonal_components(
     The trend is a centred moving average over one period, null at either end. The seasonal value
     of a phase is its mean distance from the trend, shifted so that a period's values sum to zero.
     """
-    value, half = F.col(spec.value).cast("double"), period // 2
+    value, half = F.col(spec.value), period // 2
     running = F.sum(value).over(spec.so_far)
     # An even period has no middle, so its two outermost values count half each.
     outer_weight = 1.0 if period % 2 else 0.5

@@ -155,13 +155,11 @@ def at_cutoffs(
 
 
 def pack(panel: DataFrame, spec: SeriesSpec, **columns: Column) -> DataFrame:
-    """One row per series, with its ``last_period`` and each column as an array in time order."""
-    periods = F.sort_array(F.collect_list(F.struct(F.col(spec.time).alias("_at"), *named(columns))))
-    packed = panel.groupBy(*spec.keys).agg(
-        F.max(spec.time).alias("last_period"), periods.alias("_periods")
-    )
-    arrays = {name: F.col("_periods")[name] for name in columns}
-    return packed.select(*spec.keys, "last_period", *named(arrays))
+    """One row per series: its ``last_period``, and its ``periods`` and each column as an array."""
+    columns = {"periods": F.col(spec.time)} | columns
+    rows = F.sort_array(F.collect_list(F.struct(*named(columns))))
+    packed = panel.groupBy(*spec.keys).agg(F.max(spec.time).alias("last_period"), rows.alias("rows"))
+    return packed.select(*spec.keys, "last_period", *(f"rows.{name}" for name in columns))
 
 
 def pack_values(panel: DataFrame, spec: SeriesSpec) -> DataFrame:

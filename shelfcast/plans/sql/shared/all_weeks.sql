@@ -11,7 +11,7 @@ WITH sold AS (
     SELECT *, unnest(range(1, 418)) AS t FROM series
 )
 SELECT * EXCLUDE (sales), coalesce(sales, 0)::DECIMAL(18, 2) AS weekly_sales,
-       coalesce(sales, 0)::DOUBLE AS y, coalesce(100 * sales, 0)::DOUBLE AS cents
+       coalesce(100 * sales, 0)::BIGINT::DOUBLE AS cents, cents / 100 AS y
 FROM grid
 JOIN calendar_weeks USING (t)
 LEFT JOIN sold USING (store_number, category_name, week_start)

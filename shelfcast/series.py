@@ -42,6 +42,10 @@ class SeriesSpec:
         """One series in time order. A panel has a row per period, so the calendar bounds it."""
         return Window.partitionBy(*self.keys).orderBy(self.time)
 
+    def around(self, periods: int) -> WindowSpec:
+        """A period and that many on either side of it."""
+        return self.ordered.rowsBetween(-periods, periods)
+
     @property
     def so_far(self) -> WindowSpec:
         """A series from its start to the current period."""

@@ -2,19 +2,28 @@
 
 from pyspark.sql import SparkSession
 
+# The model jobs build large plans in few stages. Recording a Python call site for every column, and
+# compiling the same code again once it has left the cache, would cost them seconds per fit.
+PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("shelfcast").config(map=config or {})
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def build_session(config: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session on the cluster that ``spark-submit`` was pointed at."""
+    builder = SparkSession.builder.appName("shelfcast")
+    return builder.config(map=PLANNING | (config or {})).getOrCreate()
 
 
 def local_session(cores: int, config: dict[str, str] | None = None) -> SparkSession:
-    """A session on one machine, with as many shuffle partitions as cores and no web page."""
-    sized = {
+    """A session on one machine, sized so that small files still keep all its cores busy."""
+    local = {
+        "spark.master": f"local[{cores}]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    return build_session(f"local[{cores}]", sized | (config or {}))
+    return build_session(local | (config or {}))

@@ -36,7 +36,7 @@ def stream_exports(folder: Folder, line_break: str = "\n") -> DataFrame:
         name = F.url_decode(F.substr(PARTS, F.lit(len(MARK) + 1)))
     else:
         lines = reader.schema("value string").text(folder.path)
-        name = F.col("_metadata.file_name")
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return lines.select(name.alias("file_name"), F.col("value").alias("raw_text"))
 
 

@@ -147,7 +147,7 @@ class DatedTable(Table):
         if self.has_applied(change):
             return
         written = self._write(rewrite(self.read_periods(periods)), self._pending)
-        for emptied in set(periods) - written:
+        for emptied in _stored_periods(self.folder).intersection(periods) - written:
             self._pending.mark("emptied", str(emptied))
         self._pending.mark("change", change)
         self._swap_in_pending()
@@ -169,8 +169,7 @@ class DatedTable(Table):
             rows = rows.hint("rebalance", PERIOD, *self._cluster_by)
         replace_partitioned(rows, folder.path, PERIOD, self._order)
         self._schema = rows.schema
-        names = (name.partition("=") for name in folder.names())
-        written = {int(value) for column, _, value in names if column == PERIOD}
+        written = _stored_periods(folder)
         if not written:
             self._write_empty(folder, UNDATED)
         return written
@@ -194,6 +193,11 @@ class DatedTable(Table):
             self.folder.mark("applied", change)
 
 
+def _stored_periods(folder: Folder) -> set[int]:
+    names = (name.partition("=") for name in folder.names())
+    return {int(value) for column, _, value in names if column == PERIOD}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables whose dated ones are all laid out by the same ``grain``."""

@@ -15,7 +15,7 @@ from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.schemas import SERIES
-from shelfcast.sources.tables import DatedTable, cached
+from shelfcast.sources.tables import Warehouse, cached
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import Snapshot
 
@@ -31,53 +31,48 @@ def stream_forecast_breaches(
     """Keep a table of the forecast weeks whose sales so far lie outside their interval."""
     run = Run(spark, source, settings, target)
     home = run.warehouse.within("stream_forecast_breaches")
-    intervals, alerts = home.table("intervals"), home.dated("alerts", WEEKLY.time)
-    if not alerts.exists():
-        watched = intervals.replace(weekly_intervals(run.inputs.forecast_log, settings.level))
-        unsold = watched.withColumn("actual_sales", F.lit(0).cast(MONEY))
-        alerts.replace(_breaches(unsold, settings.level))
-    watch = partial(watch_intervals, intervals=intervals.read(), alerts=alerts, level=settings.level)
-    replay(run.inputs.invoice_lines, AMOUNTS, home.root, watch)
-    return alerts.read()
-
-
-def weekly_intervals(log: DataFrame, level: float) -> DataFrame:
-    """The interval of each series and week whose current forecast has one."""
-    lower, upper = bound_names(level)
-    bounded = prediction_intervals(current_forecasts(log), level)
-    usable = bounded.where((F.weekday("forecast_date") == 0) & F.col(lower).isNotNull())
-    return usable.select(F.col("forecast_date").alias(WEEKLY.time), *SERIES_KEYS, lower, upper)
-
-
-def watch_intervals(
-    lines: DataFrame, intervals: DataFrame, alerts: DatedTable, level: float
-) -> DataStreamWriter:
-    """Raise, update or withdraw the alert of each week whose running total changes.
-
-    Only weeks with an interval are summed, so the state is no larger than ``intervals``.
+    watch = BreachWatch(home, run.inputs.forecast_log, settings.level)
+    replay(run.inputs.invoice_lines, AMOUNTS, home.root, watch.writer)
+    return watch.alerts.read()
+
+
+class BreachWatch:
+    """Raises, updates or withdraws the alert of each week whose running total changes.
+
+    The intervals are those that are current when the watch is first set up in ``home``. Only weeks
+    with an interval are summed, so the stream's state is no larger than that table.
     """
 
-    def judge(changed: DataFrame, batch: int) -> None:
+    def __init__(self, home: Warehouse, log: DataFrame, level: float) -> None:
+        self.bounds = bound_names(level)
+        self.intervals, self.alerts = home.table("intervals"), home.dated("alerts", WEEKLY.time)
+        if not self.alerts.exists():
+            current = current_forecasts(log).withColumnRenamed("forecast_date", WEEKLY.time)
+            usable = current.where((F.weekday(WEEKLY.time) == 0) & (F.col("standard_error") >= 0))
+            bounded = prediction_intervals(usable, level).select(*WEEKLY.grain, *self.bounds)
+            unsold = self.intervals.replace(bounded).withColumn("actual_sales", F.lit(0).cast(MONEY))
+            self.alerts.replace(self._breaches(unsold))
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        weeks = lines.withColumn(WEEKLY.time, week_of("date"))
+        watched = weeks.join(self.intervals.read(), WEEKLY.grain, "left_semi")
+        running = watched.groupBy(*WEEKLY.grain).agg(total("sale_dollars").alias("actual_sales"))
+        return running.writeStream.outputMode("update").foreachBatch(self._judge)
+
+    def _judge(self, changed: DataFrame, batch: int) -> None:
         def rejudged(old: DataFrame) -> DataFrame:
-            standing = old.join(changed, WEEKLY.grain, "left_anti")
-            return _breaches(standing.unionByName(judged, allowMissingColumns=True), level)
+            raised = self._breaches(changed.join(self.intervals.read(), WEEKLY.grain))
+            return raised.unionByName(old.join(changed, WEEKLY.grain, "left_anti"))
 
         with cached(changed):
-            judged = changed.join(intervals, WEEKLY.grain)
-            alerts.rewrite(f"batch {batch}", alerts.periods_of(changed), rejudged)
-
-    weeks = lines.withColumn(WEEKLY.time, week_of("date")).join(intervals, WEEKLY.grain, "left_semi")
-    running = weeks.groupBy(*WEEKLY.grain).agg(total("sale_dollars").alias("actual_sales"))
-    return running.writeStream.outputMode("update").foreachBatch(judge)
+            self.alerts.rewrite(f"batch {batch}", self.alerts.periods_of(changed), rejudged)
 
-
-def _breaches(weeks: DataFrame, level: float) -> DataFrame:
-    lower, upper = bound_names(level)
-    actual = F.col("actual_sales")
-    side = F.when(actual < F.col(lower), "below").when(actual > F.col(upper), "above")
-    return weeks.where(side.isNotNull()).select(
-        WEEKLY.time, *SERIES_KEYS, actual, lower, upper, side.alias("breach")
-    )
+    def _breaches(self, weeks: DataFrame) -> DataFrame:
+        actual, (lower, upper) = F.col("actual_sales"), map(F.col, self.bounds)
+        side = F.when(actual < lower, "below").when(actual > upper, "above")
+        return weeks.where(side.isNotNull()).select(
+            WEEKLY.time, *SERIES_KEYS, actual, lower, upper, side.alias("breach")
+        )
 
 
 def stream_smoothed_forecast(

@@ -1,17 +1,66 @@
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.jobs import JOBS
 from shelfcast.session import local_session
+from tests.awkward import write_source
+from tests.support import given_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """One session for all tests, in a zone far from UTC so that any dependence on it shows."""
     config = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = local_session(8, config)
     session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture(scope="session")
+def shared() -> str:
+    """The shared test tables."""
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small made-up tables full of odd rows."""
+    return write_source(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["shared", "awkward"])
+def source(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def _job_and_source(test: pytest.Item) -> tuple[str, str]:
+    return test.get_closest_marker("job").args[0], test.callspec.params["source"]
+
+
+@pytest.fixture(scope="session")
+def job_runs(request: pytest.FixtureRequest, spark: SparkSession):
+    """Runs each job that a selected test needs once, a few at a time, as small jobs idle cores."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return JOBS[name](spark, folder).toArrow()
+
+    marked = (test for test in request.session.items if test.get_closest_marker("job"))
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in dict.fromkeys(map(_job_and_source, marked))
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, job_runs, source: str) -> pa.Table:
+    """What the job in the test's ``job`` mark returns for ``source``."""
+    return job_runs[_job_and_source(request.node)].result()

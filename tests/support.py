@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.series import SERIES_KEYS, Span
+from shelfcast.series import SERIES_KEYS, Span, monday_of
 from shelfcast.sources import schemas
 
 KEYS = list(SERIES_KEYS)
@@ -29,6 +31,10 @@ ARROW_TYPES = {
 
 day = date.fromisoformat
 
+CALENDAR = Span(day("2017-01-02"), day("2025-03-31"))
+TRAINING_WEEKS = 405
+PAYDAY = np.array([float(when.day in (1, 15)) for when in CALENDAR.days]).reshape(-1, 7).max(axis=1)
+
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as ``sf0.01``."""
@@ -93,6 +99,13 @@ def to_pandas(rows: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
     return table.to_pandas().astype(money).sort_values(list(order), ignore_index=True)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Spark names each one uniquely, so a rewrite shows."""
+    files = set(folder.rglob("*.parquet"))
+    assert files
+    return files
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with a view for every table in a folder."""
     with duckdb.connect() as database:
@@ -101,6 +114,81 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+@dataclass(frozen=True)
+class Weeks:
+    """A source's weekly sales as a matrix of series by week from 2017-01-02, built without Spark."""
+
+    keys: pd.DataFrame
+    sales: np.ndarray
+    holiday: np.ndarray
+    payday: np.ndarray
+
+    @property
+    def training(self) -> np.ndarray:
+        return self.sales[:, :TRAINING_WEEKS]
+
+    @property
+    def holdout(self) -> np.ndarray:
+        return self.sales[:, TRAINING_WEEKS : TRAINING_WEEKS + 12]
+
+    @property
+    def is_constant(self) -> np.ndarray:
+        return np.ptp(self.training, axis=1) == 0
+
+    @property
+    def design(self) -> np.ndarray:
+        """Intercept, holiday flag and payday flag of the training weeks."""
+        return np.column_stack([np.ones_like(self.payday), self.holiday, self.payday])[:TRAINING_WEEKS]
+
+    def of(self, rows: pd.DataFrame) -> "Weeks":
+        """The series that occur in ``rows``, in their order."""
+        chosen = rows[KEYS].drop_duplicates().merge(self.keys.reset_index(), "left")["index"]
+        return replace(self, keys=self.keys.loc[chosen].reset_index(drop=True), sales=self.sales[chosen])
+
+    def matrix(self, rows: pd.DataFrame, column: str) -> np.ndarray:
+        """A column of rows sorted by series and time, which must cover exactly these series."""
+        assert rows[KEYS].drop_duplicates().values.tolist() == self.keys.values.tolist()
+        return rows[column].to_numpy().reshape(len(self.keys), -1)
+
+
+def flag_weeks(days: Iterable[date]) -> np.ndarray:
+    """1 for each week of ``CALENDAR`` that holds one of the days."""
+    mondays = set(map(monday_of, days))
+    return np.array([float(week in mondays) for week in CALENDAR])
+
+
+def series_weeks(
+    source: str, since: str = "2017-01-02", until: str = "2024-10-06", lines: str = "invoice_lines"
+) -> Weeks:
+    """The series with lines between two dates, by default those of the training weeks."""
+    sql = f"""
+        SELECT store_number, category_name, floor((date - DATE '2017-01-02') / 7)::INT AS week,
+               coalesce(100 * sum(sale_dollars), 0)::BIGINT / 100 AS sales
+        FROM {lines}
+        SEMI JOIN (FROM {lines} WHERE date BETWEEN '{since}' AND '{until}')
+            USING (store_number, category_name)
+        WHERE date IS NOT NULL
+        GROUP BY ALL
+    """
+    wide = run_sql(source, sql).to_pandas().pivot(index=KEYS, columns="week", values="sales")
+    wide = wide.reindex(columns=range(len(CALENDAR))).fillna(0).sort_index()
+    holidays = run_sql(source, "FROM holiday_dates")["holiday_date"].to_pylist()
+    return Weeks(wide.index.to_frame(index=False), wide.to_numpy(), flag_weeks(holidays), PAYDAY)
+
+
+def mape(actual: np.ndarray, forecast: np.ndarray) -> np.ndarray:
+    """Each row's mean absolute percentage error over its non-zero actuals, NaN if it has none."""
+    shares = np.abs(actual - forecast) / np.ma.masked_equal(actual, 0)
+    return 100 * shares.mean(axis=1).filled(np.nan)
+
+
+def median_mape(actual: np.ndarray, forecast: np.ndarray) -> float:
+    """The median MAPE of the rows that sold in every week."""
+    selling = (actual > 0).all(axis=1)
+    assert selling.sum() >= 30
+    return np.median(mape(actual, forecast)[selling])
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Equal columns, types and rows; doubles may differ by rounding error."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
