@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import periods_between
 from shelfcast.series import WEEKLY, WEEKS_PER_YEAR, Span
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, materialized
 from shelfcast.sources.tables import Table, cached
 
 # Weeks over which recent levels are measured, and weeks of history that an example needs.
@@ -40,14 +40,12 @@ class PooledModel:
     @classmethod
     def train(cls, panel: DataFrame, flags: Sequence[str], ahead: Span) -> PooledModel:
         """Learn from the weeks of a gap-free, flagged panel that come before ``ahead``."""
-        with cached(_scaled(panel.where(F.col(WEEKLY.time) < ahead.first), ahead)) as scaled:
-            season = _seasonal_index(scaled)
-            examples = _examples(scaled, season, flags, ahead).where("has_history")
-            with cached(examples.select("features", "y")) as vectors:
-                estimator = LinearRegression(
-                    labelCol="y", solver="normal", regParam=RIDGE, fitIntercept=False
-                )
-                return cls(estimator.fit(vectors), season)
+        scaled = _scaled(panel.where(F.col(WEEKLY.time) < ahead.first), ahead)
+        season = materialized(_seasonal_index(scaled))
+        examples = _examples(scaled, season, flags, ahead).where("has_history")
+        estimator = LinearRegression(labelCol="y", solver="normal", regParam=RIDGE, fitIntercept=False)
+        with cached(examples.select("features", "y")) as vectors:
+            return cls(estimator.fit(vectors), season)
 
     def forecast(self, panel: DataFrame, flags: Sequence[str], ahead: Span) -> DataFrame:
         """Forecast ``ahead``. The panel must reach through it, but its sales there are not used."""

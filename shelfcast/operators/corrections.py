@@ -21,12 +21,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str])
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+def final_corrections(changes: DataFrame) -> DataFrame:
+    """The last change of each line, which is what the functions below take as ``corrections``."""
+    return latest_rows(changes, ["line_id"], ["changed_at", "change_id"])
+
+
 def replacement_lines(corrections: DataFrame) -> DataFrame:
-    """The lines that the corrections leave standing: each id's last change, unless it deletes."""
-    winners = latest_rows(corrections, ["line_id"], ["changed_at", "change_id"])
-    return winners.where(~F.col("is_deleted")).select(
-        "line_id", *SALE, F.lit(True).alias("is_corrected")
-    )
+    """The lines that the corrections leave standing."""
+    standing = corrections.where(~F.col("is_deleted"))
+    return standing.select("line_id", *SALE, F.lit(True).alias("is_corrected"))
 
 
 def replaced_lines(lines: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.calendars import WEEK_FLAGS, cut_week_calendar, day_calendar, with_calendar
-from shelfcast.operators.filters import canonical_names
 from shelfcast.operators.panels import daily_totals, fill_gaps, period_totals, weekly_totals
 from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import Settings
@@ -11,15 +10,14 @@ from shelfcast.settings import Settings
 DAILY_MEASURES = ("daily_sales", "daily_bottles", "daily_liters")
 
 
-def daily_panel(
-    cleaned: DataFrame, roster: DataFrame, holidays: DataFrame, settings: Settings
-) -> DataFrame:
-    """Every series of the cleaned lines on every day, under its roster name and with the flags."""
-    totals = canonical_names(daily_totals(cleaned), roster).select(
+def daily_panel(cleaned: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
+    """Every series on every day with the calendar flags, from lines with one name per store."""
+    totals = daily_totals(cleaned, labels=["store_name"]).select(
         DAILY.time, "store_number", "store_name", "category_name", *DAILY_MEASURES
     )
     filled = fill_gaps(totals, DAILY, settings.days, DAILY_MEASURES)
-    return with_calendar(filled, day_calendar(holidays, settings.days, settings.paydays), DAILY.time)
+    calendar = day_calendar(holidays, settings.days, settings.paydays)
+    return with_calendar(filled, calendar, DAILY.time)
 
 
 def weekly_from_daily(daily: DataFrame) -> DataFrame:

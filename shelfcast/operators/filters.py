@@ -83,13 +83,18 @@ def flag_excluded(
 
 
 def canonical_names(
-    rows: DataFrame, roster: DataFrame, key: str = "store_number", name: str = "store_name"
+    rows: DataFrame,
+    roster: DataFrame,
+    key: str = "store_number",
+    name: str = "store_name",
+    listed_only: bool = False,
 ) -> DataFrame:
     """Set ``name`` to the roster's ``canonical_name``, which merges a renamed store.
 
-    An unlisted key gets null and never its raw name, which could split its series in two.
+    An unlisted key gets null and never its raw name, which could split its series in two. With
+    ``listed_only`` its rows are dropped instead.
     """
-    named = rows.join(roster.select(key, "canonical_name"), key, "left")
+    named = rows.join(roster.select(key, "canonical_name"), key, "inner" if listed_only else "left")
     columns = dict.fromkeys([*rows.columns, name])
     return named.withColumn(name, F.col("canonical_name")).select(*columns)
 

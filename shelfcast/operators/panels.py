@@ -17,26 +17,47 @@ from shelfcast.operators.filters import filter_filled
 from shelfcast.series import DAILY, DAY, WEEK, WEEKLY, SeriesSpec, Span
 
 
+def _period(step: int) -> Column:
+    return {DAY: F.col("date"), WEEK: week_of("date")}[step]
+
+
+def condensed(sales: DataFrame, step: int) -> DataFrame:
+    """One sale line in place of all those of a store, raw name, category and day or week.
+
+    Join lists of stores and names to this instead of to the lines. If a list is too large to
+    broadcast, the join then shuffles sums, of which even the busiest store has only its share.
+    """
+    groups = sales.groupBy("store_number", "store_name", "category_name", _period(step).alias("_in"))
+    sums = (F.sum(name).alias(name) for name in ["bottles_sold", "sale_dollars", "volume_sold_liters"])
+    return groups.agg(F.min("date").alias("date"), *sums).drop("_in")
+
+
 def period_totals(
-    sales: DataFrame, spec: SeriesSpec, span: Span | None = None, **measures: Column
+    sales: DataFrame,
+    spec: SeriesSpec,
+    span: Span | None = None,
+    labels: Sequence[str] = (),
+    **measures: Column,
 ) -> DataFrame:
     """Sum the dollars of sale lines per series and day or Monday week, with any further measures.
 
-    Periods without lines get no row. Lines with a null date or key belong to no series.
+    Periods without lines get no row. Lines with a null date or key belong to no series. ``labels``
+    are columns to keep that have one value, possibly null, per series.
     """
-    period = {DAY: F.col("date"), WEEK: week_of("date")}[spec.step]
     lines = filter_filled(sales, "date", *spec.keys)
     if span:
         lines = lines.where(span.covers("date"))
     aggregates = {spec.value: total("sale_dollars")} | measures
-    return lines.groupBy(period.alias(spec.time), *spec.keys).agg(*named(aggregates))
+    periods = lines.groupBy(_period(spec.step).alias(spec.time), *spec.keys, *labels)
+    return periods.agg(*named(aggregates))
 
 
-def daily_totals(sales: DataFrame, spec: SeriesSpec = DAILY, **measures: Column) -> DataFrame:
+def daily_totals(sales: DataFrame, labels: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Dollars, bottles and litres per series and day with lines."""
     return period_totals(
         sales,
-        spec,
+        DAILY,
+        labels=labels,
         daily_bottles=F.coalesce(F.sum("bottles_sold"), F.lit(0)),
         daily_liters=total("volume_sold_liters"),
         **measures,

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.money import total
 from shelfcast.operators import filters
 from shelfcast.operators.features import daily_panel, weekly_from_daily, weekly_panel
-from shelfcast.operators.panels import fill_between, period_totals
+from shelfcast.operators.panels import condensed, fill_between, period_totals, spread_series
 from shelfcast.plans.run import Run
-from shelfcast.series import DAILY, WEEKLY
+from shelfcast.series import DAILY, DAY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.tables import DatedTable
 
@@ -56,7 +56,7 @@ def stage_sales(
 ) -> DataFrame:
     """Replace the staged table by the source lines of the chosen years, stores and categories."""
     run = Run(spark, source, settings, target)
-    return STAGED.stored_in(run).replace(run.staged_lines())
+    return STAGED.stored_in(run).replace(_staged_rows(run))
 
 
 def daily_features(
@@ -64,7 +64,7 @@ def daily_features(
 ) -> DataFrame:
     """Replace the daily table: cleaned sales of every series on every day, with calendar flags."""
     run = Run(spark, source, settings, target)
-    return DAYS.stored_in(run).replace(_daily_rows(run, run.staged_lines()), clustered=True)
+    return DAYS.stored_in(run).replace(_daily_rows(run, run.cleaned_sums(DAY)), clustered=True)
 
 
 def weekly_features(
@@ -72,8 +72,7 @@ def weekly_features(
 ) -> DataFrame:
     """Replace the weekly table, which training and scoring read."""
     run = Run(spark, source, settings, target)
-    weeks = weekly_panel(run.cleaned(run.staged_lines()), run.inputs.holiday_dates, settings)
-    return WEEKS.stored_in(run).replace(weeks, clustered=True)
+    return WEEKS.stored_in(run).replace(run.weekly_features(), clustered=True)
 
 
 def refresh_features(
@@ -109,8 +108,8 @@ def refresh_tables(run: Run, through: Stage = WEEKS, resume: bool = False) -> li
     run.warehouse.root.mark("refresh", number)
 
     builders = {
-        STAGED: lambda _: run.staged_lines(),
-        DAYS: lambda staged: _daily_rows(run, staged),
+        STAGED: lambda _: _staged_rows(run),
+        DAYS: lambda staged: _daily_rows(run, run.cleaned(condensed(staged, DAY))),
         WEEKS: weekly_from_daily,
     }
     done: list[Refreshed] = []
@@ -147,9 +146,14 @@ def fill_active_span(spark: SparkSession, source: str, settings: Settings = DEFA
     )
 
 
-def _daily_rows(run: Run, staged: DataFrame) -> DataFrame:
-    inputs = run.inputs
-    return daily_panel(run.cleaned(staged), inputs.store_roster, inputs.holiday_dates, run.settings)
+def _staged_rows(run: Run) -> DataFrame:
+    sales, categories = run.inputs.sales, run.inputs.category_scope
+    return filters.stage_sales(sales, run.settings.days, run.stores(), categories)
+
+
+def _daily_rows(run: Run, cleaned_sums: DataFrame) -> DataFrame:
+    sums = spread_series(filters.canonical_names(cleaned_sums, run.stores()), DAILY)
+    return daily_panel(sums, run.inputs.holiday_dates, run.settings)
 
 
 def _summaries(stages: Sequence[Refreshed]) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfcast.operators.panels import daily_totals, period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY, years
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import materialized
 from shelfcast.sources.tables import DatedTable
 
 
@@ -51,12 +52,12 @@ def apply_line_corrections(
     run = Run(spark, source, settings, target)
     table = run.warehouse.dated("sale_lines", "date")
     table.replace(corrections.uncorrected(run.inputs.invoice_lines))
-    merge_corrections(table, "corrections", run.inputs.line_corrections)
+    merge_corrections(table, "corrections", _corrections(run))
     return table.read()
 
 
 def merge_corrections(table: DatedTable, batch: str, changes: DataFrame) -> None:
-    """Apply a named batch of corrections, rewriting the folders that lines leave or enter."""
+    """Apply a named batch of final corrections, rewriting the folders that lines leave or enter."""
     leaving = corrections.replaced_lines(table.read(), changes).select("date")
     periods = table.periods_of(leaving.union(corrections.replacement_lines(changes).select("date")))
     table.rewrite(batch, periods, lambda lines: corrections.apply_corrections(lines, changes))
@@ -70,7 +71,7 @@ def restate_weekly_totals(
     lines, table = run.inputs.invoice_lines, run.warehouse.dated("weekly_totals", WEEKLY.time)
     before = table.replace(period_totals(lines, WEEKLY))
     change = WEEKLY.of("sales_change")
-    changes = corrections.correction_changes(lines, run.inputs.line_corrections, change)
+    changes = corrections.correction_changes(lines, _corrections(run), change)
     old = or_zero(WEEKLY.value)
     restated = run.warehouse.table("restated_weeks").replace(
         changes.join(before, WEEKLY.grain, "left").select(
@@ -96,7 +97,7 @@ def backfill_year(
     """Store daily totals, then rebuild one year of them from the corrected lines."""
     run = Run(spark, source, settings, target)
     lines = corrections.uncorrected(run.inputs.invoice_lines)
-    corrected = corrections.apply_corrections(lines, run.inputs.line_corrections)
+    corrected = corrections.apply_corrections(lines, _corrections(run))
     counted = partial(period_totals, spec=DAILY, line_count=F.count("*"))
     table = run.warehouse.dated("daily_sales", DAILY.time)
     table.replace(counted(lines))
@@ -119,6 +120,11 @@ def upsert_forecast_runs(
     return table.read().select(*FORECAST_KEY, "forecast_value", "standard_error", "issued_at")
 
 
+def _corrections(run: Run) -> DataFrame:
+    """Stored first, so that Spark knows their size and can split a skewed join with the lines."""
+    return materialized(corrections.final_corrections(run.inputs.line_corrections))
+
+
 def _loaded_from(year: int) -> Column:
     return F.col("loaded_at") >= F.lit(date(year, 1, 1)).cast("timestamp_ntz")
 

@@ -11,7 +11,7 @@ from shelfcast.models.forecasting import forecast
 from shelfcast.models.regression import effect_name
 from shelfcast.operators.calendars import WEEK_FLAGS, future_regressors
 from shelfcast.operators.evaluation import align_forecast, forecast_accuracy
-from shelfcast.operators.features import weekly_panel
+from shelfcast.operators.filters import filter_members
 from shelfcast.operators.forecasts import published_forecast
 from shelfcast.plans.features import refresh_tables
 from shelfcast.plans.run import Run
@@ -25,7 +25,7 @@ def train_models(
     """Fit and store an automatically chosen model per modelled series, on the training weeks."""
     run = Run(spark, source, settings, target)
     effects = (F.col("beta")[flag].alias(effect_name(flag)) for flag in WEEK_FLAGS)
-    return _scoring_models(run, _modelled_weeks(run)).select(
+    return _scoring_models(run, run.weekly_features(modelled=True)).select(
         *SERIES_KEYS, "status", "n_obs", "last_period", "p", "d", "q", *effects, "sigma2"
     )
 
@@ -35,7 +35,7 @@ def holdout_accuracy(
 ) -> DataFrame:
     """Train the models and score them on the weeks after the cutoff, lowest MAPE first."""
     run = Run(spark, source, settings, target)
-    return _score(run, _modelled_weeks(run))
+    return _score(run, run.weekly_features(modelled=True))
 
 
 def publish_forecast(
@@ -43,7 +43,7 @@ def publish_forecast(
 ) -> DataFrame:
     """Refit on all complete weeks and replace the forecast table, with intervals, in cents."""
     run = Run(spark, source, settings, target)
-    return _publish(run, _modelled_weeks(run))
+    return _publish(run, run.weekly_features(modelled=True))
 
 
 def forecast_end_to_end(
@@ -52,7 +52,7 @@ def forecast_end_to_end(
     """Refresh all tables, score and publish; return a row per series from what was stored."""
     run = Run(spark, source, settings, target)
     _, daily, weekly = (stage.rows for stage in refresh_tables(run))
-    weekly = run.modelled(weekly)
+    weekly = filter_members(weekly, {"store_number": run.stores(modelled=True)})
     accuracy = run.warehouse.table("holdout_accuracy").replace(_score(run, weekly))
     published = _publish(run, weekly)
 
@@ -72,11 +72,6 @@ def forecast_end_to_end(
     return days.join(weeks, keys).join(accuracy.select(*keys, "mape_pct"), keys).join(outlook, keys)
 
 
-def _modelled_weeks(run: Run) -> DataFrame:
-    lines = run.modelled(run.cleaned(run.staged_lines()))
-    return weekly_panel(lines, run.inputs.holiday_dates, run.settings)
-
-
 def _scoring_models(run: Run, weekly: DataFrame) -> DataFrame:
     training = weekly.where(run.settings.training.covers(WEEKLY.time))
     return run.stored_models("scoring_models", run.auto_model.fit(training, run.settings.horizon))

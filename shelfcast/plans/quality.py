@@ -24,8 +24,9 @@ def validate_lines(spark: SparkSession, source: str, target: str | None = None)
 
 def staging_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the staged lines by store, raw name and category, to expose renames and stray names."""
-    staged = Run(spark, source, settings).staged_lines()
-    return sort_report(audits.staging_audit(staged), *SERIES_KEYS, "store_name")
+    run = Run(spark, source, settings)
+    audit = run.in_scope(audits.staging_audit(run.dated_lines()))
+    return sort_report(audit, *SERIES_KEYS, "store_name")
 
 
 def store_name_history(spark: SparkSession, source: str) -> DataFrame:

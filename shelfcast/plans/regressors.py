@@ -16,7 +16,8 @@ def future_regressors(
 ) -> DataFrame:
     """Store the coming quarter's flags for every modelled series, judging weeks by their Monday."""
     run = Run(spark, source, settings, target)
-    series = distinct_series(run.modelled(run.cleaned(run.staged_lines())), SERIES_KEYS)
+    names = run.dated_lines().select(*SERIES_KEYS, "store_name").distinct()
+    series = distinct_series(run.in_scope(run.cleaned(names), modelled=True), SERIES_KEYS)
     future = calendars.future_regressors(series, _monday_calendar(run), settings.coming_quarter)
     return run.warehouse.table("future_regressors_by_monday").replace(future)
 
@@ -61,8 +62,8 @@ def forecast_planned_regressors(
     )
     accepted = effects.join(refused, list(SERIES_KEYS), "left_anti")
     lift = sum(F.col(flag) * F.col(regression.effect_name(flag)) for flag in REGRESSORS)
-    planned = plans.where(F.col(WEEKLY.time).isin(list(weeks))).join(accepted, list(SERIES_KEYS))
-    return planned.select(
+    planned = plans.where(F.col(WEEKLY.time).isin(list(weeks))).distinct()
+    return planned.join(accepted, list(SERIES_KEYS)).select(
         F.col(WEEKLY.time).alias("forecast_date"),
         *SERIES_KEYS,
         F.col("intercept").alias("baseline_sales"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models.auto_arima import AutoArima
 from shelfcast.models.forecasting import load_model, save_model
 from shelfcast.operators import calendars, filters
-from shelfcast.operators.panels import fill_gaps, known_by, period_totals
-from shelfcast.series import SERIES_KEYS, WEEKLY, Span
+from shelfcast.operators.features import weekly_panel
+from shelfcast.operators.panels import condensed, fill_gaps, known_by, period_totals, spread_series
+from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
@@ -57,21 +58,28 @@ class Run:
         """The sale lines of the chosen years that name a store and a category."""
         return filters.filter_filled(self.dated_lines(), *SERIES_KEYS)
 
-    def staged_lines(self) -> DataFrame:
-        """The sale lines of the chosen years, the roster's stores and the categories in scope."""
-        inputs = self.inputs
-        return filters.stage_sales(
-            inputs.sales, self.settings.days, inputs.store_roster, inputs.category_scope
-        )
-
-    def cleaned(self, staged: DataFrame) -> DataFrame:
-        """Staged lines without those under an excluded name."""
-        return filters.exclude_rows(staged, self.inputs.name_exclusions)
-
-    def modelled(self, rows: DataFrame) -> DataFrame:
-        """The rows of the stores that the roster marks for modelling."""
-        stores = self.inputs.store_roster.where("is_modelled")
-        return filters.filter_members(rows, {"store_number": stores})
+    def stores(self, modelled: bool = False) -> DataFrame:
+        """The roster, or only the stores that it marks for modelling."""
+        roster = self.inputs.store_roster
+        return roster.where("is_modelled") if modelled else roster
+
+    def in_scope(self, rows: DataFrame, modelled: bool = False) -> DataFrame:
+        """The rows of the categories in scope and of the roster's stores."""
+        lists = {"category_name": self.inputs.category_scope, "store_number": self.stores(modelled)}
+        return filters.filter_members(rows, lists)
+
+    def cleaned(self, rows: DataFrame) -> DataFrame:
+        """Rows without those under an excluded name."""
+        return filters.exclude_rows(rows, self.inputs.name_exclusions)
+
+    def cleaned_sums(self, step: int, modelled: bool = False) -> DataFrame:
+        """The staged and cleaned lines, condensed to days or weeks, straight from the source."""
+        return self.in_scope(self.cleaned(condensed(self.dated_lines(), step)), modelled)
+
+    def weekly_features(self, modelled: bool = False) -> DataFrame:
+        """The rows of the weekly table, straight from the source."""
+        sums = spread_series(self.cleaned_sums(WEEK, modelled), WEEKLY)
+        return weekly_panel(sums, self.inputs.holiday_dates, self.settings)
 
     def calendar(self, weeks: Span) -> DataFrame:
         """The weeks of a span, flagged by the holidays and paydays that they contain."""

@@ -39,8 +39,8 @@ def stream_forecast_breaches(
 class BreachWatch:
     """Raises, updates or withdraws the alert of each week whose running total changes.
 
-    The intervals are those that are current when the watch is first set up in ``home``. Only weeks
-    with an interval are summed, so the stream's state is no larger than that table.
+    The intervals are those that are current when the watch is first set up in ``home``. Only the
+    weeks that they span are summed, so the stream's state does not grow with time.
     """
 
     def __init__(self, home: Warehouse, log: DataFrame, level: float) -> None:
@@ -54,9 +54,9 @@ class BreachWatch:
             self.alerts.replace(self._breaches(unsold))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        weeks = lines.withColumn(WEEKLY.time, week_of("date"))
-        watched = weeks.join(self.intervals.read(), WEEKLY.grain, "left_semi")
-        running = watched.groupBy(*WEEKLY.grain).agg(total("sale_dollars").alias("actual_sales"))
+        first, last = self.intervals.read().agg(F.min(WEEKLY.time), F.max(WEEKLY.time)).first()
+        watched = lines.where(week_of("date").between(first, last))
+        running = period_totals(watched, WEEKLY.of("actual_sales"))
         return running.writeStream.outputMode("update").foreachBatch(self._judge)
 
     def _judge(self, changed: DataFrame, batch: int) -> None:

@@ -29,9 +29,9 @@ def stream_stage_sales(
 
 def stage_lines(lines: DataFrame, run: Run, table: Folder) -> DataStreamWriter:
     """The batch filters on a stream. The file sink's own log makes every batch count once."""
-    roster, scope = run.inputs.store_roster, run.inputs.category_scope
-    cleaned = run.cleaned(filters.stage_sales(lines, run.settings.days, roster, scope))
-    writer = filters.canonical_names(cleaned, roster).writeStream
+    scope = {"category_name": run.inputs.category_scope}
+    chosen = filters.filter_members(lines.where(run.settings.days.covers("date")), scope)
+    writer = filters.canonical_names(run.cleaned(chosen), run.stores(), listed_only=True).writeStream
     return writer.format("parquet").option("path", table.path)
 
 

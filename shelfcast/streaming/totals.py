@@ -67,23 +67,24 @@ def stream_drop_resent_lines(
 
 def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> DataStreamWriter:
     """Append each batch's new lines to ``seen``, and add them and the copies' count to ``table``."""
+    fingerprint = F.xxhash64(*LINE_IDENTITY).alias("fingerprint")
 
     def add(rows: DataFrame, batch: int) -> None:
-        earliest = rows.agg(F.min("date")).first()[0]
-        # Only lines that share an id with the batch go on to the comparison of all columns.
-        candidates = seen.read(before=batch).where(F.col("date") >= F.lit(earliest))
-        known = candidates.join(rows.select("line_id"), "line_id", "left_semi")
-        new = seen.append(batch, rows.subtract(known))
-
-        arrived = rows.select(*DAILY.grain, F.lit(False).alias("is_new"))
-        kept = new.select(*DAILY.grain, F.lit(True).alias("is_new"), "sale_dollars")
-        new_lines = F.count_if("is_new")
-        days = period_totals(
-            arrived.unionByName(kept, allowMissingColumns=True),
-            DAILY,
-            line_count=new_lines,
-            resent_rows=F.count_if(~F.col("is_new")) - new_lines,
-        ).select(DAILY.time, *DAILY.keys, "line_count", "resent_rows", DAILY.value)
-        table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
+        with cached(rows.groupBy(*LINE_IDENTITY).agg(F.count("*").alias("copies"))) as arrived:
+            earliest = arrived.agg(F.min("date")).first()[0]
+            stored = seen.read(before=batch).where(F.col("date") >= F.lit(earliest))
+            # The hash only narrows down the stored lines; all columns are then compared.
+            similar = stored.select("*", fingerprint).join(
+                arrived.select(fingerprint), "fingerprint", "left_semi"
+            )
+            new = seen.append(batch, arrived.drop("copies").subtract(similar.drop("fingerprint")))
+
+            days = period_totals(
+                new.unionByName(arrived.select(*DAILY.grain, "copies"), allowMissingColumns=True),
+                DAILY,
+                line_count=F.count_if(F.isnull("copies")),
+                resent_rows=F.sum(F.coalesce("copies", F.lit(-1))),
+            ).select(DAILY.time, *DAILY.keys, "line_count", "resent_rows", DAILY.value)
+            table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
 
     return filter_filled(lines, *DAILY.grain).select(*LINE_IDENTITY).writeStream.foreachBatch(add)
