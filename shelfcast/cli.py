@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from typing import get_args, get_origin
 
 from shelfcast.jobs import JOBS
 from shelfcast.session import build_session, local_session
@@ -12,11 +14,13 @@ from shelfcast.settings import Settings
 from shelfcast.sources.tables import replace_table
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    if isinstance(default, tuple):
-        parsing = {"type": int, "nargs": "*"}
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    if kind is bool:
+        parsing = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind) is tuple:
+        parsing = {"type": get_args(kind)[0], "nargs": "*"}
     else:
-        parsing = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
+        parsing = {"type": date.fromisoformat if kind is date else kind}
     flag = f"--{name.replace('_', '-')}"
     parser.add_argument(flag, default=default, help="default: %(default)s", **parsing)
 
@@ -37,9 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("--target", help="folder for the tables that the job keeps")
             elif parameter.name == "settings":
                 for setting in fields(Settings):
-                    _add_option(command, setting.name, setting.default)
+                    _add_option(command, setting.name, setting.type, setting.default)
             else:
-                _add_option(command, parameter.name, parameter.default)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
@@ -48,10 +52,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job, output, cores = JOBS[options.pop("job")], options.pop("output"), options.pop("cores")
     if "settings" in inspect.signature(job).parameters:
+        chosen = {setting.name: options.pop(setting.name) for setting in fields(Settings)}
         try:
-            options["settings"] = Settings(**{f.name: options.pop(f.name) for f in fields(Settings)})
+            options["settings"] = Settings(**chosen)
         except ValueError as problem:
             parser.error(str(problem))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
     result = job(local_session(cores) if cores else build_session(), **options)
     if output:
         replace_table(result, output)

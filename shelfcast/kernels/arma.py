@@ -108,12 +108,15 @@ def _newton_step(errors: np.ndarray, coefficients: np.ndarray, free: np.ndarray)
     return np.linalg.solve(curvature.T, gradient.T[..., None])[..., 0].T
 
 
-def search_orders(u: np.ndarray, d: np.ndarray, max_order: int, other_terms: int) -> dict:
+def search_orders(
+    u: np.ndarray, d: np.ndarray, max_order: int, other_terms: int, fixed_p: int | None = None
+) -> dict:
     """Stepwise search for the ARMA orders of ``u``, differenced ``d`` times, with the least AICc.
 
     Starting from white noise, each step tries one more term of either kind, for as long as that
     helps. Every candidate is scored on all of the series' periods. ``aicc`` follows
-    :func:`candidate_orders` and is infinite for the orders that were not tried.
+    :func:`candidate_orders` and is infinite for the orders that were not tried. With ``fixed_p``
+    there is no choice: the steps lead to that many AR terms out of ``max_order``.
     """
     known = ~np.isnan(u)
     n = known.sum(axis=0)
@@ -134,8 +137,11 @@ def search_orders(u: np.ndarray, d: np.ndarray, max_order: int, other_terms: int
     ar, ma = np.zeros((2, max_order, len(d)))
     improving = np.arange(len(d))
     for order in range(1, max_order + 1):
-        series = np.tile(improving, 2)
-        tried_p = p[series] + np.repeat([0, 1], len(improving))
+        more_ar = [0, 1] if fixed_p is None else [order <= fixed_p]
+        if fixed_p is not None:
+            scores[:] = np.inf
+        series = np.tile(improving, len(more_ar))
+        tried_p = p[series] + np.repeat(more_ar, len(improving))
         lags = np.arange(order)[:, None]
         free = np.vstack([lags < tried_p, lags < order - tried_p])
         start = np.vstack([ar[:order], ma[:order]]).take(series, axis=1)

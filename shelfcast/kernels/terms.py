@@ -12,8 +12,9 @@ from shelfcast.kernels.arma import innovations, with_unit_roots
 ALWAYS = "always"
 LEAST_REPEATS = 2
 
-# Zeros before a series' first sale are ignored, as long as this much history remains.
-LEAST_HISTORY_DAYS = 3 * 364
+# A series opened late if, at its later rate, it would have had this many sales before its first.
+# The zeros before the opening are then ignored, as long as this much history remains.
+MISSED_SALES, LEAST_HISTORY_DAYS = 10, 3 * 364
 
 # Optional terms stay if their joint test statistic is this many standard deviations above chance.
 EVIDENCE = 2.33
@@ -60,8 +61,11 @@ class CalendarTerms:
         """Which values to fit. The last period always counts, so that no series is left empty."""
         known = ~np.isnan(y)
         if self.from_opening:
-            early = slice(-(LEAST_HISTORY_DAYS // self.step))
-            known[early] &= np.logical_or.accumulate(np.abs(y[early]) > 0)
+            sold = np.abs(y) > 0
+            closed = known & ~np.logical_or.accumulate(sold)
+            closed[-(LEAST_HISTORY_DAYS // self.step) :] = False
+            rate = sold.sum(axis=0) / np.maximum((known & ~closed).sum(axis=0), 1)
+            known &= ~(closed & (rate * closed.sum(axis=0) >= MISSED_SALES))
         known[-1] = True
         return known
 
@@ -163,6 +167,7 @@ def fit_jointly(
     """Refit the terms by generalised least squares under the given ARIMA errors, and project.
 
     Components cover the history and the horizon. ``base`` is level, trend and ARIMA errors.
+    ``sigma2`` is the mean squared one-step error; ``se_path`` also allows for the fitted terms.
     """
     known, y = terms.learned_periods(y), np.nan_to_num(y)
     history, n = len(y), known.sum(axis=0)
@@ -174,8 +179,8 @@ def fit_jointly(
     whitened = innovations(past.reshape(history, -1), *filters).reshape(past.shape)
     beta = shrunken_fit(whitened, innovations(y, ar, ma), n, design.groups)
     errors = innovations(_without_dust(y - _predict(past, beta), y), ar, ma)
-    freedom = n - np.count_nonzero(beta, axis=1) - arma_terms
-    sigma2 = (errors**2).sum(axis=0) / np.maximum(freedom, 1)
+    sse = (errors**2).sum(axis=0)
+    freedom = np.maximum(n - np.count_nonzero(beta, axis=1) - arma_terms, 1)
 
     def respond(shocks: np.ndarray, periods: int) -> np.ndarray:
         """Run the ARIMA model forwards, with no further shocks after the given ones."""
@@ -187,9 +192,9 @@ def fit_jointly(
     active = np.pad(known, [(0, horizon), (0, 0)], constant_values=True)
     psi = respond(np.ones((1, len(n))), horizon)
     return {
-        "sigma2": sigma2,
+        "sigma2": sse / n,
         "effects": beta[:, : len(x)].T,
-        "se_path": np.sqrt(sigma2 * (psi**2).cumsum(axis=0)),
+        "se_path": np.sqrt(sse / freedom * (psi**2).cumsum(axis=0)),
         "errors": np.where(known, errors, np.nan),
         **{name: np.where(active, values, np.nan) for name, values in components.items()},
     }

@@ -45,7 +45,7 @@ SPIKE_WIDTH, SPIKE_SIGMAS, SPIKE_BUSY_SHARE = 6, 6, 0.75
 SHIFT_WIDTH, SHIFT_SIGMAS = 13, 5
 
 # Larger values, infinities and NaN, which Spark orders above all numbers, count as missing.
-LARGEST_VALUE = 1e100
+LARGEST_VALUE = 1e50
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,8 @@ class AutoArima:
         holidays: the dates of each named public holiday; those that matter get an effect.
         holiday_window: periods on either side of a holiday that may get effects of their own.
         seasons: cycles to look for; those that the panel's step cannot show are skipped.
-        max_order: the greatest ``p + q``.
+        order: a ``(p, d, q)`` to use for every series instead of searching.
+        max_order: the greatest ``p + q`` that the search tries.
         clean: whether to take out spikes and level shifts and to skip the time before opening.
     """
 
@@ -67,6 +68,7 @@ class AutoArima:
     holidays: Mapping[str, Sequence[date]] = field(default_factory=dict)
     holiday_window: int = 0
     seasons: Sequence[Season] = SEASONS
+    order: tuple[int, int, int] | None = None
     max_order: int = 5
     clean: bool = True
 
@@ -106,7 +108,7 @@ class AutoArima:
 
     def candidates(self, panel: DataFrame) -> DataFrame:
         """One row per series and order that the search tried, with ``aicc`` and ``is_chosen``."""
-        p, q = (F.lit(list(orders)) for orders in zip(*candidate_orders(self.max_order)))
+        p, q = (F.lit(list(orders)) for orders in zip(*candidate_orders(self._largest_order)))
         scored = F.arrays_zip(p.alias("p"), q.alias("q"), F.col("search.aicc").alias("aicc"))
         rows = self._searched(self._packed(panel)).select("*", F.inline(scored))
         return rows.where(_fitted_or("aicc < double('inf')", "p + q = 0")).select(
@@ -169,6 +171,10 @@ class AutoArima:
         visible = [season for season in self.seasons if season.days > 2 * season.harmonics * step]
         return CalendarTerms(step, visible, day_numbers, self.holiday_window, self.clean)
 
+    @property
+    def _largest_order(self) -> int:
+        return self.order[0] + self.order[2] if self.order else self.max_order
+
     @property
     def _season_names(self) -> list[str]:
         return [season.name for season in self._terms.seasons]
@@ -225,12 +231,12 @@ class AutoArima:
 
     def _packed(self, panel: DataFrame, *detail: str) -> DataFrame:
         """One row per series; ``is_fitted`` says whether it is unbroken, long enough and varies."""
-        spec, value = self.spec, F.col(self.spec.value).cast("double")
+        spec = self.spec
         rows = spread_series(panel, spec).select(
             *spec.grain,
             F.col(spec.value).alias("original"),
-            F.when(F.abs(value) < LARGEST_VALUE, value).alias("y"),
-            *(F.col(name).cast("double") for name in self.regressors),
+            _finite(spec.value).alias("y"),
+            *(_finite(name).alias(name) for name in self.regressors),
         )
         untouched = dict.fromkeys(["spike", "step", "shift"], F.lit(0.0))
         rows = self._cleaned(rows) if self.clean else rows.withColumns(untouched)
@@ -238,9 +244,10 @@ class AutoArima:
         series = pack(rows, spec, adjusted=F.expr("y - spike - step"), **columns)
 
         observed = F.array_compact("y")
+        inputs = ", ".join(f"`{name}`" for name in ["y", *self.regressors])
         is_fitted = F.expr(f"""
             periods = sequence(periods[0], last_period, INTERVAL {spec.step} DAYS)
-            AND size(array_compact(y)) = size(y)
+            AND forall(concat({inputs}), value -> value IS NOT NULL)
             AND size(y) >= {LEAST_PERIODS}
             AND array_min(y) < array_max(y)
         """)
@@ -248,23 +255,25 @@ class AutoArima:
             {
                 "is_fitted": is_fitted,
                 "mean_value": F.zeroifnull(sequences.centre(observed)),
-                "variance": F.when(~is_fitted, F.zeroifnull(sequences.variance(observed))),
+                "variance": F.zeroifnull(sequences.variance(observed)),
             }
         )
 
     def _searched(self, series: DataFrame) -> DataFrame:
         """Packed series with their ``d`` and the result of their order ``search``."""
         remove = series_udf(partial(remove_calendar, self._terms), "u array<double>")
+        if self.order:
+            fixed_p, d = self.order[0], F.lit(self.order[1])
+        else:
+            tests = map(sequences.kpss, [F.col("u"), sequences.differences(F.col("u"))])
+            fixed_p, d = None, sequences.differencing_order(*tests)
+        sizes = {"max_order": self._largest_order, "other_terms": len(self.regressors) + 1}
         search = series_udf(
-            partial(search_orders, max_order=self.max_order, other_terms=len(self.regressors) + 1),
+            partial(search_orders, fixed_p=fixed_p, **sizes),
             "p int, q int, ar array<double>, ma array<double>, aicc array<double>",
         )
-        tests = map(sequences.kpss, [F.col("u"), sequences.differences(F.col("u"))])
-        return (
-            series.withColumn("u", remove(*self._history)["u"])
-            .withColumn("d", sequences.differencing_order(*tests))
-            .withColumn("search", search("u", "d"))
-        )
+        rest = series.withColumn("u", remove(*self._history)["u"])
+        return rest.withColumn("d", d).withColumn("search", search("u", "d"))
 
     def _fitted(self, series: DataFrame, horizon: int) -> DataFrame:
         """Packed series with their ``search`` and their final ``fit``."""
@@ -280,6 +289,28 @@ class AutoArima:
         )
 
 
+def fit_models(
+    panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str] = (), horizon: int = 12, **options
+) -> DataFrame:
+    """Fit a model to every series in one call. ``options`` are those of :class:`AutoArima`."""
+    return AutoArima(spec, regressors, **options).fit(panel, horizon)
+
+
+def coefficients(models: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """A model table with one row per series and ``term``: each regressor, ``ar1``, ``ma1`` and on."""
+
+    def by_lag(side: str) -> Column:
+        return F.expr(f"map_from_arrays(transform({side}, (_, at) -> '{side}' || (at + 1)), {side})")
+
+    terms = F.explode(F.map_concat("beta", by_lag("ar"), by_lag("ma"))).alias("term", "coefficient")
+    seasons = F.array_join("seasons", ",").alias("seasons")
+    return models.select(*spec.keys, "status", "p", "d", "q", "aicc", seasons, terms)
+
+
+def _finite(name: str) -> Column:
+    return F.expr(f"if(abs(double(`{name}`)) < {LARGEST_VALUE}, double(`{name}`), NULL)")
+
+
 def _fitted_or(fitted: str, fallback: str) -> Column:
     """One SQL expression for fitted series and another for those that fall back."""
     return F.expr(f"if(is_fitted, {fitted}, {fallback})")

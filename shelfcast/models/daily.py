@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.calendars import with_calendar
-from shelfcast.operators.panels import fill_between, series_grid
+from shelfcast.operators.panels import fill_between, series_grid, spread_series
 from shelfcast.series import DAILY, Span
 from shelfcast.sources.folders import materialized
 
@@ -27,6 +27,12 @@ FACTORS = {
 
 HALF_LIFE_DAYS = 60
 
+# A day counts for at most this many standard deviations above its series' mean, on a log scale.
+FREAK_SIGMAS = 5
+
+# The recent level is believed only as far as its squared change exceeds this many times its noise.
+DOUBT = 2
+
 
 def forecast_days(totals: DataFrame, calendar: DataFrame, through: date, ahead: Span) -> DataFrame:
     """Learn from daily ``totals`` up to ``through`` and give a ``forecast_value`` for each day.
@@ -45,20 +51,29 @@ def forecast_days(totals: DataFrame, calendar: DataFrame, through: date, ahead:
     )
 
 
+def _without_freaks(totals: DataFrame) -> DataFrame:
+    y = F.col(DAILY.value).cast("double")
+    size = F.ln(F.abs(y))
+    limit = F.avg(size).over(DAILY.whole) + FREAK_SIGMAS * F.stddev_pop(size).over(DAILY.whole)
+    capped = F.signum(y) * F.least(F.abs(y), F.exp(limit))
+    return spread_series(totals, DAILY).withColumn(DAILY.value, capped)
+
+
 def _day_cells(totals: DataFrame, calendar: DataFrame, through: date) -> DataFrame:
     """Sums per series and kind of day, from the series' first line on: all that the fit needs."""
-    known = totals.where(F.col(DAILY.time) <= through)
+    known = _without_freaks(totals.where(F.col(DAILY.time) <= through))
     recency = F.pow(F.lit(0.5), F.datediff(F.lit(through), DAILY.time) / HALF_LIFE_DAYS)
     days = with_calendar(
         fill_between(known, DAILY, last=through), calendar.withColumn("recency", recency), DAILY.time
     )
-    y = F.col(DAILY.value).cast("double")
+    y = F.col(DAILY.value)
     cells = days.groupBy(*DAILY.keys, *DAY_TRAITS).agg(
         F.count("*").alias("days"),
         F.sum(y).alias("sales"),
         F.sum(y * y).alias("squares"),
         F.sum("recency").alias("recent_days"),
         F.sum(F.col("recency") * y).alias("recent_sales"),
+        F.sum((F.col("recency") * y) ** 2).alias("recent_squares"),
     )
     # Counting in typical orders instead of dollars keeps bulk buyers from ruling their category.
     series, sold = Window.partitionBy(*DAILY.keys), F.greatest("sales", F.lit(0.0))
@@ -87,7 +102,10 @@ def _levels(cells: DataFrame) -> DataFrame:
     usual = F.sum("sales") / F.sum(factor * F.col("days"))
     change = F.sum("recent_sales") / F.sum(factor * F.col("recent_days")) - usual
     explained = F.sum(factor * F.col("sales")) ** 2 / F.sum(factor * factor * F.col("days"))
-    day_variance = F.greatest(F.sum("squares") - explained, F.lit(0.0)) / F.sum("days")
-    noise = day_variance / (2 * F.sum("recent_days"))
-    trust = F.greatest(1 - F.try_divide(noise, change * change), F.lit(0.0))
+    unexplained = 1 - F.try_divide(explained, F.sum("squares"))
+    noise = F.greatest(
+        F.sum("squares") / F.sum("days") / (2 * F.sum("recent_days")),
+        F.sum("recent_squares") / F.sum("recent_days") ** 2,
+    )
+    trust = F.greatest(1 - F.try_divide(DOUBT * unexplained * noise, change * change), F.lit(0.0))
     return cells.groupBy(*DAILY.keys).agg((usual + trust * change).alias("level"))

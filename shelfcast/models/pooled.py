@@ -43,8 +43,10 @@ class PooledModel:
         scaled = _scaled(panel.where(F.col(WEEKLY.time) < ahead.first), ahead)
         season = materialized(_seasonal_index(scaled))
         examples = _examples(scaled, season, flags, ahead).where("has_history")
-        estimator = LinearRegression(labelCol="y", solver="normal", regParam=RIDGE, fitIntercept=False)
-        with cached(examples.select("features", "y")) as vectors:
+        estimator = LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=False)
+        with cached(examples.select("features", F.col("y").alias("label"))) as vectors:
+            if not vectors.count():
+                raise ValueError(f"no series has over {LEAST_HISTORY} weeks to learn from")
             return cls(estimator.fit(vectors), season)
 
     def forecast(self, panel: DataFrame, flags: Sequence[str], ahead: Span) -> DataFrame:

@@ -36,7 +36,14 @@ def drift_scores(aligned: DataFrame, spec: SeriesSpec) -> DataFrame:
     return aligned.groupBy(*spec.keys).agg(F.avg(scaled).alias("drift_score"))
 
 
-def trial_errors(aligned: DataFrame, spec: SeriesSpec, name: str) -> DataFrame:
-    """Per series the mean absolute error, under the given name."""
-    error = mae(F.col("actual_sales"), F.col("forecast_value"))
-    return aligned.groupBy(*spec.keys).agg(error.alias(name))
+def trial_results(champions: DataFrame, challengers: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Per series the mean absolute errors of two sets of aligned forecasts, and the ``decision``."""
+    error, keys = mae(F.col("actual_sales"), F.col("forecast_value")), list(spec.keys)
+    old = champions.groupBy(keys).agg(error.alias("champion_mae"))
+    new = challengers.groupBy(keys).agg(error.alias("challenger_mae"))
+    decision = (
+        F.when(F.isnull("challenger_mae"), "steady")
+        .when(F.col("challenger_mae") < F.col("champion_mae"), "promoted")
+        .otherwise("rejected")
+    )
+    return old.join(new, keys, "left").withColumn("decision", decision)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_of, periods_between, week_of
 from shelfcast.functions.money import or_zero, total, total_or_null
 from shelfcast.operators.filters import filter_filled, flag_excluded
 from shelfcast.settings import Settings
@@ -53,6 +54,43 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+def trading_calendar(sales: DataFrame, calendar: DataFrame, weeks: int = 4) -> DataFrame:
+    """A day calendar with each day's stores, lines and dollars, and whether the day ``is_thin``.
+
+    Gap filling turns a lost load into zeros without a trace. A thin day is no holiday, yet has under
+    half the ``usual_lines``: the median of its weekday within ``weeks`` weeks on either side.
+    """
+    days = sales.groupBy("date").agg(
+        F.count_distinct("store_number").alias("active_stores"),
+        F.count("*").alias("line_count"),
+        total("sale_dollars").alias("total_sales"),
+    )
+    same_weekday = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-weeks, weeks)
+    is_thin = (2 * F.col("line_count") < F.col("usual_lines")) & (F.col("is_holiday") == 0)
+    return (
+        calendar.join(days, "date", "left")
+        .fillna(0, days.columns[1:])
+        .withColumn("usual_lines", F.percentile("line_count", 0.5).over(same_weekday))
+        .withColumn("is_thin", is_thin)
+    )
+
+
+def arrival_delays(lines: DataFrame) -> DataFrame:
+    """Lines and dollars by how many weeks after their sale's week they arrive, per year of sale.
+
+    ``arrived_share`` is the part of the year's lines that is in by then.
+    """
+    delay = periods_between(week_of("date"), week_of(date_of("loaded_at")))
+    delays = (
+        filter_filled(lines, "date")
+        .groupBy(F.year("date").alias("year"), F.greatest(delay, F.lit(0)).alias("weeks_later"))
+        .agg(F.count("*").alias("line_count"), total("sale_dollars").alias("total_sales"))
+    )
+    year, lines_in = Window.partitionBy("year"), F.sum("line_count")
+    share = lines_in.over(year.orderBy("weeks_later")) / lines_in.over(year)
+    return delays.withColumn("arrived_share", share)
+
+
 def store_name_history(sales: DataFrame) -> DataFrame:
     """Each raw name of each store as ``current``, ``former`` or ``stray``, with the name to use.
 

@@ -5,7 +5,6 @@ bounds its size, so it is broadcast to the panel.
 """
 
 from collections.abc import Sequence
-from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +24,6 @@ PAYDAY_WEEK_STARTS = (1, 8, 15, 22)
 
 WEEK_FLAGS = {"has_holiday": "is_holiday", "has_payday": "is_payday"}
 
-# A region's holidays travel with every fitting task; this is centuries of any real calendar.
-MOST_HOLIDAY_DATES = 20_000
-
 
 def _spine(spark: SparkSession, span: Span, time: str) -> DataFrame:
     offsets = spark.range(0, len(span) * span.step, span.step, numPartitions=1)
@@ -138,28 +134,3 @@ def with_calendar(panel: DataFrame, calendar: DataFrame, time: str) -> DataFrame
 def future_regressors(series: DataFrame, calendar: DataFrame, weeks: Span) -> DataFrame:
     """One row per series and coming week, with the flags of a week calendar."""
     return with_calendar(series_grid(series, WEEKLY.time, weeks), calendar, WEEKLY.time)
-
-
-def holidays_of(region_holidays: DataFrame, region: str) -> DataFrame:
-    """The ``holiday_name`` and ``holiday_date`` of one region's public holidays."""
-    chosen = region_holidays.where(F.col("holiday_region") == region)
-    return chosen.select("holiday_name", "holiday_date")
-
-
-def holiday_dates_by_name(holidays: DataFrame) -> dict[str, list[date]]:
-    """A region's holidays as model terms, in order of name. Too long a list is refused."""
-    rows = holidays.distinct().take(MOST_HOLIDAY_DATES + 1)
-    if len(rows) > MOST_HOLIDAY_DATES:
-        raise ValueError(f"a region may list at most {MOST_HOLIDAY_DATES} holiday dates")
-    by_name: dict[str, list[date]] = {}
-    for name, day in sorted(rows):
-        by_name.setdefault(name, []).append(day)
-    return by_name
-
-
-def regional_holidays(panel: DataFrame, time: str, holidays: DataFrame) -> DataFrame:
-    """Add ``holidays`` to a weekly panel: the sorted names of the holidays in each week."""
-    names = F.sort_array(F.collect_set("holiday_name"))
-    by_week = holidays.groupBy(week_of("holiday_date").alias(time)).agg(names.alias("holidays"))
-    joined = panel.join(by_week, time, "left")
-    return joined.withColumn("holidays", F.coalesce("holidays", F.array().cast("array<string>")))

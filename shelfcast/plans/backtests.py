@@ -5,14 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import mae, mape
+from shelfcast.functions.metrics import mae, mape, z_score
+from shelfcast.models.adjustments import interval_multipliers
 from shelfcast.models.fixed_order import fit_ar1
 from shelfcast.models.forecasting import forecast
+from shelfcast.operators.demand import demand_pattern_classes
 from shelfcast.operators.evaluation import with_actuals
 from shelfcast.operators.panels import at_cutoffs
 from shelfcast.plans.run import REGRESSORS, Run
 from shelfcast.series import WEEKLY, SeriesSpec, Span
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import materialized
 
 
 def rolling_origin_backtest(
@@ -46,6 +49,33 @@ def backtest_auto_models(
     )
 
 
+def calibrate_intervals(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Learn from the earlier backtests how wide intervals must be for each class of demand.
+
+    One row per class, with its multiplier of the standard error and the share of holdout weeks
+    that the normal and the calibrated interval then cover.
+    """
+    run = Run(spark, source, settings)
+    panel, spec = _histories(run)
+    models = replace(run.auto_model, spec=spec).fit(panel, settings.horizon)
+    classes = demand_pattern_classes(panel, spec).select(*spec.keys, "demand_class")
+    scored = materialized(_forecasts_and_actuals(run, models, spec).join(classes, list(spec.keys)))
+
+    is_holdout = F.col("cutoff_week") == settings.cutoff
+    multipliers = interval_multipliers(scored.where(~is_holdout), ["demand_class"], settings.level)
+    miss, error = F.abs(F.col("actual_sales") - F.col("forecast_value")), F.col("standard_error")
+    widths = {"normal": F.lit(z_score(settings.level)), "calibrated": F.col("multiplier")}
+    coverages = (
+        F.avg((miss <= width * error).cast("double")).alias(f"{name}_coverage")
+        for name, width in widths.items()
+    )
+    # There is one multiplier for each of the five classes.
+    holdout = scored.where(is_holdout).join(F.broadcast(multipliers), "demand_class")
+    return holdout.groupBy(multipliers.columns).agg(F.count("*").alias("forecasts"), *coverages)
+
+
 def _histories(run: Run) -> tuple[DataFrame, SeriesSpec]:
     weeks = run.settings.training
     panel, spec = at_cutoffs(run.totals(weeks), WEEKLY, weeks.first, run.settings.backtest_cutoffs)

@@ -1,17 +1,24 @@
-"""Models that learn across series instead of from one series at a time."""
+"""Forecasts that look beyond one series and one model at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.money import total
 from shelfcast.models import clustering
+from shelfcast.models.adjustments import reconcile
+from shelfcast.models.benchmarks import croston
 from shelfcast.models.daily import forecast_days
+from shelfcast.models.forecasting import forecast
 from shelfcast.models.pooled import PooledModel
 from shelfcast.operators.calendars import day_calendar
+from shelfcast.operators.demand import demand_pattern_classes
 from shelfcast.operators.evaluation import with_actuals
 from shelfcast.operators.forecasts import FORECAST_KEY, with_forecast_date
-from shelfcast.operators.panels import period_totals
+from shelfcast.operators.panels import fill_gaps, period_totals, series_grid
 from shelfcast.plans.run import REGRESSORS, Run
-from shelfcast.series import DAILY
+from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import materialized
 
 
 def daily_forecast(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,6 +43,59 @@ def pooled_forecast(
     return PooledModel.load(folder).forecast(panel, REGRESSORS, settings.holdout)
 
 
+def forecast_by_demand_class(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecast the holdout by ARIMA where a series sells most weeks, and by Croston elsewhere.
+
+    The class is settled before any fit, so the sparse series cost no model search.
+    """
+    run = Run(spark, source, settings)
+    weeks, keys = settings.training, list(WEEKLY.keys)
+    totals = materialized(run.totals(weeks))
+    classes = materialized(demand_pattern_classes(totals, WEEKLY).select(*keys, "demand_class"))
+    frequent = classes.where(F.col("demand_class").isin("smooth", "erratic"))
+
+    panel = run.flagged(fill_gaps(totals.join(frequent, keys, "left_semi"), WEEKLY, weeks), weeks)
+    models = run.auto_model.fit(panel, settings.horizon)
+    modelled = forecast(models, run.calendar(settings.holdout), WEEKLY, settings.horizon)
+    rates = croston(totals.join(frequent, keys, "left_anti"), WEEKLY, weeks)
+    smoothed = series_grid(rates, "forecast_timestamp", settings.holdout).withColumnRenamed(
+        "weekly_rate", "forecast_value"
+    )
+
+    columns = [*keys, "forecast_timestamp", "forecast_value"]
+    both = modelled.select(*columns, F.lit("arima").alias("method_name")).unionByName(
+        smoothed.select(*columns, F.lit("croston").alias("method_name"))
+    )
+    scored = with_actuals(with_forecast_date(both), run.totals(settings.holdout), WEEKLY)
+    return scored.join(classes, keys).select(
+        *FORECAST_KEY, "demand_class", "method_name", "actual_sales", "forecast_value"
+    )
+
+
+def reconcile_store_forecasts(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecast each store's total and its series, and adjust both so that the series add up."""
+    run = Run(spark, source, settings)
+    weeks, store_week = settings.training, [WEEKLY.time, "store_number"]
+    # A store's total joins the panel as one more series, with a null category.
+    totals = run.totals(weeks).groupingSets([WEEKLY.grain, store_week], *WEEKLY.grain)
+    panel = fill_gaps(totals.agg(total(WEEKLY.value).alias(WEEKLY.value)), WEEKLY, weeks)
+    models = run.auto_model.fit(run.flagged(panel, weeks), settings.horizon)
+    both = materialized(forecast(models, run.calendar(settings.holdout), WEEKLY, settings.horizon))
+    is_total = F.isnull("category_name")
+    reconciled = reconcile(both.where(~is_total), both.where(is_total), ["store_number"])
+    return with_forecast_date(reconciled).select(
+        *FORECAST_KEY,
+        "forecast_value",
+        "reconciled_value",
+        F.col("whole_value").alias("store_forecast"),
+        F.col("reconciled_whole").alias("reconciled_store_forecast"),
+    )
+
+
 def cluster_seasonal_profiles(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -64,7 +64,7 @@ def daily_features(
 ) -> DataFrame:
     """Replace the daily table: cleaned sales of every series on every day, with calendar flags."""
     run = Run(spark, source, settings, target)
-    return DAYS.stored_in(run).replace(_daily_rows(run, run.cleaned_sums(DAY)), clustered=True)
+    return DAYS.stored_in(run).replace(_daily_rows(run, run.cleaned_sums(DAY)), balanced=True)
 
 
 def weekly_features(
@@ -72,7 +72,7 @@ def weekly_features(
 ) -> DataFrame:
     """Replace the weekly table, which training and scoring read."""
     run = Run(spark, source, settings, target)
-    return WEEKS.stored_in(run).replace(run.weekly_features(), clustered=True)
+    return WEEKS.stored_in(run).replace(run.weekly_features(), balanced=True)
 
 
 def refresh_features(
@@ -147,8 +147,7 @@ def fill_active_span(spark: SparkSession, source: str, settings: Settings = DEFA
 
 
 def _staged_rows(run: Run) -> DataFrame:
-    sales, categories = run.inputs.sales, run.inputs.category_scope
-    return filters.stage_sales(sales, run.settings.days, run.stores(), categories)
+    return filters.stage_sales(run.inputs.sales, run.settings.days, run.stores(), run.categories())
 
 
 def _daily_rows(run: Run, cleaned_sums: DataFrame) -> DataFrame:

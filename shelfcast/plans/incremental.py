@@ -31,7 +31,7 @@ def merge_late_lines(
     run = Run(spark, source, settings, target)
     lines, table = run.inputs.invoice_lines, run.warehouse.dated("daily_totals", DAILY.time)
     later = _loaded_from(settings.last_year)
-    table.replace(_arrival_totals(lines.where(~later)))
+    table.replace(_arrival_totals(lines.where(~later)), balanced=True)
     load_years = sorted(lines.where(later).select(F.year("loaded_at")).distinct().collect())
     for (year,) in load_years + load_years[-1:]:
         batch = lines.where(_loaded_from(year) & ~_loaded_from(year + 1))
@@ -69,7 +69,7 @@ def restate_weekly_totals(
     """Store weekly totals, carry the corrections into them and list the weeks that changed."""
     run = Run(spark, source, settings, target)
     lines, table = run.inputs.invoice_lines, run.warehouse.dated("weekly_totals", WEEKLY.time)
-    before = table.replace(period_totals(lines, WEEKLY))
+    before = table.replace(period_totals(lines, WEEKLY), balanced=True)
     change = WEEKLY.of("sales_change")
     changes = corrections.correction_changes(lines, _corrections(run), change)
     old = or_zero(WEEKLY.value)
@@ -100,7 +100,7 @@ def backfill_year(
     corrected = corrections.apply_corrections(lines, _corrections(run))
     counted = partial(period_totals, spec=DAILY, line_count=F.count("*"))
     table = run.warehouse.dated("daily_sales", DAILY.time)
-    table.replace(counted(lines))
+    table.replace(counted(lines), balanced=True)
     table.replace_span(f"backfill of {year}", counted(corrected), years(year, year))
     return table.read()
 
@@ -112,12 +112,11 @@ def upsert_forecast_runs(
     run = Run(spark, source, settings, target)
     log = with_forecast_date(run.inputs.forecast_log)
     table = run.warehouse.dated("current_forecasts", "forecast_date")
-    if not table.exists():
-        table.replace(log.limit(0))
     for (issued_at,) in log.select(F.col("issued_at").cast("string")).distinct().toLocalIterator():
         rows = log.where(F.col("issued_at") == F.lit(issued_at).cast("timestamp_ntz"))
         table.upsert(f"run of {issued_at}", rows, current_forecasts)
-    return table.read().select(*FORECAST_KEY, "forecast_value", "standard_error", "issued_at")
+    current = table.read() if table.exists() else table.replace(log)
+    return current.select(*FORECAST_KEY, "forecast_value", "standard_error", "issued_at")
 
 
 def _corrections(run: Run) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping stored models current without fitting every series again."""
 
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,30 @@ def refit_changed_series(
 ) -> DataFrame:
     """Fit on the lines that had arrived by the cutoff, then refit only where late lines matter."""
     run = Run(spark, source, settings, target)
-    weeks, lines = settings.training, run.inputs.invoice_lines
-    first_fit = F.lit(weeks.days.last + FIRST_FIT_DELAY).cast("timestamp_ntz")
-    before = materialized(period_totals(lines.where(F.col("loaded_at") < first_fit), WEEKLY, weeks))
+    lines = run.inputs.invoice_lines
+    first_fit = F.lit(settings.training.days.last + FIRST_FIT_DELAY).cast("timestamp_ntz")
     models = run.warehouse.dated("models", time=None)
-    models.replace(_fit(run, before, weeks, settings.horizon), clustered=True)
-
-    after = materialized(run.totals(weeks))
-    changes = run.warehouse.table("refits").replace(upkeep.history_changes(before, after, WEEKLY))
-    stale = after.join(changes.where(F.col("action") != "kept"), KEYS, "left_semi")
-    _swap_in(models, "late lines", materialized(_fit(run, stale, weeks, settings.horizon)))
+    early = period_totals(lines.where(F.col("loaded_at") < first_fit), WEEKLY, settings.training)
+    learned = run.warehouse.table("learned_totals")
+    models.replace(_fit(run, learned.replace(early), settings.training), balanced=True)
+    changes = update_models(run, models, learned)
     return changes.join(models.read().select(*KEYS, "p", "d", "q", "sigma2"), KEYS)
 
 
+def update_models(run: Run, models: DatedTable, learned: Table) -> DataFrame:
+    """Refit the series whose training weeks differ from the ``learned`` ones, and say which.
+
+    ``learned`` is brought up to date last, so an update that stops can simply be run again.
+    """
+    weeks = run.settings.training
+    totals = materialized(run.totals(weeks))
+    changes = materialized(upkeep.history_changes(learned.read(), totals, WEEKLY))
+    stale = totals.join(changes.where(F.col("action") != "kept"), KEYS, "left_semi")
+    _swap_in(models, f"refit {uuid4()}", materialized(_fit(run, stale, weeks)))
+    learned.replace(totals)
+    return changes
+
+
 def retrain_on_drift(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -55,7 +67,7 @@ def retrain_on_drift(
     totals = materialized(run.totals(settings.complete_weeks))
     service = run.warehouse.dated("models_in_service", time=None)
     if not service.exists():
-        service.replace(_fit(run, totals, settings.training, WEEKS_PER_YEAR), clustered=True)
+        service.replace(_fit(run, totals, settings.training, WEEKS_PER_YEAR), balanced=True)
 
     closed = list(settings.holdout.through(settings.complete_weeks.last))[:WEEKS_PER_YEAR]
     due = closed[2 * REVIEW_WEEKS - 1 :: REVIEW_WEEKS]
@@ -88,17 +100,17 @@ def review_models(run: Run, service: DatedTable, totals: DataFrame, week: date)
     drifting = totals.join(scores.where(F.abs("drift_score") > DRIFT_LIMIT), KEYS, "left_semi")
     challengers = materialized(_fit(run, drifting, learned, WEEKS_PER_YEAR))
 
-    promoted = F.col("challenger_mae") < F.col("champion_mae")
-    decision = F.when(F.isnull("challenger_mae"), "steady").when(promoted, "promoted")
+    errors = upkeep.trial_results(outcomes(champions, trial), outcomes(challengers, trial), WEEKLY)
+    promoted = F.col("decision") == "promoted"
     learned_through = F.when(promoted, F.lit(learned.last)).otherwise(F.col("last_period"))
-    decisions = Table(run.warehouse.root / f"reviews/review_week={week}").replace(
-        scores.join(champions.select(*KEYS, "last_period"), KEYS)
-        .join(upkeep.trial_errors(outcomes(champions, trial), WEEKLY, "champion_mae"), KEYS)
-        .join(upkeep.trial_errors(outcomes(challengers, trial), WEEKLY, "challenger_mae"), KEYS, "left")
-        .withColumns({"decision": decision.otherwise("rejected"), "learned_through": learned_through})
+    decisions = run.warehouse.table(f"reviews/review_week={week}").replace(
+        scores.join(errors, KEYS)
+        .join(champions.select(*KEYS, "last_period"), KEYS)
+        .withColumn("learned_through", learned_through)
         .drop("last_period")
     )
-    _swap_in(service, _review_name(week), challengers.join(decisions.where(promoted), KEYS, "left_semi"))
+    winners = challengers.join(decisions.where(promoted), KEYS, "left_semi")
+    _swap_in(service, _review_name(week), winners)
     return decisions
 
 
@@ -106,8 +118,9 @@ def _review_name(week: date) -> str:
     return f"review of {week}"
 
 
-def _fit(run: Run, totals: DataFrame, weeks: Span, horizon: int) -> DataFrame:
-    return run.auto_model.fit(run.flagged(fill_gaps(totals, WEEKLY, weeks), weeks), horizon)
+def _fit(run: Run, totals: DataFrame, weeks: Span, horizon: int | None = None) -> DataFrame:
+    panel = run.flagged(fill_gaps(totals, WEEKLY, weeks), weeks)
+    return run.auto_model.fit(panel, horizon or run.settings.horizon)
 
 
 def _swap_in(table: DatedTable, change: str, replacements: DataFrame) -> None:

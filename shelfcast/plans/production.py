@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.money import total
+from shelfcast.models.auto_arima import coefficients
 from shelfcast.models.forecasting import forecast
 from shelfcast.models.regression import effect_name
 from shelfcast.operators.calendars import WEEK_FLAGS, future_regressors
@@ -30,6 +31,14 @@ def train_models(
     )
 
 
+def model_coefficients(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train the models and list each one's regressor, AR and MA coefficients, a row per term."""
+    run = Run(spark, source, settings, target)
+    return coefficients(_scoring_models(run, run.weekly_features(modelled=True)), WEEKLY)
+
+
 def holdout_accuracy(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

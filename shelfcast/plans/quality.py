@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import audits
+from shelfcast.operators.calendars import day_calendar
 from shelfcast.operators.rankings import sort_report
 from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS
@@ -22,6 +23,18 @@ def validate_lines(spark: SparkSession, source: str, target: str | None = None)
     return audits.verdict_counts(stored)
 
 
+def trading_calendar(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every day with its flags and its trade, and mark the days that look like lost loads."""
+    run = Run(spark, source, settings)
+    calendar = day_calendar(run.inputs.holiday_dates, settings.days, settings.paydays)
+    return audits.trading_calendar(run.dated_lines(), calendar)
+
+
+def arrival_delays(spark: SparkSession, source: str) -> DataFrame:
+    """Show how late lines arrive, to choose when a week can be closed and a model trained."""
+    return audits.arrival_delays(Inputs(spark, source).invoice_lines)
+
+
 def staging_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the staged lines by store, raw name and category, to expose renames and stray names."""
     run = Run(spark, source, settings)

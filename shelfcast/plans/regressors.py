@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import fixed_order, regression
-from shelfcast.operators import calendars, forecasts
+from shelfcast.operators import calendars, forecasts, holidays
 from shelfcast.operators.panels import distinct_series
 from shelfcast.plans.run import EFFECTS, REGRESSORS, Run
 from shelfcast.series import SERIES_KEYS, WEEKLY, monday_of
@@ -76,7 +76,7 @@ def regional_holidays(spark: SparkSession, source: str, settings: Settings = DEF
     """Name and count the region's public holidays in every training week of every series."""
     run = Run(spark, source, settings)
     panel = run.panel(settings.training)
-    return calendars.regional_holidays(panel, WEEKLY.time, run.public_holidays).select(
+    return holidays.regional_holidays(panel, WEEKLY.time, run.public_holidays).select(
         *panel.columns,
         F.size("holidays").alias("holiday_count"),
         F.array_join("holidays", ",").alias("holiday_names"),
@@ -108,7 +108,7 @@ def regional_holiday_effects(
     calendar = sorted(run.calendar(weeks).collect())
     terms = {"intercept": [1] * len(weeks)}
     terms |= {flag: [week[flag] for week in calendar] for flag in calendars.WEEK_FLAGS}
-    for name, days in calendars.holiday_dates_by_name(run.public_holidays).items():
+    for name, days in holidays.dates_by_name(run.public_holidays).items():
         mondays = set(map(monday_of, days))
         terms[f"{settings.holiday_region}:{name}"] = [int(week in mondays) for week in weeks]
 

@@ -1,12 +1,13 @@
 """What all jobs start from: the inputs, the place for output, and the usual panels."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.auto_arima import AutoArima
 from shelfcast.models.forecasting import load_model, save_model
-from shelfcast.operators import calendars, filters
+from shelfcast.operators import calendars, filters, holidays
 from shelfcast.operators.features import weekly_panel
 from shelfcast.operators.panels import condensed, fill_gaps, known_by, period_totals, spread_series
 from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY, Span
@@ -43,12 +44,17 @@ class Run:
 
     @cached_property
     def public_holidays(self) -> DataFrame:
-        return calendars.holidays_of(self.inputs.region_holidays, self.settings.holiday_region)
+        """The names and dates of the region's holidays."""
+        settings = self.settings
+        if settings.builtin_holidays:
+            years = range(settings.first_year, settings.coming_quarter.days.last.year + 1)
+            return holidays.by_rule(self.spark, settings.holiday_region, years)
+        return holidays.of_region(self.inputs.region_holidays, settings.holiday_region)
 
     @cached_property
     def auto_model(self) -> AutoArima:
         """The automatic weekly model, with both regressors and the region's holidays."""
-        return AutoArima(WEEKLY, REGRESSORS, calendars.holiday_dates_by_name(self.public_holidays))
+        return AutoArima(WEEKLY, REGRESSORS, holidays.dates_by_name(self.public_holidays))
 
     def dated_lines(self) -> DataFrame:
         """The sale lines of the chosen years."""
@@ -59,13 +65,17 @@ class Run:
         return filters.filter_filled(self.dated_lines(), *SERIES_KEYS)
 
     def stores(self, modelled: bool = False) -> DataFrame:
-        """The roster, or only the stores that it marks for modelling."""
-        roster = self.inputs.store_roster
+        """The roster's rows for the stores to stage, or only for those to model."""
+        roster = _narrowed(self.inputs.store_roster, "store_number", self.settings.stores)
         return roster.where("is_modelled") if modelled else roster
 
+    def categories(self) -> DataFrame:
+        """The categories to stage."""
+        return _narrowed(self.inputs.category_scope, "category_name", self.settings.categories)
+
     def in_scope(self, rows: DataFrame, modelled: bool = False) -> DataFrame:
-        """The rows of the categories in scope and of the roster's stores."""
-        lists = {"category_name": self.inputs.category_scope, "store_number": self.stores(modelled)}
+        """The rows of those categories and stores."""
+        lists = {"category_name": self.categories(), "store_number": self.stores(modelled)}
         return filters.filter_members(rows, lists)
 
     def cleaned(self, rows: DataFrame) -> DataFrame:
@@ -110,3 +120,7 @@ class Run:
         location = (self.warehouse.root / name).path
         save_model(models, location)
         return load_model(self.spark, location)
+
+
+def _narrowed(rows: DataFrame, column: str, chosen: Collection[str]) -> DataFrame:
+    return filters.filter_members(rows, {column: chosen}) if chosen else rows

@@ -14,10 +14,12 @@ class Settings:
 
     Attributes:
         first_year, last_year: the calendar years whose sales are staged and modelled.
+        stores, categories: if not empty, only these of the roster and of the scope are staged.
         cutoff: the Monday of the last week that a model may learn from before it is scored.
         horizon: the number of weeks to score and to publish.
         level: the share of outcomes that a prediction interval should hold.
         holiday_region: the region whose public holidays become model effects.
+        builtin_holidays: work those holidays out by rule instead of reading ``region_holidays``.
         paydays: the days of the month on which wages arrive.
         ranking_since, ranking_size: the first year and the length of the revenue rankings.
         backtests: the number of cutoffs, one horizon apart, at which backtests refit.
@@ -26,10 +28,13 @@ class Settings:
 
     first_year: int = 2017
     last_year: int = 2024
+    stores: tuple[str, ...] = ()
+    categories: tuple[str, ...] = ()
     cutoff: date = date(2024, 9, 30)
     horizon: int = 12
     level: float = 0.9
     holiday_region: str = "US"
+    builtin_holidays: bool = False
     paydays: tuple[int, ...] = (1, 15)
     ranking_since: int = 2020
     ranking_size: int = 10

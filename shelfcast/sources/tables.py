@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 from shelfcast.series import SERIES_KEYS, Span
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import CATALOG
+from shelfcast.sources.schemas import Schema, ddl
+
+log = logging.getLogger(__name__)
 
 PERIOD = "period"
 UNDATED = 0
@@ -45,6 +49,7 @@ def _save(writer: DataFrameWriter, target: str) -> None:
         writer.saveAsTable(target.removeprefix(CATALOG))
     else:
         writer.save(target)
+    log.info("wrote %s", target)
 
 
 class Table:
@@ -84,11 +89,18 @@ class DatedTable(Table):
             raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAIN_DIVISORS)}")
         super().__init__(folder)
         self._time = time
+        self._grain = grain
         self._divisor = GRAIN_DIVISORS[grain]
         self._cluster_by = list(cluster_by)
         self._order = [*cluster_by, time] if time else list(cluster_by)
         self._pending = folder / "_pending/rows"
 
+    def declared(self, schema: Schema) -> DatedTable:
+        """State the columns, so that the table reads as empty until something is written."""
+        self._schema = StructType.fromDDL(ddl({**schema, PERIOD: "int"}))
+        self.folder.create()
+        return self
+
     def read(self, span: Span | None = None) -> DataFrame:
         """All rows, or those dated within ``span``, for which only its folders are opened."""
         if span:
@@ -111,12 +123,12 @@ class DatedTable(Table):
         self._swap_in_pending()
         return self.folder.has_mark("applied", change)
 
-    def replace(self, rows: DataFrame, change: str = "load", clustered: bool = False) -> DataFrame:
+    def replace(self, rows: DataFrame, change: str = "load", balanced: bool = False) -> DataFrame:
         """Replace the table, and its record of changes, and return its rows read back.
 
-        ``clustered`` says that the rows are already spread by series, which saves their shuffle.
+        ``balanced`` says that the rows come from a shuffle on their keys and need no other.
         """
-        self._write(rows, self.folder, clustered)
+        self._write(rows, self.folder, balanced)
         self.folder.mark("applied", change)
         return self.read()
 
@@ -127,11 +139,12 @@ class DatedTable(Table):
         returns what those folders should hold.
         """
         if not self.exists():
-            self.replace(resolve(rows), change)
+            self.replace(resolve(rows), change, balanced=True)
         elif not self.has_applied(change):
             with cached(rows):
                 periods = self.periods_of(rows)
-                self.rewrite(change, periods, lambda old: resolve(old.unionByName(rows)))
+                merged = resolve(self.read_periods(periods).unionByName(rows))
+                self._exchange(change, periods, merged, balanced=True)
 
     def replace_span(self, change: str, rows: DataFrame, span: Span) -> None:
         """Make the table hold exactly these rows within ``span``, and leave other dates alone."""
@@ -144,9 +157,13 @@ class DatedTable(Table):
 
     def rewrite(self, change: str, periods: Collection[int], rewrite: Rewrite) -> None:
         """Replace the folders of ``periods`` by a function of their stored rows."""
-        if self.has_applied(change):
-            return
-        written = self._write(rewrite(self.read_periods(periods)), self._pending)
+        if not self.has_applied(change):
+            self._exchange(change, periods, rewrite(self.read_periods(periods)), balanced=False)
+
+    def _exchange(
+        self, change: str, periods: Collection[int], rows: DataFrame, balanced: bool
+    ) -> None:
+        written = self._write(rows, self._pending, balanced)
         for emptied in _stored_periods(self.folder).intersection(periods) - written:
             self._pending.mark("emptied", str(emptied))
         self._pending.mark("change", change)
@@ -161,11 +178,14 @@ class DatedTable(Table):
     def _periods_in(self, span: Span) -> set[int]:
         return {int(f"{day:%Y%m%d}") // self._divisor for day in span.days}
 
-    def _write(self, rows: DataFrame, folder: Folder, clustered: bool = False) -> set[int]:
+    def _write(self, rows: DataFrame, folder: Folder, balanced: bool) -> set[int]:
         """Write rows over whatever the folder holds, and return the periods that got any."""
         rows = rows.withColumn(PERIOD, self._period())
-        if not clustered:
-            # Unlike a repartition, a rebalance splits the share of an oversized store among tasks.
+        # Unlike a repartition, a rebalance splits an oversized group among tasks. Years are so few
+        # that every task may write to all of them; months and days would make too many files.
+        if self._time and self._grain != "year":
+            rows = rows.hint("rebalance", PERIOD)
+        elif not balanced:
             rows = rows.hint("rebalance", PERIOD, *self._cluster_by)
         replace_partitioned(rows, folder.path, PERIOD, self._order)
         self._schema = rows.schema
@@ -191,6 +211,7 @@ class DatedTable(Table):
             for emptied in self._pending.marks("emptied"):
                 self._write_empty(self.folder, int(emptied))
             self.folder.mark("applied", change)
+            log.info("applied %r to %s", change, self.folder.path)
 
 
 def _stored_periods(folder: Folder) -> set[int]:

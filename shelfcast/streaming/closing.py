@@ -40,7 +40,7 @@ class WeeklyBooks:
     """The open weeks, the closed weeks and the late lines of one stream.
 
     The stream's clock is the latest ``loaded_at`` so far. A watermark would drop late lines
-    instead of keeping them, and would judge them by batch instead of by their own arrival.
+    instead of keeping them, and would time them by their batch instead of by their own arrival.
     """
 
     def __init__(self, home: Folder) -> None:

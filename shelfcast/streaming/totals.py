@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.functions.money import MONEY
 from shelfcast.operators.calendars import WEEK_FLAGS, week_holiday_flag, week_payday_flag
 from shelfcast.operators.corrections import add_up
 from shelfcast.operators.filters import filter_filled
@@ -17,7 +18,7 @@ from shelfcast.operators.panels import period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.schemas import INVOICE_LINES
+from shelfcast.sources.schemas import INVOICE_LINES, SERIES
 from shelfcast.sources.tables import DatedTable, cached
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import BatchLog
@@ -25,6 +26,22 @@ from shelfcast.streaming.state import BatchLog
 # What makes two rows the same line: everything but the time of arrival.
 LINE_IDENTITY = {name: kind for name, kind in INVOICE_LINES.items() if name != "loaded_at"}
 
+WEEK_TOTAL = {
+    "week_start": "date",
+    **SERIES,
+    "weekly_sales": MONEY,
+    "line_count": "bigint",
+    "has_holiday": "int",
+    "has_payday": "int",
+}
+DAY_TOTAL = {
+    "date": "date",
+    **SERIES,
+    "line_count": "bigint",
+    "resent_rows": "bigint",
+    "daily_sales": MONEY,
+}
+
 
 def stream_weekly_totals(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
@@ -32,7 +49,7 @@ def stream_weekly_totals(
     """Keep a table of flagged weekly sales per series up to date from the stream of lines."""
     run = Run(spark, source, settings, target)
     home = run.warehouse.within("stream_weekly_totals")
-    table = home.dated("weekly_totals", WEEKLY.time)
+    table = home.dated("weekly_totals", WEEKLY.time).declared(WEEK_TOTAL)
     consume = partial(keep_weekly_totals, run=run, table=table)
     replay(run.inputs.invoice_lines, [*DAILY.grain, "sale_dollars"], home.root, consume)
     return table.read()
@@ -58,7 +75,7 @@ def stream_drop_resent_lines(
     """Keep daily totals that count each line once, and count the resent copies beside them."""
     run = Run(spark, source, settings, target)
     home = run.warehouse.within("stream_drop_resent_lines")
-    table = home.dated("daily_totals", DAILY.time)
+    table = home.dated("daily_totals", DAILY.time).declared(DAY_TOTAL)
     seen = BatchLog(home.root / "distinct_lines", LINE_IDENTITY)
     consume = partial(count_lines_once, seen=seen, table=table)
     replay(run.inputs.invoice_lines, LINE_IDENTITY, home.root, consume)
@@ -84,7 +101,7 @@ def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> Dat
                 DAILY,
                 line_count=F.count_if(F.isnull("copies")),
                 resent_rows=F.sum(F.coalesce("copies", F.lit(-1))),
-            ).select(DAILY.time, *DAILY.keys, "line_count", "resent_rows", DAILY.value)
+            ).select(*DAY_TOTAL)
             table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
 
     return filter_filled(lines, *DAILY.grain).select(*LINE_IDENTITY).writeStream.foreachBatch(add)

@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from shelfcast.models.auto_arima import AutoArima
+from shelfcast.models.auto_arima import AutoArima, fit_models
 from shelfcast.models.forecasting import forecast
 from shelfcast.series import DAY, WEEKLY, SeriesSpec, Span
 from shelfcast.settings import DEFAULTS
@@ -114,6 +114,16 @@ def test_a_model_does_not_depend_on_its_neighbours_or_on_row_order(spark, fits):
     assert_allclose(np.vstack(alone["base_path"]), np.vstack(fits["regressors"]["base_path"][:3]))
 
 
+@pytest.mark.parametrize("order", [(1, 1, 1), (0, 0, 0)])
+def test_a_given_order_is_used_without_a_search(spark, order):
+    changes = autoregressive(noise(10) + 0.4 * np.roll(noise(10), 1, axis=1), 0.5)
+    panel = weekly_panel(spark, changes.cumsum(axis=1)[:30], CALENDAR)
+    models = to_pandas(fit_models(panel, WEEKLY, order=order, seasons=(), clean=False))
+    assert (models[["p", "d", "q"]] == order).all(axis=None)
+    estimates = np.median(np.hstack([np.vstack(models["ar"]), np.vstack(models["ma"])]), axis=0)
+    assert_allclose(estimates, order[0] * [0.5] + order[2] * [0.4], atol=0.05)
+
+
 def test_history_shows_the_spike_the_step_and_the_week_before_the_fair(spark):
     eve = np.roll(flag_weeks(FAIR)[T], -1)
     values = (CASES["spike and step"] + 25 * eve)[:20, :WEEKS]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import regression
 from shelfcast.operators import calendars, decomposition, demand, filters, panels, profiles, rankings
+from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, DAY, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
@@ -122,6 +123,14 @@ def test_the_two_week_rules_flag_different_weeks(spark):
     assert flagged(by_monday, "has_payday") == ["02-03", "03-03"]
 
 
+def test_builtin_holidays_fall_on_their_known_dates(spark):
+    run = Run(spark, "no tables needed", Settings(builtin_holidays=True))
+    dates = [when for (when,) in bag(run.public_holidays, "holiday_date")]
+    in_2024 = "01-01 01-15 02-19 05-27 06-19 07-04 09-02 10-14 11-11 11-28 12-25"
+    assert [when[5:] for when in dates if when.startswith("2024")] == in_2024.split()
+    assert "2021-05-31" in dates and "2025-01-20" in dates and "2020-06-19" not in dates
+
+
 def test_only_one_row_on_every_monday_is_regular(spark):
     dates = {"ok": [1, 8, 15], "gap": [1, 22, 29], "twice": [1, 1], "sunday": [7, 8]}
     rows = [(f"2024-01-{n:02d}", store, "tea", 1) for store, days in dates.items() for n in days]
