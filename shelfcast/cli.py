@@ -11,7 +11,6 @@ from typing import get_args, get_origin
 from shelfcast.jobs import JOBS
 from shelfcast.session import build_session, local_session
 from shelfcast.settings import Settings
-from shelfcast.sources.tables import replace_table
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
@@ -34,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--source", required=True, help="input folder, or catalog:DATABASE")
-        command.add_argument("--output", help="store the result here instead of showing it")
+        command.add_argument("--output", help="new folder for the result, which is else shown")
         command.add_argument("--cores", type=int, help="run on this many cores of this machine")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "target":
@@ -61,6 +60,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     result = job(local_session(cores) if cores else build_session(), **options)
     if output:
-        replace_table(result, output)
+        result.write.parquet(output)
     else:
         result.show(truncate=40)

@@ -59,19 +59,6 @@ def variance(values: Column) -> Column:
     return mean(F.transform(deviations(values), lambda deviation: deviation * deviation))
 
 
-def _lagged_products(centred: Column, lags: int) -> Column:
-    every_lag = F.sequence(F.lit(0), F.lit(lags))
-    return F.transform(every_lag, lambda lag: dot(centred, after(centred, lag)))
-
-
-def autocorrelations(values: Column, lags: int) -> Column:
-    """Autocorrelations at lags 1 to ``lags``; nulls for a constant series."""
-    products = _let(deviations(values), lambda centred: _lagged_products(centred, lags))
-    return _let(
-        products, lambda sums: F.transform(after(sums, 1), lambda s: F.try_divide(s, sums[0]))
-    )
-
-
 def partial_autocorrelations(acf: Column) -> Column:
     """Partial autocorrelations from the plain ones, by the Durbin-Levinson recursion."""
 
@@ -93,16 +80,10 @@ def partial_autocorrelations(acf: Column) -> Column:
     return F.aggregate(acf, start, raise_order)["partials"]
 
 
-def ljung_box(values: Column, lags: int) -> Column:
-    """The Ljung-Box statistic over the first ``lags`` autocorrelations; 0 for a constant series."""
-
-    def statistic(n: Column) -> Column:
-        terms = F.transform(
-            autocorrelations(values, lags), lambda r, index: F.try_divide(r * r, n - index - 1)
-        )
-        return n * (n + 2) * summed(F.array_compact(terms))
-
-    return _let(F.size(values).cast("double"), statistic)
+def ljung_box(acf: Column, n: Column) -> Column:
+    """The Ljung-Box statistic from the autocorrelations of ``n`` values; 0 if they are null."""
+    terms = F.transform(acf, lambda r, index: F.try_divide(r * r, n - index - 1))
+    return n * (n + 2) * summed(F.array_compact(terms))
 
 
 def kpss(values: Column, lags: int = KPSS_LAGS) -> Column:
@@ -112,12 +93,13 @@ def kpss(values: Column, lags: int = KPSS_LAGS) -> Column:
         running = state[0] + value
         return F.array(running, state[1] + running * running)
 
-    def bartlett(product: Column, lag: Column) -> Column:
-        return product * F.when(lag == 0, 1.0).otherwise(2 * (1 - lag / (lags + 1)))
-
     def statistic(centred: Column) -> Column:
+        def weighted_product(lag: Column) -> Column:
+            weight = F.when(lag == 0, 1.0).otherwise(2 * (1 - lag / (lags + 1)))
+            return weight * dot(centred, after(centred, lag))
+
         squared_sums = F.aggregate(centred, F.array(F.lit(0.0), F.lit(0.0)), accumulate)[1]
-        long_run = summed(F.transform(_lagged_products(centred, lags), bartlett))
+        long_run = summed(F.transform(F.sequence(F.lit(0), F.lit(lags)), weighted_product))
         return F.coalesce(F.try_divide(squared_sums, F.size(centred) * long_run), F.lit(0.0))
 
     return _let(deviations(values), statistic)

@@ -57,11 +57,14 @@ class CalendarTerms:
     holiday_window: int
     from_opening: bool
 
-    def learned_periods(self, y: np.ndarray) -> np.ndarray:
-        """Which values to fit. The last period always counts, so that no series is left empty."""
+    def learned_periods(self, y: np.ndarray, x: Sequence[np.ndarray]) -> np.ndarray:
+        """Which values to fit. The last period always counts, so that no series is left empty.
+
+        Only unflagged periods tell when a series opened, so a flag's effect cannot move that date.
+        """
         known = ~np.isnan(y)
         if self.from_opening:
-            sold = np.abs(y) > 0
+            sold = np.all([np.abs(y) > 0, *(flag != 1 for flag in x)], axis=0)
             closed = known & ~np.logical_or.accumulate(sold)
             closed[-(LEAST_HISTORY_DAYS // self.step) :] = False
             rate = sold.sum(axis=0) / np.maximum((known & ~closed).sum(axis=0), 1)
@@ -147,7 +150,7 @@ def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def remove_calendar(terms: CalendarTerms, y: np.ndarray, last_day: np.ndarray, *x) -> dict:
     """What the regressors, seasons and holidays leave of ``y``; any trend stays in."""
-    known, y = terms.learned_periods(y), np.nan_to_num(y)
+    known, y = terms.learned_periods(y, x), np.nan_to_num(y)
     design = terms.design(known, last_day, x, ahead=0)
     beta = shrunken_fit(design.values, y, known.sum(axis=0), design.groups)
     rest = y - _predict(design.values, beta * (design.groups != "trend"))
@@ -169,7 +172,7 @@ def fit_jointly(
     Components cover the history and the horizon. ``base`` is level, trend and ARIMA errors.
     ``sigma2`` is the mean squared one-step error; ``se_path`` also allows for the fitted terms.
     """
-    known, y = terms.learned_periods(y), np.nan_to_num(y)
+    known, y = terms.learned_periods(y, x), np.nan_to_num(y)
     history, n = len(y), known.sum(axis=0)
     arma_terms = np.count_nonzero(ar, axis=0) + np.count_nonzero(ma, axis=0)
     ar = with_unit_roots(ar, d)

@@ -202,19 +202,18 @@ class AutoArima:
 
         The search runs on what the regressors leave, so that their effects are not taken for
         spikes. For the same reason it spares the public holidays, and compares a day only with
-        others of its weekday.
+        others of its weekday. Whether a stretch is quiet is read from its unflagged periods alone.
+        Adding an amount to all periods with some flag thus changes that flag's effect and no more.
         """
         spec = self.spec
-        selling = with_effects(
-            panel.withColumn("sold", F.nullifzero("y")), spec.of("sold"), self.regressors
-        )
         effects = sum(F.col(effect_name(name)) * F.col(name) for name in self.regressors)
         alike = (spec.split_by("weekday") if spec.step == DAY else spec).of("rest")
-        nearby = alike.around(SPIKE_WIDTH)
-        is_quiet = F.count("sold").over(nearby) <= SPIKE_BUSY_SHARE * F.count("*").over(nearby)
-        exempt = is_quiet | self._has_public_holiday()
+        unflagged = " AND ".join(["true", *(f"`{name}` != 1" for name in self.regressors)])
+        busy_share = F.expr(f"avg(if({unflagged}, int(y != 0), NULL))").over(alike.around(SPIKE_WIDTH))
+        exempt = (F.zeroifnull(busy_share) <= SPIKE_BUSY_SHARE) | self._has_public_holiday()
         return (
-            selling.withColumns({"rest": F.col("y") - effects, "weekday": F.weekday(spec.time)})
+            with_effects(panel, spec.of("y"), self.regressors)
+            .withColumns({"rest": F.col("y") - effects, "weekday": F.weekday(spec.time)})
             .transform(clean_spikes, alike, SPIKE_WIDTH, SPIKE_SIGMAS, exempt)
             .transform(adjust_level_shifts, spec.of("cleaned"), SHIFT_WIDTH, SHIFT_SIGMAS)
             .selectExpr(

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import periods_between
 from shelfcast.series import WEEKLY, WEEKS_PER_YEAR, Span
-from shelfcast.sources.folders import Folder, materialized
-from shelfcast.sources.tables import Table, cached
+from shelfcast.sources.folders import Folder, materialized, temporary
+from shelfcast.sources.tables import Table
 
 # Weeks over which recent levels are measured, and weeks of history that an example needs.
 LEVEL_WIDTHS = (4, 13, 52, 156)
@@ -44,8 +44,9 @@ class PooledModel:
         season = materialized(_seasonal_index(scaled))
         examples = _examples(scaled, season, flags, ahead).where("has_history")
         estimator = LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=False)
-        with cached(examples.select("features", F.col("y").alias("label"))) as vectors:
-            if not vectors.count():
+        labelled = examples.select("features", F.col("y").alias("label"))
+        with temporary(labelled, panel.sparkSession) as vectors:
+            if vectors.isEmpty():
                 raise ValueError(f"no series has over {LEAST_HISTORY} weeks to learn from")
             return cls(estimator.fit(vectors), season)
 

@@ -5,6 +5,9 @@ panel is spread by series. The windows look ahead: cut off any holdout first. Va
 in whole cents their sums are exact, so that ties are real ties.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +17,28 @@ from shelfcast.series import WEEKS_PER_YEAR, SeriesSpec
 SIGMA_PER_MAD = 1.4826
 
 
-def _middle(ascending: str) -> Column:
-    """The median of a sorted array."""
-    size = F.size(ascending)
-    low, high = (F.get(ascending, F.shiftright(count, 1)) for count in (size - 1, size))
-    return (low + high) / 2
+def _median(nth: Callable[[str], str]) -> Column:
+    """The median over the window ``_nearby``, given SQL for its values by rank from 0."""
+    low, high = "shiftright(size(_nearby) - 1, 1)", "shiftright(size(_nearby), 1)"
+    return F.expr(f"({nth(low)} + {nth(high)}) / 2")
+
+
+def _nth_value(rank: str) -> str:
+    return f"get(_nearby, {rank})"
+
+
+def _nth_distance(width: int, rank: str) -> str:
+    """A distance from the median by its rank, without sorting the distances.
+
+    The values nearest to the median are neighbours in the sorted window, so this is the least reach
+    that covers some run of ``rank + 1`` of them.
+    """
+    reaches = [
+        f"if({start} + {rank} < size(_nearby), greatest("
+        f"local_median - _nearby[{start}], _nearby[{start} + {rank}] - local_median), NULL)"
+        for start in range(width + 1)
+    ]
+    return f"least({', '.join(reaches)}, NULL)"
 
 
 def clean_spikes(
@@ -33,15 +53,13 @@ def clean_spikes(
     value, median = F.col(spec.value), F.col("local_median")
     nearby = F.collect_list(value).over(spec.around(width))
     measured = panel.withColumns({"_nearby": F.sort_array(nearby), "_exempt": F.lit(exempt)})
-    measured = measured.withColumn("local_median", _middle("_nearby")).withColumn(
-        "_spread", F.sort_array(F.transform("_nearby", lambda other: F.abs(other - median)))
-    )
-    distance = F.try_divide(F.abs(value - median), _middle("_spread"))
+    measured = measured.withColumn("local_median", _median(_nth_value))
+    distance = F.try_divide(F.abs(value - median), _median(partial(_nth_distance, width)))
     is_far = F.coalesce(distance > round(k * SIGMA_PER_MAD, 12), F.lit(False))
-    is_spike = is_far & ~F.col("_exempt")
-    cleaned = F.when(is_spike, median).otherwise(value)
-    return measured.withColumns({"is_spike": is_spike, "cleaned": cleaned}).drop(
-        "_nearby", "_exempt", "_spread"
+    return (
+        measured.withColumn("is_spike", ~F.col("_exempt") & is_far)
+        .withColumn("cleaned", F.when(F.col("is_spike"), median).otherwise(value))
+        .drop("_nearby", "_exempt")
     )
 
 

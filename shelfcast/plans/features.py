@@ -64,7 +64,7 @@ def daily_features(
 ) -> DataFrame:
     """Replace the daily table: cleaned sales of every series on every day, with calendar flags."""
     run = Run(spark, source, settings, target)
-    return DAYS.stored_in(run).replace(_daily_rows(run, run.cleaned_sums(DAY)), balanced=True)
+    return DAYS.stored_in(run).replace(_daily_rows(run, run.cleaned_sums(settings.days)), balanced=True)
 
 
 def weekly_features(

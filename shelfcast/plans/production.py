@@ -11,9 +11,10 @@ from shelfcast.models.auto_arima import coefficients
 from shelfcast.models.forecasting import forecast
 from shelfcast.models.regression import effect_name
 from shelfcast.operators.calendars import WEEK_FLAGS, future_regressors
-from shelfcast.operators.evaluation import align_forecast, forecast_accuracy
+from shelfcast.operators.evaluation import forecast_accuracy, with_actuals
 from shelfcast.operators.filters import filter_members
 from shelfcast.operators.forecasts import published_forecast
+from shelfcast.operators.panels import period_totals
 from shelfcast.plans.features import refresh_tables
 from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY
@@ -44,7 +45,8 @@ def holdout_accuracy(
 ) -> DataFrame:
     """Train the models and score them on the weeks after the cutoff, lowest MAPE first."""
     run = Run(spark, source, settings, target)
-    return _score(run, run.weekly_features(modelled=True))
+    models = _scoring_models(run, run.weekly_features(modelled=True))
+    return _score(run, models, period_totals(run.cleaned_sums(settings.holdout), WEEKLY))
 
 
 def publish_forecast(
@@ -62,7 +64,8 @@ def forecast_end_to_end(
     run = Run(spark, source, settings, target)
     _, daily, weekly = (stage.rows for stage in refresh_tables(run))
     weekly = filter_members(weekly, {"store_number": run.stores(modelled=True)})
-    accuracy = run.warehouse.table("holdout_accuracy").replace(_score(run, weekly))
+    scores = _score(run, _scoring_models(run, weekly), weekly)
+    accuracy = run.warehouse.table("holdout_accuracy").replace(scores)
     published = _publish(run, weekly)
 
     keys = list(SERIES_KEYS)
@@ -86,10 +89,10 @@ def _scoring_models(run: Run, weekly: DataFrame) -> DataFrame:
     return run.stored_models("scoring_models", run.auto_model.fit(training, run.settings.horizon))
 
 
-def _score(run: Run, weekly: DataFrame) -> DataFrame:
+def _score(run: Run, models: DataFrame, totals: DataFrame) -> DataFrame:
     weeks = run.settings.holdout
-    forecasts = forecast(_scoring_models(run, weekly), run.calendar(weeks), WEEKLY, len(weeks))
-    aligned = align_forecast(weekly.where(weeks.covers(WEEKLY.time)), forecasts, WEEKLY)
+    forecasts = forecast(models, run.calendar(weeks), WEEKLY, len(weeks))
+    aligned = with_actuals(forecasts, totals.where(weeks.covers(WEEKLY.time)), WEEKLY)
     accuracy = forecast_accuracy(aligned, SERIES_KEYS)
     return accuracy.orderBy(F.asc_nulls_last("mape_pct"), *SERIES_KEYS)
 

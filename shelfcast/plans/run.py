@@ -10,7 +10,7 @@ from shelfcast.models.forecasting import load_model, save_model
 from shelfcast.operators import calendars, filters, holidays
 from shelfcast.operators.features import weekly_panel
 from shelfcast.operators.panels import condensed, fill_gaps, known_by, period_totals, spread_series
-from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY, Span
+from shelfcast.series import SERIES_KEYS, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
@@ -82,13 +82,14 @@ class Run:
         """Rows without those under an excluded name."""
         return filters.exclude_rows(rows, self.inputs.name_exclusions)
 
-    def cleaned_sums(self, step: int, modelled: bool = False) -> DataFrame:
-        """The staged and cleaned lines, condensed to days or weeks, straight from the source."""
-        return self.in_scope(self.cleaned(condensed(self.dated_lines(), step)), modelled)
+    def cleaned_sums(self, span: Span, modelled: bool = False) -> DataFrame:
+        """The staged and cleaned lines in a span, condensed to its periods, from the source."""
+        sums = condensed(self.dated_lines().where(span.covers("date")), span.step)
+        return self.in_scope(self.cleaned(sums), modelled)
 
     def weekly_features(self, modelled: bool = False) -> DataFrame:
         """The rows of the weekly table, straight from the source."""
-        sums = spread_series(self.cleaned_sums(WEEK, modelled), WEEKLY)
+        sums = spread_series(self.cleaned_sums(self.settings.weeks, modelled), WEEKLY)
         return weekly_panel(sums, self.inputs.holiday_dates, self.settings)
 
     def calendar(self, weeks: Span) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +82,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor, and read them back."""
-    spark = rows.sparkSession
-    path = (Folder.scratch(spark) / "rows").path
+    return _through(Folder.scratch(rows.sparkSession), rows)
+
+
+@contextmanager
+def temporary(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """:func:`materialized` for the length of a block, so that a stream's batches do not pile up.
+
+    The rows are read back by ``spark``, since a stream's own session may lack adaptive execution.
+    """
+    scratch = Folder.scratch(spark)
+    try:
+        yield _through(scratch, rows)
+    finally:
+        scratch._files.delete(scratch._path, True)
+        scratch._files.cancelDeleteOnExit(scratch._path)
+
+
+def _through(scratch: Folder, rows: DataFrame) -> DataFrame:
+    path = (scratch / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return scratch.spark.read.schema(rows.schema).parquet(path)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.series import SERIES_KEYS, Span
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.inputs import CATALOG
 from shelfcast.sources.schemas import Schema, ddl
 
@@ -24,12 +24,15 @@ UNDATED = 0
 # What to divide a yyyyMMdd number by to name the folder of its year, month or day.
 GRAIN_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 
+# How the names in a table's folder start: data files, hidden files and partition folders.
+SPARK_OUTPUT = re.compile(r"part-|[._]|\w+=")
+
 Rewrite = Callable[[DataFrame], DataFrame]
 
 
 def replace_table(rows: DataFrame, target: str) -> None:
     """Create or replace a Parquet path or ``catalog:database.table``, rows and schema alike."""
-    _save(rows.write, target)
+    _save(rows, target)
 
 
 def replace_partitioned(
@@ -39,19 +42,27 @@ def replace_partitioned(
 
     Sorting by ``cluster_by`` lets readers of a few stores skip pages by their statistics.
     """
-    ordered = rows.sortWithinPartitions(partition_by, *cluster_by)
-    _save(ordered.write.partitionBy(partition_by), target)
+    _save(rows.sortWithinPartitions(partition_by, *cluster_by), target, partition_by)
 
 
-def _save(writer: DataFrameWriter, target: str) -> None:
+def _save(rows: DataFrame, target: str, *partition_by: str) -> None:
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer = writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
     if target.startswith(CATALOG):
         writer.saveAsTable(target.removeprefix(CATALOG))
     else:
+        _check_is_table(Folder(rows.sparkSession, target))
         writer.save(target)
     log.info("wrote %s", target)
 
 
+def _check_is_table(folder: Folder) -> None:
+    """Refuse a target that holds anything but Spark's output, as a mistyped path would."""
+    foreign = [name for name in folder.names() if not SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder.path} holds {foreign[0]!r}, so it is no table to replace")
+
+
 class Table:
     """A Parquet table that is always replaced whole."""
 
@@ -141,9 +152,9 @@ class DatedTable(Table):
         if not self.exists():
             self.replace(resolve(rows), change, balanced=True)
         elif not self.has_applied(change):
-            with cached(rows):
-                periods = self.periods_of(rows)
-                merged = resolve(self.read_periods(periods).unionByName(rows))
+            with temporary(rows, self.folder.spark) as new:
+                periods = self.periods_of(new)
+                merged = resolve(self.read_periods(periods).unionByName(new))
                 self._exchange(change, periods, merged, balanced=True)
 
     def replace_span(self, change: str, rows: DataFrame, span: Span) -> None:
@@ -236,12 +247,3 @@ class Warehouse:
         self, name: str, time: str | None, cluster_by: Sequence[str] = SERIES_KEYS
     ) -> DatedTable:
         return DatedTable(self.root / name, time, self.grain, cluster_by)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions need for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -11,9 +11,8 @@ from shelfcast.operators.filters import filter_filled
 from shelfcast.operators.panels import period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.schemas import INVOICE_LINES, SERIES
-from shelfcast.sources.tables import cached
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import FINAL_BATCH, BatchLog, Snapshot
 
@@ -76,6 +75,7 @@ class WeeklyBooks:
             lines.where(~is_late), WEEKLY.of("closed_sales"), closed_lines=F.count("*")
         )
         closes = F.col(WEEKLY.time) <= closed_through
-        with cached(add_up(self.open.read(batch).unionByName(on_time), WEEKLY.grain)) as weeks:
+        booked = add_up(self.open.read(batch).unionByName(on_time), WEEKLY.grain)
+        with temporary(booked, booked.sparkSession) as weeks:
             self.closed.append(batch, weeks.where(closes))
             self.open.save(batch, weeks.where(~closes), note=str(closed_through))

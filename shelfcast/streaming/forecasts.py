@@ -2,20 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import periods_between, week_of
 from shelfcast.functions.metrics import bound_names
 from shelfcast.functions.money import MONEY, total
+from shelfcast.operators.filters import filter_filled
 from shelfcast.operators.forecasts import current_forecasts, prediction_intervals
 from shelfcast.operators.panels import period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import temporary
 from shelfcast.sources.schemas import SERIES
-from shelfcast.sources.tables import Warehouse, cached
+from shelfcast.sources.tables import Warehouse
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import Snapshot
 
@@ -57,15 +59,16 @@ class BreachWatch:
         first, last = self.intervals.read().agg(F.min(WEEKLY.time), F.max(WEEKLY.time)).first()
         watched = lines.where(week_of("date").between(first, last))
         running = period_totals(watched, WEEKLY.of("actual_sales"))
-        return running.writeStream.outputMode("update").foreachBatch(self._judge)
+        return running.writeStream.outputMode("update").foreachBatch(self._update)
 
-    def _judge(self, changed: DataFrame, batch: int) -> None:
-        def rejudged(old: DataFrame) -> DataFrame:
+    def _update(self, totals: DataFrame, batch: int) -> None:
+        with temporary(totals, self.alerts.folder.spark) as changed:
             raised = self._breaches(changed.join(self.intervals.read(), WEEKLY.grain))
-            return raised.unionByName(old.join(changed, WEEKLY.grain, "left_anti"))
-
-        with cached(changed):
-            self.alerts.rewrite(f"batch {batch}", self.alerts.periods_of(changed), rejudged)
+            self.alerts.rewrite(
+                f"batch {batch}",
+                self.alerts.periods_of(changed),
+                lambda old: raised.unionByName(old.join(changed, WEEKLY.grain, "left_anti")),
+            )
 
     def _breaches(self, weeks: DataFrame) -> DataFrame:
         actual, (lower, upper) = F.col("actual_sales"), map(F.col, self.bounds)
@@ -100,14 +103,16 @@ def keep_smoothed(lines: DataFrame, table: Snapshot, alpha: float = 0.2) -> Data
             {"first_week": week, "first_sales": sales, "as_of": week, "faded": alpha * sales}
         )
         state = [*SERIES_KEYS, *SMOOTHING_STATE]
-        with cached(table.read(batch).select(state).unionByName(arrived.select(state))) as parts:
-            table.save(batch, _smoothed(parts, alpha))
+        known = table.read(batch).select(state)
+        weeks = filter_filled(batch_lines, *SERIES_KEYS).select(week_of("date"))
+        now = known.select("as_of").union(weeks).agg(F.max("as_of")).first()[0]
+        if now is not None:
+            table.save(batch, _smoothed(known.union(arrived.select(state)), F.lit(now), alpha))
 
     return lines.writeStream.foreachBatch(fold)
 
 
-def _smoothed(parts: DataFrame, alpha: float) -> DataFrame:
-    now = F.lit(parts.agg(F.max("as_of")).first()[0]).cast("date")
+def _smoothed(parts: DataFrame, now: Column, alpha: float) -> DataFrame:
     is_first = F.col("first_week") == F.min("first_week").over(Window.partitionBy(*SERIES_KEYS))
     series = (
         parts.withColumn("first_sales", F.when(is_first, F.col("first_sales")))

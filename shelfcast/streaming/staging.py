@@ -8,9 +8,8 @@ from shelfcast.operators import filters
 from shelfcast.plans.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import exports
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.schemas import SALE, ddl
-from shelfcast.sources.tables import cached
 from shelfcast.streaming.landing import catch_up, replay
 from shelfcast.streaming.state import BatchLog
 
@@ -54,8 +53,8 @@ def load_exports(inbox: Folder, home: Folder, line_break: str = "\n") -> DataFra
     sales = BatchLog(home / "sales", {"file_name": "string", **SALE})
     quarantine = BatchLog(home / "quarantine", {"file_name": "string", "raw_text": "string"})
 
-    def load(records: DataFrame, batch: int) -> None:
-        with cached(records):
+    def load(parsed_lines: DataFrame, batch: int) -> None:
+        with temporary(parsed_lines, home.spark) as records:
             sales.append(batch, records.where(F.col("is_good")))
             quarantine.append(batch, records.where(~F.col("is_good")))
 

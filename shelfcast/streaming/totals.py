@@ -18,8 +18,9 @@ from shelfcast.operators.panels import period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import temporary
 from shelfcast.sources.schemas import INVOICE_LINES, SERIES
-from shelfcast.sources.tables import DatedTable, cached
+from shelfcast.sources.tables import DatedTable
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import BatchLog
 
@@ -87,7 +88,8 @@ def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> Dat
     fingerprint = F.xxhash64(*LINE_IDENTITY).alias("fingerprint")
 
     def add(rows: DataFrame, batch: int) -> None:
-        with cached(rows.groupBy(*LINE_IDENTITY).agg(F.count("*").alias("copies"))) as arrived:
+        counted = rows.groupBy(*LINE_IDENTITY).agg(F.count("*").alias("copies"))
+        with temporary(counted, table.folder.spark) as arrived:
             earliest = arrived.agg(F.min("date")).first()[0]
             stored = seen.read(before=batch).where(F.col("date") >= F.lit(earliest))
             # The hash only narrows down the stored lines; all columns are then compared.

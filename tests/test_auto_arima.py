@@ -87,7 +87,18 @@ def test_a_public_holiday_is_learned_instead_of_cleaned_away(fits):
     assert_allclose(lift, 250 * flag_weeks(FAIR)[T[WEEKS:]], 0.05)
 
 
-def test_raising_payday_weeks_raises_only_the_payday_effect(fits):
+def test_raising_payday_weeks_raises_only_the_payday_effect(spark):
+    selling = [T >= 0, T > 200, T < 300, noise(11)[0] > 0, noise(11)[1] > 2]
+    values = (CASES["spike and step"][:5] * selling)[:, :WEEKS]
+    panel = weekly_panel(spark, np.vstack([values, values + PAYDAY[:WEEKS]]), CALENDAR, **FLAGS)
+    models = MODEL.fit(panel, HORIZON).withColumn("has_payday", F.col("beta.has_payday"))
+    models = to_pandas(models, "store_number")
+    before, after = models[:5], models[5:]
+    assert_allclose(after["has_payday"], before["has_payday"] + 1, 1e-6)
+    assert_allclose(np.vstack(after["base_path"]), np.vstack(before["base_path"]), atol=1e-6)
+
+
+def test_a_large_payday_effect_is_not_taken_for_spikes(fits):
     before, after = fits["regressors"], fits["higher paydays"]
     assert_allclose(after["has_payday"], before["has_payday"] + 700, 1e-6)
     assert_allclose(np.vstack(after["base_path"]), np.vstack(before["base_path"]), 1e-6)

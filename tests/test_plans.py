@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.jobs import JOBS
 from shelfcast.plans.run import Run
-from shelfcast.series import DAY
+from shelfcast.settings import DEFAULTS
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def test_series_are_shuffled_only_as_sparse_sums(large, awkward, name, python_st
 
 
 def test_lines_are_summed_before_they_meet_a_large_roster(large, awkward):
-    plan = plan_of(Run(large, awkward).cleaned_sums(DAY))
+    plan = plan_of(Run(large, awkward).cleaned_sums(DEFAULTS.days))
     above_scan = plan[: plan.index("invoice_lines")]
     assert above_scan.rindex("Join") < above_scan.rindex("Exchange") < above_scan.rindex("partial_sum")
 

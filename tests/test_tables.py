@@ -36,6 +36,13 @@ def test_replacing_leaves_no_earlier_row_column_or_folder(spark, rows, tmp_path)
     assert bag(spark.read.parquet(str(tmp_path))) == [("2021-02-03", "b", 202102)]
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_empty_table_keeps_its_columns_and_takes_rows(rows, open_table):
     open_table().replace(rows())
     assert open_table().read().columns == ["date", "shop", "n"]
