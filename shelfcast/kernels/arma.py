@@ -15,9 +15,8 @@ NEWTON_STEPS, SETTLED = 8, 1e-4
 DAMPING = 1e-4
 
 STABILITY_LIMIT = 0.995
-STARTING_PERIODS = 13
 
-# Keeps the AICc of a perfect fit finite.
+# Below this a fit is perfect: it takes no more steps, and its AICc stays finite.
 LEAST_VARIANCE = 1e-24
 
 
@@ -69,18 +68,21 @@ def is_stable(ar: np.ndarray) -> np.ndarray:
     return stable
 
 
-def fit_arma(x: np.ndarray, start: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_arma(
+    x: np.ndarray, level: np.ndarray, start: np.ndarray, free: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Improve stable coefficients by damped Gauss-Newton steps on the squared innovations.
 
-    ``start`` holds equally many AR and MA rows, and ``free`` says which of them a series has. A step
-    is taken only where it lowers the error and keeps the model stationary and invertible. Returns
-    the coefficients and the sum of squared innovations.
+    ``x`` contains an unknown multiple of ``level``, which is estimated along the way. ``start``
+    holds equally many AR and MA rows, and ``free`` says which of them a series has. A step is taken
+    only where it lowers the error and keeps the model stationary and invertible. Returns the
+    coefficients and the sum of squared innovations.
     """
     best = start.copy()
-    errors = innovations(x, *np.split(best, 2))
+    errors = _errors(x, level, best)
     sse = (errors**2).sum(axis=0)
     reach = np.ones_like(sse)
-    live = np.flatnonzero(sse > 0)
+    live = np.flatnonzero(sse > LEAST_VARIANCE)
     for _ in range(NEWTON_STEPS):
         if not len(live):
             break
@@ -88,17 +90,23 @@ def fit_arma(x: np.ndarray, start: np.ndarray, free: np.ndarray) -> tuple[np.nda
         trial = now + reach[live] * _newton_step(errors.take(live, axis=1), now, free[:, live])
         ar, ma = np.split(trial, 2)
         allowed = is_stable(ar) & is_stable(-ma)
-        trial_errors = innovations(x.take(live, axis=1), ar * allowed, ma * allowed)
+        trial_errors = _errors(x.take(live, axis=1), level.take(live, axis=1), trial * allowed)
         gain = 1 - (trial_errors**2).sum(axis=0) / sse[live]
         better = allowed & (gain > 0)
         moved = live[better]
         best[:, moved], errors[:, moved] = trial[:, better], trial_errors[:, better]
         sse[moved] *= 1 - gain[better]
         reach[live] = np.where(better, np.minimum(2 * reach[live], 1), reach[live] / 3)
-        live = live[~allowed | (np.abs(gain) > SETTLED)]
+        live = live[(~allowed | (np.abs(gain) > SETTLED)) & (sse[live] > LEAST_VARIANCE)]
     return best, sse
 
 
+def _errors(x: np.ndarray, level: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    both = innovations(np.hstack([x, level]), *np.split(np.tile(coefficients, 2), 2))
+    errors, echo = np.hsplit(both, 2)
+    return errors - echo * (echo * errors).sum(axis=0) / (echo * echo).sum(axis=0)
+
+
 def _newton_step(errors: np.ndarray, coefficients: np.ndarray, free: np.ndarray) -> np.ndarray:
     ar, ma = np.split(coefficients, 2)
     slopes = np.concatenate([_lags(deconvolve(errors, side), len(side)) for side in (-ar, ma)])
@@ -120,10 +128,9 @@ def search_orders(
     """
     known = ~np.isnan(u)
     n = known.sum(axis=0)
-    # A differenced series has no mean; its level before the first period is taken from its start.
-    anchor = known & ((d == 0) | (known.cumsum(axis=0) <= STARTING_PERIODS))
-    x = np.nan_to_num(u - np.mean(u, axis=0, where=anchor))
-    x = convolve(x, -with_unit_roots(np.zeros((0, len(d))), d))
+    no_terms = np.zeros((0, len(d)))
+    differencing = -with_unit_roots(no_terms, d)
+    x, level = convolve(np.nan_to_num(u), differencing), convolve(1.0 * known, differencing)
 
     def aicc(sse: np.ndarray, periods: np.ndarray, order: int) -> np.ndarray:
         size = order + other_terms + 1
@@ -132,7 +139,7 @@ def search_orders(
 
     orders = candidate_orders(max_order)
     scores = np.full((len(orders), len(d)), np.inf)
-    scores[0] = aicc((x**2).sum(axis=0), n, 0)
+    scores[0] = aicc((_errors(x, level, no_terms) ** 2).sum(axis=0), n, 0)
     p, q = np.zeros((2, len(d)), dtype=np.int32)
     ar, ma = np.zeros((2, max_order, len(d)))
     improving = np.arange(len(d))
@@ -145,7 +152,7 @@ def search_orders(
         lags = np.arange(order)[:, None]
         free = np.vstack([lags < tried_p, lags < order - tried_p])
         start = np.vstack([ar[:order], ma[:order]]).take(series, axis=1)
-        fitted, sse = fit_arma(x.take(series, axis=1), start, free)
+        fitted, sse = fit_arma(x.take(series, axis=1), level.take(series, axis=1), start, free)
         place = orders.index((0, order)) + tried_p
         scores[place, series] = aicc(sse, n[series], order)
 

@@ -1,4 +1,4 @@
-"""The regression half of the automatic model: trend, seasons, holidays and the user's regressors."""
+"""The regression half of the automatic model: trend, seasons, holidays and regressors."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,9 +12,8 @@ from shelfcast.kernels.arma import innovations, with_unit_roots
 ALWAYS = "always"
 LEAST_REPEATS = 2
 
-# A series opened late if, at its later rate, it would have had this many sales before its first.
-# The zeros before the opening are then ignored, as long as this much history remains.
-MISSED_SALES, LEAST_HISTORY_DAYS = 10, 3 * 364
+# Errors grow and shrink with a series' sales, so intervals lean on the recent ones.
+ERROR_HALF_LIFE_DAYS = 364
 
 # Optional terms stay if their joint test statistic is this many standard deviations above chance.
 EVIDENCE = 2.33
@@ -55,22 +54,6 @@ class CalendarTerms:
     seasons: Sequence[Season]
     holidays: Sequence[Sequence[int]]
     holiday_window: int
-    from_opening: bool
-
-    def learned_periods(self, y: np.ndarray, x: Sequence[np.ndarray]) -> np.ndarray:
-        """Which values to fit. The last period always counts, so that no series is left empty.
-
-        Only unflagged periods tell when a series opened, so a flag's effect cannot move that date.
-        """
-        known = ~np.isnan(y)
-        if self.from_opening:
-            sold = np.all([np.abs(y) > 0, *(flag != 1 for flag in x)], axis=0)
-            closed = known & ~np.logical_or.accumulate(sold)
-            closed[-(LEAST_HISTORY_DAYS // self.step) :] = False
-            rate = sold.sum(axis=0) / np.maximum((known & ~closed).sum(axis=0), 1)
-            known &= ~(closed & (rate * closed.sum(axis=0) >= MISSED_SALES))
-        known[-1] = True
-        return known
 
     def design(self, known: np.ndarray, last_day: np.ndarray, x: Sequence, ahead: int) -> Design:
         """The terms over the history and ``ahead`` more periods, in which ``x`` counts as zero.
@@ -143,6 +126,13 @@ def shrunken_fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, groups: np.ndarray
     return np.einsum("sjk,sk->sj", inverse(penalty), moments)
 
 
+def _known_periods(y: np.ndarray) -> np.ndarray:
+    """Which values to fit. The last period always counts, so that no series is left empty."""
+    known = ~np.isnan(y)
+    known[-1] = True
+    return known
+
+
 def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Zero for series that the terms explain fully, so that rounding error is not modelled."""
     return residuals * (np.abs(residuals).max(axis=0) > 1e-8 * np.abs(y).max(axis=0))
@@ -150,7 +140,7 @@ def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def remove_calendar(terms: CalendarTerms, y: np.ndarray, last_day: np.ndarray, *x) -> dict:
     """What the regressors, seasons and holidays leave of ``y``; any trend stays in."""
-    known, y = terms.learned_periods(y, x), np.nan_to_num(y)
+    known, y = _known_periods(y), np.nan_to_num(y)
     design = terms.design(known, last_day, x, ahead=0)
     beta = shrunken_fit(design.values, y, known.sum(axis=0), design.groups)
     rest = y - _predict(design.values, beta * (design.groups != "trend"))
@@ -170,9 +160,9 @@ def fit_jointly(
     """Refit the terms by generalised least squares under the given ARIMA errors, and project.
 
     Components cover the history and the horizon. ``base`` is level, trend and ARIMA errors.
-    ``sigma2`` is the mean squared one-step error; ``se_path`` also allows for the fitted terms.
+    ``sigma2`` is the mean squared one-step error. ``se_path`` also allows for the fitted terms.
     """
-    known, y = terms.learned_periods(y, x), np.nan_to_num(y)
+    known, y = _known_periods(y), np.nan_to_num(y)
     history, n = len(y), known.sum(axis=0)
     arma_terms = np.count_nonzero(ar, axis=0) + np.count_nonzero(ma, axis=0)
     ar = with_unit_roots(ar, d)
@@ -182,8 +172,9 @@ def fit_jointly(
     whitened = innovations(past.reshape(history, -1), *filters).reshape(past.shape)
     beta = shrunken_fit(whitened, innovations(y, ar, ma), n, design.groups)
     errors = innovations(_without_dust(y - _predict(past, beta), y), ar, ma)
-    sse = (errors**2).sum(axis=0)
+    recency = known * 0.5 ** (np.arange(history)[::-1, None] * terms.step / ERROR_HALF_LIFE_DAYS)
     freedom = np.maximum(n - np.count_nonzero(beta, axis=1) - arma_terms, 1)
+    coming_variance = np.average(errors**2, axis=0, weights=recency) * n / freedom
 
     def respond(shocks: np.ndarray, periods: int) -> np.ndarray:
         """Run the ARIMA model forwards, with no further shocks after the given ones."""
@@ -195,9 +186,9 @@ def fit_jointly(
     active = np.pad(known, [(0, horizon), (0, 0)], constant_values=True)
     psi = respond(np.ones((1, len(n))), horizon)
     return {
-        "sigma2": sse / n,
+        "sigma2": (errors**2).sum(axis=0) / n,
         "effects": beta[:, : len(x)].T,
-        "se_path": np.sqrt(sse / freedom * (psi**2).cumsum(axis=0)),
+        "se_path": np.sqrt(coming_variance * (psi**2).cumsum(axis=0)),
         "errors": np.where(known, errors, np.nan),
         **{name: np.where(active, values, np.nan) for name, values in components.items()},
     }

@@ -23,11 +23,10 @@ from shelfcast.functions import sequences
 from shelfcast.kernels.arma import candidate_orders, search_orders
 from shelfcast.kernels.blocks import series_udf
 from shelfcast.kernels.terms import CalendarTerms, Season, fit_jointly, remove_calendar
+from shelfcast.models import history
 from shelfcast.models.forecasting import beta_map, part_name
-from shelfcast.models.regression import effect_name, with_effects
-from shelfcast.operators.decomposition import adjust_level_shifts, clean_spikes
-from shelfcast.operators.panels import named, pack, spread_series
-from shelfcast.series import DAY, WEEKLY, SeriesSpec
+from shelfcast.operators.panels import named
+from shelfcast.series import WEEKLY, SeriesSpec
 
 YEAR_DAYS = 365.25
 SEASONS = (
@@ -37,16 +36,6 @@ SEASONS = (
     Season("weekly", 7, harmonics=3),
 )
 
-LEAST_PERIODS = 20
-
-# Spikes and shifts must be plainer here than in a report, because the season is still in the data
-# and a false finding harms the forecast. Sales among mostly empty periods are not spikes.
-SPIKE_WIDTH, SPIKE_SIGMAS, SPIKE_BUSY_SHARE = 6, 6, 0.75
-SHIFT_WIDTH, SHIFT_SIGMAS = 13, 5
-
-# Larger values, infinities and NaN, which Spark orders above all numbers, count as missing.
-LARGEST_VALUE = 1e50
-
 
 @dataclass(frozen=True)
 class AutoArima:
@@ -60,7 +49,7 @@ class AutoArima:
         seasons: cycles to look for; those that the panel's step cannot show are skipped.
         order: a ``(p, d, q)`` to use for every series instead of searching.
         max_order: the greatest ``p + q`` that the search tries.
-        clean: whether to take out spikes and level shifts and to skip the time before opening.
+        clean: whether to allow for spikes, level shifts, late openings and closures.
     """
 
     spec: SeriesSpec = WEEKLY
@@ -78,7 +67,9 @@ class AutoArima:
         ``seasonal_path`` and ``regional_path`` are shares of ``base_path``, kept to explain it.
         ``last_value`` and ``mean_value`` are the naive forecasts that the model should beat.
         """
-        zeros = f"array_repeat(0d, {horizon})"
+
+        def flat(value: str) -> str:
+            return f"array_repeat({value}, {horizon})"
 
         def ahead(*components: str) -> str:
             parts = [f"element_at(fit.`{name}`, back)" for name in components]
@@ -99,10 +90,10 @@ class AutoArima:
             "sigma2": _fitted_or("fit.sigma2", "variance"),
             "seasons": self._detected_seasons(),
             "beta": self._beta(),
-            "base_path": _fitted_or(ahead(*self._components), f"array_repeat(mean_value, {horizon})"),
-            "se_path": _fitted_or("fit.se_path", f"array_repeat(sqrt(variance), {horizon})"),
-            "seasonal_path": _fitted_or(ahead(*self._season_names), zeros),
-            "regional_path": _fitted_or(ahead("regional", "window"), zeros),
+            "base_path": _fitted_or(ahead(*self._components), flat("mean_value")),
+            "se_path": _fitted_or("fit.se_path", flat("sqrt(variance)")),
+            "seasonal_path": _fitted_or(ahead(*self._season_names), flat("0d")),
+            "regional_path": _fitted_or(ahead("regional", "window"), flat("0d")),
         }
         return self._fitted(self._packed(panel), horizon).select(*self.spec.keys, *named(columns))
 
@@ -128,27 +119,29 @@ class AutoArima:
         ``step_part`` is how far the level then lay from that. ``expected`` is the one-step
         prediction of the value, which foresees neither a spike nor a shift; ``sigma`` is its error.
         """
-        detail = ["original", "spike", "step", "shift"]
-        before_opening = "array_repeat(double(NULL), size(y) - size(fit.errors))"
-        fitted = (
-            F.expr(f"concat({before_opening}, slice(fit.`{name}`, 1, size(fit.errors))) AS `{name}`")
-            for name in ["errors", *self._components]
-        )
-        periods = self._fitted(self._packed(panel, *detail), horizon=1).select(
+
+        def past(name: str) -> Column:
+            before_opening = "array_repeat(double(NULL), size(y) - size(fit.errors))"
+            return F.expr(f"concat({before_opening}, slice(fit.`{name}`, 1, size(fit.errors)))")
+
+        detail = ["original", *history.DISTURBANCES]
+        fitted = named({name: past(name) for name in ["errors", *self._components]})
+        series = self._fitted(self._packed(panel, detail), horizon=1).select(
             *self.spec.keys,
             "is_fitted",
             _fitted_or("0d", "mean_value").alias("level"),
             _fitted_or("sqrt(fit.sigma2)", "sqrt(variance)").alias("sigma"),
             self._detected_seasons().alias("seasons"),
             self._beta().alias("beta"),
-            F.arrays_zip("periods", "y", *detail, *self.regressors, *fitted).alias("history"),
+            F.arrays_zip("periods", "y", *detail, *self._xs, *fitted).alias("history"),
         )
-        periods = periods.select("*", F.inline_outer("history")).withColumn(
+        periods = series.select("*", F.inline_outer("history")).withColumn(
             "is_fitted", F.expr("is_fitted AND errors IS NOT NULL")
         )
 
         parts = {f"{name}_part": f"`{name}`" for name in self._season_names}
-        parts |= {part_name(name): f"beta['{name}'] * `{name}` + 0" for name in self.regressors}
+        for name, x in zip(self.regressors, self._xs):
+            parts[part_name(name)] = f"if({x} = 0, 0d, {x} * beta['{name}'])"
         parts |= {f"{name}_part": f"`{name}`" for name in ["regional", "window", "spike", "step"]}
         return periods.select(
             F.col("periods").alias(self.spec.time),
@@ -169,7 +162,7 @@ class AutoArima:
             sorted((day - epoch).days for day in days) for _, days in sorted(self.holidays.items())
         ]
         visible = [season for season in self.seasons if season.days > 2 * season.harmonics * step]
-        return CalendarTerms(step, visible, day_numbers, self.holiday_window, self.clean)
+        return CalendarTerms(step, visible, day_numbers, self.holiday_window)
 
     @property
     def _largest_order(self) -> int:
@@ -185,9 +178,13 @@ class AutoArima:
         return ["base", "regional", "window", *self._season_names]
 
     @property
-    def _history(self) -> list[Column | str]:
+    def _xs(self) -> list[str]:
+        return history.working_names(self.regressors)
+
+    @property
+    def _inputs(self) -> list[Column | str]:
         """The columns of a packed series that the regression kernels take."""
-        return ["adjusted", F.unix_date("last_period"), *self.regressors]
+        return ["adjusted", F.unix_date("last_period"), *self._xs]
 
     def _beta(self) -> Column:
         effects = (_fitted_or(f"fit.effects[{at}]", "0d") for at in range(len(self.regressors)))
@@ -195,68 +192,19 @@ class AutoArima:
 
     def _detected_seasons(self) -> Column:
         found = [f"if(array_max(fit.`{name}`) > 0, '{name}', NULL)" for name in self._season_names]
-        return _fitted_or(f"array_compact(array({', '.join(found)}))", "array()").cast("array<string>")
-
-    def _cleaned(self, panel: DataFrame) -> DataFrame:
-        """Add each period's ``spike``, its ``shift`` and its ``step`` from the latest level.
-
-        The search runs on what the regressors leave, so that their effects are not taken for
-        spikes. For the same reason it spares the public holidays, and compares a day only with
-        others of its weekday. Whether a stretch is quiet is read from its unflagged periods alone.
-        Adding an amount to all periods with some flag thus changes that flag's effect and no more.
-        """
-        spec = self.spec
-        effects = sum(F.col(effect_name(name)) * F.col(name) for name in self.regressors)
-        alike = (spec.split_by("weekday") if spec.step == DAY else spec).of("rest")
-        unflagged = " AND ".join(["true", *(f"`{name}` != 1" for name in self.regressors)])
-        busy_share = F.expr(f"avg(if({unflagged}, int(y != 0), NULL))").over(alike.around(SPIKE_WIDTH))
-        exempt = (F.zeroifnull(busy_share) <= SPIKE_BUSY_SHARE) | self._has_public_holiday()
-        return (
-            with_effects(panel, spec.of("y"), self.regressors)
-            .withColumns({"rest": F.col("y") - effects, "weekday": F.weekday(spec.time)})
-            .transform(clean_spikes, alike, SPIKE_WIDTH, SPIKE_SIGMAS, exempt)
-            .transform(adjust_level_shifts, spec.of("cleaned"), SHIFT_WIDTH, SHIFT_SIGMAS)
-            .selectExpr(
-                "*", "rest - cleaned AS spike", "shift_size AS shift", "cleaned - adjusted AS step"
-            )
-        )
-
-    def _has_public_holiday(self) -> Column:
-        days = {day for holiday in self._terms.holidays for day in holiday}
-        starts = sorted({day - back for day in days for back in range(self.spec.step)})
-        if not starts:
-            return F.lit(False)
-        return F.expr(f"unix_date(`{self.spec.time}`) IN ({', '.join(map(str, starts))})")
-
-    def _packed(self, panel: DataFrame, *detail: str) -> DataFrame:
-        """One row per series; ``is_fitted`` says whether it is unbroken, long enough and varies."""
-        spec = self.spec
-        rows = spread_series(panel, spec).select(
-            *spec.grain,
-            F.col(spec.value).alias("original"),
-            _finite(spec.value).alias("y"),
-            *(_finite(name).alias(name) for name in self.regressors),
-        )
-        untouched = dict.fromkeys(["spike", "step", "shift"], F.lit(0.0))
-        rows = self._cleaned(rows) if self.clean else rows.withColumns(untouched)
-        columns = {name: F.col(name) for name in ["y", *self.regressors, *detail]}
-        series = pack(rows, spec, adjusted=F.expr("y - spike - step"), **columns)
-
-        observed = F.array_compact("y")
-        inputs = ", ".join(f"`{name}`" for name in ["y", *self.regressors])
-        is_fitted = F.expr(f"""
-            periods = sequence(periods[0], last_period, INTERVAL {spec.step} DAYS)
-            AND forall(concat({inputs}), value -> value IS NOT NULL)
-            AND size(y) >= {LEAST_PERIODS}
-            AND array_min(y) < array_max(y)
-        """)
-        return series.withColumns(
-            {
-                "is_fitted": is_fitted,
-                "mean_value": F.zeroifnull(sequences.centre(observed)),
-                "variance": F.zeroifnull(sequences.variance(observed)),
-            }
-        )
+        names = _fitted_or(f"array({', '.join(found)})", "array()")
+        return F.array_compact(names.cast("array<string>"))
+
+    def _packed(self, panel: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
+        """One row per series. With ``detail`` the past is of interest, so closed series keep it."""
+        spec, xs = self.spec, self._xs
+        rows = history.working_rows(panel, spec, self.regressors)
+        if not self.clean:
+            return history.packed_history(rows, spec, xs, detail)
+        holidays = {day for days in self._terms.holidays for day in days}
+        rows = history.find_disturbances(rows, spec, xs, holidays)
+        series = history.packed_history(rows, spec, xs, detail)
+        return history.present_life(series, spec.step, xs, closures=not detail)
 
     def _searched(self, series: DataFrame) -> DataFrame:
         """Packed series with their ``d`` and the result of their order ``search``."""
@@ -271,7 +219,7 @@ class AutoArima:
             partial(search_orders, fixed_p=fixed_p, **sizes),
             "p int, q int, ar array<double>, ma array<double>, aicc array<double>",
         )
-        rest = series.withColumn("u", remove(*self._history)["u"])
+        rest = series.withColumn("u", remove(*self._inputs)["u"])
         return rest.withColumn("d", d).withColumn("search", search("u", "d"))
 
     def _fitted(self, series: DataFrame, horizon: int) -> DataFrame:
@@ -283,7 +231,7 @@ class AutoArima:
         fit = series_udf(partial(fit_jointly, self._terms, horizon), returns)
         return (
             self._searched(series)
-            .withColumn("fit", fit("d", "search.ar", "search.ma", *self._history))
+            .withColumn("fit", fit("d", "search.ar", "search.ma", *self._inputs))
             .withColumn("is_fitted", F.expr("is_fitted AND fit.sigma2 < double('inf')"))
         )
 
@@ -296,20 +244,16 @@ def fit_models(
 
 
 def coefficients(models: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """A model table with one row per series and ``term``: each regressor, ``ar1``, ``ma1`` and on."""
+    """One row per model and ``term``: each regressor, ``ar1``, ``ma1`` and so on."""
 
     def by_lag(side: str) -> Column:
-        return F.expr(f"map_from_arrays(transform({side}, (_, at) -> '{side}' || (at + 1)), {side})")
+        return F.map_from_arrays(F.expr(f"transform({side}, (_, i) -> '{side}' || (i + 1))"), side)
 
     terms = F.explode(F.map_concat("beta", by_lag("ar"), by_lag("ma"))).alias("term", "coefficient")
     seasons = F.array_join("seasons", ",").alias("seasons")
     return models.select(*spec.keys, "status", "p", "d", "q", "aicc", seasons, terms)
 
 
-def _finite(name: str) -> Column:
-    return F.expr(f"if(abs(double(`{name}`)) < {LARGEST_VALUE}, double(`{name}`), NULL)")
-
-
 def _fitted_or(fitted: str, fallback: str) -> Column:
     """One SQL expression for fitted series and another for those that fall back."""
     return F.expr(f"if(is_fitted, {fitted}, {fallback})")

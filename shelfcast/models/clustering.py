@@ -18,7 +18,7 @@ ATTEMPTS = 5
 
 
 def seasonal_profiles(sales: DataFrame) -> DataFrame:
-    """The ``peak_month`` and the monthly shares (``profile``) of series that sell in every month."""
+    """The ``peak_month`` and monthly shares (``profile``) of series that sell in every month."""
     months = (
         filter_filled(sales, "date", *SERIES_KEYS)
         .groupBy(*SERIES_KEYS, F.month("date").alias("month"))
@@ -43,21 +43,18 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     centre = F.array(*(F.avg(F.col("profile")[month]) for month in range(MONTHS)))
     centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
-    return (
-        assigned.join(F.broadcast(centres), "cluster_id")
-        .select(*profiles.columns, "cluster_id", F.sqrt(sequences.summed(squares)).alias("distance"))
-        .drop("profile")
-    )
+    placed = assigned.join(F.broadcast(centres), "cluster_id")
+    distance = F.sqrt(sequences.summed(squares)).alias("distance")
+    return placed.select(*profiles.columns, "cluster_id", distance).drop("profile")
 
 
 def _assign(points: DataFrame, k: int) -> DataFrame:
     groups = points.select("profile").distinct().limit(k).count()
     if groups < 2:
         return points.withColumn("cluster_id", F.lit(0))
+    k_means = KMeans(k=groups, maxIter=200, tol=1e-5, predictionCol="cluster_id")
     for seed in range(ATTEMPTS):
-        model = KMeans(k=groups, seed=seed, maxIter=200, tol=1e-5, predictionCol="cluster_id").fit(
-            points
-        )
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points)

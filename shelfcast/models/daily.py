@@ -5,8 +5,7 @@ since stores take deliveries on fixed days, and shares the other factors with it
 """
 
 from datetime import date
-from functools import reduce
-from operator import mul
+from math import prod
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +32,9 @@ FREAK_SIGMAS = 5
 # The recent level is believed only as far as its squared change exceeds this many times its noise.
 DOUBT = 2
 
+# Later digits would depend on the order in which Spark happens to add.
+DIGITS = 6
+
 
 def forecast_days(totals: DataFrame, calendar: DataFrame, through: date, ahead: Span) -> DataFrame:
     """Learn from daily ``totals`` up to ``through`` and give a ``forecast_value`` for each day.
@@ -47,7 +49,7 @@ def forecast_days(totals: DataFrame, calendar: DataFrame, through: date, ahead:
     return _with_factor(days, factors).select(
         *DAILY.keys,
         F.col(DAILY.time).cast("timestamp_ntz").alias("forecast_timestamp"),
-        (F.col("level") * F.col("factor")).alias("forecast_value"),
+        F.round(F.col("level") * F.col("factor"), DIGITS).alias("forecast_value"),
     )
 
 
@@ -63,9 +65,8 @@ def _day_cells(totals: DataFrame, calendar: DataFrame, through: date) -> DataFra
     """Sums per series and kind of day, from the series' first line on: all that the fit needs."""
     known = _without_freaks(totals.where(F.col(DAILY.time) <= through))
     recency = F.pow(F.lit(0.5), F.datediff(F.lit(through), DAILY.time) / HALF_LIFE_DAYS)
-    days = with_calendar(
-        fill_between(known, DAILY, last=through), calendar.withColumn("recency", recency), DAILY.time
-    )
+    filled = fill_between(known, DAILY, last=through)
+    days = with_calendar(filled, calendar.withColumn("recency", recency), DAILY.time)
     y = F.col(DAILY.value)
     cells = days.groupBy(*DAILY.keys, *DAY_TRAITS).agg(
         F.count("*").alias("days"),
@@ -93,7 +94,7 @@ def _factor(cells: DataFrame, name: str) -> DataFrame:
 def _with_factor(rows: DataFrame, factors: list[DataFrame]) -> DataFrame:
     for factor in factors:
         rows = rows.join(factor, factor.columns[:-1], "left")
-    return rows.withColumn("factor", reduce(mul, (F.coalesce(name, F.lit(1.0)) for name in FACTORS)))
+    return rows.withColumn("factor", prod(F.coalesce(name, F.lit(1.0)) for name in FACTORS))
 
 
 def _levels(cells: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models whose order is given. Each function takes a gap-free panel and returns a row per series."""
+"""Models whose order is given. Each takes a gap-free panel and returns a row per series."""
 
 from collections.abc import Sequence
 
@@ -28,7 +28,9 @@ def ar1_innovations(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str
     return fitted.withColumn("innovation", residual - F.col("phi") * previous).drop("_previous")
 
 
-def fit_ar1(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str], horizon: int) -> DataFrame:
+def fit_ar1(
+    panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str], horizon: int
+) -> DataFrame:
     """A model table of regressions with first-order autoregressive errors, fitted in two steps."""
     effects = {name: effect_name(name) for name in regressors}
     fits = ar1_innovations(panel, spec, regressors).groupBy(*spec.keys)
@@ -38,13 +40,14 @@ def fit_ar1(panel: DataFrame, spec: SeriesSpec, regressors: Sequence[str], horiz
         F.max_by("residual", spec.time).alias("last_residual"),
         F.max(spec.time).alias("last_period"),
     )
-    phi, sigma2 = F.col("phi"), F.col("sigma2")
+    phi = F.col("phi")
+    long_run = F.col("sigma2") / (1 - phi**2)
     intercept, last_residual = F.col("intercept"), F.col("last_residual")
     return models.withColumns(
         {
             "beta": beta_map({name: F.col(column) for name, column in effects.items()}),
             "base_path": path(horizon, lambda h: intercept + phi**h * last_residual),
-            "se_path": path(horizon, lambda h: F.sqrt(sigma2 * (1 - phi ** (2 * h)) / (1 - phi**2))),
+            "se_path": path(horizon, lambda h: F.sqrt(long_run * (1 - phi ** (2 * h)))),
         }
     )
 

@@ -87,6 +87,7 @@ def forecast(
     )
 
     regressors = [name for name in future.columns if name not in spec.grain] if future else []
+    # Adding zero turns the -0.0 of a negative effect in an unflagged period into 0.0.
     parts = {part_name(name): F.col("beta")[name] * F.col(name) + 0.0 for name in regressors}
     value = sum(parts.values(), F.element_at("base_path", F.col("step")))
     complete = value.isNotNull() & (F.size("beta") == len(regressors))

@@ -37,7 +37,7 @@ def drift_scores(aligned: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 
 def trial_results(champions: DataFrame, challengers: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Per series the mean absolute errors of two sets of aligned forecasts, and the ``decision``."""
+    """Per series the mean absolute errors of two aligned forecasts, and the ``decision``."""
     error, keys = mae(F.col("actual_sales"), F.col("forecast_value")), list(spec.keys)
     old = champions.groupBy(keys).agg(error.alias("champion_mae"))
     new = challengers.groupBy(keys).agg(error.alias("challenger_mae"))

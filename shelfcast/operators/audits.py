@@ -57,8 +57,8 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
 def trading_calendar(sales: DataFrame, calendar: DataFrame, weeks: int = 4) -> DataFrame:
     """A day calendar with each day's stores, lines and dollars, and whether the day ``is_thin``.
 
-    Gap filling turns a lost load into zeros without a trace. A thin day is no holiday, yet has under
-    half the ``usual_lines``: the median of its weekday within ``weeks`` weeks on either side.
+    Gap filling turns a lost load into zeros without a trace. A thin day is no holiday, yet has
+    under half the ``usual_lines``: the median of its weekday over ``weeks`` weeks on either side.
     """
     days = sales.groupBy("date").agg(
         F.count_distinct("store_number").alias("active_stores"),

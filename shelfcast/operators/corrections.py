@@ -43,7 +43,7 @@ def uncorrected(lines: DataFrame) -> DataFrame:
 
 
 def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace all lines of each corrected id by one line or none. Doing it again changes nothing."""
+    """Replace all lines of each corrected id by one line or none. A repeat changes nothing."""
     untouched = lines.join(corrections.select("line_id"), "line_id", "left_anti")
     return untouched.unionByName(replacement_lines(corrections))
 

@@ -16,6 +16,9 @@ from shelfcast.series import WEEKS_PER_YEAR, SeriesSpec
 # The standard deviation of normal data in units of its median absolute deviation.
 SIGMA_PER_MAD = 1.4826
 
+# By how many periods the start of a season may move from one time to the next.
+SEASON_SLACK = 2
+
 
 def _median(nth: Callable[[str], str]) -> Column:
     """The median over the window ``_nearby``, given SQL for its values by rank from 0."""
@@ -64,13 +67,14 @@ def clean_spikes(
 
 
 def adjust_level_shifts(
-    panel: DataFrame, spec: SeriesSpec, width: int = 13, k: float = 3
+    panel: DataFrame, spec: SeriesSpec, width: int = 13, k: float = 3, season: int | None = None
 ) -> DataFrame:
     """Add ``is_shift``, ``shift_size`` and the value ``adjusted`` to the series' latest level.
 
     A period's gap is the mean of the ``width`` periods from it on, minus that of the ``width``
     before it. A shift is a gap of over ``k`` pooled standard deviations that no other such gap
-    less than ``width`` periods away exceeds; of equal ones the earliest counts.
+    less than ``width`` periods away exceeds; of equal ones the earliest counts. Given the periods
+    in a ``season``, a gap that comes again about a season earlier or later is no shift either.
     """
     value = F.col(spec.value)
     ahead, behind = spec.ordered.rowsBetween(0, width - 1), spec.ordered.rowsBetween(-width, -1)
@@ -86,6 +90,9 @@ def adjust_level_shifts(
     is_shift = (F.abs("_jump") > strongest(1 - width, -1)) & (
         F.abs("_jump") == strongest(0, width - 1)
     )
+    for offset in [-season, season] if season else []:
+        then = spec.ordered.rowsBetween(offset - SEASON_SLACK, offset + SEASON_SLACK)
+        is_shift &= F.col("_jump") * F.zeroifnull(F.sum("_jump").over(then)) <= 0
     shifts = candidates.withColumn("is_shift", F.coalesce(is_shift, F.lit(False)))
     taken = F.when(F.col("is_shift"), F.col("_jump")).otherwise(0.0)
     later = F.sum(taken).over(spec.whole) - F.sum(taken).over(spec.so_far)
@@ -112,7 +119,8 @@ def seasonal_components(
             "_before": running - outer_weight * value,
         }
     )
-    centred = F.lead("_through", half).over(spec.ordered) - F.lag("_before", half).over(spec.ordered)
+    series = spec.ordered
+    centred = F.lead("_through", half).over(series) - F.lag("_before", half).over(series)
     same_phase = Window.partitionBy(*spec.keys, "phase")
     one_period = F.when(F.col("_position") < period, F.col("_effect"))
     return (

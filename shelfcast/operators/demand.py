@@ -134,7 +134,9 @@ def bulk_order_stores(sales: DataFrame, min_weeks: int = 26, min_share: float =
     return report.withColumn("is_bulk", is_bulk)
 
 
-def zero_sales_runs(totals: DataFrame, spec: SeriesSpec, span: Span, at_least: int = 8) -> DataFrame:
+def zero_sales_runs(
+    totals: DataFrame, spec: SeriesSpec, span: Span, at_least: int = 8
+) -> DataFrame:
     """The long runs of periods without net sales, and where in ``span`` each lies.
 
     A run is the gap before a period with sales, or the gap that a series' last row leaves open.

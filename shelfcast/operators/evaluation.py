@@ -12,7 +12,9 @@ from shelfcast.operators.forecasts import prediction_intervals
 from shelfcast.series import SeriesSpec
 
 
-def _join_actuals(forecasts: DataFrame, actuals: DataFrame, spec: SeriesSpec, how: str) -> DataFrame:
+def _join_actuals(
+    forecasts: DataFrame, actuals: DataFrame, spec: SeriesSpec, how: str
+) -> DataFrame:
     dated = forecasts.withColumn(spec.time, date_of("forecast_timestamp"))
     sales = actuals.select(*spec.grain, F.col(spec.value).alias("actual_sales"))
     return dated.join(sales, spec.grain, how)

@@ -86,7 +86,8 @@ def forecast_rollup(current: DataFrame) -> DataFrame:
 
 def forecast_revisions(log: DataFrame, level: float = 0.9) -> DataFrame:
     """Each forecast against the run before it; a large revision leaves the old interval."""
-    runs = latest_rows(with_forecast_date(log), [*FORECAST_KEY, "issued_at"], ["forecast_timestamp"])
+    dated = with_forecast_date(log)
+    runs = latest_rows(dated, [*FORECAST_KEY, "issued_at"], ["forecast_timestamp"])
     by_run = Window.partitionBy(*FORECAST_KEY).orderBy("issued_at")
     previous = F.lag(F.struct("issued_at", "forecast_value", "standard_error")).over(by_run)
     revised = runs.withColumn("previous", previous).where(F.col("previous").isNotNull())

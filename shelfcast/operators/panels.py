@@ -27,9 +27,10 @@ def condensed(sales: DataFrame, step: int) -> DataFrame:
     Join lists of stores and names to this instead of to the lines. If a list is too large to
     broadcast, the join then shuffles sums, of which even the busiest store has only its share.
     """
-    groups = sales.groupBy("store_number", "store_name", "category_name", _period(step).alias("_in"))
-    sums = (F.sum(name).alias(name) for name in ["bottles_sold", "sale_dollars", "volume_sold_liters"])
-    return groups.agg(F.min("date").alias("date"), *sums).drop("_in")
+    labels = ["store_number", "store_name", "category_name"]
+    sums = {name: F.sum(name) for name in ["bottles_sold", "sale_dollars", "volume_sold_liters"]}
+    groups = sales.groupBy(*labels, _period(step).alias("_period"))
+    return groups.agg(F.min("date").alias("date"), *named(sums)).drop("_period")
 
 
 def period_totals(
@@ -178,8 +179,8 @@ def at_cutoffs(
 def pack(panel: DataFrame, spec: SeriesSpec, **columns: Column) -> DataFrame:
     """One row per series: its ``last_period``, and its ``periods`` and each column as an array."""
     columns = {"periods": F.col(spec.time)} | columns
-    rows = F.sort_array(F.collect_list(F.struct(*named(columns))))
-    packed = panel.groupBy(*spec.keys).agg(F.max(spec.time).alias("last_period"), rows.alias("rows"))
+    rows = F.sort_array(F.collect_list(F.struct(*named(columns)))).alias("rows")
+    packed = panel.groupBy(*spec.keys).agg(F.max(spec.time).alias("last_period"), rows)
     return packed.select(*spec.keys, "last_period", *(f"rows.{name}" for name in columns))
 
 

@@ -72,6 +72,7 @@ def rank_series(sales: DataFrame) -> DataFrame:
         earlier = Window.partitionBy(*group).orderBy("range")
         return F.sum(column).over(earlier) - F.col(column)
 
+    # One window over all ranges, which are only as many as the shuffle partitions.
     everything = F.col("range").isNotNull()
     ranges = ranged.groupBy("range").agg(F.count("*").alias("n"), F.sum("total_sales").alias("sum"))
     overall_offsets = ranges.select(

@@ -34,7 +34,7 @@ def rolling_origin_backtest(
 def backtest_auto_models(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Repeat the automatic fit at each cutoff and set its MAPE beside the last value's and mean's."""
+    """Repeat the automatic fit at each cutoff and set its MAPE beside two naive forecasts."""
     run = Run(spark, source, settings)
     panel, spec = _histories(run)
     models = replace(run.auto_model, spec=spec).fit(panel, settings.horizon)

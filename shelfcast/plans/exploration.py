@@ -64,7 +64,9 @@ def complete_year_window(spark: SparkSession, source: str) -> DataFrame:
     return profiles.complete_year_window(Inputs(spark, source).sales)
 
 
-def approx_coverage_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_coverage_rollup(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store a small summary per category and month, and report yearly coverage from those alone."""
     run = Run(spark, source, target=target)
     summaries = profiles.monthly_summaries(run.inputs.sales)

@@ -15,7 +15,10 @@ from shelfcast.operators.panels import condensed, fill_between, period_totals, s
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, DAY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.tables import DatedTable
+from shelfcast.sources.warehouse import DatedTable
+
+# How the status of a finished refresh begins; callers match on these words.
+COMPLETED = "build_model_input completed at"
 
 
 class Stage(NamedTuple):
@@ -64,7 +67,8 @@ def daily_features(
 ) -> DataFrame:
     """Replace the daily table: cleaned sales of every series on every day, with calendar flags."""
     run = Run(spark, source, settings, target)
-    return DAYS.stored_in(run).replace(_daily_rows(run, run.cleaned_sums(settings.days)), balanced=True)
+    days = _daily_rows(run, run.cleaned_sums(settings.days))
+    return DAYS.stored_in(run).replace(days, balanced=True)
 
 
 def weekly_features(
@@ -78,9 +82,9 @@ def weekly_features(
 def refresh_features(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rebuild the staged table and from it the daily one; report their sizes and the finish time."""
+    """Rebuild the staged table and from it the daily one; report their sizes and finish time."""
     staged, daily = refresh_tables(Run(spark, source, settings, target), through=DAYS)
-    status = f"build_model_input completed at {datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}+00"
+    status = f"{COMPLETED} {datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}+00"
     figures = [
         F.max(F.when(F.col("stage") == stage.name, F.col(column))).alias(f"{stage.name}_{label}")
         for stage in (STAGED, DAYS)

@@ -31,7 +31,9 @@ def forecast_stored_models(
     )
 
 
-def residual_whiteness(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def residual_whiteness(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Flag the series in whose errors the AR(1) model leaves autocorrelation."""
     panel = Run(spark, source, settings).flagged_panel(settings.training)
     return diagnostics.residual_whiteness(panel, WEEKLY, REGRESSORS)

@@ -18,7 +18,7 @@ from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY, years
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import materialized
-from shelfcast.sources.tables import DatedTable
+from shelfcast.sources.warehouse import DatedTable
 
 
 def merge_late_lines(
@@ -58,6 +58,8 @@ def apply_line_corrections(
 
 def merge_corrections(table: DatedTable, batch: str, changes: DataFrame) -> None:
     """Apply a named batch of final corrections, rewriting the folders that lines leave or enter."""
+    if table.has_applied(batch):
+        return
     leaving = corrections.replaced_lines(table.read(), changes).select("date")
     periods = table.periods_of(leaving.union(corrections.replacement_lines(changes).select("date")))
     table.rewrite(batch, periods, lambda lines: corrections.apply_corrections(lines, changes))

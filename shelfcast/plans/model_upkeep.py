@@ -14,7 +14,8 @@ from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS, WEEKLY, WEEKS_PER_YEAR, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import materialized
-from shelfcast.sources.tables import DatedTable, Table
+from shelfcast.sources.tables import Table
+from shelfcast.sources.warehouse import DatedTable
 
 KEYS = list(SERIES_KEYS)
 

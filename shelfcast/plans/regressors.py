@@ -114,7 +114,8 @@ def regional_holiday_effects(
 
     counts = F.map_from_arrays(F.lit(list(terms)), F.lit([sum(flags) for flags in terms.values()]))
     effects = regression.shared_term_effects(run.totals(weeks), WEEKLY, weeks, terms)
-    return effects.select(*SERIES_KEYS, "term", counts[F.col("term")].alias("flagged_weeks"), "effect")
+    flagged_weeks = counts[F.col("term")].alias("flagged_weeks")
+    return effects.select(*SERIES_KEYS, "term", flagged_weeks, "effect")
 
 
 def _monday_calendar(run: Run) -> DataFrame:

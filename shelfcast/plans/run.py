@@ -14,7 +14,7 @@ from shelfcast.series import SERIES_KEYS, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.tables import Warehouse
+from shelfcast.sources.warehouse import Warehouse
 
 # Payday comes first, so that a holiday list that adds nothing to it is the one that gets no effect.
 REGRESSORS = ("has_payday", "has_holiday")

@@ -23,10 +23,13 @@ def prediction_intervals(
 
 def forecast_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Add the current forecasts up to stores, categories and the total, with standard errors."""
-    return forecasts.forecast_rollup(forecasts.current_forecasts(Inputs(spark, source).forecast_log))
+    current = forecasts.current_forecasts(Inputs(spark, source).forecast_log)
+    return forecasts.forecast_rollup(current)
 
 
-def forecast_revisions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_revisions(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how the forecast for a series and date moved from one run to the next."""
     return forecasts.forecast_revisions(Inputs(spark, source).forecast_log, settings.level)
 

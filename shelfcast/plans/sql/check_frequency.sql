@@ -3,7 +3,8 @@ WITH series AS (
     SELECT store_number, category_name, count(DISTINCT date) AS observed_dates,
            count(*) - count(DISTINCT date) AS duplicate_rows,
            count(DISTINCT date) FILTER (date != week_start) AS off_grid_dates,
-           (max(week_start) - min(week_start)) // 7 + 1 - count(DISTINCT week_start) AS missing_weeks
+           (max(week_start) - min(week_start)) // 7 + 1 - count(DISTINCT week_start)
+               AS missing_weeks
     FROM series_lines GROUP BY ALL
 ), gaps AS (
     SELECT store_number, category_name,

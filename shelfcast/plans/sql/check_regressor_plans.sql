@@ -9,4 +9,5 @@ WITH counted AS (
     FULL JOIN horizon_plans USING (store_number, category_name)
     GROUP BY ALL
 )
-SELECT *, has_history AND missing_weeks + repeated_weeks + invalid_weeks = 0 AS is_ready FROM counted
+SELECT *, has_history AND missing_weeks + repeated_weeks + invalid_weeks = 0 AS is_ready
+FROM counted

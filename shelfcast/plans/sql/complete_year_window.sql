@@ -15,6 +15,7 @@ WITH years AS (
 )
 SELECT category_name, first_year, last_year,
        (count(*) FILTER (is_complete))::INT AS complete_years, count(*)::INT AS years_seen
-FROM (SELECT DISTINCT ON (category_name) * FROM runs ORDER BY first_year - last_year, last_year DESC)
+FROM (SELECT DISTINCT ON (category_name) * FROM runs
+    ORDER BY first_year - last_year, last_year DESC)
 JOIN years USING (category_name)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: training
 WITH measured AS (
     SELECT store_number, category_name, count(*) FILTER (y > 0) AS demand_weeks,
-           if(demand_weeks > 1, (max(t) FILTER (y > 0) - min(t) FILTER (y > 0)) / (demand_weeks - 1),
+           if(demand_weeks > 1, (max(t) FILTER (y > 0) - min(t) FILTER (y > 0))
+               / (demand_weeks - 1),
               NULL) AS mean_interval,
            if(demand_weeks > 1, var_pop(y) FILTER (y > 0) / (avg(y) FILTER (y > 0)) ** 2, NULL)
                AS cv_squared

@@ -2,7 +2,8 @@
 -- uses: aligned
 WITH scored AS (
     SELECT store_number, category_name, issued_at, count(*) AS n,
-           avg(abs(actual_sales - forecast_value) / actual_sales) FILTER (actual_sales != 0) AS miss,
+           avg(abs(actual_sales - forecast_value) / actual_sales) FILTER (actual_sales != 0)
+               AS miss,
            (100 * sum(actual_sales))::BIGINT AS cents, avg(forecast_value) AS predicted
     FROM aligned
     WHERE forecast_date >= '2024-10-07'

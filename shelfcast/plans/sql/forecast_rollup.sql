@@ -5,7 +5,8 @@ SELECT forecast_date, rollup_level, store AS store_number, category AS category_
        count(*) - count(standard_error) AS missing_errors
 FROM (
     SELECT *, unnest(['store', 'category', 'total']) AS rollup_level,
-           unnest([store_number, NULL, NULL]) AS store, unnest([NULL, category_name, NULL]) AS category
+           unnest([store_number, NULL, NULL]) AS store,
+           unnest([NULL, category_name, NULL]) AS category
     FROM newest
 )
 GROUP BY ALL

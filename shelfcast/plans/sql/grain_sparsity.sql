@@ -3,7 +3,8 @@ WITH graded AS (
     SELECT *, unnest(['day', 'week', 'month']) AS grain, unnest([2922, 419, 96])::BIGINT AS periods
     FROM year_lines
 ), sums AS (
-    SELECT store_number, category_name, grain, periods, date_trunc(grain, date), sum(dollars) AS sales
+    SELECT store_number, category_name, grain, periods, date_trunc(grain, date),
+           sum(dollars) AS sales
     FROM graded GROUP BY ALL
 )
 SELECT store_number, category_name, grain, periods,

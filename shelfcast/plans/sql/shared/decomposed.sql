@@ -12,7 +12,8 @@ WITH inputs AS (
            narrow AS (series ROWS BETWEEN 25 PRECEDING AND 25 FOLLOWING)
 ), seasons AS (
     SELECT store_number, category_name, input, phase,
-           avg(x - trend) - avg(avg(x - trend)) OVER (PARTITION BY store_number, category_name, input)
+           avg(x - trend) - avg(avg(x - trend))
+               OVER (PARTITION BY store_number, category_name, input)
                AS seasonal
     FROM trends
     GROUP BY store_number, category_name, input, phase

@@ -1,7 +1,8 @@
 -- Least squares on both flags per series and cutoff, by Cramer's rule.
 -- uses: histories
 WITH centred AS (
-    SELECT *, (cents - avg(cents) OVER (PARTITION BY store_number, category_name, cutoff_week)) / 100
+    SELECT *, (cents - avg(cents)
+               OVER (PARTITION BY store_number, category_name, cutoff_week)) / 100
                   AS deviation
     FROM histories
 ), moments AS (

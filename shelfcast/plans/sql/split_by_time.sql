@@ -1,6 +1,7 @@
 -- uses: year_lines, cut_weeks
 WITH amounts AS (
-    SELECT week_start, store_number, category_name, dollars FROM year_lines WHERE date > '2017-01-01'
+    SELECT week_start, store_number, category_name, dollars
+    FROM year_lines WHERE date > '2017-01-01'
     UNION ALL
     SELECT DATE '2017-01-02' + 7 * unnest(range(418))::INT, *, 0
     FROM (SELECT DISTINCT store_number, category_name FROM year_lines)

@@ -1,34 +1,20 @@
-"""Derived tables: plain Parquet that is replaced whole or brought up to date period by period."""
-
-from __future__ import annotations
+"""Writing derived tables as plain Parquet."""
 
 import logging
 import re
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfcast.series import SERIES_KEYS, Span
-from shelfcast.sources.folders import Folder, temporary
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import CATALOG
-from shelfcast.sources.schemas import Schema, ddl
 
 log = logging.getLogger(__name__)
 
-PERIOD = "period"
-UNDATED = 0
-
-# What to divide a yyyyMMdd number by to name the folder of its year, month or day.
-GRAIN_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
-
 # How the names in a table's folder start: data files, hidden files and partition folders.
 SPARK_OUTPUT = re.compile(r"part-|[._]|\w+=")
 
-Rewrite = Callable[[DataFrame], DataFrame]
-
 
 def replace_table(rows: DataFrame, target: str) -> None:
     """Create or replace a Parquet path or ``catalog:database.table``, rows and schema alike."""
@@ -45,6 +31,14 @@ def replace_partitioned(
     _save(rows.sortWithinPartitions(partition_by, *cluster_by), target, partition_by)
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]
+) -> None:
+    """Replace only those folders of a partitioned table for which there are rows."""
+    writer = rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def _save(rows: DataFrame, target: str, *partition_by: str) -> None:
     writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer = writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
@@ -58,6 +52,8 @@ def _save(rows: DataFrame, target: str, *partition_by: str) -> None:
 
 def _check_is_table(folder: Folder) -> None:
     """Refuse a target that holds anything but Spark's output, as a mistyped path would."""
+    if (folder / "_SUCCESS").exists():
+        return
     foreign = [name for name in folder.names() if not SPARK_OUTPUT.match(name)]
     if foreign:
         raise FileExistsError(f"{folder.path} holds {foreign[0]!r}, so it is no table to replace")
@@ -82,168 +78,3 @@ class Table:
     def _scan(self, folder: Folder) -> DataFrame:
         reader = folder.spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(folder.path)
-
-
-class DatedTable(Table):
-    """A table with one folder per year, month or day of its ``time`` column.
-
-    A change rewrites only the folders that it touches. It has a name, and takes effect once however
-    often it is offered: the new folders are first written aside, then swapped in, and the name is
-    recorded last. A change that stopped during the swap is completed from the copy written aside.
-    One writer at a time is assumed. Without ``time`` all rows share one folder.
-    """
-
-    def __init__(
-        self, folder: Folder, time: str | None, grain: str, cluster_by: Sequence[str]
-    ) -> None:
-        if grain not in GRAIN_DIVISORS:
-            raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAIN_DIVISORS)}")
-        super().__init__(folder)
-        self._time = time
-        self._grain = grain
-        self._divisor = GRAIN_DIVISORS[grain]
-        self._cluster_by = list(cluster_by)
-        self._order = [*cluster_by, time] if time else list(cluster_by)
-        self._pending = folder / "_pending/rows"
-
-    def declared(self, schema: Schema) -> DatedTable:
-        """State the columns, so that the table reads as empty until something is written."""
-        self._schema = StructType.fromDDL(ddl({**schema, PERIOD: "int"}))
-        self.folder.create()
-        return self
-
-    def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or those dated within ``span``, for which only its folders are opened."""
-        if span:
-            return self.read_periods(self._periods_in(span)).where(span.covers(self._time))
-        return self._scan(self.folder).drop(PERIOD)
-
-    def read_periods(self, periods: Collection[int]) -> DataFrame:
-        return self._scan(self.folder).where(F.col(PERIOD).isin(list(periods))).drop(PERIOD)
-
-    def periods_of(self, rows: DataFrame) -> set[int]:
-        """The folders that rows belong in. The calendar bounds their number."""
-        return {period for (period,) in rows.select(self._period()).distinct().collect()}
-
-    def exists(self) -> bool:
-        """Whether a complete table is stored. Files of a write that stopped do not count."""
-        return self.folder.has_marks("applied")
-
-    def has_applied(self, change: str) -> bool:
-        """Whether the named change is in the table, once any unfinished swap is completed."""
-        self._swap_in_pending()
-        return self.folder.has_mark("applied", change)
-
-    def replace(self, rows: DataFrame, change: str = "load", balanced: bool = False) -> DataFrame:
-        """Replace the table, and its record of changes, and return its rows read back.
-
-        ``balanced`` says that the rows come from a shuffle on their keys and need no other.
-        """
-        self._write(rows, self.folder, balanced)
-        self.folder.mark("applied", change)
-        return self.read()
-
-    def upsert(self, change: str, rows: DataFrame, resolve: Rewrite) -> None:
-        """Merge rows into the table, creating it if need be.
-
-        ``resolve`` receives the new rows together with the stored rows of the same folders, and
-        returns what those folders should hold.
-        """
-        if not self.exists():
-            self.replace(resolve(rows), change, balanced=True)
-        elif not self.has_applied(change):
-            with temporary(rows, self.folder.spark) as new:
-                periods = self.periods_of(new)
-                merged = resolve(self.read_periods(periods).unionByName(new))
-                self._exchange(change, periods, merged, balanced=True)
-
-    def replace_span(self, change: str, rows: DataFrame, span: Span) -> None:
-        """Make the table hold exactly these rows within ``span``, and leave other dates alone."""
-        within = span.covers(self._time)
-        self.rewrite(
-            change,
-            self._periods_in(span),
-            lambda old: old.where(~within).unionByName(rows.where(within)),
-        )
-
-    def rewrite(self, change: str, periods: Collection[int], rewrite: Rewrite) -> None:
-        """Replace the folders of ``periods`` by a function of their stored rows."""
-        if not self.has_applied(change):
-            self._exchange(change, periods, rewrite(self.read_periods(periods)), balanced=False)
-
-    def _exchange(
-        self, change: str, periods: Collection[int], rows: DataFrame, balanced: bool
-    ) -> None:
-        written = self._write(rows, self._pending, balanced)
-        for emptied in _stored_periods(self.folder).intersection(periods) - written:
-            self._pending.mark("emptied", str(emptied))
-        self._pending.mark("change", change)
-        self._swap_in_pending()
-
-    def _period(self) -> Column:
-        if self._time is None:
-            return F.lit(UNDATED)
-        number = F.year(self._time) * 10_000 + F.month(self._time) * 100 + F.day(self._time)
-        return F.coalesce(F.floor(number / self._divisor).cast("int"), F.lit(UNDATED))
-
-    def _periods_in(self, span: Span) -> set[int]:
-        return {int(f"{day:%Y%m%d}") // self._divisor for day in span.days}
-
-    def _write(self, rows: DataFrame, folder: Folder, balanced: bool) -> set[int]:
-        """Write rows over whatever the folder holds, and return the periods that got any."""
-        rows = rows.withColumn(PERIOD, self._period())
-        # Unlike a repartition, a rebalance splits an oversized group among tasks. Years are so few
-        # that every task may write to all of them; months and days would make too many files.
-        if self._time and self._grain != "year":
-            rows = rows.hint("rebalance", PERIOD)
-        elif not balanced:
-            rows = rows.hint("rebalance", PERIOD, *self._cluster_by)
-        replace_partitioned(rows, folder.path, PERIOD, self._order)
-        self._schema = rows.schema
-        written = _stored_periods(folder)
-        if not written:
-            self._write_empty(folder, UNDATED)
-        return written
-
-    def _write_empty(self, folder: Folder, period: int) -> None:
-        """A file without rows, which keeps the schema readable when a table holds nothing else."""
-        nothing = folder.spark.createDataFrame([], self._schema).limit(0).drop(PERIOD)
-        replace_table(nothing, (folder / f"{PERIOD}={period}").path)
-
-    def _swap_in_pending(self) -> None:
-        for change in self._pending.marks("change"):
-            if self.folder.has_mark("applied", change):
-                continue
-            rows = self._scan(self._pending)
-            self._schema = rows.schema
-            writer = rows.sortWithinPartitions(PERIOD, *self._order).write.partitionBy(PERIOD)
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder.path)
-            for emptied in self._pending.marks("emptied"):
-                self._write_empty(self.folder, int(emptied))
-            self.folder.mark("applied", change)
-            log.info("applied %r to %s", change, self.folder.path)
-
-
-def _stored_periods(folder: Folder) -> set[int]:
-    names = (name.partition("=") for name in folder.names())
-    return {int(value) for column, _, value in names if column == PERIOD}
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """A folder of tables whose dated ones are all laid out by the same ``grain``."""
-
-    root: Folder
-    grain: str = "year"
-
-    def within(self, name: str) -> Warehouse:
-        return Warehouse(self.root / name, self.grain)
-
-    def table(self, name: str) -> Table:
-        return Table(self.root / name)
-
-    def dated(
-        self, name: str, time: str | None, cluster_by: Sequence[str] = SERIES_KEYS
-    ) -> DatedTable:
-        return DatedTable(self.root / name, time, self.grain, cluster_by)

@@ -17,7 +17,7 @@ from shelfcast.series import DAILY, SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import temporary
 from shelfcast.sources.schemas import SERIES
-from shelfcast.sources.tables import Warehouse
+from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import Snapshot
 
@@ -52,7 +52,8 @@ class BreachWatch:
             current = current_forecasts(log).withColumnRenamed("forecast_date", WEEKLY.time)
             usable = current.where((F.weekday(WEEKLY.time) == 0) & (F.col("standard_error") >= 0))
             bounded = prediction_intervals(usable, level).select(*WEEKLY.grain, *self.bounds)
-            unsold = self.intervals.replace(bounded).withColumn("actual_sales", F.lit(0).cast(MONEY))
+            stored = self.intervals.replace(bounded)
+            unsold = stored.withColumn("actual_sales", F.lit(0).cast(MONEY))
             self.alerts.replace(self._breaches(unsold))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:

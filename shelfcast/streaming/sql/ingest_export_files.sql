@@ -17,7 +17,8 @@ WITH records AS (
     FROM records
 )
 SELECT file_name, is_good, good[1]::DATE AS date, good[2] AS store_number, good[3] AS store_name,
-       good[4] AS city, good[5] AS county, good[6] AS category_name, good[7]::BIGINT AS bottles_sold,
+       good[4] AS city, good[5] AS county, good[6] AS category_name,
+       good[7]::BIGINT AS bottles_sold,
        good[8]::DECIMAL(18, 2) AS sale_dollars, good[9]::DECIMAL(18, 2) AS volume_sold_liters,
        if(is_good, NULL, raw_text) AS raw_text
 FROM judged

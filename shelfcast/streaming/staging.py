@@ -30,8 +30,8 @@ def stage_lines(lines: DataFrame, run: Run, table: Folder) -> DataStreamWriter:
     """The batch filters on a stream. The file sink's own log makes every batch count once."""
     scope = {"category_name": run.categories()}
     chosen = filters.filter_members(lines.where(run.settings.days.covers("date")), scope)
-    writer = filters.canonical_names(run.cleaned(chosen), run.stores(), listed_only=True).writeStream
-    return writer.format("parquet").option("path", table.path)
+    named = filters.canonical_names(run.cleaned(chosen), run.stores(), listed_only=True)
+    return named.writeStream.format("parquet").option("path", table.path)
 
 
 def ingest_export_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

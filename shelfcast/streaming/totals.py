@@ -20,7 +20,7 @@ from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import temporary
 from shelfcast.sources.schemas import INVOICE_LINES, SERIES
-from shelfcast.sources.tables import DatedTable
+from shelfcast.sources.warehouse import DatedTable
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import BatchLog
 
@@ -84,7 +84,7 @@ def stream_drop_resent_lines(
 
 
 def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> DataStreamWriter:
-    """Append each batch's new lines to ``seen``, and add them and the copies' count to ``table``."""
+    """Append each batch's new lines to ``seen``, and count them and the copies in ``table``."""
     fingerprint = F.xxhash64(*LINE_IDENTITY).alias("fingerprint")
 
     def add(rows: DataFrame, batch: int) -> None:

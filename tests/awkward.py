@@ -1,4 +1,4 @@
-"""A small source that is made up for the tests and holds every oddity that the jobs must survive."""
+"""A small source, made up for the tests, with every oddity that the jobs must survive."""
 
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -81,9 +81,10 @@ def _weekly_lines() -> list[dict]:
     for t, monday in enumerate(WEEKS):
         payday = any((monday + timedelta(offset)).day in (1, 15) for offset in range(7))
         seasonal = 500 + t + 150 * np.sin(t / 8.3) + 60 * payday + 20 * noise[0, t]
-        late = {"loaded_at": datetime.combine(monday + timedelta(400), time())} if t % 40 == 0 else {}
+        spiked = seasonal * (9 if t % 97 == 50 else 1)
+        arrival = datetime.combine(monday + timedelta(8 if t % 40 else 400), time())
         lines += [
-            line(monday + timedelta(t % 7), "1", "tea", seasonal * (9 if t % 97 == 50 else 1), **late),
+            line(monday + timedelta(t % 7), "1", "tea", spiked, loaded_at=arrival),
             line(monday, "1", "cola", 19.99),
             line(monday + timedelta(2), "2", "tea", (100 if t < 200 else 400) + 5 * noise[1, t]),
             line(monday + timedelta(6), "2", "cola", 10 if t < 100 else 20 if t == 100 else 30),
@@ -129,12 +130,14 @@ def _odd_lines() -> list[dict]:
 
 def invoice_lines() -> list[dict]:
     lines = [row | {"line_id": number} for number, row in enumerate(_weekly_lines() + _odd_lines())]
-    resent = [row | {"loaded_at": datetime(2025, 12, 1)} for row in lines if row["store_number"] == "3"]
+    much_later = {"loaded_at": datetime(2025, 12, 1)}
+    resent = [row | much_later for row in lines if row["store_number"] == "3"]
     return lines + resent[::5] + 3 * [lines[-8]] + [lines[-8] | {"county": None}]
 
 
 def _corrections(lines: list[dict]) -> list[dict]:
     in_2023 = [row for row in lines if row["date"] and row["date"].year == 2023]
+    only_of_2015 = next(row for row in lines if row["store_number"] == "8")
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     changes = [
         (in_2023[0] | {"sale_dollars": "1.00"}, late, False),
@@ -147,7 +150,7 @@ def _corrections(lines: list[dict]) -> list[dict]:
         (in_2023[3] | {"category_name": None}, early, False),
         (in_2023[4], early, False),
         (lines[-1] | {"date": day("2023-06-06")}, early, False),
-        ({"line_id": next(row for row in lines if row["store_number"] == "8")["line_id"]}, late, True),
+        ({"line_id": only_of_2015["line_id"]}, late, True),
         ({"line_id": -1}, early, True),
         (line(day("2023-08-08"), "9", "tea", 21, line_id=-2), early, False),
     ]

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -59,7 +59,8 @@ def frame(spark: SparkSession, schema: schemas.Schema, columns: str, *rows: tupl
 
 def sales(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Invoice lines from tuples of date, store, category and dollars."""
-    return frame(spark, schemas.INVOICE_LINES, "date store_number category_name sale_dollars", *rows)
+    columns = "date store_number category_name sale_dollars"
+    return frame(spark, schemas.INVOICE_LINES, columns, *rows)
 
 
 def weekly_panel(spark: SparkSession, values: np.ndarray, weeks: Span, **flags) -> DataFrame:
@@ -116,7 +117,7 @@ def run_sql(source: str, sql: str) -> pa.Table:
 
 @dataclass(frozen=True)
 class Weeks:
-    """A source's weekly sales as a matrix of series by week from 2017-01-02, built without Spark."""
+    """Weekly sales as a matrix of series by week from 2017-01-02, built without Spark."""
 
     keys: pd.DataFrame
     sales: np.ndarray
@@ -138,12 +139,8 @@ class Weeks:
     @property
     def design(self) -> np.ndarray:
         """Intercept, holiday flag and payday flag of the training weeks."""
-        return np.column_stack([np.ones_like(self.payday), self.holiday, self.payday])[:TRAINING_WEEKS]
-
-    def of(self, rows: pd.DataFrame) -> "Weeks":
-        """The series that occur in ``rows``, in their order."""
-        chosen = rows[KEYS].drop_duplicates().merge(self.keys.reset_index(), "left")["index"]
-        return replace(self, keys=self.keys.loc[chosen].reset_index(drop=True), sales=self.sales[chosen])
+        terms = [np.ones_like(self.payday), self.holiday, self.payday]
+        return np.column_stack(terms)[:TRAINING_WEEKS]
 
     def matrix(self, rows: pd.DataFrame, column: str) -> np.ndarray:
         """A column of rows sorted by series and time, which must cover exactly these series."""

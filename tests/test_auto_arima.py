@@ -98,6 +98,16 @@ def test_raising_payday_weeks_raises_only_the_payday_effect(spark):
     assert_allclose(np.vstack(after["base_path"]), np.vstack(before["base_path"]), atol=1e-6)
 
 
+def test_zeros_before_an_opening_and_seasons_before_a_closure_are_not_learned(spark):
+    summer = np.sin(2 * np.pi * T * 7 / 365.25) > 0.5
+    values = (CASES["season"][0] + 100 * PAYDAY[T]) * np.array([T > 230, T < 300, summer])
+    models = MODEL.fit(weekly_panel(spark, values[:, :WEEKS], CALENDAR, **FLAGS), horizon=30)
+    opened, closed, resting = models.orderBy("store_number").collect()
+    assert opened["beta"]["has_payday"] == pytest.approx(100, abs=15)
+    assert closed["status"] == "fitted" and set(closed["base_path"]) == {0}
+    assert max(resting["base_path"]) > 800
+
+
 def test_a_large_payday_effect_is_not_taken_for_spikes(fits):
     before, after = fits["regressors"], fits["higher paydays"]
     assert_allclose(after["has_payday"], before["has_payday"] + 700, 1e-6)

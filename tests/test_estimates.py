@@ -54,7 +54,8 @@ def test_merged_sketches_count_each_store_once(source, result):
 
 @pytest.mark.job("approx_order_quantiles")
 def test_quantiles_occur_and_have_nearly_the_right_rank(source, result):
-    lines = run_sql(source, "SELECT category_name, year(date) AS year, sale_dollars FROM invoice_lines")
+    sql = "SELECT category_name, year(date) AS year, sale_dollars FROM invoice_lines"
+    lines = run_sql(source, sql)
     groups = to_pandas(lines.drop_null()).groupby(["category_name", "year"])["sale_dollars"]
     estimates = to_pandas(result).set_index(["category_name", "year"])
     assert len(estimates) == groups.ngroups

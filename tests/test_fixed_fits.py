@@ -63,7 +63,8 @@ def test_arima_011_is_as_good_as_a_fine_grid(source, result):
     weeks, fits = series_weeks(source), to_pandas(result, *KEYS)
     y, theta = weeks.training, weeks.matrix(fits, "theta")
     sse, last_error = arma_errors(y, 1, theta)
-    assert_allclose(fits[["sse", "next_forecast"]], np.hstack([sse, y[:, -1:] + theta * last_error]))
+    assert_allclose(fits[["sse"]], sse)
+    assert_allclose(fits[["next_forecast"]], y[:, -1:] + theta * last_error)
     assert (np.abs(theta) <= 0.99).all()
     assert (sse <= arma_errors(y, 1, np.linspace(-0.99, 0.99, 991))[0] * 1.00001).all()
     assert (fits.loc[weeks.is_constant, ["theta", "sse"]] == 0).all(axis=None)

@@ -92,6 +92,6 @@ def test_mape_skips_zero_actuals_keeps_signs_and_rounds_halves_away(spark):
 
 def test_any_level_names_and_sizes_its_interval():
     assert bound_names(0.995) == ("lower_99_5", "upper_99_5")
-    assert_allclose([z_score(0.8), z_score(0.9), z_score(0.95)], [1.281552, 1.644854, 1.959964], 1e-6)
+    assert_allclose([*map(z_score, [0.8, 0.9, 0.95])], [1.281552, 1.644854, 1.959964], 1e-6)
     with pytest.raises(ValueError, match="between 0 and 1"):
         z_score(90)

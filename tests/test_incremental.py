@@ -28,7 +28,8 @@ def test_restated_totals_equal_those_of_the_corrected_lines(spark, awkward, tmp_
         corrections.uncorrected(run.inputs.invoice_lines),
         corrections.final_corrections(run.inputs.line_corrections),
     )
-    tables = [run.warehouse.dated("weekly_totals", WEEKLY.time).read(), period_totals(corrected, WEEKLY)]
+    restated = run.warehouse.dated("weekly_totals", WEEKLY.time).read()
+    tables = [restated, period_totals(corrected, WEEKLY)]
     assert_same_rows(*(table.where(F.col(WEEKLY.value) != 0).toArrow() for table in tables))
 
 

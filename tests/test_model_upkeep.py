@@ -22,7 +22,8 @@ CHANGES_SQL = """
                min(loaded_at) < '2024-10-08' AS seen_early,
                sum(sale_dollars) FILTER (loaded_at >= '2024-10-08') AS late_sales
         FROM invoice_lines
-        WHERE date BETWEEN '2017-01-02' AND '2024-10-06' AND store_number || category_name IS NOT NULL
+        WHERE date BETWEEN '2017-01-02' AND '2024-10-06'
+          AND store_number || category_name IS NOT NULL
         GROUP BY ALL
     )
     GROUP BY ALL
@@ -55,7 +56,8 @@ def test_a_challenger_serves_only_if_the_drift_lasts(spark, tmp_path):
         for store, values in series.items()
         for week, dollars in zip(weeks, values)
     ]
-    source, target = made_up.write_source(tmp_path / "source", invoice_lines=lines), tmp_path / "out"
+    source = made_up.write_source(tmp_path / "source", invoice_lines=lines)
+    target = tmp_path / "target"
 
     columns = "review_week store_number decision learned_through"
     reviews = bag(model_upkeep.retrain_on_drift(spark, source, target), columns)
@@ -80,7 +82,9 @@ def test_a_challenger_serves_only_if_the_drift_lasts(spark, tmp_path):
         for name in ["train_models", "explain_forecast", "pooled_forecast", "daily_forecast"]
     ],
 )
-def test_sales_after_the_cutoff_change_nothing_that_is_learned(spark, tmp_path, name, source, result):
+def test_sales_after_the_cutoff_change_nothing_that_is_learned(
+    spark, tmp_path, name, source, result
+):
     later = [
         made_up.line(DEFAULTS.holdout.first + timedelta(days), store, "tea", 9999, line_id=-days)
         for days in range(0, 84, 5)

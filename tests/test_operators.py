@@ -10,7 +10,15 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from shelfcast.models import regression
-from shelfcast.operators import calendars, decomposition, demand, filters, panels, profiles, rankings
+from shelfcast.operators import (
+    calendars,
+    decomposition,
+    demand,
+    filters,
+    panels,
+    profiles,
+    rankings,
+)
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, DAY, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
@@ -19,6 +27,9 @@ from tests.support import CALENDAR, KEYS, bag, day, frame, sales, to_pandas, tup
 
 FORTNIGHT = Span(day("2024-01-03"), day("2024-01-16"), DAY)
 
+# A day in or near the fortnight, a store and an amount.
+SOME_LINE = st.tuples(st.integers(-2, 15), st.sampled_from("ab"), st.none() | st.integers(-9, 9))
+
 
 def names(spark, *rows):
     return frame(spark, schemas.NAME_EXCLUSIONS, "store_number store_name", *rows)
@@ -33,7 +44,7 @@ def one_series(spark, values, **flags):
 
 
 def test_date_ranges_follow_from_the_years_and_the_cutoff():
-    ranges = ["days", "weeks", "complete_weeks", "training", "holdout", "published", "coming_quarter"]
+    ranges = "days weeks complete_weeks training holdout published coming_quarter".split()
     spans = [getattr(DEFAULTS, name) for name in ranges]
     assert [(str(span.first), len(span)) for span in spans] == [
         ("2017-01-01", 2922),
@@ -56,15 +67,16 @@ def test_impossible_settings_are_refused(faulty):
 
 def test_lists_of_values_and_tables_filter_alike(spark):
     rows = names(spark, ("1", "a"), ("1", "a"), ("01", "a"), (None, "a"), ("1", None), ("1", "A"))
-    table = names(spark, ("1", "a"), ("1", "a"))
-    for allowed in [{"store_number": ["1"], "store_name": {"a"}}, dict.fromkeys(rows.columns, table)]:
+    tables = dict.fromkeys(rows.columns, names(spark, ("1", "a"), ("1", "a")))
+    for allowed in [{"store_number": ["1"], "store_name": {"a"}}, tables]:
         assert bag(filters.filter_members(rows, allowed)) == 2 * [("1", "a")]
 
 
 def test_a_range_of_years_includes_both_ends(spark):
     days = holidays(spark, "2019-12-31", "2020-01-01", "2021-12-31", "2022-01-01", None)
     assert filters.filter_years(days, "holiday_date", 2020).count() == 3
-    assert bag(filters.filter_years(days, "holiday_date", 2020, 2021)) == [("2020-01-01",), ("2021-12-31",)]
+    kept = filters.filter_years(days, "holiday_date", 2020, 2021)
+    assert bag(kept) == [("2020-01-01",), ("2021-12-31",)]
 
 
 def test_an_exclusion_also_drops_the_nameless_rows_of_its_store(spark):
@@ -88,7 +100,7 @@ def test_the_split_shares_no_week(spark):
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(-2, 15), st.sampled_from("ab"), st.none() | st.integers(-9, 9))))
+@given(st.lists(SOME_LINE))
 def test_filling_gives_every_day_once_and_keeps_each_total(spark, lines):
     rows = [(FORTNIGHT.first + timedelta(at), store, "tea", amount) for at, store, amount in lines]
     filled = panels.fill_gaps(panels.period_totals(sales(spark, *rows), DAILY), DAILY, FORTNIGHT)
@@ -101,7 +113,8 @@ def test_filling_gives_every_day_once_and_keeps_each_total(spark, lines):
 
 def test_weeks_at_the_edges_count_only_their_own_days(spark):
     days = calendars.day_calendar(holidays(spark, "2024-01-01", "2024-01-14"), FORTNIGHT)
-    weeks = panels.weekly_totals(days.withColumn("n", F.lit(1)), (), {"n": "n"}, calendars.WEEK_FLAGS)
+    one_a_day = days.withColumn("n", F.lit(1))
+    weeks = panels.weekly_totals(one_a_day, (), {"n": "n"}, calendars.WEEK_FLAGS)
     assert bag(weeks) == [
         ("2024-01-01", 5.0, 0, 0, 5),
         ("2024-01-08", 7.0, 1, 0, 7),
@@ -174,8 +187,8 @@ def test_a_value_exactly_on_the_hampel_limit_stays(spark, distance, is_spike):
 
 
 def test_of_two_equal_shifts_the_earlier_counts(spark):
-    shifted = decomposition.adjust_level_shifts(one_series(spark, 20 * [0] + [13] + 20 * [26]), WEEKLY)
-    rows = to_pandas(shifted, "week_start")
+    panel = one_series(spark, 20 * [0] + [13] + 20 * [26])
+    rows = to_pandas(decomposition.adjust_level_shifts(panel, WEEKLY), "week_start")
     assert rows.loc[rows["is_shift"], "shift_size"].to_dict() == {20: 25.0}
     assert rows["adjusted"].tolist() == 20 * [25] + [13] + 20 * [26]
 

@@ -62,7 +62,8 @@ def test_series_are_shuffled_only_as_sparse_sums(large, awkward, name, python_st
 def test_lines_are_summed_before_they_meet_a_large_roster(large, awkward):
     plan = plan_of(Run(large, awkward).cleaned_sums(DEFAULTS.days))
     above_scan = plan[: plan.index("invoice_lines")]
-    assert above_scan.rindex("Join") < above_scan.rindex("Exchange") < above_scan.rindex("partial_sum")
+    join, shuffle, partial_sum = map(above_scan.rindex, ["Join", "Exchange", "partial_sum"])
+    assert join < shuffle < partial_sum
 
 
 def test_copies_of_a_forecast_are_thinned_before_the_shuffle(large, awkward):

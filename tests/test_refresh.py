@@ -34,7 +34,8 @@ def test_refresh_reports_both_tables_and_when_it_finished(source, result):
     (report,) = result.to_pylist()
     finished = report.pop("status").removeprefix("build_model_input completed at ")
     assert datetime.fromisoformat(finished) <= datetime.now(UTC)
-    staged, daily = (run_sql(source, statements()[job]) for job in ["stage_sales", "daily_features"])
+    staged = run_sql(source, statements()["stage_sales"])
+    daily = run_sql(source, statements()["daily_features"])
     assert report == {
         "staged_rows": staged.num_rows,
         "staged_sales": sum(staged["sale_dollars"].drop_null().to_pylist()),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.plans.run import Run
 from shelfcast.sources import schemas
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import Warehouse
+from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import forecasts, staging, totals
 from shelfcast.streaming.closing import WeeklyBooks
 from shelfcast.streaming.landing import catch_up, stream_lines
@@ -79,7 +79,8 @@ def test_a_closed_week_is_written_once_and_never_changes(home, deliver):
     books, columns = WeeklyBooks(home.root), "date loaded_at sale_dollars"
     deliver(books.writer, columns, ("2024-01-01", "2024-01-14 23:59:59", 1))
     assert bag(books.closed.read()) == []
-    deliver(books.writer, columns, ("2024-01-07", "2024-01-15", 10), ("2024-01-08", "2024-01-15", 5))
+    at_the_close = [("2024-01-07", "2024-01-15", 10), ("2024-01-08", "2024-01-15", 5)]
+    deliver(books.writer, columns, *at_the_close)
     assert bag(books.closed.read(), "week_start closed_sales") == [("2024-01-01", 1.0)]
     deliver(books.writer, columns, ("2024-01-02", "2024-01-03", 100))
     books.close_all()
@@ -96,7 +97,8 @@ def test_names_of_one_instant_are_ordered_even_across_batches(spark, home, deliv
     rules = frame(spark, schemas.NAME_EXCLUSIONS, "store_number store_name", *2 * [("1", "B")])
     watch, columns = NameWatch(home.root, rules), "store_name loaded_at"
     deliver(watch.writer, columns, ("FIRST", "2024-01-01"), ("C", "2024-01-02"))
-    deliver(watch.writer, columns, ("B", "2024-01-02"), ("FIRST", "2024-01-03"), ("A", "2024-01-04"))
+    later = [("B", "2024-01-02"), ("FIRST", "2024-01-03"), ("A", "2024-01-04")]
+    deliver(watch.writer, columns, *later)
     assert watch.alerts().count() == 2
     watch.release_all()
     assert bag(watch.alerts(), "name_number store_name previous_name is_excluded") == [

@@ -6,34 +6,37 @@ from pathlib import Path
 import pytest
 
 from shelfcast.operators.corrections import add_up
-from shelfcast.series import DAY, Span, years
+from shelfcast.series import DAILY, DAY, Span, years
 from shelfcast.sources import schemas
 from shelfcast.sources.folders import Folder, checkpoint_root, materialized
 from shelfcast.sources.inputs import Inputs, read_sales
-from shelfcast.sources.tables import DatedTable, replace_table
+from shelfcast.sources.tables import replace_table
+from shelfcast.sources.warehouse import DatedTable
 from tests.support import bag, data_files, day, frame, sales
 
-ADD = partial(add_up, keys=["date", "shop"])
+COLUMNS = "date store_number n"
+ADD = partial(add_up, keys=DAILY.grain)
 
 
 @pytest.fixture
 def rows(spark):
-    return partial(frame, spark, {"date": "date", "shop": "string", "n": "bigint"}, "date shop n")
+    schema = {"date": "date", **schemas.SERIES, "n": "bigint"}
+    return partial(frame, spark, schema, COLUMNS)
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Opens the test's table afresh, as a later run would."""
-    return lambda grain="year": DatedTable(Folder(spark, tmp_path), "date", grain, ["shop"])
+    return lambda grain="year": DatedTable(Folder(spark, tmp_path), "date", grain)
 
 
 def test_replacing_leaves_no_earlier_row_column_or_folder(spark, rows, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    table = DatedTable(Folder(session, tmp_path), "date", "month", ["shop"])
+    table = DatedTable(Folder(session, tmp_path), "date", "month")
     table.replace(rows(("2020-01-31", "a", 1), (None, "a", 2)))
-    table.replace(session.sql("SELECT DATE '2021-02-03' AS date, 'b' AS shop"))
-    assert bag(spark.read.parquet(str(tmp_path))) == [("2021-02-03", "b", 202102)]
+    table.replace(sales(session, ("2021-02-03", "b", "tea", 1)).select(DAILY.grain))
+    assert bag(spark.read.parquet(str(tmp_path))) == [("b", "tea", "2021-02-03", 202102)]
 
 
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
@@ -45,10 +48,10 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
 
 def test_an_empty_table_keeps_its_columns_and_takes_rows(rows, open_table):
     open_table().replace(rows())
-    assert open_table().read().columns == ["date", "shop", "n"]
+    assert open_table().read().columns == rows().columns
     open_table().upsert("nothing", rows(), ADD)
     open_table().upsert("first", rows(("2020-01-01", "a", 1)), ADD)
-    assert bag(open_table().read()) == [("2020-01-01", "a", 1)]
+    assert bag(open_table().read(), COLUMNS) == [("2020-01-01", "a", 1)]
 
 
 def test_a_change_counts_once_and_rewrites_only_its_folders(rows, open_table, tmp_path):
@@ -56,12 +59,14 @@ def test_a_change_counts_once_and_rewrites_only_its_folders(rows, open_table, tm
     untouched = data_files(tmp_path / "period=2020")
     for change in ["two/2", "two/2", "one"]:
         open_table().upsert(change, rows(("2021-01-01", "a", 10), (None, "b", 5)), ADD)
-    assert bag(open_table().read()) == [(None, "b", 5), ("2020-01-01", "a", 1), ("2021-01-01", "a", 12)]
+    assert bag(open_table().read(), "date n") == [(None, 5), ("2020-01-01", 1), ("2021-01-01", 12)]
     assert data_files(tmp_path / "period=2020") == untouched
 
 
 @pytest.mark.parametrize("stopped_before", ["change", "applied"])
-def test_a_stopped_change_is_neither_lost_nor_doubled(rows, open_table, monkeypatch, stopped_before):
+def test_a_stopped_change_is_neither_lost_nor_doubled(
+    rows, open_table, monkeypatch, stopped_before
+):
     open_table().replace(rows(("2020-01-01", "a", 1), ("2020-01-01", "b", 7)))
     mark = Folder.mark
 
@@ -79,7 +84,7 @@ def test_a_stopped_change_is_neither_lost_nor_doubled(rows, open_table, monkeypa
 
     open_table().upsert("next", rows(("2020-01-01", "a", 100)), ADD)
     open_table().upsert("stopped", rows(("2020-01-01", "a", 10)), ADD)
-    assert bag(open_table().read(), "shop n") == [("a", 111), ("b", 7)]
+    assert bag(open_table().read(), "store_number n") == [("a", 111), ("b", 7)]
 
 
 @pytest.mark.parametrize("grain", ["year", "month", "day"])
@@ -89,8 +94,13 @@ def test_a_span_can_be_replaced_even_by_nothing(rows, open_table, grain):
     table.replace_span("drop 2020", rows(("2021-03-01", "outside", 9)), years(2020, 2020))
     late_march = Span(day("2021-03-15"), day("2021-03-31"), DAY)
     table.replace_span("fix march", rows(("2021-03-16", "b", 4)), late_march)
-    assert bag(open_table(grain).read()) == [("2021-03-01", "a", 2), ("2021-03-16", "b", 4)]
-    assert bag(table.read(late_march), "n") == [(4,)]
+    assert bag(open_table(grain).read(), "date n") == [("2021-03-01", 2), ("2021-03-16", 4)]
+
+
+def test_a_table_is_not_changed_under_another_grain(rows, open_table):
+    open_table("year").replace(rows(("2020-01-01", "a", 1)))
+    with pytest.raises(ValueError, match="laid out by month"):
+        open_table("month").upsert("more", rows(("2020-01-01", "a", 1)), ADD)
 
 
 def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
@@ -109,5 +119,6 @@ def test_catalog_tables_serve_as_targets_and_sources(spark):
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = materialized(spark.range(3))
     root = Path(checkpoint_root(spark).removeprefix("file:"))
-    assert all(Path(name.removeprefix("file:")).is_relative_to(root) for name in stored.inputFiles())
+    files = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+    assert files and all(file.is_relative_to(root) for file in files)
     assert bag(stored) == [(0,), (1,), (2,)]
