@@ -19,7 +19,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     elif get_origin(kind) is tuple:
         parsing = {"type": get_args(kind)[0], "nargs": "*"}
     else:
-        parsing = {"type": date.fromisoformat if kind is date else kind}
+        parsing = {"type": date.fromisoformat if date in get_args(kind) else kind}
     flag = f"--{name.replace('_', '-')}"
     parser.add_argument(flag, default=default, help="default: %(default)s", **parsing)
 

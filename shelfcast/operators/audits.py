@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_of, periods_between, week_of
-from shelfcast.functions.money import or_zero, total, total_or_null
+from shelfcast.functions.money import total, total_or_null
 from shelfcast.operators.filters import filter_filled, flag_excluded
 from shelfcast.settings import Settings
+from shelfcast.sources.folders import materialized
 
 STORE_AND_NAME = ["store_number", "store_name"]
 
@@ -46,10 +47,10 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     return lines.withColumn("verdict", verdict)
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
+def verdict_counts(labelled: DataFrame) -> DataFrame:
     """Lines and dollars per month of arrival and verdict."""
     load_month = F.trunc(F.col("loaded_at").cast("date"), "month")
-    return judged.groupBy(load_month.alias("load_month"), "verdict").agg(
+    return labelled.groupBy(load_month.alias("load_month"), "verdict").agg(
         F.count("*").alias("line_count"), total("sale_dollars").alias("total_sales")
     )
 
@@ -97,7 +98,7 @@ def store_name_history(sales: DataFrame) -> DataFrame:
     A name seen on one day only is a stray unless the store has no better one. The current name is
     the latest of the others; ties go to the one seen on more days, then to the smaller.
     """
-    names = (
+    names = materialized(
         filter_filled(sales, "date", *STORE_AND_NAME)
         .groupBy(*STORE_AND_NAME)
         .agg(
@@ -108,40 +109,37 @@ def store_name_history(sales: DataFrame) -> DataFrame:
         )
     )
     seen_once = F.col("days_seen") == 1
-    best_first = Window.partitionBy("store_number").orderBy(
-        seen_once, F.desc("last_date"), F.desc("days_seen"), "store_name"
+    preference = F.struct(seen_once, -F.unix_date("last_date"), -F.col("days_seen"), "store_name")
+    stores = names.groupBy("store_number").agg(
+        F.min_by("store_name", preference).alias("proposed_name"),
+        F.max("days_seen").alias("most_days"),
     )
     role = (
-        F.when(F.row_number().over(best_first) == 1, "current")
-        .when(seen_once & (F.first("days_seen").over(best_first) > 1), "stray")
+        F.when(F.col("store_name") == F.col("proposed_name"), "current")
+        .when(seen_once & (F.col("most_days") > 1), "stray")
         .otherwise("former")
     )
-    proposed = F.first("store_name").over(best_first)
-    return names.withColumns({"name_role": role, "proposed_name": proposed})
+    labelled = names.join(stores, "store_number")
+    return labelled.select(*names.columns, role.alias("name_role"), "proposed_name")
 
 
 def exclusion_impact(sales: DataFrame, rules: DataFrame) -> DataFrame:
     """The lines and dollars that each rule matches, and the nameless ones lost with its store."""
-    by_name = (
+    by_name = materialized(
         sales.groupBy(*STORE_AND_NAME)
         .agg(F.count("*").alias("lines"), total("sale_dollars").alias("sales"))
         .join(rules, "store_number", "left_semi")
     )
-    listed = rules.select(*STORE_AND_NAME, F.lit(True).alias("is_rule")).distinct()
-    store = Window.partitionBy("store_number")
-
-    def unnamed(measure: str) -> Column:
-        return F.max(F.when(F.isnull("store_name"), F.col(measure))).over(store)
-
-    impact = listed.join(by_name, STORE_AND_NAME, "full").select(
-        *STORE_AND_NAME,
-        "is_rule",
-        F.coalesce("lines", F.lit(0)).alias("matched_lines"),
-        or_zero("sales").alias("matched_sales"),
-        F.coalesce(unnamed("lines"), F.lit(0)).alias("unnamed_lines"),
-        or_zero(unnamed("sales")).alias("unnamed_sales"),
+    matched = by_name.toDF(*STORE_AND_NAME, "matched_lines", "matched_sales")
+    nameless = by_name.where(F.isnull("store_name")).drop("store_name")
+    unnamed = nameless.toDF("store_number", "unnamed_lines", "unnamed_sales")
+    return (
+        rules.select(*STORE_AND_NAME)
+        .distinct()
+        .join(matched, STORE_AND_NAME, "left")
+        .join(unnamed, "store_number", "left")
+        .fillna(0)
     )
-    return impact.where("is_rule").drop("is_rule")
 
 
 def reconcile_stages(
@@ -163,7 +161,7 @@ def reconcile_stages(
         F.count("*").alias("lines"), F.sum("sale_dollars").alias("sales")
     )
     scope = categories.select("category_name", F.lit(True).alias("in_scope")).distinct()
-    judged = (
+    labelled = (
         flag_excluded(groups, rules)
         .join(roster.select("store_number", "is_modelled"), "store_number", "left")
         .join(scope, "category_name", "left")
@@ -176,7 +174,7 @@ def reconcile_stages(
         .when(~F.col("is_modelled"), "not_modelled")
         .otherwise(F.col("by_date"))
     )
-    return judged.groupBy(outcome.alias("outcome")).agg(
+    return labelled.groupBy(outcome.alias("outcome")).agg(
         F.sum("lines").alias("line_count"),
         F.count_distinct("store_number").alias("store_count"),
         total("sales").alias("total_sales"),

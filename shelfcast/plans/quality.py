@@ -15,10 +15,10 @@ from shelfcast.sources.inputs import Inputs
 def validate_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store usable lines and quarantine the others; count both by month of arrival and verdict."""
     run = Run(spark, source, target=target)
-    judged = audits.with_verdict(run.inputs.invoice_lines)
+    labelled = audits.with_verdict(run.inputs.invoice_lines)
     is_valid = F.col("verdict") == audits.VALID
-    valid = run.warehouse.table("valid_lines").replace(judged.where(is_valid).drop("verdict"))
-    quarantined = run.warehouse.table("quarantined_lines").replace(judged.where(~is_valid))
+    valid = run.warehouse.table("valid_lines").replace(labelled.where(is_valid).drop("verdict"))
+    quarantined = run.warehouse.table("quarantined_lines").replace(labelled.where(~is_valid))
     stored = valid.withColumn("verdict", F.lit(audits.VALID)).unionByName(quarantined)
     return audits.verdict_counts(stored)
 

@@ -14,7 +14,7 @@ from shelfcast.settings import DEFAULTS, Settings
 def future_regressors(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the coming quarter's flags for every modelled series, judging weeks by their Monday."""
+    """Store the coming quarter's flags for every modelled series, looking only at Mondays."""
     run = Run(spark, source, settings, target)
     names = run.dated_lines().select(*SERIES_KEYS, "store_name").distinct()
     series = distinct_series(run.in_scope(run.cleaned(names), modelled=True), SERIES_KEYS)

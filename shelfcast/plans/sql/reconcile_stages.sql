@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT store_number, sale_dollars,
            CASE WHEN date IS NULL OR store_number IS NULL OR category_name IS NULL THEN 'no_key'
                 WHEN year(date) NOT BETWEEN 2017 AND 2024 THEN 'other_year'
@@ -18,5 +18,5 @@ WITH judged AS (
 )
 SELECT outcome, count(*) AS line_count, count(DISTINCT store_number) AS store_count,
        coalesce(sum(sale_dollars), 0)::DECIMAL(18, 2) AS total_sales
-FROM judged
+FROM labelled
 GROUP BY ALL

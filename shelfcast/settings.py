@@ -15,7 +15,8 @@ class Settings:
     Attributes:
         first_year, last_year: the calendar years whose sales are staged and modelled.
         stores, categories: if not empty, only these of the roster and of the scope are staged.
-        cutoff: the Monday of the last week that a model may learn from before it is scored.
+        cutoff: the Monday of the last week that a model may learn from before it is scored; by
+            default the one that leaves the last ``horizon`` complete weeks as the holdout.
         horizon: the number of weeks to score and to publish.
         level: the share of outcomes that a prediction interval should hold.
         holiday_region: the region whose public holidays become model effects.
@@ -30,7 +31,7 @@ class Settings:
     last_year: int = 2024
     stores: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
-    cutoff: date = date(2024, 9, 30)
+    cutoff: date | None = None
     horizon: int = 12
     level: float = 0.9
     holiday_region: str = "US"
@@ -42,10 +43,13 @@ class Settings:
     partition_grain: str = "year"
 
     def __post_init__(self) -> None:
-        if self.cutoff != monday_of(self.cutoff):
-            raise ValueError(f"the cutoff {self.cutoff} is not a Monday")
         if self.horizon < 1:
             raise ValueError("the horizon must be at least one week")
+        if self.cutoff is None:
+            latest = self.complete_weeks.last - timedelta(weeks=self.horizon)
+            object.__setattr__(self, "cutoff", latest)
+        if self.cutoff != monday_of(self.cutoff):
+            raise ValueError(f"the cutoff {self.cutoff} is not a Monday")
         if self.holdout.last > self.complete_weeks.last:
             raise ValueError(f"the holdout after {self.cutoff} runs past {self.last_year}")
 

@@ -5,7 +5,7 @@ WITH records AS (
             FOR f IN regexp_extract_all(raw_text || ',', '("([^"]|"")*"|[^",]*),', 1)] AS fields
     FROM export_rows
     WHERE raw_text != '' AND raw_text NOT LIKE 'date,%'
-), judged AS (
+), labelled AS (
     SELECT *, has_nine_fields
            AND (fields[1] IS NULL OR regexp_full_match(fields[1], '\d{4}-\d\d-\d\d')
                 AND coalesce(year(try_cast(fields[1] AS DATE)) > 0, false))
@@ -21,4 +21,4 @@ SELECT file_name, is_good, good[1]::DATE AS date, good[2] AS store_number, good[
        good[7]::BIGINT AS bottles_sold,
        good[8]::DECIMAL(18, 2) AS sale_dollars, good[9]::DECIMAL(18, 2) AS volume_sold_liters,
        if(is_good, NULL, raw_text) AS raw_text
-FROM judged
+FROM labelled

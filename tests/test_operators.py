@@ -58,7 +58,13 @@ def test_date_ranges_follow_from_the_years_and_the_cutoff():
 
 
 @pytest.mark.parametrize(
-    "faulty", [{"cutoff": day("2024-10-01")}, {"horizon": 13}, {"horizon": 0}, {"first_year": 2025}]
+    "faulty",
+    [
+        {"cutoff": day("2024-09-24")},
+        {"cutoff": day("2024-09-30"), "horizon": 13},
+        {"horizon": 0},
+        {"first_year": 2025},
+    ],
 )
 def test_impossible_settings_are_refused(faulty):
     with pytest.raises(ValueError):
