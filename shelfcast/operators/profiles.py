@@ -9,8 +9,8 @@ from shelfcast.series import SERIES_KEYS
 
 BILLION = 1_000_000_000
 
-# 2**13 registers: a sketch of at most 8 KB whose estimates have a standard error near 1%.
-SKETCH_BITS = 13
+# 2**14 registers: a sketch of about 16 KB at most, whose estimates have a standard error under 1%.
+SKETCH_BITS = 14
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000

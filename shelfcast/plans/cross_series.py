@@ -14,7 +14,7 @@ from shelfcast.operators.calendars import day_calendar
 from shelfcast.operators.demand import demand_pattern_classes
 from shelfcast.operators.evaluation import with_actuals
 from shelfcast.operators.forecasts import FORECAST_KEY, with_forecast_date
-from shelfcast.operators.panels import fill_gaps, period_totals, series_grid
+from shelfcast.operators.panels import fill_gaps, known_by, period_totals, series_grid
 from shelfcast.plans.run import REGRESSORS, Run
 from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
@@ -37,7 +37,9 @@ def pooled_forecast(
 ) -> DataFrame:
     """Train and store one model for all series, and forecast the holdout from the stored copy."""
     run = Run(spark, source, settings, target)
-    panel = run.flagged(run.panel_through_holdout(), settings.complete_weeks)
+    weeks = settings.through_holdout
+    totals = known_by(materialized(run.totals(weeks)), WEEKLY, settings.cutoff)
+    panel = run.flagged(fill_gaps(totals, WEEKLY, weeks), weeks)
     folder = run.warehouse.root / "pooled_model"
     PooledModel.train(panel, REGRESSORS, settings.holdout).save(folder)
     return PooledModel.load(folder).forecast(panel, REGRESSORS, settings.holdout)

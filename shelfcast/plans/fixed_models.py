@@ -6,6 +6,7 @@ from shelfcast.functions.metrics import bound_names
 from shelfcast.models import benchmarks, diagnostics, fixed_order
 from shelfcast.models.forecasting import forecast
 from shelfcast.operators.forecasts import RAW_BOUNDS, prediction_intervals, with_forecast_date
+from shelfcast.operators.panels import fill_gaps, known_by
 from shelfcast.plans.run import EFFECTS, REGRESSORS, Run
 from shelfcast.series import SERIES_KEYS, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
@@ -77,8 +78,9 @@ def intermittent_forecast(
 
 def baseline_holdout(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the last value, the last year's mean and the year-ago week on the holdout."""
-    panel = Run(spark, source, settings).panel_through_holdout()
-    return benchmarks.score_benchmarks(panel, WEEKLY, settings.horizon)
+    weeks = settings.through_holdout
+    totals = known_by(Run(spark, source, settings).totals(weeks), WEEKLY, settings.cutoff)
+    return benchmarks.score_benchmarks(fill_gaps(totals, WEEKLY, weeks), WEEKLY, settings.horizon)
 
 
 def best_method_forecast(

@@ -9,7 +9,7 @@ from shelfcast.models.auto_arima import AutoArima
 from shelfcast.models.forecasting import load_model, save_model
 from shelfcast.operators import calendars, filters, holidays
 from shelfcast.operators.features import weekly_panel
-from shelfcast.operators.panels import condensed, fill_gaps, known_by, period_totals, spread_series
+from shelfcast.operators.panels import condensed, fill_gaps, period_totals, spread_series
 from shelfcast.series import SERIES_KEYS, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
@@ -109,13 +109,9 @@ class Run:
         return fill_gaps(self.totals(weeks), WEEKLY, weeks)
 
     def flagged_panel(self, weeks: Span) -> DataFrame:
+        """The gap-free weekly sales with their regressors."""
         return self.flagged(self.panel(weeks), weeks)
 
-    def panel_through_holdout(self) -> DataFrame:
-        """The training and holdout weeks of the series that have lines in the training weeks."""
-        weeks = self.settings.training.through(self.settings.holdout.last)
-        return fill_gaps(known_by(self.totals(weeks), WEEKLY, self.settings.cutoff), WEEKLY, weeks)
-
     def stored_models(self, name: str, models: DataFrame) -> DataFrame:
         """Save models under a name and load them again, so that what follows needs no history."""
         location = (self.warehouse.root / name).path

@@ -79,6 +79,11 @@ class Settings:
         """The weeks on which a model is scored."""
         return self.training.following(self.horizon)
 
+    @property
+    def through_holdout(self) -> Span:
+        """The training weeks and the holdout together."""
+        return self.training.through(self.holdout.last)
+
     @property
     def published(self) -> Span:
         """The weeks of the published forecast: the first ones wholly after the chosen years."""

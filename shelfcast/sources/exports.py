@@ -24,7 +24,9 @@ TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 def write_exports(rows: DataFrame, folder: Folder) -> None:
     """Write each ``file_name``'s ``raw_text`` lines as an export, in parts if it is large."""
     encoded = F.concat(F.lit(MARK), F.url_encode("file_name")).alias(PARTS)
-    lines = rows.select(encoded, "raw_text").hint("rebalance", PARTS)
+    # Readers strip a byte order mark from a file's first line, so an empty line goes before it.
+    text = F.regexp_replace("raw_text", "^\ufeff", "\n\ufeff")
+    lines = rows.select(encoded, text).hint("rebalance", PARTS)
     lines.write.partitionBy(PARTS).mode("overwrite").text(folder.path)
 
 

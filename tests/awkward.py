@@ -27,6 +27,7 @@ SCHEMAS = {
 
 # Export lines that are corrupted on purpose, among some that only look it.
 EXPORT_LINES = [
+    "\ufeffdate,after a byte order mark",
     "date,store_number,store_name,city,county,category_name,bottles_sold,sale_dollars,liters",
     "",
     None,
