@@ -41,8 +41,12 @@ def differences(values: Column) -> Column:
 
 def centre(values: Column) -> Column:
     """The mean, but without rounding error if the values are all equal."""
-    least = F.array_min(values)
-    return F.when(least == F.array_max(values), least).otherwise(mean(values))
+
+    def exact_mean(bound: Column) -> Column:
+        least = F.array_min(bound)
+        return F.when(least < F.array_max(bound), summed(bound) / F.size(bound)).otherwise(least)
+
+    return _let(values, exact_mean)
 
 
 def deviations(values: Column) -> Column:

@@ -223,16 +223,18 @@ class AutoArima:
         return rest.withColumn("d", d).withColumn("search", search("u", "d"))
 
     def _fitted(self, series: DataFrame, horizon: int) -> DataFrame:
-        """Packed series with their ``search`` and their final ``fit``."""
+        """Packed series with their ``search`` and final ``fit``, or else their ``variance``."""
         if horizon < 1:
             raise ValueError("the horizon must be at least one period")
         arrays = ["effects", "se_path", "errors", *self._components]
         returns = ", ".join(["sigma2 double", *(f"`{name}` array<double>" for name in arrays)])
         fit = series_udf(partial(fit_jointly, self._terms, horizon), returns)
+        variance = F.zeroifnull(sequences.variance(F.array_compact("y")))
         return (
             self._searched(series)
             .withColumn("fit", fit("d", "search.ar", "search.ma", *self._inputs))
             .withColumn("is_fitted", F.expr("is_fitted AND fit.sigma2 < double('inf')"))
+            .withColumn("variance", F.when(~F.col("is_fitted"), variance))
         )
 
 

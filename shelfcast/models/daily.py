@@ -43,7 +43,8 @@ def forecast_days(totals: DataFrame, calendar: DataFrame, through: date, ahead:
     """
     calendar = calendar.withColumn("weekday", F.dayofweek(DAILY.time))
     cells = materialized(_day_cells(totals, calendar, through))
-    factors = [_factor(cells, name) for name in FACTORS]
+    # Once stored, the category factors are known to be small, so no join shuffles by category.
+    factors = [materialized(_factor(cells, name)) for name in FACTORS]
     levels = _levels(_with_factor(cells, factors))
     days = with_calendar(series_grid(levels, DAILY.time, ahead), calendar, DAILY.time)
     return _with_factor(days, factors).select(
@@ -104,6 +105,7 @@ def _levels(cells: DataFrame) -> DataFrame:
     change = F.sum("recent_sales") / F.sum(factor * F.col("recent_days")) - usual
     explained = F.sum(factor * F.col("sales")) ** 2 / F.sum(factor * factor * F.col("days"))
     unexplained = 1 - F.try_divide(explained, F.sum("squares"))
+    # The variance of the recent level, from all days or from the recent ones if those were wilder.
     noise = F.greatest(
         F.sum("squares") / F.sum("days") / (2 * F.sum("recent_days")),
         F.sum("recent_squares") / F.sum("recent_days") ** 2,

@@ -94,7 +94,7 @@ def packed_history(
     """One row per series, with arrays for ``y``, ``xs``, ``detail`` and the ``adjusted`` value.
 
     ``is_fitted`` says that the series has every period exactly once, misses no value, is long
-    enough and varies. ``mean_value`` and ``variance`` are what the others fall back on.
+    enough and varies. The others fall back on their ``mean_value``.
     """
     columns = {name: F.col(name) for name in ["y", *xs, *detail]}
     is_fitted = F.expr(f"""
@@ -103,14 +103,9 @@ def packed_history(
         AND size(y) >= {LEAST_PERIODS}
         AND array_min(y) < array_max(y)
     """)
-    observed = F.array_compact("y")
-    return pack(rows, spec, adjusted=F.expr("y - spike - step"), **columns).withColumns(
-        {
-            "is_fitted": is_fitted,
-            "mean_value": F.zeroifnull(sequences.centre(observed)),
-            "variance": F.zeroifnull(sequences.variance(observed)),
-        }
-    )
+    mean = F.zeroifnull(sequences.centre(F.array_compact("y")))
+    series = pack(rows, spec, adjusted=F.expr("y - spike - step"), **columns)
+    return series.withColumns({"is_fitted": is_fitted, "mean_value": mean})
 
 
 def present_life(series: DataFrame, step: int, xs: Sequence[str], closures: bool) -> DataFrame:
@@ -132,6 +127,7 @@ def present_life(series: DataFrame, step: int, xs: Sequence[str], closures: bool
 
     closed = F.lit(closures) & was_shut("since") & (F.col("since") * step >= LEAST_CLOSURE_DAYS)
     last_year = F.size("y") - YEAR_DAYS // step
-    start = F.when(closed, last_year).when(was_shut("before"), F.col("before"))
-    blanked = F.expr("transform(adjusted, (value, at) -> if(at < start, NULL, value))")
-    return idle.withColumn("start", start).withColumn("adjusted", blanked).select(*series.columns)
+    start = F.when(closed, last_year).when(was_shut("before"), F.col("before")).otherwise(0)
+    blanked = F.expr("concat(array_repeat(NULL, start), slice(adjusted, start + 1, size(y)))")
+    dated = idle.withColumn("start", start.cast("int"))
+    return dated.withColumn("adjusted", blanked).select(*series.columns)

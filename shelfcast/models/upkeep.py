@@ -20,12 +20,6 @@ def history_changes(before: DataFrame, after: DataFrame, spec: SeriesSpec) -> Da
     return series.agg(action.alias("action"), changed.alias("changed_weeks"))
 
 
-def with_replacements(models: DataFrame, replacements: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """The models, with those of some series replaced or added."""
-    others = models.join(replacements, list(spec.keys), "left_anti")
-    return others.unionByName(replacements)
-
-
 def drift_scores(aligned: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Per series the mean forecast error in standard errors, as ``drift_score``.
 

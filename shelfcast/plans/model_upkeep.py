@@ -45,13 +45,15 @@ def refit_changed_series(
 def update_models(run: Run, models: DatedTable, learned: Table) -> DataFrame:
     """Refit the series whose training weeks differ from the ``learned`` ones, and say which.
 
-    ``learned`` is brought up to date last, so an update that stops can simply be run again.
+    A series that has lost all its lines loses its model. ``learned`` is brought up to date last, so
+    an update that stops before that can simply be run again.
     """
     weeks = run.settings.training
     totals = materialized(run.totals(weeks))
     changes = materialized(upkeep.history_changes(learned.read(), totals, WEEKLY))
-    stale = totals.join(changes.where(F.col("action") != "kept"), KEYS, "left_semi")
-    _swap_in(models, f"refit {uuid4()}", materialized(_fit(run, stale, weeks)))
+    stale = changes.where(F.col("action") != "kept")
+    refits = _fit(run, totals.join(stale, KEYS, "left_semi"), weeks)
+    _replace_models(models, f"refit {uuid4()}", stale, refits)
     learned.replace(totals)
     return changes
 
@@ -62,7 +64,8 @@ def retrain_on_drift(
     """Put models in service at the cutoff and review them as the holdout weeks close.
 
     One row per ``review_week`` and series, as :func:`review_models` returns them. With a lasting
-    ``target`` a later run carries on from the models in service and skips finished reviews.
+    ``target`` a later run carries on from the models in service and skips finished reviews. The
+    models reach a year ahead, so the reviews end a year after the cutoff.
     """
     run = Run(spark, source, settings, target)
     totals = materialized(run.totals(settings.complete_weeks))
@@ -111,7 +114,7 @@ def review_models(run: Run, service: DatedTable, totals: DataFrame, week: date)
         .drop("last_period")
     )
     winners = challengers.join(decisions.where(promoted), KEYS, "left_semi")
-    _swap_in(service, _review_name(week), winners)
+    _replace_models(service, _review_name(week), winners, winners)
     return decisions
 
 
@@ -124,6 +127,7 @@ def _fit(run: Run, totals: DataFrame, weeks: Span, horizon: int | None = None) -
     return run.auto_model.fit(panel, horizon or run.settings.horizon)
 
 
-def _swap_in(table: DatedTable, change: str, replacements: DataFrame) -> None:
-    periods = table.periods_of(replacements)
-    table.rewrite(change, periods, lambda old: upkeep.with_replacements(old, replacements, WEEKLY))
+def _replace_models(table: DatedTable, change: str, series: DataFrame, new: DataFrame) -> None:
+    """Take the models of ``series`` out of the table and put the ``new`` ones in."""
+    periods = table.periods_of(series)
+    table.rewrite(change, periods, lambda old: old.join(series, KEYS, "left_anti").unionByName(new))

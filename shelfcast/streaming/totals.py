@@ -98,6 +98,7 @@ def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> Dat
             )
             new = seen.append(batch, arrived.drop("copies").subtract(similar.drop("fingerprint")))
 
+            # Every arrived copy counts as resent, less one for each line that proved to be new.
             days = period_totals(
                 new.unionByName(arrived.select(*DAILY.grain, "copies"), allowMissingColumns=True),
                 DAILY,

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from shelfcast.jobs import JOBS
@@ -30,8 +31,8 @@ CHANGES_SQL = """
 """
 
 
-def test_refitting_the_changed_series_equals_fitting_all_again(spark, awkward):
-    report = model_upkeep.refit_changed_series(spark, awkward).toArrow()
+def test_refitting_the_changed_series_equals_fitting_all_again(spark, awkward, tmp_path):
+    report = model_upkeep.refit_changed_series(spark, awkward, tmp_path).toArrow()
     expected = run_sql(awkward, CHANGES_SQL)
     assert set(expected["action"].to_pylist()) == {"new", "refit", "kept"}
     assert_same_rows(report.select(expected.column_names), expected)
@@ -40,6 +41,14 @@ def test_refitting_the_changed_series_equals_fitting_all_again(spark, awkward):
     fresh = run.auto_model.fit(run.flagged_panel(DEFAULTS.training), DEFAULTS.horizon)
     assert_same_rows(report.select(figures), fresh.select(figures).toArrow())
 
+    remaining = [line for line in made_up.invoice_lines() if line["store_number"] != "2"]
+    smaller = made_up.write_source(tmp_path / "smaller", invoice_lines=remaining)
+    run = Run(spark, smaller, target=tmp_path)
+    models = run.warehouse.dated("models", time=None)
+    model_upkeep.update_models(run, models, run.warehouse.table("learned_totals"))
+    others = report.filter(pc.field("store_number") != "2")
+    assert_same_rows(models.read().select(figures).toArrow(), others.select(figures))
+
 
 def test_a_challenger_serves_only_if_the_drift_lasts(spark, tmp_path):
     weeks = DEFAULTS.complete_weeks

@@ -12,12 +12,13 @@ from shelfcast.plans.run import Run
 from shelfcast.sources import schemas
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.statements import statements
 from shelfcast.streaming import forecasts, staging, totals
 from shelfcast.streaming.closing import WeeklyBooks
 from shelfcast.streaming.landing import catch_up, stream_lines
 from shelfcast.streaming.name_watch import NameWatch
 from shelfcast.streaming.state import BatchLog, Snapshot
-from tests.support import bag, frame
+from tests.support import assert_same_rows, bag, frame, run_sql
 
 
 @pytest.fixture
@@ -130,6 +131,20 @@ def test_the_smoothed_level_takes_a_line_from_before_the_series_began(home, deli
     assert bag(table.read(), "forecast_date") == [("2024-01-29",)]
 
 
+def test_a_replay_that_stops_after_a_delivery_resumes_from_there(
+    spark, awkward, tmp_path, monkeypatch
+):
+    def catch_up_and_stop(writer, checkpoint):
+        catch_up(writer, checkpoint)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("shelfcast.streaming.landing.catch_up", catch_up_and_stop)
+        staging.stream_stage_sales(spark, awkward, tmp_path)
+    resumed = staging.stream_stage_sales(spark, awkward, tmp_path).toArrow()
+    assert_same_rows(resumed, run_sql(awkward, statements()["stream_stage_sales"]))
+
+
 def test_plain_export_files_load_once_each(home, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
