@@ -109,7 +109,9 @@ def _join_once(rows: DataFrame, future: DataFrame, regressors: Sequence[str]) ->
     """Add the regressors, as nulls unless ``future`` has exactly one row for the period."""
     on = [name for name in future.columns if name not in regressors]
     single = (F.when(F.count("*") == 1, F.max(name)).alias(name) for name in regressors)
-    return rows.join(future.groupBy(*on).agg(*single), on, "left")
+    periods = future.groupBy(*on).agg(*single)
+    # A table of flags per series compresses so well that Spark would think it fit to broadcast.
+    return rows.join(periods.hint("merge") if len(on) > 1 else periods, on, "left")
 
 
 def _about(spec: SeriesSpec, problem: str) -> Column:

@@ -15,6 +15,7 @@ from shelfcast.functions.dates import dates_in, week_of
 from shelfcast.functions.money import total
 from shelfcast.operators.filters import filter_filled
 from shelfcast.series import DAILY, DAY, WEEK, WEEKLY, SeriesSpec, Span
+from shelfcast.sources.schemas import SALE
 
 
 def _period(step: int) -> Column:
@@ -28,7 +29,8 @@ def condensed(sales: DataFrame, step: int) -> DataFrame:
     broadcast, the join then shuffles sums, of which even the busiest store has only its share.
     """
     labels = ["store_number", "store_name", "category_name"]
-    sums = {name: F.sum(name) for name in ["bottles_sold", "sale_dollars", "volume_sold_liters"]}
+    measures = ["bottles_sold", "sale_dollars", "volume_sold_liters"]
+    sums = {name: F.sum(name).cast(SALE[name]) for name in measures}
     groups = sales.groupBy(*labels, _period(step).alias("_period"))
     return groups.agg(F.min("date").alias("date"), *named(sums)).drop("_period")
 

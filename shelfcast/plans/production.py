@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.money import total
 from shelfcast.models.auto_arima import coefficients
-from shelfcast.models.forecasting import forecast
+from shelfcast.models.forecasting import forecast, load_model
 from shelfcast.models.regression import effect_name
 from shelfcast.operators.calendars import WEEK_FLAGS, future_regressors
 from shelfcast.operators.evaluation import forecast_accuracy, with_actuals
@@ -20,6 +20,8 @@ from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 
+SCORING_MODELS, PUBLISHING_MODELS = "scoring_models", "publishing_models"
+
 
 def train_models(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
@@ -27,26 +29,40 @@ def train_models(
     """Fit and store an automatically chosen model per modelled series, on the training weeks."""
     run = Run(spark, source, settings, target)
     effects = (F.col("beta")[flag].alias(effect_name(flag)) for flag in WEEK_FLAGS)
-    return _scoring_models(run, run.weekly_features(modelled=True)).select(
+    return _trained(run, retrain=True).select(
         *SERIES_KEYS, "status", "n_obs", "last_period", "p", "d", "q", *effects, "sigma2"
     )
 
 
 def model_coefficients(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    retrain: bool = True,
 ) -> DataFrame:
-    """Train the models and list each one's regressor, AR and MA coefficients, a row per term."""
+    """Train the models and list each one's regressor, AR and MA coefficients, a row per term.
+
+    Without ``retrain`` it uses the models that ``train_models`` left in the target.
+    """
     run = Run(spark, source, settings, target)
-    return coefficients(_scoring_models(run, run.weekly_features(modelled=True)), WEEKLY)
+    return coefficients(_trained(run, retrain), WEEKLY)
 
 
 def holdout_accuracy(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    retrain: bool = True,
 ) -> DataFrame:
-    """Train the models and score them on the weeks after the cutoff, lowest MAPE first."""
+    """Train the models and score them on the weeks after the cutoff, lowest MAPE first.
+
+    Without ``retrain`` it uses the models that ``train_models`` left in the target.
+    """
     run = Run(spark, source, settings, target)
-    models = _scoring_models(run, run.weekly_features(modelled=True))
-    return _score(run, models, period_totals(run.cleaned_sums(settings.holdout), WEEKLY))
+    actuals = period_totals(run.cleaned_sums(settings.holdout), WEEKLY)
+    return _score(run, _trained(run, retrain), actuals)
 
 
 def publish_forecast(
@@ -84,9 +100,15 @@ def forecast_end_to_end(
     return days.join(weeks, keys).join(accuracy.select(*keys, "mape_pct"), keys).join(outlook, keys)
 
 
+def _trained(run: Run, retrain: bool) -> DataFrame:
+    if retrain:
+        return _scoring_models(run, run.weekly_features(modelled=True))
+    return load_model(run.spark, (run.warehouse.root / SCORING_MODELS).path)
+
+
 def _scoring_models(run: Run, weekly: DataFrame) -> DataFrame:
     training = weekly.where(run.settings.training.covers(WEEKLY.time))
-    return run.stored_models("scoring_models", run.auto_model.fit(training, run.settings.horizon))
+    return run.stored_models(SCORING_MODELS, run.auto_model.fit(training, run.settings.horizon))
 
 
 def _score(run: Run, models: DataFrame, totals: DataFrame) -> DataFrame:
@@ -102,7 +124,7 @@ def _publish(run: Run, weekly: DataFrame) -> DataFrame:
     # A cut week may lie between the last complete week and the first published one.
     reach = (weeks.last - learned.last).days // WEEK
     models = run.stored_models(
-        "publishing_models", run.auto_model.fit(weekly.where(learned.covers(WEEKLY.time)), reach)
+        PUBLISHING_MODELS, run.auto_model.fit(weekly.where(learned.covers(WEEKLY.time)), reach)
     )
     quarter = run.settings.coming_quarter
     future = run.warehouse.table("future_regressors").replace(

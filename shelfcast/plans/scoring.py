@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_of, week_of
 from shelfcast.operators import evaluation, forecasts
 from shelfcast.operators.panels import sales_of_known_series
 from shelfcast.plans.run import Run
@@ -60,6 +61,13 @@ def accuracy_by_lead(spark: SparkSession, source: str, settings: Settings = DEFA
 
 
 def _aligned(run: Run, weeks: Span) -> DataFrame:
-    """Logged forecasts for ``weeks`` with their actuals, for series with lines in the years."""
-    actuals = sales_of_known_series(run.dated_lines(), WEEKLY, weeks)
-    return evaluation.align_forecast(actuals, run.inputs.forecast_log.distinct(), WEEKLY)
+    """Logged forecasts for ``weeks`` with their actuals, for series with lines in the years.
+
+    Actuals are built only for the stretch that the log reaches, as a rule months out of years.
+    """
+    week = week_of(date_of("forecast_timestamp"))
+    log = run.inputs.forecast_log.where(weeks.covers(week))
+    first, last = log.agg(F.min(week), F.max(week)).first()
+    logged = Span(first, last) if first else weeks
+    actuals = sales_of_known_series(run.dated_lines(), WEEKLY, logged)
+    return evaluation.align_forecast(actuals, log.distinct(), WEEKLY)

@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose
 from pyspark.errors import AnalysisException
 
 from shelfcast.plans import features, production
-from shelfcast.settings import Settings
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.statements import statements
 from tests import awkward as made_up
 from tests.support import KEYS, assert_same_rows, bag, data_files, day, run_sql, to_pandas
@@ -84,6 +84,14 @@ def test_end_to_end_stores_every_stage_and_summarises_them(spark, awkward, tmp_p
     assert len(future.merge(whole_weeks)) == len(modelled)
 
 
+def test_stored_models_are_scored_without_their_history(spark, awkward, tmp_path):
+    trained = production.holdout_accuracy(spark, awkward, tmp_path / "target").toArrow()
+    held_out = [line for line in made_up.invoice_lines() if line["date"] in DEFAULTS.holdout.days]
+    recent = made_up.write_source(tmp_path / "recent", invoice_lines=held_out)
+    again = production.holdout_accuracy(spark, recent, tmp_path / "target", retrain=False)
+    assert_same_rows(again.toArrow(), trained, ordered=True)
+
+
 def test_other_years_horizons_and_levels_are_settings(spark, awkward):
     settings = Settings(2018, 2023, cutoff=day("2023-06-26"), horizon=20, level=0.8, paydays=(31,))
     rows = to_pandas(production.publish_forecast(spark, awkward, settings=settings), *KEYS)
