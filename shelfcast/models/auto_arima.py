@@ -209,18 +209,14 @@ class AutoArima:
     def _searched(self, series: DataFrame) -> DataFrame:
         """Packed series with their ``d`` and the result of their order ``search``."""
         remove = series_udf(partial(remove_calendar, self._terms), "u array<double>")
-        if self.order:
-            fixed_p, d = self.order[0], F.lit(self.order[1])
-        else:
-            tests = map(sequences.kpss, [F.col("u"), sequences.differences(F.col("u"))])
-            fixed_p, d = None, sequences.differencing_order(*tests)
+        fixed_p, d, _ = self.order or (None, _differences_needed(F.col("u")), None)
         sizes = {"max_order": self._largest_order, "other_terms": len(self.regressors) + 1}
         search = series_udf(
             partial(search_orders, fixed_p=fixed_p, **sizes),
             "p int, q int, ar array<double>, ma array<double>, aicc array<double>",
         )
         rest = series.withColumn("u", remove(*self._inputs)["u"])
-        return rest.withColumn("d", d).withColumn("search", search("u", "d"))
+        return rest.withColumn("d", F.lit(d)).withColumn("search", search("u", "d"))
 
     def _fitted(self, series: DataFrame, horizon: int) -> DataFrame:
         """Packed series with their ``search`` and final ``fit``, or else their ``variance``."""
@@ -256,6 +252,17 @@ def coefficients(models: DataFrame, spec: SeriesSpec) -> DataFrame:
     return models.select(*spec.keys, "status", "p", "d", "q", "aicc", seasons, terms)
 
 
+def _differences_needed(u: Column) -> Column:
+    """The order that KPSS calls for, but a second difference only if it makes the changes smaller.
+
+    A single jump near the end can fail the test twice, and would then be projected as a trend.
+    """
+    changes = sequences.differences(u)
+    persistence = sequences.dot(changes, sequences.after(changes, 1))
+    again = F.when(2 * persistence > sequences.dot(changes, changes), sequences.kpss(changes))
+    return sequences.differencing_order(sequences.kpss(u), again.otherwise(0.0))
+
+
 def _fitted_or(fitted: str, fallback: str) -> Column:
     """One SQL expression for fitted series and another for those that fall back."""
     return F.expr(f"if(is_fitted, {fitted}, {fallback})")

@@ -75,6 +75,14 @@ def test_differences_a_random_walk_and_widens_its_interval_as_a_square_root(fits
     assert_allclose(np.median(np.vstack(models["se_path"]), axis=0), 10 * np.sqrt(T[1:13]), 0.1)
 
 
+def test_a_wandering_slope_is_differenced_twice_but_a_fresh_opening_is_not(spark):
+    wandering = noise(12)[:20].cumsum(axis=1).cumsum(axis=1)
+    just_opened = (900 + 25 * (T - WEEKS + 11) + 100 * noise(13)[:20]) * (T >= WEEKS - 11)
+    panel = weekly_panel(spark, np.vstack([wandering, just_opened])[:, :WEEKS], CALENDAR)
+    d = to_pandas(fit_models(panel, WEEKLY, clean=False), "store_number")["d"]
+    assert (d[:20] == 2).mean() > 0.8 and (d[20:] < 2).all()
+
+
 def test_finds_a_season_only_where_there_is_one(fits):
     assert all("yearly" in seasons for seasons in fits["season"]["seasons"])
     assert np.mean([len(seasons) > 0 for seasons in fits["fair"]["seasons"]]) < 0.3

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shelfcast.cli import build_parser, main
@@ -14,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose():
     assert set(statements()) <= set(JOBS)
 
 
+def test_the_readme_lists_exactly_the_jobs():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert re.findall(r"^- `(\w+)`:", readme, re.MULTILINE) == list(JOBS)
+
+
 def test_options_reach_the_job_and_its_tables_reach_the_target(spark, awkward, tmp_path):
     scope = "--stores 2 3 99 --categories juice --first-year 2021 --partition-grain month"
     places = ["--source", awkward, "--target", f"{tmp_path}/tables", "--output", f"{tmp_path}/out"]
