@@ -128,9 +128,13 @@ def search_orders(
     """
     known = ~np.isnan(u)
     n = known.sum(axis=0)
+    # A drift is left to the regression; here it would pass for persistent errors.
+    time = known * (known.cumsum(axis=0) - (n + 1) / 2)
+    u = np.nan_to_num(u)
+    u -= (d > 0) * time * (time * u).sum(axis=0) / np.maximum((time * time).sum(axis=0), 1)
     no_terms = np.zeros((0, len(d)))
     differencing = -with_unit_roots(no_terms, d)
-    x, level = convolve(np.nan_to_num(u), differencing), convolve(1.0 * known, differencing)
+    x, level = convolve(u, differencing), convolve(1.0 * known, differencing)
 
     def aicc(sse: np.ndarray, periods: np.ndarray, order: int) -> np.ndarray:
         size = order + other_terms + 1

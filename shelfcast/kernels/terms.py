@@ -22,13 +22,16 @@ EVIDENCE = 2.33
 # user's regressors keep an effect that a regional holiday could equally explain.
 NO_PENALTY, TRIAL_PENALTY = 1e-11, 1e-2
 
+# Residuals under this share of a series' size are rounding error.
+DUST = 1e-8
+
 
 class Season(NamedTuple):
-    """A cycle of ``days`` days, described by that many sine and cosine pairs."""
+    """A cycle of ``days`` days, with a sine and a cosine for each of these multiples of it."""
 
     name: str
     days: float
-    harmonics: int
+    harmonics: Sequence[int]
 
 
 class Design(NamedTuple):
@@ -68,7 +71,7 @@ class CalendarTerms:
         terms = [("level", ALWAYS, np.ones(days.shape), n > 0)]
         for name, cycle, harmonics in self.seasons:
             repeated = n * self.step >= LEAST_REPEATS * cycle
-            for harmonic, wave in product(range(1, harmonics + 1), [np.sin, np.cos]):
+            for harmonic, wave in product(harmonics, [np.sin, np.cos]):
                 values = wave(2 * np.pi * harmonic * days / cycle)
                 terms.append((name, f"{name} {harmonic}", values, repeated))
         shifts = range(-self.holiday_window, self.holiday_window + 1)
@@ -113,6 +116,7 @@ def shrunken_fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, groups: np.ndarray
     solver = inverse(penalty)
     beta = np.einsum("sjk,sk->sj", solver, moments)
     sse = ((y - _predict(x, beta)) ** 2).sum(axis=0)
+    sse = np.maximum(sse, (DUST * np.linalg.norm(y, axis=0)) ** 2)
     noise = sse / np.maximum(n - kept.sum(axis=1), 1)
     variance = noise[:, None] * np.einsum("sjk,sjk->sj", solver @ gram, solver)
     strength = np.divide(beta**2, variance, out=np.zeros_like(beta), where=variance > 0)
@@ -135,7 +139,7 @@ def _known_periods(y: np.ndarray) -> np.ndarray:
 
 def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Zero for series that the terms explain fully, so that rounding error is not modelled."""
-    return residuals * (np.abs(residuals).max(axis=0) > 1e-8 * np.abs(y).max(axis=0))
+    return residuals * (np.abs(residuals).max(axis=0) > DUST * np.abs(y).max(axis=0))
 
 
 def remove_calendar(terms: CalendarTerms, y: np.ndarray, last_day: np.ndarray, *x) -> dict:

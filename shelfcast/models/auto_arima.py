@@ -29,11 +29,13 @@ from shelfcast.operators.panels import named
 from shelfcast.series import WEEKLY, SeriesSpec
 
 YEAR_DAYS = 365.25
+
+# The year's fourth and eighth harmonics are the quarter's first and second.
 SEASONS = (
-    Season("yearly", YEAR_DAYS, harmonics=3),
-    Season("quarterly", YEAR_DAYS / 4, harmonics=1),
-    Season("monthly", YEAR_DAYS / 12, harmonics=1),
-    Season("weekly", 7, harmonics=3),
+    Season("yearly", YEAR_DAYS, harmonics=(1, 2, 3, 5, 6, 7)),
+    Season("quarterly", YEAR_DAYS / 4, harmonics=(1, 2)),
+    Season("monthly", YEAR_DAYS / 12, harmonics=(1,)),
+    Season("weekly", 7, harmonics=(1, 2, 3)),
 )
 
 
@@ -161,7 +163,7 @@ class AutoArima:
         day_numbers = [
             sorted((day - epoch).days for day in days) for _, days in sorted(self.holidays.items())
         ]
-        visible = [season for season in self.seasons if season.days > 2 * season.harmonics * step]
+        visible = [cycle for cycle in self.seasons if cycle.days > 2 * max(cycle.harmonics) * step]
         return CalendarTerms(step, visible, day_numbers, self.holiday_window)
 
     @property

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import sequences
 from shelfcast.models.regression import effect_name, with_effects
-from shelfcast.operators.decomposition import adjust_level_shifts, clean_spikes
+from shelfcast.operators.decomposition import adjust_level_shifts, clean_spikes, recurs
 from shelfcast.operators.panels import pack, spread_series
 from shelfcast.series import DAY, SeriesSpec
 
@@ -60,9 +60,10 @@ def find_disturbances(
     """Set each working row's ``spike``, its ``shift`` and its ``step`` from the latest level.
 
     The search runs on what the regressors ``xs`` leave, so that their effects are not taken for
-    spikes. For the same reason it spares the ``holidays``, given as day numbers, and compares a day
-    only with others of its weekday. Whether a stretch is quiet is read from its unflagged periods.
-    Adding an amount to all periods with some flag thus changes that flag's effect and nothing else.
+    spikes. For the same reason it spares the ``holidays``, given as day numbers, and whatever comes
+    again a year later, and it compares a day only with others of its weekday. Whether a stretch is
+    quiet is read from its unflagged periods. Adding an amount to all periods with some flag thus
+    changes that flag's effect and nothing else.
     """
     year = YEAR_DAYS // spec.step
     alike = (spec.split_by("weekday") if spec.step == DAY else spec).of("rest")
@@ -70,10 +71,12 @@ def find_disturbances(
     unflagged = " AND ".join(["true", *(f"{x} != 1" for x in xs)])
     busy_share = F.expr(f"avg(if({unflagged}, int(y != 0), NULL))").over(alike.around(SPIKE_WIDTH))
     exempt = (F.zeroifnull(busy_share) <= SPIKE_BUSY_SHARE) | _holds_any(spec, holidays)
+    is_yearly = recurs(F.expr("rest - cleaned"), spec, year, slack=1)
     return (
         with_effects(rows.drop(*DISTURBANCES), spec.of("y"), xs)
         .withColumns({"rest": rest, "weekday": F.weekday(spec.time)})
         .transform(clean_spikes, alike, SPIKE_WIDTH, SPIKE_SIGMAS, exempt)
+        .withColumn("cleaned", F.when(is_yearly, F.col("rest")).otherwise(F.col("cleaned")))
         .transform(adjust_level_shifts, spec.of("cleaned"), SHIFT_WIDTH, SHIFT_SIGMAS, year)
         .selectExpr(
             "*", "rest - cleaned AS spike", "shift_size AS shift", "cleaned - adjusted AS step"

@@ -66,6 +66,15 @@ def clean_spikes(
     )
 
 
+def recurs(size: Column, spec: SeriesSpec, season: int, slack: int = SEASON_SLACK) -> Column:
+    """Whether a non-zero ``size`` comes with the same sign about a season before or after."""
+    before, after = (
+        F.sum(size).over(spec.ordered.rowsBetween(offset - slack, offset + slack))
+        for offset in (-season, season)
+    )
+    return F.greatest(size * before, size * after, F.lit(0.0)) > 0
+
+
 def adjust_level_shifts(
     panel: DataFrame, spec: SeriesSpec, width: int = 13, k: float = 3, season: int | None = None
 ) -> DataFrame:
@@ -90,9 +99,8 @@ def adjust_level_shifts(
     is_shift = (F.abs("_jump") > strongest(1 - width, -1)) & (
         F.abs("_jump") == strongest(0, width - 1)
     )
-    for offset in [-season, season] if season else []:
-        then = spec.ordered.rowsBetween(offset - SEASON_SLACK, offset + SEASON_SLACK)
-        is_shift &= F.col("_jump") * F.zeroifnull(F.sum("_jump").over(then)) <= 0
+    if season:
+        is_shift &= ~recurs(F.col("_jump"), spec, season)
     shifts = candidates.withColumn("is_shift", F.coalesce(is_shift, F.lit(False)))
     taken = F.when(F.col("is_shift"), F.col("_jump")).otherwise(0.0)
     later = F.sum(taken).over(spec.whole) - F.sum(taken).over(spec.so_far)

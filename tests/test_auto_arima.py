@@ -90,6 +90,16 @@ def test_finds_a_season_only_where_there_is_one(fits):
     assert np.sqrt((errors**2).mean()) < 33
 
 
+def test_a_short_yearly_peak_is_forecast_and_a_steady_drift_is_not_noise(spark):
+    december = np.array([week.month == 12 for week in CALENDAR])[T]
+    values = np.array([500 + 300 * december, 100 + 5 * T]) + 10 * noise(14)[:2]
+    models = fit_models(weekly_panel(spark, values[:, :WEEKS], CALENDAR), WEEKLY)
+    peaked, drifting = models.orderBy("store_number").collect()
+    assert np.mean(peaked["base_path"], where=december[WEEKS:]) == pytest.approx(800, abs=60)
+    assert_allclose(drifting["base_path"], 100 + 5 * T[WEEKS:], atol=10)
+    assert max(drifting["se_path"]) < 13
+
+
 def test_a_public_holiday_is_learned_instead_of_cleaned_away(fits):
     lift = np.median(np.vstack(fits["fair"]["regional_path"]), axis=0)
     assert_allclose(lift, 250 * flag_weeks(FAIR)[T[WEEKS:]], 0.05)
