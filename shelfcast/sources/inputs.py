@@ -36,18 +36,19 @@ class Inputs:
         self.spark = spark
         self.source = str(source)
 
-    def _location(self, name: str) -> str:
+    def location(self, name: str) -> str:
+        """Where the table of that name is, in the form that :func:`open_table` takes."""
         if self.source.startswith(CATALOG):
             return f"{self.source}.{name}"
         return f"{self.source}/{name}.parquet"
 
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
-        return read_table(self.spark, self._location(name), schema)
+        return read_table(self.spark, self.location(name), schema)
 
     @cached_property
     def sales(self) -> DataFrame:
         """The nine sale columns of the invoice lines, which is all that most jobs need."""
-        return read_sales(self.spark, self._location("invoice_lines"))
+        return read_sales(self.spark, self.location("invoice_lines"))
 
     @cached_property
     def invoice_lines(self) -> DataFrame:

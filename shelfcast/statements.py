@@ -15,7 +15,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    return {path.stem: statement(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = (path for jobs in ("plans", "streaming") for path in _PACKAGE.glob(f"{jobs}/sql/*.sql"))
+    return {path.stem: statement(path) for path in sorted(paths)}
 
 
 def statement(path: Path) -> str:
