@@ -75,7 +75,7 @@ def prior_weights() -> np.ndarray:
         for label in LABELS[1:]:
             believe(label, -6.0, anywhere)
         believe("name", -2.0 if opens else -1.0, anywhere, ["title"])
-        believe("name", -3.0, anywhere, ["capitals"])
+        believe("name", -2.0, anywhere, ["capitals"])
         believe("secret", 10.0, anywhere, ["assignment", "access_key"])
         believe("secret", -2.0, anywhere, ["opaque", "mixed"])
     for kind in FORMS:
@@ -86,7 +86,7 @@ def prior_weights() -> np.ndarray:
 
     _, joined, skip = pairwise
     name = LABELS.index("name")
-    joined[name, 0], joined[0, name] = -3.0, -1.5
+    joined[name, 0], joined[0, name] = -10.0, -1.5
     skip[:] = -16.0
     np.fill_diagonal(skip, [0.0] + [0.9] * (len(LABELS) - 1))
     return weights
