@@ -19,6 +19,14 @@ class Scratch(ExitStack):
     def table(self, rows: DataFrame) -> DataFrame:
         return self.enter_context(temporary(rows, rows.sparkSession))
 
+    def join_back(self, rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+        """Join rows to a summary by their key.
+
+        Adaptive execution splits a hot key only if no aggregation feeds the join directly, so the
+        summary is stored first.
+        """
+        return rows.join(self.table(summary), key)
+
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Add a unique number to each row. It is stable only once the rows have been stored."""

@@ -70,10 +70,10 @@ def _cuts(rows: DataFrame, scratch: Scratch) -> DataFrame:
     shared = occurrences.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     place = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "key", "row")
     places = rows.groupBy("key").agg(F.min(place).alias("place")).select("place", "place.row")
-    contested = scratch.table(occurrences.join(shared, "digest").join(places, "row"))
+    contested = scratch.table(scratch.join_back(occurrences, shared, "digest").join(places, "row"))
 
     earliest = contested.groupBy("digest").agg(F.min("place")["row"].alias("earliest"))
-    later = contested.join(earliest, "digest").where(F.col("row") != F.col("earliest"))
+    later = scratch.join_back(contested, earliest, "digest").where("row != earliest")
     spans = later.select("place.key", "start", "end").union(rows.select("key", F.inline("repeats")))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 

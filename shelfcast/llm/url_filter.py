@@ -63,7 +63,8 @@ def judge_urls(
         best = text_udf(probe, "rule string, verdict string")("host", "path")
         judged = urls.withColumn("best", best)
     else:
-        judged = urls.join(_best_rules_by_join(urls, entries, n_labels), ["host", "path"], "left")
+        best = materialized(_best_rules_by_join(urls, entries, n_labels))
+        judged = urls.join(best, ["host", "path"], "left")
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return judged.select("row.*", "host", "path", "best.rule", verdict)
 
