@@ -237,9 +237,10 @@ def _frequency_grades(corpus: DataFrame, width: int, scratch: Scratch) -> np.nda
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].unique()
-            sets = (prefixes.shingle_sets(texts[rows], width)[1] for rows in slices(texts))
-            tokens = np.concatenate(list(sets))
+            texts, gathered = batch["text"], bytearray()
+            for rows in slices(texts):
+                gathered += prefixes.shingle_sets(texts[rows].unique(), width)[1].tobytes()
+            tokens = np.frombuffer(gathered, np.uint64)
             tokens.sort()
             again = tokens[~changes(tokens)]
             firsts = np.flatnonzero(changes(again))
