@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     groups = links.select(F.col("a").alias("node"), F.col("a").alias("group")).limit(0)
     rounds = []
     while not links.isEmpty():
-        merged = scratch.table(_merge_neighbours(links, seed=len(rounds)))
+        merged = scratch.table(_merge_neighbours(links, scratch, seed=len(rounds)))
         rounds.append(merged)
         links = scratch.table(between_groups(links, merged))
     for merged in reversed(rounds):
@@ -42,14 +42,15 @@ def unordered(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(links: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
     """Send each node to its best neighbour or to that one's, which closes a star in one round."""
 
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("lot"), F.col(node).alias("id"))
 
     arcs = (F.struct(F.col(u).alias("node"), priority(v).alias("near")) for u, v in ("ab", "ba"))
-    best = links.select(F.inline(F.array(*arcs))).groupBy("node").agg(F.min("near").alias("near"))
+    neighbours = links.select(F.inline(F.array(*arcs))).groupBy("node")
+    best = scratch.table(neighbours.agg(F.min("near").alias("near")))
     onward = best.select(F.col("node").alias("via"), F.col("near").alias("far"))
     both = best.withColumn("via", F.col("near.id")).join(onward, "via")
     return both.select("node", F.least("near", "far")["id"].alias("group"))

@@ -42,7 +42,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     alone = members.where(F.col("n_shingles") == 0).withColumns(
         {"component_id": F.col("doc_id"), "component_size": F.lit(1)}
     )
-    return linked.join(components, "group").unionByName(alone).drop("key", "group")
+    return linked.join(materialized(components), "group").unionByName(alone).drop("key", "group")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = _members(docs, similarity).where(F.col("n_shingles") > 0)
     records = members.groupBy("group", "doc_id", "key").count()
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    winners = records.groupBy("group").agg(F.min(rank)["key"].alias("winner"))
+    winners = materialized(records.groupBy("group").agg(F.min(rank)["key"].alias("winner")))
     judged = records.join(winners, "group").withColumn("wins", F.col("key") == F.col("winner"))
     touched = materialized(judged.where("NOT wins OR count > 1").select("key", "wins"))
 
@@ -145,13 +145,13 @@ class _Index:
         reach = F.floor((size - F.col("missed")) * (100 + percent) / percent) - size
         postings = self.texts.select("node", "size", F.inline("postings"))
         crowds = postings.groupBy("signature").agg(F.count("*").alias("crowd")).where("crowd > 1")
-        shared = postings.join(crowds, "signature").withColumn("reach", reach)
+        shared = self.scratch.join_back(postings, crowds, "signature").withColumn("reach", reach)
         shared = self.scratch.table(shared.withColumn("leads", F.col("reach") >= size))
 
         best = F.min(F.struct("missed", "size", "node", "reach")).alias("best")
         buckets = shared.where("leads").groupBy("signature").agg(best, F.min("size").alias("least"))
         fits = (size <= F.col("best.reach")) & (F.col("best.size") <= F.col("reach"))
-        useful = shared.join(buckets, "signature").where(F.col("reach") >= F.col("least"))
+        useful = self.scratch.join_back(shared, buckets, "signature").where("reach >= least")
         useful = useful.withColumns({"pivot": F.col("best.node"), "fits_pivot": fits})
         return useful.drop("missed", "best", "least")
 
@@ -174,7 +174,7 @@ class _Index:
             F.ceil(F.count("*") / TILE).alias("columns"),
             ((F.min("group") < F.max("group")) & F.max("leads")).alias("open"),
         )
-        entries = postings.join(counts.where("open"), "signature")
+        entries = self.scratch.join_back(postings, counts.where("open"), "signature")
         entries = self.scratch.table(entries.join(self.texts.select("node", "sketch"), "node"))
 
         def tiled(side: DataFrame, own: str, other: str, name: str) -> DataFrame:
