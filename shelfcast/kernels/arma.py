@@ -8,8 +8,9 @@ whole block. Values before the first period count as zero. The model is
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# A fit ends after this many steps, or once a step changes the error by less than this share.
-NEWTON_STEPS, SETTLED = 8, 1e-4
+# A fit has settled once a step changes the error by less than this share. One that still moves
+# after so many steps is reported as unsettled.
+SETTLED, MOST_STEPS = 1e-4, 200
 
 # Keeps a step finite where AR and MA terms cancel each other.
 DAMPING = 1e-4
@@ -70,20 +71,20 @@ def is_stable(ar: np.ndarray) -> np.ndarray:
 
 def fit_arma(
     x: np.ndarray, level: np.ndarray, start: np.ndarray, free: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Improve stable coefficients by damped Gauss-Newton steps on the squared innovations.
 
     ``x`` contains an unknown multiple of ``level``, which is estimated along the way. ``start``
     holds equally many AR and MA rows, and ``free`` says which of them a series has. A step is taken
     only where it lowers the error and keeps the model stationary and invertible. Returns the
-    coefficients and the sum of squared innovations.
+    coefficients, the sum of squared innovations, and the series that have not settled.
     """
     best = start.copy()
     errors = _errors(x, level, best)
     sse = (errors**2).sum(axis=0)
     reach = np.ones_like(sse)
     live = np.flatnonzero(sse > LEAST_VARIANCE)
-    for _ in range(NEWTON_STEPS):
+    for _ in range(MOST_STEPS):
         if not len(live):
             break
         now = best.take(live, axis=1)
@@ -97,8 +98,10 @@ def fit_arma(
         best[:, moved], errors[:, moved] = trial[:, better], trial_errors[:, better]
         sse[moved] *= 1 - gain[better]
         reach[live] = np.where(better, np.minimum(2 * reach[live], 1), reach[live] / 3)
-        live = live[(~allowed | (np.abs(gain) > SETTLED)) & (sse[live] > LEAST_VARIANCE)]
-    return best, sse
+        # At the edge of stability, a fit has settled when even a tiny step would cross it.
+        moving = np.where(allowed, np.abs(gain), reach[live]) > SETTLED
+        live = live[moving & (sse[live] > LEAST_VARIANCE)]
+    return best, sse, live
 
 
 def _errors(x: np.ndarray, level: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -146,7 +149,7 @@ def search_orders(
     scores[0] = aicc((_errors(x, level, no_terms) ** 2).sum(axis=0), n, 0)
     p, q = np.zeros((2, len(d)), dtype=np.int32)
     ar, ma = np.zeros((2, max_order, len(d)))
-    improving = np.arange(len(d))
+    improving, settled = np.arange(len(d)), np.ones(len(d), dtype=bool)
     for order in range(1, max_order + 1):
         more_ar = [0, 1] if fixed_p is None else [order <= fixed_p]
         if fixed_p is not None:
@@ -156,7 +159,9 @@ def search_orders(
         lags = np.arange(order)[:, None]
         free = np.vstack([lags < tried_p, lags < order - tried_p])
         start = np.vstack([ar[:order], ma[:order]]).take(series, axis=1)
-        fitted, sse = fit_arma(x.take(series, axis=1), level.take(series, axis=1), start, free)
+        tried = x.take(series, axis=1), level.take(series, axis=1)
+        fitted, sse, unsettled = fit_arma(*tried, start, free)
+        settled[series[unsettled]] = False
         place = orders.index((0, order)) + tried_p
         scores[place, series] = aicc(sse, n[series], order)
 
@@ -164,4 +169,4 @@ def search_orders(
         improving = series[won]
         p[improving], q[improving] = tried_p[won], order - tried_p[won]
         ar[:order, improving], ma[:order, improving] = np.split(fitted[:, won], 2)
-    return {"p": p, "q": q, "ar": ar, "ma": ma, "aicc": scores}
+    return {"p": p, "q": q, "ar": ar, "ma": ma, "aicc": scores, "settled": settled}

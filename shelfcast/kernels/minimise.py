@@ -14,7 +14,7 @@ GRID_POINTS = 161
 ZOOMS, ZOOM_POINTS = 5, 9
 
 HUBER_TUNING = 1.345
-HUBER_STEPS, HUBER_SETTLED = 500, 1e-12
+HUBER_SETTLED = 1e-12
 
 
 def _best_coefficient(loss: Callable[[np.ndarray], np.ndarray], series: int) -> np.ndarray:
@@ -120,7 +120,7 @@ def fit_joint_ar1(y: np.ndarray, *x: np.ndarray) -> dict:
 
 
 def fit_huber(y: np.ndarray, *x: np.ndarray) -> dict:
-    """Regression under Huber's loss, by iteratively reweighted least squares."""
+    """Regression under Huber's loss, by reweighted least squares until the loss stops falling."""
     terms, centre = _centred_terms(y, x)
     terms, n = np.nan_to_num(terms), (~np.isnan(y)).sum(axis=0)
     beta, _ = _regress(_products(terms, terms))
@@ -134,13 +134,11 @@ def fit_huber(y: np.ndarray, *x: np.ndarray) -> dict:
 
     live = np.arange(len(n))
     weights, loss = weigh(live)
-    for _ in range(HUBER_STEPS):
+    while len(live):
         beta[live], _ = _regress(_products(terms[:, live] * weights[..., None], terms[:, live]))
         before = loss[live]
         weights, loss[live] = weigh(live)
         moving = before - loss[live] > HUBER_SETTLED * before
         live, weights = live[moving], weights[:, moving]
-        if not len(live):
-            break
     intercept, effects = centre + beta[:, 0], beta[:, 1:].T
     return {"intercept": intercept, "effects": effects, "threshold": threshold, "loss": loss}

@@ -58,17 +58,21 @@ class CalendarTerms:
     holidays: Sequence[Sequence[int]]
     holiday_window: int
 
-    def design(self, known: np.ndarray, last_day: np.ndarray, x: Sequence, ahead: int) -> Design:
+    def design(
+        self, known: np.ndarray, trading: np.ndarray, last_day: np.ndarray, x: Sequence, ahead: int
+    ) -> Design:
         """The terms over the history and ``ahead`` more periods, in which ``x`` counts as zero.
 
-        A season or holiday that a series has not lived through twice is zero for that series.
+        Trend, seasons and holidays act while a series is ``trading``; one that it has not traded
+        through twice is zero. Periods in the other state than the last, which lasts, have a level
+        and ``former`` effects of their own.
         """
         offsets = np.arange(1 - len(known), ahead + 1)[:, None]
         last_days, own = np.unique(last_day, return_inverse=True)
         days = last_days + self.step * offsets
-        n = known.sum(axis=0)
+        n = trading.sum(axis=0)
 
-        terms = [("level", ALWAYS, np.ones(days.shape), n > 0)]
+        terms = [("level", "trend", np.broadcast_to(offsets, days.shape), 1 / n)]
         for name, cycle, harmonics in self.seasons:
             repeated = n * self.step >= LEAST_REPEATS * cycle
             for harmonic, wave in product(harmonics, [np.sin, np.cos]):
@@ -78,21 +82,25 @@ class CalendarTerms:
         for dates, shift in product(self.holidays, shifts):
             start = days - shift * self.step
             hit = np.searchsorted(dates, start + self.step) > np.searchsorted(dates, start)
-            repeated = (hit[: len(known), own] & known).sum(axis=0) >= LEAST_REPEATS
+            repeated = (hit[: len(known), own] & trading).sum(axis=0) >= LEAST_REPEATS
             terms.append(("window" if shift else "regional", f"holiday {shift}", hit, repeated))
-        parts, groups, shared, usable = zip(*terms)
-
-        values = np.zeros((len(days), len(n), len(x) + 1 + len(terms)))
-        for at, regressor in enumerate(x):
-            values[: len(known), :, at] = np.nan_to_num(regressor)
-        values[..., len(x)] = offsets / n + 1
-        values[..., len(x) + 1 :] = np.stack(shared, axis=-1).take(own, axis=1)
-        values[..., len(x) + 1 :] *= np.stack(usable, axis=-1)
-        values[: len(known)][~known] = 0
+        parts, groups, shared, scales = zip(*terms)
+
+        former = known & (trading != trading[-1])
+        fixed = [("regressor", np.nan_to_num(regressor) * known) for regressor in x]
+        fixed += [("former", values * former) for _, values in fixed]
+        fixed += [("level", former), ("level", known)]
+        values = np.zeros((len(days), len(n), len(fixed) + len(terms)))
+        values[: len(known), :, : len(fixed)] = np.stack([term for _, term in fixed], axis=-1)
+        values[len(known) :, :, len(fixed) - 1] = 1
+        calendar = values[..., len(fixed) :]
+        np.multiply(np.stack(shared, axis=-1).take(own, axis=1), np.stack(scales, axis=-1), calendar)
+        calendar[..., 0] += 1
+        calendar[~np.pad(trading, [(0, ahead), (0, 0)], mode="edge")] = 0
         return Design(
             values,
-            np.array(len(x) * ["regressor"] + ["level", *parts]),
-            np.array(len(x) * [ALWAYS] + ["trend", *groups]),
+            np.array([*(part for part, _ in fixed), *parts]),
+            np.array([*len(fixed) * [ALWAYS], *groups]),
         )
 
 
@@ -142,11 +150,13 @@ def _without_dust(residuals: np.ndarray, y: np.ndarray) -> np.ndarray:
     return residuals * (np.abs(residuals).max(axis=0) > DUST * np.abs(y).max(axis=0))
 
 
-def remove_calendar(terms: CalendarTerms, y: np.ndarray, last_day: np.ndarray, *x) -> dict:
+def remove_calendar(
+    terms: CalendarTerms, y: np.ndarray, trading: np.ndarray, last_day: np.ndarray, *x
+) -> dict:
     """What the regressors, seasons and holidays leave of ``y``; any trend stays in."""
-    known, y = _known_periods(y), np.nan_to_num(y)
-    design = terms.design(known, last_day, x, ahead=0)
-    beta = shrunken_fit(design.values, y, known.sum(axis=0), design.groups)
+    known, y, trading = _known_periods(y), np.nan_to_num(y), trading == 1
+    design = terms.design(known, trading, last_day, x, ahead=0)
+    beta = shrunken_fit(design.values, y, trading.sum(axis=0), design.groups)
     rest = y - _predict(design.values, beta * (design.groups != "trend"))
     return {"u": np.where(known, _without_dust(rest, y), np.nan)}
 
@@ -158,6 +168,7 @@ def fit_jointly(
     ar: np.ndarray,
     ma: np.ndarray,
     y: np.ndarray,
+    trading: np.ndarray,
     last_day: np.ndarray,
     *x,
 ) -> dict:
@@ -166,17 +177,19 @@ def fit_jointly(
     Components cover the history and the horizon. ``base`` is level, trend and ARIMA errors.
     ``sigma2`` is the mean squared one-step error. ``se_path`` also allows for the fitted terms.
     """
-    known, y = _known_periods(y), np.nan_to_num(y)
+    known, y, trading = _known_periods(y), np.nan_to_num(y), trading == 1
     history, n = len(y), known.sum(axis=0)
     arma_terms = np.count_nonzero(ar, axis=0) + np.count_nonzero(ma, axis=0)
     ar = with_unit_roots(ar, d)
-    design = terms.design(known, last_day, x, horizon)
+    design = terms.design(known, trading, last_day, x, horizon)
     past = design.values[:history]
     filters = (side.repeat(past.shape[-1], axis=1) for side in (ar, ma))
     whitened = innovations(past.reshape(history, -1), *filters).reshape(past.shape)
-    beta = shrunken_fit(whitened, innovations(y, ar, ma), n, design.groups)
+    beta = shrunken_fit(whitened, innovations(y, ar, ma), trading.sum(axis=0), design.groups)
     errors = innovations(_without_dust(y - _predict(past, beta), y), ar, ma)
-    recency = known * 0.5 ** (np.arange(history)[::-1, None] * terms.step / ERROR_HALF_LIFE_DAYS)
+    # The calm of idle periods says nothing about a series that trades now.
+    telling = known & (trading | ~trading[-1])
+    recency = telling * 0.5 ** (np.arange(history)[::-1, None] * terms.step / ERROR_HALF_LIFE_DAYS)
     freedom = np.maximum(n - np.count_nonzero(beta, axis=1) - arma_terms, 1)
     coming_variance = np.average(errors**2, axis=0, weights=recency) * n / freedom
 
@@ -191,7 +204,8 @@ def fit_jointly(
     psi = respond(np.ones((1, len(n))), horizon)
     return {
         "sigma2": (errors**2).sum(axis=0) / n,
-        "effects": beta[:, : len(x)].T,
+        "effects": beta[:, design.parts == "regressor"].T,
+        "former_effects": beta[:, design.parts == "former"].T,
         "se_path": np.sqrt(coming_variance * (psi**2).cumsum(axis=0)),
         "errors": np.where(known, errors, np.nan),
         **{name: np.where(active, values, np.nan) for name, values in components.items()},

@@ -68,6 +68,7 @@ class AutoArima:
 
         ``seasonal_path`` and ``regional_path`` are shares of ``base_path``, kept to explain it.
         ``last_value`` and ``mean_value`` are the naive forecasts that the model should beat.
+        ``converged`` says that every order which the search compared was fitted to its tolerance.
         """
 
         def flat(value: str) -> str:
@@ -89,13 +90,14 @@ class AutoArima:
             "ar": _fitted_or("slice(search.ar, 1, search.p)", "array()"),
             "ma": _fitted_or("slice(search.ma, 1, search.q)", "array()"),
             "aicc": _fitted_or("array_min(search.aicc)", "NULL"),
+            "converged": _fitted_or("search.settled", "true"),
             "sigma2": _fitted_or("fit.sigma2", "variance"),
             "seasons": self._detected_seasons(),
             "beta": self._beta(),
             "base_path": _fitted_or(ahead(*self._components), flat("mean_value")),
             "se_path": _fitted_or("fit.se_path", flat("sqrt(variance)")),
             "seasonal_path": _fitted_or(ahead(*self._season_names), flat("0d")),
-            "regional_path": _fitted_or(ahead("regional", "window"), flat("0d")),
+            "regional_path": _fitted_or(ahead("regional"), flat("0d")),
         }
         return self._fitted(self._packed(panel), horizon).select(*self.spec.keys, *named(columns))
 
@@ -123,8 +125,7 @@ class AutoArima:
         """
 
         def past(name: str) -> Column:
-            before_opening = "array_repeat(double(NULL), size(y) - size(fit.errors))"
-            return F.expr(f"concat({before_opening}, slice(fit.`{name}`, 1, size(fit.errors)))")
+            return F.expr(f"slice(fit.`{name}`, 1, size(y))")
 
         detail = ["original", *history.DISTURBANCES]
         fitted = named({name: past(name) for name in ["errors", *self._components]})
@@ -135,15 +136,16 @@ class AutoArima:
             _fitted_or("sqrt(fit.sigma2)", "sqrt(variance)").alias("sigma"),
             self._detected_seasons().alias("seasons"),
             self._beta().alias("beta"),
-            F.arrays_zip("periods", "y", *detail, *self._xs, *fitted).alias("history"),
-        )
-        periods = series.select("*", F.inline_outer("history")).withColumn(
-            "is_fitted", F.expr("is_fitted AND errors IS NOT NULL")
+            "fit.former_effects",
+            F.element_at("trading", -1).alias("trades_now"),
+            F.arrays_zip("periods", "y", "trading", *detail, *self._xs, *fitted).alias("history"),
         )
+        periods = series.select("*", F.inline_outer("history"))
 
         parts = {f"{name}_part": f"`{name}`" for name in self._season_names}
-        for name, x in zip(self.regressors, self._xs):
-            parts[part_name(name)] = f"if({x} = 0, 0d, {x} * beta['{name}'])"
+        for at, (name, x) in enumerate(zip(self.regressors, self._xs)):
+            effect = f"beta['{name}'] + if(trading = trades_now, 0d, former_effects[{at}])"
+            parts[part_name(name)] = f"if({x} = 0, 0d, {x} * ({effect}))"
         parts |= {f"{name}_part": f"`{name}`" for name in ["regional", "window", "spike", "step"]}
         return periods.select(
             F.col("periods").alias(self.spec.time),
@@ -186,7 +188,7 @@ class AutoArima:
     @property
     def _inputs(self) -> list[Column | str]:
         """The columns of a packed series that the regression kernels take."""
-        return ["adjusted", F.unix_date("last_period"), *self._xs]
+        return ["adjusted", "trading", F.unix_date("last_period"), *self._xs]
 
     def _beta(self) -> Column:
         effects = (_fitted_or(f"fit.effects[{at}]", "0d") for at in range(len(self.regressors)))
@@ -198,7 +200,7 @@ class AutoArima:
         return F.array_compact(names.cast("array<string>"))
 
     def _packed(self, panel: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
-        """One row per series. With ``detail`` the past is of interest, so closed series keep it."""
+        """One row per series, with arrays for the ``detail`` columns too."""
         spec, xs = self.spec, self._xs
         rows = history.working_rows(panel, spec, self.regressors)
         if not self.clean:
@@ -206,7 +208,7 @@ class AutoArima:
         holidays = {day for days in self._terms.holidays for day in days}
         rows = history.find_disturbances(rows, spec, xs, holidays)
         series = history.packed_history(rows, spec, xs, detail)
-        return history.present_life(series, spec.step, xs, closures=not detail)
+        return history.with_trading(series, spec.step, xs)
 
     def _searched(self, series: DataFrame) -> DataFrame:
         """Packed series with their ``d`` and the result of their order ``search``."""
@@ -215,7 +217,7 @@ class AutoArima:
         sizes = {"max_order": self._largest_order, "other_terms": len(self.regressors) + 1}
         search = series_udf(
             partial(search_orders, fixed_p=fixed_p, **sizes),
-            "p int, q int, ar array<double>, ma array<double>, aicc array<double>",
+            "p int, q int, ar array<double>, ma array<double>, aicc array<double>, settled boolean",
         )
         rest = series.withColumn("u", remove(*self._inputs)["u"])
         return rest.withColumn("d", F.lit(d)).withColumn("search", search("u", "d"))
@@ -224,7 +226,7 @@ class AutoArima:
         """Packed series with their ``search`` and final ``fit``, or else their ``variance``."""
         if horizon < 1:
             raise ValueError("the horizon must be at least one period")
-        arrays = ["effects", "se_path", "errors", *self._components]
+        arrays = ["effects", "former_effects", "se_path", "errors", *self._components]
         returns = ", ".join(["sigma2 double", *(f"`{name}` array<double>" for name in arrays)])
         fit = series_udf(partial(fit_jointly, self._terms, horizon), returns)
         variance = F.zeroifnull(sequences.variance(F.array_compact("y")))
@@ -251,7 +253,7 @@ def coefficients(models: DataFrame, spec: SeriesSpec) -> DataFrame:
 
     terms = F.explode(F.map_concat("beta", by_lag("ar"), by_lag("ma"))).alias("term", "coefficient")
     seasons = F.array_join("seasons", ",").alias("seasons")
-    return models.select(*spec.keys, "status", "p", "d", "q", "aicc", seasons, terms)
+    return models.select(*spec.keys, "status", "p", "d", "q", "aicc", "converged", seasons, terms)
 
 
 def _differences_needed(u: Column) -> Column:

@@ -56,5 +56,5 @@ def _assign(points: DataFrame, k: int) -> DataFrame:
     for seed in range(ATTEMPTS):
         model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points)
+            return model.transform(points)
+    raise RuntimeError(f"k-means left one of {groups} groups empty in all {ATTEMPTS} attempts")

@@ -23,10 +23,10 @@ SPIKE_WIDTH, SPIKE_SIGMAS, SPIKE_BUSY_SHARE = 6, 6, 0.75
 SHIFT_WIDTH, SHIFT_SIGMAS = 13, 5
 
 # A series was shut, not just slow, in a stretch without sales in which it would at its usual rate
-# have had this many. At least three years are kept however late it opened, and a closure must
-# have lasted well over a year, so that no off-season is taken for one.
+# have had this many. The last three years count as trading however late it opened, and a closure
+# must have lasted well over a year, so that no off-season is taken for one.
 MISSED_SALES = 10
-YEAR_DAYS, LEAST_HISTORY_DAYS, LEAST_CLOSURE_DAYS = 364, 3 * 364, 400
+YEAR_DAYS, LEAST_TRADING_DAYS, LEAST_CLOSURE_DAYS = 364, 3 * 364, 400
 
 # Larger values, infinities and NaN, which Spark orders above all numbers, count as missing.
 LARGEST_VALUE = 1e50
@@ -97,7 +97,7 @@ def packed_history(
     """One row per series, with arrays for ``y``, ``xs``, ``detail`` and the ``adjusted`` value.
 
     ``is_fitted`` says that the series has every period exactly once, misses no value, is long
-    enough and varies. The others fall back on their ``mean_value``.
+    enough and varies. The others fall back on their ``mean_value``. All periods are ``trading``.
     """
     columns = {name: F.col(name) for name in ["y", *xs, *detail]}
     is_fitted = F.expr(f"""
@@ -108,29 +108,28 @@ def packed_history(
     """)
     mean = F.zeroifnull(sequences.centre(F.array_compact("y")))
     series = pack(rows, spec, adjusted=F.expr("y - spike - step"), **columns)
-    return series.withColumns({"is_fitted": is_fitted, "mean_value": mean})
+    trading = F.array_repeat(F.lit(1.0), F.size("y"))
+    return series.withColumns({"is_fitted": is_fitted, "mean_value": mean, "trading": trading})
 
 
-def present_life(series: DataFrame, step: int, xs: Sequence[str], closures: bool) -> DataFrame:
-    """Blank the ``adjusted`` values of packed series from before a late opening.
+def with_trading(series: DataFrame, step: int, xs: Sequence[str]) -> DataFrame:
+    """Set ``trading`` in packed series: 0 before a late opening and after a closure, else 1.
 
-    With ``closures``, a series that has closed down keeps only its last year, so that its former
-    seasons are not forecast. Only unflagged periods tell when a series was trading.
+    The model gives the two states terms of their own, so every period is fitted, yet idle ones do
+    not dilute the seasons. Only unflagged periods tell when a series was trading.
     """
     sold = " AND ".join(["value != 0", *(f"{x}[at] != 1" for x in xs)])
     idle = series.withColumn("sold", F.expr(f"transform(y, (value, at) -> {sold})")).selectExpr(
         "*",
-        f"least(array_position(sold, true) - 1, size(y) - {LEAST_HISTORY_DAYS // step}) AS before",
+        f"least(array_position(sold, true) - 1, size(y) - {LEAST_TRADING_DAYS // step}) AS before",
         "array_position(reverse(sold), true) - 1 AS since",
         "size(array_remove(sold, false)) AS sales",
     )
 
-    def was_shut(periods: str) -> Column:
-        return F.expr(f"sales * {periods} >= {MISSED_SALES} * (size(y) - {periods})")
+    def shut(periods: str, least_days: int) -> Column:
+        missed = f"sales * {periods} >= {MISSED_SALES} * (size(y) - {periods})"
+        return F.expr(f"if({missed} AND {periods} * {step} >= {least_days}, {periods}, 0)")
 
-    closed = F.lit(closures) & was_shut("since") & (F.col("since") * step >= LEAST_CLOSURE_DAYS)
-    last_year = F.size("y") - YEAR_DAYS // step
-    start = F.when(closed, last_year).when(was_shut("before"), F.col("before")).otherwise(0)
-    blanked = F.expr("concat(array_repeat(NULL, start), slice(adjusted, start + 1, size(y)))")
-    dated = idle.withColumn("start", start.cast("int"))
-    return dated.withColumn("adjusted", blanked).select(*series.columns)
+    bounds = {"opening": shut("before", 0), "closure": shut("since", LEAST_CLOSURE_DAYS)}
+    trading = F.expr("transform(y, (_, at) -> double(at >= opening AND at < size(y) - closure))")
+    return idle.withColumns(bounds).withColumn("trading", trading).select(*series.columns)

@@ -20,9 +20,8 @@ from shelfcast.series import WEEKLY, WEEKS_PER_YEAR, Span
 from shelfcast.sources.folders import Folder, materialized, temporary
 from shelfcast.sources.tables import Table
 
-# Weeks over which recent levels are measured, and weeks of history that an example needs.
+# Weeks over which recent levels are measured.
 LEVEL_WIDTHS = (4, 13, 52, 156)
-LEAST_HISTORY = 13
 
 # A category's seasonal index is pulled towards 1 with the weight of this many series-weeks.
 INDEX_PRIOR = 10.0
@@ -42,12 +41,12 @@ class PooledModel:
         """Learn from the weeks of a gap-free, flagged panel that come before ``ahead``."""
         scaled = _scaled(panel.where(F.col(WEEKLY.time) < ahead.first), ahead)
         season = materialized(_seasonal_index(scaled))
-        examples = _examples(scaled, season, flags, ahead).where("has_history")
+        examples = _examples(scaled, season, flags, ahead).where("origin IS NOT NULL")
         estimator = LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=False)
         labelled = examples.select("features", F.col("y").alias("label"))
         with temporary(labelled, panel.sparkSession) as vectors:
             if vectors.isEmpty():
-                raise ValueError(f"no series has over {LEAST_HISTORY} weeks to learn from")
+                raise ValueError("no series has more than a horizon of weeks to learn from")
             return cls(estimator.fit(vectors), season)
 
     def forecast(self, panel: DataFrame, flags: Sequence[str], ahead: Span) -> DataFrame:
@@ -119,7 +118,6 @@ def _examples(scaled: DataFrame, season: DataFrame, flags: Sequence[str], ahead:
     state = F.struct(
         F.array(*(recent("y", w) / recent("index", w) for w in LEVEL_WIDTHS)).alias("levels"),
         F.coalesce(steadiness, F.lit(0.0)).alias("steadiness"),
-        F.col("running.weeks"),
     )
     earlier = WEEKLY.ordered.rowsBetween(Window.unboundedPreceding, -1)
     known = summed.withColumn("state", F.when(F.col("lead") == len(ahead), state)).withColumn(
@@ -136,5 +134,4 @@ def _examples(scaled: DataFrame, season: DataFrame, flags: Sequence[str], ahead:
         *(quarter * F.col(flag) for flag in flags),
     ]
     vector = array_to_vector(F.array(*(F.coalesce(value, F.lit(0.0)) for value in features)))
-    has_history = F.col("origin.weeks") >= LEAST_HISTORY
-    return known.withColumns({"features": vector, "has_history": has_history})
+    return known.withColumn("features", vector)

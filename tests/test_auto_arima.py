@@ -116,13 +116,18 @@ def test_raising_payday_weeks_raises_only_the_payday_effect(spark):
     assert_allclose(np.vstack(after["base_path"]), np.vstack(before["base_path"]), atol=1e-6)
 
 
-def test_zeros_before_an_opening_and_seasons_before_a_closure_are_not_learned(spark):
+def test_series_that_open_late_or_close_are_fitted_on_all_their_weeks(spark):
     summer = np.sin(2 * np.pi * T * 7 / 365.25) > 0.5
-    values = (CASES["season"][0] + 100 * PAYDAY[T]) * np.array([T > 230, T < 300, summer])
+    values = (CASES["season"][0] + 100 * PAYDAY[T]) * np.array([T > 230, T < 300, summer, T > 230])
+    # The fourth series differs from the first only by one early sale, in a payday week.
+    values[3, PAYDAY.argmax()] = 900
     models = MODEL.fit(weekly_panel(spark, values[:, :WEEKS], CALENDAR, **FLAGS), horizon=30)
-    opened, closed, resting = models.orderBy("store_number").collect()
+    opened, closed, resting, early = models.orderBy("store_number").collect()
     assert opened["beta"]["has_payday"] == pytest.approx(100, abs=15)
-    assert closed["status"] == "fitted" and set(closed["base_path"]) == {0}
+    assert early["sigma2"] > 1.5 * opened["sigma2"]
+    assert (closed["status"], closed["n_obs"]) == ("fitted", WEEKS)
+    assert closed["sigma2"] > 30**2 / 2 and min(closed["se_path"]) > 0
+    assert_allclose(closed["base_path"], 0, atol=10)
     assert max(resting["base_path"]) > 800
 
 
@@ -140,7 +145,7 @@ def test_ninety_percent_intervals_hold_about_that_share(fits, case):
 
 def test_every_model_is_stationary_and_invertible(fits):
     for model in pd.concat(fits).itertuples():
-        assert (len(model.ar), len(model.ma)) == (model.p, model.q)
+        assert (len(model.ar), len(model.ma)) == (model.p, model.q) and model.converged
         assert (np.abs([*np.roots([1, *-model.ar]), *np.roots([1, *model.ma])]) < 1).all()
 
 

@@ -36,15 +36,25 @@ def test_unit_roots_difference_each_series_as_often_as_it_asks():
 
 
 @pytest.mark.parametrize(("scale", "d"), [(0.01, 0), (1, 1), (1e14, 2)])
-def test_the_automatic_fit_stays_finite_with_redundant_regressors(scale, d):
+@pytest.mark.parametrize("trading", [T >= 0, T > 40, T < 12])
+def test_the_automatic_fit_stays_finite_with_redundant_regressors(scale, d, trading):
     calendar = terms.CalendarTerms(7, SEASONS[:2], [range(-1400, 99, 365)], holiday_window=1)
     last_day, d = np.zeros(len(SHAPES), dtype=int), np.full(len(SHAPES), d)
-    inputs = [scale * SERIES, last_day, *map(for_each_series, [FLAG, FLAG, 0 * FLAG, 1 - FLAG])]
+    flags = map(for_each_series, [FLAG, FLAG, 0 * FLAG, 1 - FLAG])
+    inputs = [scale * SERIES, for_each_series(trading), last_day, *flags]
     search = arma.search_orders(terms.remove_calendar(calendar, *inputs)["u"], d, 5, other_terms=5)
     fit = terms.fit_jointly(calendar, 12, d, search["ar"], search["ma"], *inputs)
     assert all(np.isfinite(values).all() for values in fit.values())
 
 
+def test_a_search_says_whether_its_fits_settled(monkeypatch):
+    shocks = np.random.default_rng(2).normal(size=(300, 5))
+    arguments = shocks[1:] + 0.8 * shocks[:-1], np.zeros(5, dtype=int), 3, 1
+    assert arma.search_orders(*arguments)["settled"].all()
+    monkeypatch.setattr(arma, "MOST_STEPS", 1)
+    assert not arma.search_orders(*arguments)["settled"].any()
+
+
 @pytest.mark.parametrize("kernel", [minimise.fit_joint_ar1, minimise.fit_huber])
 def test_a_shorter_series_is_fitted_as_if_it_were_alone(kernel):
     y = SERIES + np.random.default_rng(1).normal(size=SERIES.shape)
