@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import z_score
-
-# A group needs this many past errors before its own quantile replaces the normal one.
-LEAST_ERRORS = 100
+# Scaled errors are rounded up to this many binary digits, which bounds a group's distinct values.
+ERROR_DIGITS = 12
 
 
 def reconcile(parts: DataFrame, wholes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,11 +36,20 @@ def interval_multipliers(aligned: DataFrame, keys: Sequence[str], level: float)
     """Per group, the ``multiplier`` of the standard error that held ``level`` of past actuals.
 
     This is split conformal calibration: it assumes that errors will resemble the past ones, but
-    not that they are normal.
+    not that they are normal. Of ``n`` errors it takes that of rank ``(n + 1) * level``, rounded up.
+    A miss with a standard error of 0 counts as infinite. Where no error of that rank exists or it
+    is infinite, no multiplier gives the level, and it is null.
     """
     miss = F.abs(F.col("actual_sales") - F.col("forecast_value"))
-    scaled = F.try_divide(miss, "standard_error")
-    observed = F.when(F.count(scaled) >= LEAST_ERRORS, F.percentile_approx(scaled, level))
-    return aligned.groupBy(*keys).agg(
-        F.count(scaled).alias("past_errors"), observed.otherwise(z_score(level)).alias("multiplier")
+    ratio = F.try_divide(miss, "standard_error")
+    unit = F.pow(2.0, F.floor(F.log2(ratio)) - ERROR_DIGITS)
+    scaled = F.when(miss == 0, 0.0).otherwise(F.ceil(ratio / unit) * unit)
+    tally = aligned.groupBy(*keys, scaled.alias("scaled")).count()
+
+    group = Window.partitionBy(*keys)
+    needed = F.ceil(F.round((F.sum("count").over(group) + 1) * level, 6))
+    reached = F.sum("count").over(group.orderBy(F.asc_nulls_last("scaled"))) >= needed
+    ranked = tally.withColumn("enough", F.when(reached, F.col("scaled")))
+    return ranked.groupBy(*keys).agg(
+        F.sum("count").alias("past_errors"), F.min("enough").alias("multiplier")
     )

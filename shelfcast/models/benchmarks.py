@@ -118,3 +118,17 @@ def croston(totals: DataFrame, spec: SeriesSpec, span: Span, alpha: float = 0.1)
         F.col("smoothed.interval").alias("smoothed_interval"),
         F.coalesce(rate, F.lit(0.0)).alias("weekly_rate"),
     )
+
+
+def fading_rate(totals: DataFrame, spec: SeriesSpec, span: Span, beta: float = 0.1) -> DataFrame:
+    """The ``weekly_rate`` of Teunter, Syntetos and Babai: Croston's size times a chance of demand.
+
+    The chance is smoothed in every period, not only in those with demand, so the rate of a series
+    that has stopped selling fades towards 0.
+    """
+    age = periods_between(spec.time, F.lit(span.last), spec.step)
+    weight = F.when(F.col(spec.value) > 0, beta * (1 - beta) ** age).otherwise(0.0)
+    series = totals.where(span.covers(spec.time)).groupBy(*spec.keys)
+    sized = series.agg(F.sum(weight).alias("chance")).join(croston(totals, spec, span), [*spec.keys])
+    rate = F.col("chance") * F.zeroifnull("smoothed_size")
+    return sized.select(*spec.keys, rate.alias("weekly_rate"))

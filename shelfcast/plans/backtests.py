@@ -55,7 +55,8 @@ def calibrate_intervals(
     """Learn from the earlier backtests how wide intervals must be for each class of demand.
 
     One row per class, with its multiplier of the standard error and the share of holdout weeks
-    that the normal and the calibrated interval then cover.
+    that the normal and the calibrated interval then cover. A class whose past errors give no
+    multiplier has none, and no calibrated coverage.
     """
     run = Run(spark, source, settings)
     panel, spec = _histories(run)
@@ -72,8 +73,9 @@ def calibrate_intervals(
         for name, width in widths.items()
     )
     # There is one multiplier for each of the five classes.
-    holdout = scored.where(is_holdout).join(F.broadcast(multipliers), "demand_class")
-    return holdout.groupBy(multipliers.columns).agg(F.count("*").alias("forecasts"), *coverages)
+    holdout = scored.where(is_holdout).join(F.broadcast(multipliers), "demand_class", "left")
+    by_class = holdout.fillna({"past_errors": 0}).groupBy(multipliers.columns)
+    return by_class.agg(F.count("*").alias("forecasts"), *coverages)
 
 
 def _histories(run: Run) -> tuple[DataFrame, SeriesSpec]:

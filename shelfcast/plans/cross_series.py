@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.money import total
 from shelfcast.models import clustering
 from shelfcast.models.adjustments import reconcile
-from shelfcast.models.benchmarks import croston
+from shelfcast.models.benchmarks import fading_rate
 from shelfcast.models.daily import forecast_days
 from shelfcast.models.forecasting import forecast
 from shelfcast.models.pooled import PooledModel
@@ -48,7 +48,7 @@ def pooled_forecast(
 def forecast_by_demand_class(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Forecast the holdout by ARIMA where a series sells most weeks, and by Croston elsewhere.
+    """Forecast the holdout by ARIMA where a series sells most weeks, elsewhere by a fading rate.
 
     The class is settled before any fit, so the sparse series cost no model search.
     """
@@ -61,14 +61,14 @@ def forecast_by_demand_class(
     panel = run.flagged(fill_gaps(totals.join(frequent, keys, "left_semi"), WEEKLY, weeks), weeks)
     models = run.auto_model.fit(panel, settings.horizon)
     modelled = forecast(models, run.calendar(settings.holdout), WEEKLY, settings.horizon)
-    rates = croston(totals.join(frequent, keys, "left_anti"), WEEKLY, weeks)
+    rates = fading_rate(totals.join(frequent, keys, "left_anti"), WEEKLY, weeks)
     smoothed = series_grid(rates, "forecast_timestamp", settings.holdout).withColumnRenamed(
         "weekly_rate", "forecast_value"
     )
 
     columns = [*keys, "forecast_timestamp", "forecast_value"]
     both = modelled.select(*columns, F.lit("arima").alias("method_name")).unionByName(
-        smoothed.select(*columns, F.lit("croston").alias("method_name"))
+        smoothed.select(*columns, F.lit("tsb").alias("method_name"))
     )
     scored = with_actuals(with_forecast_date(both), run.totals(settings.holdout), WEEKLY)
     return scored.join(classes, keys).select(

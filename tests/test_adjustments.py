@@ -5,9 +5,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from shelfcast.models.adjustments import interval_multipliers, reconcile
+from shelfcast.models.benchmarks import fading_rate
+from shelfcast.operators.panels import period_totals
+from shelfcast.series import WEEKLY
+from shelfcast.settings import DEFAULTS
 from shelfcast.sources import schemas
 from shelfcast.statements import statements
-from tests.support import KEYS, bag, frame, run_sql, series_weeks, to_pandas
+from tests.support import KEYS, bag, frame, run_sql, sales, series_weeks, to_pandas
 
 on_awkward_tables = pytest.mark.parametrize("source", ["awkward"], indirect=True)
 
@@ -35,13 +39,19 @@ def test_reconciled_series_add_up_to_their_store(source, result):
     assert_allclose(sums, rows["reconciled_store_forecast"], atol=1e-9, equal_nan=False)
 
 
-def test_a_multiplier_is_the_quantile_of_enough_past_errors(spark):
+def test_a_multiplier_is_the_conformal_rank_of_all_past_errors(spark):
     schema = dict.fromkeys(["actual_sales", "forecast_value", "standard_error"], "double")
-    rows = [("many", (-1) ** n * n, 0, 10) for n in range(1, 201)]
-    rows += [("many", 7, 0, 0), ("few", 500, 0, 1)]
+    rows = [("many", (-1) ** n * n, 0, 10) for n in range(1, 201)] + [("many", 7, 0, 0)]
+    rows += [("nine", n, 0, 1) for n in range(9)] + [("eight", n, 0, 1) for n in range(8)]
+    rows += 20 * [("right", 0, 0, 0), ("wrong", 1, 0, 0)]
     past = frame(spark, {"kind": "string", **schema}, f"kind {' '.join(schema)}", *rows)
-    multipliers = bag(interval_multipliers(past, ["kind"], level=0.9))
-    assert multipliers == [("few", 1, pytest.approx(1.644854)), ("many", 200, 18.0)]
+    assert bag(interval_multipliers(past, ["kind"], level=0.9)) == [
+        ("eight", 8, None),
+        ("many", 201, pytest.approx(18.2, abs=0.005)),
+        ("nine", 9, 8.0),
+        ("right", 20, 0.0),
+        ("wrong", 20, None),
+    ]
 
 
 @pytest.mark.parametrize("source", ["shared"], indirect=True)
@@ -61,5 +71,18 @@ def test_each_series_is_forecast_by_the_method_of_its_class(source, result):
         rows = rows.merge(to_pandas(run_sql(source, statements()[name])))
     frequent = rows["mean_interval"] < 1.32
     assert len(rows) == result.num_rows and (frequent == (rows["method_name"] == "arima")).all()
-    assert_allclose(rows["forecast_value"][~frequent], rows["weekly_rate"][~frequent])
+    chance = np.zeros(len(weeks.training))
+    for sold in weeks.training.T > 0:
+        chance += 0.1 * (sold - chance)
+    rates = chance.repeat(12) * rows["smoothed_size"].fillna(0)
+    assert_allclose(rows["forecast_value"][~frequent], rates[~frequent], atol=1e-9)
     assert frequent.any() and np.isfinite(rows["forecast_value"]).all()
+
+
+def test_the_rate_of_a_series_that_stopped_selling_fades(spark):
+    weeks = list(DEFAULTS.training)
+    lines = [(week, "alive", "tea", 100) for week in weeks[::2]]
+    lines += [(week, "dead", "tea", 100) for week in weeks[:-52:2]]
+    totals = period_totals(sales(spark, *lines), WEEKLY)
+    rates = dict(bag(fading_rate(totals, WEEKLY, DEFAULTS.training), "store_number weekly_rate"))
+    assert rates["alive"] == pytest.approx(50, abs=3) and 0 < rates["dead"] < 0.5
