@@ -37,7 +37,8 @@ def trial_results(champions: DataFrame, challengers: DataFrame, spec: SeriesSpec
     new = challengers.groupBy(keys).agg(error.alias("challenger_mae"))
     decision = (
         F.when(F.isnull("challenger_mae"), "steady")
+        .when(F.isnull("champion_mae"), "enrolled")
         .when(F.col("challenger_mae") < F.col("champion_mae"), "promoted")
         .otherwise("rejected")
     )
-    return old.join(new, keys, "left").withColumn("decision", decision)
+    return old.join(new, keys, "full").withColumn("decision", decision)

@@ -9,6 +9,9 @@ from shelfcast.operators.panels import period_totals
 from shelfcast.series import SeriesSpec
 from shelfcast.sources.schemas import SALE
 
+# What says which of a line's changes is the later.
+VERSION = ("line_id", "changed_at", "change_id")
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``newest_by`` columns.
@@ -26,6 +29,14 @@ def final_corrections(changes: DataFrame) -> DataFrame:
     return latest_rows(changes, ["line_id"], ["changed_at", "change_id"])
 
 
+def not_superseded(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The final corrections among ``changes`` that no ``applied`` version of their line follows."""
+    version = F.struct("changed_at", "change_id")
+    known = applied.select(F.col("line_id").alias("known_id"), version.alias("known_version"))
+    follows = (F.col("line_id") == F.col("known_id")) & (version < F.col("known_version"))
+    return final_corrections(changes).join(known, follows, "left_anti")
+
+
 def replacement_lines(corrections: DataFrame) -> DataFrame:
     """The lines that the corrections leave standing."""
     standing = corrections.where(~F.col("is_deleted"))

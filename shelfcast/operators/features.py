@@ -1,4 +1,7 @@
-"""The daily and weekly feature tables, composed from the other operators."""
+"""The daily and weekly feature tables, composed from the other operators.
+
+The panels are filled where their lines lie, so spread those by series first.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +18,7 @@ def daily_panel(cleaned: DataFrame, holidays: DataFrame, settings: Settings) ->
     totals = daily_totals(cleaned, labels=["store_name"]).select(
         DAILY.time, "store_number", "store_name", "category_name", *DAILY_MEASURES
     )
-    filled = fill_gaps(totals, DAILY, settings.days, DAILY_MEASURES)
+    filled = fill_gaps(totals, DAILY, settings.days, DAILY_MEASURES, spread=False)
     calendar = day_calendar(holidays, settings.days, settings.paydays)
     return with_calendar(filled, calendar, DAILY.time)
 
@@ -27,6 +30,7 @@ def weekly_from_daily(daily: DataFrame) -> DataFrame:
 
 def weekly_panel(cleaned: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
     """The same weekly table straight from the lines, which spares generating the empty days."""
-    filled = fill_gaps(period_totals(cleaned, WEEKLY, settings.days), WEEKLY, settings.weeks)
+    totals = period_totals(cleaned, WEEKLY, settings.days)
+    filled = fill_gaps(totals, WEEKLY, settings.weeks, spread=False)
     calendar = cut_week_calendar(holidays, settings.days, settings.paydays)
     return with_calendar(filled, calendar, WEEKLY.time)

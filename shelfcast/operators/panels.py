@@ -92,23 +92,29 @@ def series_grid(series: DataFrame, time: str, span: Span) -> DataFrame:
     return series.select(F.explode(dates_in(span)).alias(time), "*")
 
 
-def spread_series(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+def spread_series(rows: DataFrame, spec: SeriesSpec, ranged: bool = False) -> DataFrame:
     """Bring each series together, in at least one task per core.
 
     The number is explicit because gap filling and fitting cost far more than their input's bytes
-    suggest, and adaptive execution would merge the tasks by bytes.
+    suggest, and adaptive execution would merge the tasks by bytes. With ``ranged``, a task gets a
+    range of neighbouring series, so that a panel filled there can be stored without moving again.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *spec.keys)
+    spread = rows.repartitionByRange if ranged else rows.repartition
+    return spread(max(configured, spark.sparkContext.defaultParallelism), *spec.keys)
 
 
 def fill_gaps(
-    totals: DataFrame, spec: SeriesSpec, span: Span, measures: Sequence[str] | None = None
+    totals: DataFrame,
+    spec: SeriesSpec,
+    span: Span,
+    measures: Sequence[str] | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Give each series with a row in ``span`` a row for all its periods, with 0 in the new ones."""
     within = totals.where(span.covers(spec.time))
-    return fill_between(within, spec, span.first, span.last, measures)
+    return fill_between(within, spec, span.first, span.last, measures, spread)
 
 
 def fill_between(
@@ -117,18 +123,20 @@ def fill_between(
     first: date | Column | None = None,
     last: date | Column | None = None,
     measures: Sequence[str] | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Fill each series from ``first`` to ``last``, by default its own first and last period.
 
     Every row generates the missing periods up to the next row, so the filled panel is never
     shuffled or joined, and it comes out spread by series. ``measures``, by default the value, are
-    0 in the new rows; other columns repeat the row that generated them.
+    0 in the new rows; other columns repeat the row that generated them. Turn ``spread`` off for
+    rows that :func:`spread_series` has placed already.
     """
     time, step = F.col(spec.time), F.lit(spec.step)
     days_to_first = F.lit(0) if first is None else F.datediff(F.lit(first), time)
     days_to_last = F.lit(0) if last is None else F.datediff(F.lit(last), time)
     days_to_next = F.datediff(F.lead(time).over(spec.ordered), time)
-    reaching = spread_series(totals, spec).select(
+    reaching = (spread_series(totals, spec) if spread else totals).select(
         "*",
         F.when(F.row_number().over(spec.ordered) == 1, days_to_first).otherwise(0).alias("_from"),
         F.coalesce(days_to_next - step, days_to_last).alias("_to"),

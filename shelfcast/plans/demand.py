@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import demand
 from shelfcast.operators.calendars import day_calendar
 from shelfcast.operators.filters import canonical_names, filter_filled
-from shelfcast.operators.panels import period_totals, spread_series
 from shelfcast.operators.rankings import sort_report
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, SERIES_KEYS, WEEKLY
@@ -18,8 +17,7 @@ DAY_FLAGS = ("is_weekend", "is_sunday", "is_holiday", "is_payday")
 def sparsity_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the span, revenue and days without sales of each series of the daily table."""
     run = Run(spark, source, settings)
-    daily = period_totals(spread_series(run.cleaned_sums(settings.days), DAILY), DAILY)
-    audit = demand.sparsity_audit(daily, DAILY, settings.days)
+    audit = run.in_scope(demand.sparsity_audit(run.cleaned_days(), DAILY, settings.days))
     named = canonical_names(audit, run.inputs.store_roster)
     return sort_report(named.select("store_number", "store_name", *audit.columns[1:]), *SERIES_KEYS)
 

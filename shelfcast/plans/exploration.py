@@ -39,9 +39,9 @@ def top_stores_in_scope(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the stores with most revenue in the chosen years and categories."""
-    inputs = Inputs(spark, source)
+    run = Run(spark, source, settings)
     return rankings.top_stores_in_scope(
-        inputs.sales, settings.days, inputs.category_scope, settings.ranking_size
+        run.inputs.sales, settings.days, run.categories(), settings.ranking_size
     )
 
 

@@ -68,7 +68,7 @@ def daily_features(
     """Replace the daily table: cleaned sales of every series on every day, with calendar flags."""
     run = Run(spark, source, settings, target)
     days = _daily_rows(run, run.cleaned_sums(settings.days))
-    return DAYS.stored_in(run).replace(days, balanced=True)
+    return DAYS.stored_in(run).replace(days, ranged=True)
 
 
 def weekly_features(
@@ -76,7 +76,7 @@ def weekly_features(
 ) -> DataFrame:
     """Replace the weekly table, which training and scoring read."""
     run = Run(spark, source, settings, target)
-    return WEEKS.stored_in(run).replace(run.weekly_features(), balanced=True)
+    return WEEKS.stored_in(run).replace(run.weekly_features(ranged=True), ranged=True)
 
 
 def refresh_features(
@@ -130,8 +130,9 @@ def refresh_tables(run: Run, through: Stage = WEEKS, resume: bool = False) -> li
 
 def split_by_time(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label the flagged weeks of all series ``train`` through the cutoff and ``holdout`` after."""
-    inputs = Run(spark, source, settings).inputs
-    weeks = weekly_panel(inputs.sales, inputs.holiday_dates, settings).drop("days_in_week")
+    run = Run(spark, source, settings)
+    sums = spread_series(condensed(run.series_lines(), WEEKLY.step), WEEKLY)
+    weeks = weekly_panel(sums, run.inputs.holiday_dates, settings).drop("days_in_week")
     rest = settings.holdout.through(settings.weeks.last)
     return filters.label_split(weeks, WEEKLY.time, settings.training, rest)
 
@@ -155,7 +156,7 @@ def _staged_rows(run: Run) -> DataFrame:
 
 
 def _daily_rows(run: Run, cleaned_sums: DataFrame) -> DataFrame:
-    sums = spread_series(filters.canonical_names(cleaned_sums, run.stores()), DAILY)
+    sums = spread_series(filters.canonical_names(cleaned_sums, run.stores()), DAILY, ranged=True)
     return daily_panel(sums, run.inputs.holiday_dates, run.settings)
 
 

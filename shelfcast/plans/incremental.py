@@ -6,10 +6,12 @@ is what a scheduled task calls on a table that already exists.
 
 from datetime import date
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_of
 from shelfcast.functions.money import MONEY, or_zero
 from shelfcast.operators import corrections
 from shelfcast.operators.forecasts import FORECAST_KEY, current_forecasts, with_forecast_date
@@ -17,7 +19,8 @@ from shelfcast.operators.panels import daily_totals, period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY, years
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import materialized
+from shelfcast.sources.folders import Folder, materialized, temporary
+from shelfcast.sources.tables import replace_table
 from shelfcast.sources.warehouse import DatedTable
 
 
@@ -29,9 +32,9 @@ def merge_late_lines(
     The last batch is offered twice, as a scheduler may after a lost acknowledgement.
     """
     run = Run(spark, source, settings, target)
-    lines, table = run.inputs.invoice_lines, run.warehouse.dated("daily_totals", DAILY.time)
+    lines, table = run.inputs.invoice_lines, run.warehouse.updated("daily_totals", DAILY.time)
     later = _loaded_from(settings.last_year)
-    table.replace(_arrival_totals(lines.where(~later)), balanced=True)
+    table.replace(_arrival_totals(lines.where(~later)))
     load_years = sorted(lines.where(later).select(F.year("loaded_at")).distinct().collect())
     for (year,) in load_years + load_years[-1:]:
         batch = lines.where(_loaded_from(year) & ~_loaded_from(year + 1))
@@ -50,19 +53,31 @@ def apply_line_corrections(
 ) -> DataFrame:
     """Store the sale lines and merge the inserts, updates and deletions into them."""
     run = Run(spark, source, settings, target)
-    table = run.warehouse.dated("sale_lines", "date")
+    table = run.warehouse.updated("sale_lines", "date")
     table.replace(corrections.uncorrected(run.inputs.invoice_lines))
-    merge_corrections(table, "corrections", _corrections(run))
+    merge_corrections(table, "corrections", run.inputs.line_corrections)
     return table.read()
 
 
 def merge_corrections(table: DatedTable, batch: str, changes: DataFrame) -> None:
-    """Apply a named batch of final corrections, rewriting the folders that lines leave or enter."""
+    """Apply a named batch of corrections, rewriting the folders that lines leave or enter.
+
+    The table remembers the time and id of every change that it took, deletions included, so batches
+    may come in any order: a change older than one already applied to its line is passed over.
+    """
     if table.has_applied(batch):
         return
-    leaving = corrections.replaced_lines(table.read(), changes).select("date")
-    periods = table.periods_of(leaving.union(corrections.replacement_lines(changes).select("date")))
-    table.rewrite(batch, periods, lambda lines: corrections.apply_corrections(lines, changes))
+    spark, ledger = table.folder.spark, table.folder / "_corrections/rows"
+    ledger.create()
+    applied = spark.read.schema(changes.select(*corrections.VERSION).schema).parquet(ledger.path)
+    with temporary(corrections.not_superseded(changes, applied), spark) as winners:
+        # Recorded first: if the batch stops here, its own record does not hold back its retry.
+        record = ledger / f"batch=x{sha256(batch.encode()).hexdigest()}"
+        replace_table(winners.select(*corrections.VERSION), record.path)
+        leaving = corrections.replaced_lines(table.read(), winners).select("date")
+        entering = corrections.replacement_lines(winners).select("date")
+        periods = table.periods_of(leaving.union(entering))
+        table.rewrite(batch, periods, lambda lines: corrections.apply_corrections(lines, winners))
 
 
 def restate_weekly_totals(
@@ -70,8 +85,8 @@ def restate_weekly_totals(
 ) -> DataFrame:
     """Store weekly totals, carry the corrections into them and list the weeks that changed."""
     run = Run(spark, source, settings, target)
-    lines, table = run.inputs.invoice_lines, run.warehouse.dated("weekly_totals", WEEKLY.time)
-    before = table.replace(period_totals(lines, WEEKLY), balanced=True)
+    lines, table = run.inputs.invoice_lines, run.warehouse.updated("weekly_totals", WEEKLY.time)
+    before = table.replace(period_totals(lines, WEEKLY))
     change = WEEKLY.of("sales_change")
     changes = corrections.correction_changes(lines, _corrections(run), change)
     old = or_zero(WEEKLY.value)
@@ -102,7 +117,7 @@ def backfill_year(
     corrected = corrections.apply_corrections(lines, _corrections(run))
     counted = partial(period_totals, spec=DAILY, line_count=F.count("*"))
     table = run.warehouse.dated("daily_sales", DAILY.time)
-    table.replace(counted(lines), balanced=True)
+    table.replace(counted(lines))
     table.replace_span(f"backfill of {year}", counted(corrected), years(year, year))
     return table.read()
 
@@ -110,13 +125,19 @@ def backfill_year(
 def upsert_forecast_runs(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge the logged runs one by one into a table of the newest forecast per series and date."""
+    """Merge the logged runs one by one into a table of the newest forecast per series and date.
+
+    The log is read once, into a folder per day of issue. Runs of the same day are merged together,
+    so the calendar bounds the number of merges.
+    """
     run = Run(spark, source, settings, target)
     log = with_forecast_date(run.inputs.forecast_log)
-    table = run.warehouse.dated("current_forecasts", "forecast_date")
-    for (issued_at,) in log.select(F.col("issued_at").cast("string")).distinct().toLocalIterator():
-        rows = log.where(F.col("issued_at") == F.lit(issued_at).cast("timestamp_ntz"))
-        table.upsert(f"run of {issued_at}", rows, current_forecasts)
+    table = run.warehouse.updated("current_forecasts", "forecast_date")
+    by_day = DatedTable(Folder.scratch(spark) / "runs", "issued_at", "day")
+    days = by_day.replace(log).groupBy(date_of("issued_at")).count()
+    for day, n_rows in sorted(days.collect()):
+        rows = by_day.read([by_day.period_of(day)])
+        table.upsert(f"{n_rows} rows issued on {day}", rows, current_forecasts)
     current = table.read() if table.exists() else table.replace(log)
     return current.select(*FORECAST_KEY, "forecast_value", "standard_error", "issued_at")
 

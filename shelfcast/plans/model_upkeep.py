@@ -37,7 +37,7 @@ def refit_changed_series(
     models = run.warehouse.dated("models", time=None)
     early = period_totals(lines.where(F.col("loaded_at") < first_fit), WEEKLY, settings.training)
     learned = run.warehouse.table("learned_totals")
-    models.replace(_fit(run, learned.replace(early), settings.training), balanced=True)
+    models.replace(_fit(run, learned.replace(early), settings.training))
     changes = update_models(run, models, learned)
     return changes.join(models.read().select(*KEYS, "p", "d", "q", "sigma2"), KEYS)
 
@@ -64,16 +64,15 @@ def retrain_on_drift(
     """Put models in service at the cutoff and review them as the holdout weeks close.
 
     One row per ``review_week`` and series, as :func:`review_models` returns them. With a lasting
-    ``target`` a later run carries on from the models in service and skips finished reviews. The
-    models reach a year ahead, so the reviews end a year after the cutoff.
+    ``target`` a later run carries on from the models in service and skips finished reviews.
     """
     run = Run(spark, source, settings, target)
     totals = materialized(run.totals(settings.complete_weeks))
     service = run.warehouse.dated("models_in_service", time=None)
     if not service.exists():
-        service.replace(_fit(run, totals, settings.training, WEEKS_PER_YEAR), balanced=True)
+        service.replace(_fit(run, totals, settings.training, WEEKS_PER_YEAR))
 
-    closed = list(settings.holdout.through(settings.complete_weeks.last))[:WEEKS_PER_YEAR]
+    closed = list(settings.holdout.through(settings.complete_weeks.last))
     due = closed[2 * REVIEW_WEEKS - 1 :: REVIEW_WEEKS]
     if not due:
         raise ValueError(f"a review needs {2 * REVIEW_WEEKS} complete weeks after the cutoff")
@@ -90,7 +89,8 @@ def review_models(run: Run, service: DatedTable, totals: DataFrame, week: date)
     The last four weeks are the trial, and the four before them are watched for drift. A series
     that drifted gets a challenger, fitted through the watched weeks. Neither model has seen the
     trial, and the challenger is ``promoted`` only if its error there is the smaller; otherwise it
-    is ``rejected``. The other series are ``steady``.
+    is ``rejected``. A model that would not reach to the next review is ``renewed`` in any case, a
+    series that has begun to sell is ``enrolled``, and the other series are ``steady``.
     """
     learned = run.settings.training.through(week - timedelta(weeks=REVIEW_WEEKS))
     watched, trial = Span(learned[-REVIEW_WEEKS], learned.last), learned.following(REVIEW_WEEKS)
@@ -101,17 +101,21 @@ def review_models(run: Run, service: DatedTable, totals: DataFrame, week: date)
 
     champions = service.read()
     scores = materialized(upkeep.drift_scores(outcomes(champions, watched), WEEKLY))
-    drifting = totals.join(scores.where(F.abs("drift_score") > DRIFT_LIMIT), KEYS, "left_semi")
-    challengers = materialized(_fit(run, drifting, learned, WEEKS_PER_YEAR))
+    reach = F.date_add("last_period", F.size("base_path") * WEEKLY.step)
+    expires = (reach < week + timedelta(weeks=REVIEW_WEEKS)).alias("expires")
+    serving = scores.join(champions.select(*KEYS, "last_period", expires), KEYS)
+    steady = serving.where((F.abs("drift_score") <= DRIFT_LIMIT) & ~F.col("expires"))
+    challengers = _fit(run, totals.join(steady, KEYS, "left_anti"), learned, WEEKS_PER_YEAR)
 
     errors = upkeep.trial_results(outcomes(champions, trial), outcomes(challengers, trial), WEEKLY)
-    promoted = F.col("decision") == "promoted"
+    decision = F.when(F.col("expires"), "renewed").otherwise(F.col("decision"))
+    promoted = F.col("decision").isin("promoted", "renewed", "enrolled")
     learned_through = F.when(promoted, F.lit(learned.last)).otherwise(F.col("last_period"))
     decisions = run.warehouse.table(f"reviews/review_week={week}").replace(
-        scores.join(errors, KEYS)
-        .join(champions.select(*KEYS, "last_period"), KEYS)
+        serving.join(errors, KEYS, "right")
+        .withColumn("decision", decision)
         .withColumn("learned_through", learned_through)
-        .drop("last_period")
+        .drop("last_period", "expires")
     )
     winners = challengers.join(decisions.where(promoted), KEYS, "left_semi")
     _replace_models(service, _review_name(week), winners, winners)
@@ -123,8 +127,9 @@ def _review_name(week: date) -> str:
 
 
 def _fit(run: Run, totals: DataFrame, weeks: Span, horizon: int | None = None) -> DataFrame:
+    """Stored at once, since laying a table out in ranges reads its rows twice."""
     panel = run.flagged(fill_gaps(totals, WEEKLY, weeks), weeks)
-    return run.auto_model.fit(panel, horizon or run.settings.horizon)
+    return materialized(run.auto_model.fit(panel, horizon or run.settings.horizon))
 
 
 def _replace_models(table: DatedTable, change: str, series: DataFrame, new: DataFrame) -> None:

@@ -1,6 +1,10 @@
 """The production chain for the modelled series: train, score on the holdout, refit and publish.
 
 Scoring and publishing need different models. One may not see the holdout; the other should.
+
+By default a job starts from the source lines. With ``from_weekly`` it reads the weekly table in the
+target instead, and without ``retrain`` it uses the models there. Stored tables are never picked up
+unasked, since they may be stale.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +19,27 @@ from shelfcast.operators.evaluation import forecast_accuracy, with_actuals
 from shelfcast.operators.filters import filter_members
 from shelfcast.operators.forecasts import published_forecast
 from shelfcast.operators.panels import period_totals
-from shelfcast.plans.features import refresh_tables
+from shelfcast.plans.features import WEEKS, refresh_tables
 from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.inputs import read_table
+from shelfcast.sources.schemas import REGRESSOR_PLANS
 
 SCORING_MODELS, PUBLISHING_MODELS = "scoring_models", "publishing_models"
 
 
 def train_models(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    from_weekly: bool = False,
 ) -> DataFrame:
     """Fit and store an automatically chosen model per modelled series, on the training weeks."""
     run = Run(spark, source, settings, target)
     effects = (F.col("beta")[flag].alias(effect_name(flag)) for flag in WEEK_FLAGS)
-    return _trained(run, retrain=True).select(
+    return _scoring_models(run, _weekly(run, from_weekly)).select(
         *SERIES_KEYS, "status", "n_obs", "last_period", "p", "d", "q", *effects, "sigma2"
     )
 
@@ -40,13 +50,14 @@ def model_coefficients(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     retrain: bool = True,
+    from_weekly: bool = False,
 ) -> DataFrame:
     """Train the models and list each one's regressor, AR and MA coefficients, a row per term.
 
     Without ``retrain`` it uses the models that ``train_models`` left in the target.
     """
     run = Run(spark, source, settings, target)
-    return coefficients(_trained(run, retrain), WEEKLY)
+    return coefficients(_trained(run, retrain, from_weekly), WEEKLY)
 
 
 def holdout_accuracy(
@@ -55,22 +66,41 @@ def holdout_accuracy(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     retrain: bool = True,
+    from_weekly: bool = False,
 ) -> DataFrame:
     """Train the models and score them on the weeks after the cutoff, lowest MAPE first.
 
     Without ``retrain`` it uses the models that ``train_models`` left in the target.
     """
     run = Run(spark, source, settings, target)
-    actuals = period_totals(run.cleaned_sums(settings.holdout), WEEKLY)
-    return _score(run, _trained(run, retrain), actuals)
+    if from_weekly:
+        actuals = _weekly(run, stored=True)
+    else:
+        actuals = period_totals(run.cleaned_sums(settings.holdout), WEEKLY)
+    return _score(run, _trained(run, retrain, from_weekly), actuals)
 
 
 def publish_forecast(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    retrain: bool = True,
+    from_weekly: bool = False,
+    regressors: str = "",
 ) -> DataFrame:
-    """Refit on all complete weeks and replace the forecast table, with intervals, in cents."""
+    """Refit on all complete weeks and replace the forecast table, with intervals, in cents.
+
+    Without ``retrain`` it uses the models that an earlier publication left in the target.
+    ``regressors`` names a table of flags per series and week to use in place of the calendar's.
+    """
     run = Run(spark, source, settings, target)
-    return _publish(run, run.weekly_features(modelled=True))
+    if retrain:
+        models = _publishing_models(run, _weekly(run, from_weekly))
+    else:
+        models = load_model(spark, (run.warehouse.root / PUBLISHING_MODELS).path)
+    future = read_table(spark, regressors, REGRESSOR_PLANS) if regressors else None
+    return _publish(run, models, future)
 
 
 def forecast_end_to_end(
@@ -82,7 +112,7 @@ def forecast_end_to_end(
     weekly = filter_members(weekly, {"store_number": run.stores(modelled=True)})
     scores = _score(run, _scoring_models(run, weekly), weekly)
     accuracy = run.warehouse.table("holdout_accuracy").replace(scores)
-    published = _publish(run, weekly)
+    published = _publish(run, _publishing_models(run, weekly))
 
     keys = list(SERIES_KEYS)
     held_out = F.when(settings.holdout.covers(WEEKLY.time), F.col(WEEKLY.value))
@@ -100,9 +130,15 @@ def forecast_end_to_end(
     return days.join(weeks, keys).join(accuracy.select(*keys, "mape_pct"), keys).join(outlook, keys)
 
 
-def _trained(run: Run, retrain: bool) -> DataFrame:
+def _weekly(run: Run, stored: bool) -> DataFrame:
+    if not stored:
+        return run.weekly_features(modelled=True)
+    return run.in_scope(WEEKS.stored_in(run).read(), modelled=True)
+
+
+def _trained(run: Run, retrain: bool, from_weekly: bool) -> DataFrame:
     if retrain:
-        return _scoring_models(run, run.weekly_features(modelled=True))
+        return _scoring_models(run, _weekly(run, from_weekly))
     return load_model(run.spark, (run.warehouse.root / SCORING_MODELS).path)
 
 
@@ -119,17 +155,20 @@ def _score(run: Run, models: DataFrame, totals: DataFrame) -> DataFrame:
     return accuracy.orderBy(F.asc_nulls_last("mape_pct"), *SERIES_KEYS)
 
 
-def _publish(run: Run, weekly: DataFrame) -> DataFrame:
-    learned, weeks = run.settings.complete_weeks, run.settings.published
+def _publishing_models(run: Run, weekly: DataFrame) -> DataFrame:
+    learned = run.settings.complete_weeks
     # A cut week may lie between the last complete week and the first published one.
-    reach = (weeks.last - learned.last).days // WEEK
-    models = run.stored_models(
-        PUBLISHING_MODELS, run.auto_model.fit(weekly.where(learned.covers(WEEKLY.time)), reach)
-    )
-    quarter = run.settings.coming_quarter
-    future = run.warehouse.table("future_regressors").replace(
-        future_regressors(models.select(*SERIES_KEYS), run.calendar(quarter), quarter)
-    )
+    reach = (run.settings.published.last - learned.last).days // WEEK
+    models = run.auto_model.fit(weekly.where(learned.covers(WEEKLY.time)), reach)
+    return run.stored_models(PUBLISHING_MODELS, models)
+
+
+def _publish(run: Run, models: DataFrame, future: DataFrame | None = None) -> DataFrame:
+    weeks, quarter = run.settings.published, run.settings.coming_quarter
+    if future is None:
+        future = run.warehouse.table("future_regressors").replace(
+            future_regressors(models.select(*SERIES_KEYS), run.calendar(quarter), quarter)
+        )
     forecasts = forecast(models, future, WEEKLY, len(weeks), start=weeks.first)
     published = published_forecast(forecasts, WEEKLY, run.settings.level)
     return run.warehouse.table("sales_forecast").replace(published)

@@ -10,17 +10,20 @@ from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import replace_partitioned
 
 
 def validate_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store usable lines and quarantine the others; count both by month of arrival and verdict."""
+    """Store usable lines and quarantine the others; count both by month of arrival and verdict.
+
+    One pass writes both tables: ``checked_lines/kept=valid`` and ``checked_lines/kept=quarantine``.
+    """
     run = Run(spark, source, target=target)
-    labelled = audits.with_verdict(run.inputs.invoice_lines)
-    is_valid = F.col("verdict") == audits.VALID
-    valid = run.warehouse.table("valid_lines").replace(labelled.where(is_valid).drop("verdict"))
-    quarantined = run.warehouse.table("quarantined_lines").replace(labelled.where(~is_valid))
-    stored = valid.withColumn("verdict", F.lit(audits.VALID)).unionByName(quarantined)
-    return audits.verdict_counts(stored)
+    kept = F.when(F.col("verdict") == audits.VALID, "valid").otherwise("quarantine")
+    labelled = audits.with_verdict(run.inputs.invoice_lines).withColumn("kept", kept)
+    location = (run.warehouse.root / "checked_lines").path
+    replace_partitioned(labelled, location, partition_by=["kept"], cluster_by=())
+    return audits.verdict_counts(spark.read.schema(labelled.schema).parquet(location))
 
 
 def trading_calendar(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +58,7 @@ def exclusion_impact(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def reconcile_stages(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every source line and dollar between the source and the modelling sets."""
-    inputs = Inputs(spark, source)
+    run = Run(spark, source, settings)
     return audits.reconcile_stages(
-        inputs.sales, inputs.store_roster, inputs.category_scope, inputs.name_exclusions, settings
+        run.inputs.sales, run.stores(), run.categories(), run.inputs.name_exclusions, settings
     )

@@ -4,13 +4,14 @@ from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.models.auto_arima import AutoArima
 from shelfcast.models.forecasting import load_model, save_model
 from shelfcast.operators import calendars, filters, holidays
 from shelfcast.operators.features import weekly_panel
 from shelfcast.operators.panels import condensed, fill_gaps, period_totals, spread_series
-from shelfcast.series import SERIES_KEYS, WEEKLY, Span
+from shelfcast.series import DAILY, SERIES_KEYS, WEEKLY, Span
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
@@ -20,6 +21,9 @@ from shelfcast.sources.warehouse import Warehouse
 REGRESSORS = ("has_payday", "has_holiday")
 EFFECTS = ("holiday_effect", "payday_effect")
 
+# The largest list that is sent to every executor, and what a row takes there besides its text.
+BROADCAST_BYTES, ROW_OVERHEAD = 64 << 20, 128
+
 
 class Run:
     """One run of a job over ``source``. Nothing is read or created until it is asked for."""
@@ -40,7 +44,7 @@ class Run:
     def warehouse(self) -> Warehouse:
         """The target folder, or a scratch folder if the run has none."""
         root = Folder(self.spark, self.target) if self.target else Folder.scratch(self.spark)
-        return Warehouse(root, self.settings.partition_grain)
+        return Warehouse(root, self.settings.partition_grain, self.settings.update_grain)
 
     @cached_property
     def public_holidays(self) -> DataFrame:
@@ -54,7 +58,8 @@ class Run:
     @cached_property
     def auto_model(self) -> AutoArima:
         """The automatic weekly model, with both regressors and the region's holidays."""
-        return AutoArima(WEEKLY, REGRESSORS, holidays.dates_by_name(self.public_holidays))
+        dates = holidays.dates_by_name(self.public_holidays)
+        return AutoArima(WEEKLY, REGRESSORS, dates, self.settings.holiday_window)
 
     def dated_lines(self) -> DataFrame:
         """The sale lines of the chosen years."""
@@ -87,9 +92,17 @@ class Run:
         sums = condensed(self.dated_lines().where(span.covers("date")), span.step)
         return self.in_scope(self.cleaned(sums), modelled)
 
-    def weekly_features(self, modelled: bool = False) -> DataFrame:
+    def cleaned_days(self) -> DataFrame:
+        """Daily sales of all series without the excluded names, in one shuffle if those are few."""
+        lines, rules = self.dated_lines(), self.inputs.name_exclusions
+        rule_bytes = F.octet_length(F.concat("store_number", "store_name")) + ROW_OVERHEAD
+        if (rules.agg(F.sum(rule_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+            return period_totals(filters.exclude_rows(lines, F.broadcast(rules)), DAILY)
+        return period_totals(self.cleaned(condensed(lines, DAILY.step)), DAILY)
+
+    def weekly_features(self, modelled: bool = False, ranged: bool = False) -> DataFrame:
         """The rows of the weekly table, straight from the source."""
-        sums = spread_series(self.cleaned_sums(self.settings.weeks, modelled), WEEKLY)
+        sums = spread_series(self.cleaned_sums(self.settings.weeks, modelled), WEEKLY, ranged)
         return weekly_panel(sums, self.inputs.holiday_dates, self.settings)
 
     def calendar(self, weeks: Span) -> DataFrame:

@@ -20,11 +20,13 @@ class Settings:
         horizon: the number of weeks to score and to publish.
         level: the share of outcomes that a prediction interval should hold.
         holiday_region: the region whose public holidays become model effects.
+        holiday_window: weeks on either side of those holidays that may get effects of their own.
         builtin_holidays: work those holidays out by rule instead of reading ``region_holidays``.
         paydays: the days of the month on which wages arrive.
         ranking_since, ranking_size: the first year and the length of the revenue rankings.
         backtests: the number of cutoffs, one horizon apart, at which backtests refit.
         partition_grain: ``year``, ``month`` or ``day``; how much time a stored folder holds.
+        update_grain: the same for tables that take updates, each of which rewrites whole folders.
     """
 
     first_year: int = 2017
@@ -35,12 +37,14 @@ class Settings:
     horizon: int = 12
     level: float = 0.9
     holiday_region: str = "US"
+    holiday_window: int = 1
     builtin_holidays: bool = False
     paydays: tuple[int, ...] = (1, 15)
     ranking_since: int = 2020
     ranking_size: int = 10
     backtests: int = 4
     partition_grain: str = "year"
+    update_grain: str = "month"
 
     def __post_init__(self) -> None:
         if self.horizon < 1:

@@ -11,6 +11,7 @@ HEADER_START = "date,"
 
 # An export that Spark wrote is a folder of parts, called PARTS=MARK followed by its encoded name.
 PARTS, MARK = "export", "-"
+DELIVERY, RECORDS = "delivery", "_records/rows"
 
 # What a non-empty field of each type must look like. Casts alone would forgive too much.
 FORMATS = {
@@ -21,6 +22,20 @@ FORMATS = {
 TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
+def deliver_exports(rows: DataFrame, inbox: Folder) -> None:
+    """Add the rows whose ``record_id`` the inbox has not had yet, as one folder of exports."""
+    inbox.create()
+    earlier = [(inbox / f"{delivery}/{RECORDS}").path for delivery in inbox.names()]
+    if earlier:
+        rows = rows.join(inbox.spark.read.parquet(*earlier), "record_id", "left_anti")
+        if rows.isEmpty():
+            return
+    waiting = inbox.beside("waiting")
+    write_exports(rows, waiting)
+    rows.select("record_id").write.parquet((waiting / RECORDS).path)
+    waiting.move_to(inbox / f"{DELIVERY}={len(earlier)}")
+
+
 def write_exports(rows: DataFrame, folder: Folder) -> None:
     """Write each ``file_name``'s ``raw_text`` lines as an export, in parts if it is large."""
     encoded = F.concat(F.lit(MARK), F.url_encode("file_name")).alias(PARTS)
@@ -33,8 +48,8 @@ def write_exports(rows: DataFrame, folder: Folder) -> None:
 def stream_exports(folder: Folder, line_break: str = "\n") -> DataFrame:
     """The ``file_name`` and ``raw_text`` of every line of the exports that arrive in a folder."""
     reader = folder.spark.readStream.option("lineSep", line_break)
-    if any(name.startswith(f"{PARTS}=") for name in folder.names()):
-        lines = reader.schema(f"value string, {PARTS} string").text(folder.path)
+    if any(name.startswith(f"{DELIVERY}=") for name in folder.names()):
+        lines = reader.schema(f"value string, {DELIVERY} int, {PARTS} string").text(folder.path)
         name = F.url_decode(F.substr(PARTS, F.lit(len(MARK) + 1)))
     else:
         lines = reader.schema("value string").text(folder.path)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ class Folder:
         """The path with its scheme, for calls that would take a bare one for a local file."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def beside(self, role: str) -> Folder:
+        """A hidden folder next to this one, named after it."""
+        parent = self._files.makeQualified(self._path).getParent().toString()
+        return Folder(self.spark, f"{parent}/.{self._path.getName()}.{role}")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -43,7 +49,7 @@ class Folder:
 
     def move_to(self, destination: Folder) -> None:
         """Rename the folder, so that all its files appear at the destination together."""
-        if not self._files.rename(self._path, destination._path):
+        if destination.exists() or not self._files.rename(self._path, destination._path):
             raise OSError(f"could not move {self.path} to {destination.path}")
 
     def mark(self, kind: str, value: str) -> None:
@@ -81,8 +87,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='shelfcast-')}"
 
 
 def materialized(rows: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ FORECAST_LOG = {
     "issued_at": "timestamp_ntz",
 }
 
-EXPORT_ROWS = {"file_name": "string", "raw_text": "string"}
+EXPORT_ROWS = {"record_id": "bigint", "file_name": "string", "raw_text": "string"}
 STORE_ROSTER = {"store_number": "string", "canonical_name": "string", "is_modelled": "boolean"}
 NAME_EXCLUSIONS = {"store_number": "string", "store_name": "string"}
 REGRESSOR_PLANS = {**SERIES, "week_start": "date", "has_holiday": "int", "has_payday": "int"}

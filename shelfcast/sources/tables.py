@@ -1,13 +1,18 @@
-"""Writing derived tables as plain Parquet."""
+"""Writing derived tables as plain Parquet.
+
+A table is replaced by writing the new one beside it and exchanging the two folders, so a write that
+fails leaves it as it was. The earlier version stays in the hidden folder until the next write.
+"""
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.inputs import CATALOG
 
 log = logging.getLogger(__name__)
@@ -18,36 +23,62 @@ SPARK_OUTPUT = re.compile(r"part-|[._]|\w+=")
 
 def replace_table(rows: DataFrame, target: str) -> None:
     """Create or replace a Parquet path or ``catalog:database.table``, rows and schema alike."""
-    _save(rows, target)
+    replace_partitioned(rows, target, partition_by=(), cluster_by=())
 
 
 def replace_partitioned(
-    rows: DataFrame, target: str, partition_by: str, cluster_by: Sequence[str]
+    rows: DataFrame, target: str, partition_by: Sequence[str], cluster_by: Sequence[str]
 ) -> None:
-    """:func:`replace_table` with a folder per ``partition_by`` value and sorted files.
+    """:func:`replace_table` with a folder per ``partition_by`` value and :func:`clustered` files."""
+    if target.startswith(CATALOG):
+        # The catalog drops the old table first, so the query must have succeeded by then.
+        with temporary(rows, rows.sparkSession) as complete:
+            writer = _overwriting(clustered(complete, partition_by, cluster_by), partition_by)
+            writer.saveAsTable(target.removeprefix(CATALOG))
+    else:
+        with replacing(Folder(rows.sparkSession, target)) as fresh:
+            overwrite(clustered(rows, partition_by, cluster_by), fresh, partition_by)
+    log.info("wrote %s", target)
 
-    Sorting by ``cluster_by`` lets readers of a few stores skip pages by their statistics.
-    """
-    _save(rows.sortWithinPartitions(partition_by, *cluster_by), target, partition_by)
 
+def clustered(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """Rows in ranges, so that a task writes to few folders and a reader of one key skips files."""
+    order = [*partition_by, *cluster_by]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if cluster_by else rows
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]
-) -> None:
-    """Replace only those folders of a partitioned table for which there are rows."""
-    writer = rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
+def overwrite(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Write in place, for a folder whose earlier rows nobody needs even if this fails."""
+    _check_is_table(folder)
+    _overwriting(rows, partition_by).save(folder.path)
 
-def _save(rows: DataFrame, target: str, *partition_by: str) -> None:
-    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    writer = writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
-    if target.startswith(CATALOG):
-        writer.saveAsTable(target.removeprefix(CATALOG))
+
+@contextmanager
+def replacing(folder: Folder) -> Iterator[Folder]:
+    """A folder to :func:`overwrite`, which takes the table's place if the block succeeds."""
+    finish_exchange(folder)
+    _check_is_table(folder)
+    spare = folder.beside("spare")
+    yield spare
+    if folder.exists():
+        folder.move_to(folder.beside("leaving"))
+        finish_exchange(folder)
     else:
-        _check_is_table(Folder(rows.sparkSession, target))
-        writer.save(target)
-    log.info("wrote %s", target)
+        spare.move_to(folder)
+
+
+def finish_exchange(folder: Folder) -> None:
+    """Complete the exchange of a table with its spare, if one was begun."""
+    spare, leaving = folder.beside("spare"), folder.beside("leaving")
+    if leaving.exists():
+        if not folder.exists():
+            spare.move_to(folder)
+        leaving.move_to(spare)
+
+
+def _overwriting(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    return writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def _check_is_table(folder: Folder) -> None:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from shelfcast.series import SERIES_KEYS, Span
 from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.schemas import Schema, ddl
-from shelfcast.sources.tables import Table, replace_partitioned, replace_partitions, replace_table
+from shelfcast.sources.tables import Table, clustered, finish_exchange, overwrite, replacing
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +28,12 @@ GRAIN_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 class DatedTable(Table):
     """A table of series with one folder per year, month or day of its ``time`` column.
 
-    A change rewrites only the folders that it touches. It has a name, and takes effect once however
-    often it is offered: the new folders are first written aside, then swapped in, and the name is
-    recorded last. A change that stopped during the swap is completed from the copy written aside.
-    One writer at a time is assumed. Without ``time`` all rows share one folder.
+    A change rewrites only the folders that it touches, once. It has a name, and takes effect once
+    however often it is offered: the new folders are written aside, then moved into place, and the
+    name is recorded last. A change that stopped among the moves is completed by the next one. One
+    writer at a time is assumed. Without ``time`` all rows share one folder.
 
-    Writes take ``balanced`` to say that the rows come from a shuffle on their keys, so that they
-    need no other.
+    The files of a folder cover separate ranges of store, category and time.
     """
 
     def __init__(self, folder: Folder, time: str | None, grain: str = "year") -> None:
@@ -44,6 +44,7 @@ class DatedTable(Table):
         self._grain = grain
         self._order = [*SERIES_KEYS, time] if time else list(SERIES_KEYS)
         self._pending = folder / "_pending/rows"
+        finish_exchange(folder)
 
     def declared(self, schema: Schema) -> DatedTable:
         """State the columns, so that the table reads as empty until something is written."""
@@ -58,6 +59,9 @@ class DatedTable(Table):
             rows = rows.where(F.col(PERIOD).isin(list(periods)))
         return rows.drop(PERIOD)
 
+    def period_of(self, day: date) -> int:
+        return int(f"{day:%Y%m%d}") // GRAIN_DIVISORS[self._grain]
+
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The folders that rows belong in. The calendar bounds their number."""
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
@@ -71,27 +75,32 @@ class DatedTable(Table):
         self._swap_in_pending()
         return self.folder.has_mark("applied", change)
 
-    def replace(self, rows: DataFrame, change: str = "load", balanced: bool = False) -> DataFrame:
-        """Replace the table, and its record of changes, and return its rows read back."""
-        self._write(rows, self.folder, balanced)
-        self.folder.mark("grain", self._grain)
-        self.folder.mark("applied", change)
+    def replace(self, rows: DataFrame, change: str = "load", ranged: bool = False) -> DataFrame:
+        """Replace the table, and its record of changes, and return its rows read back.
+
+        ``ranged`` says that the rows are spread in ranges of series, which spares them a shuffle.
+        """
+        with replacing(self.folder) as fresh:
+            self._write(rows, fresh, ranged)
+            if not _stored_periods(fresh):
+                self._write_schema(fresh)
+            fresh.mark("grain", self._grain)
+            fresh.mark("applied", change)
         return self.read()
 
     def rewrite(
-        self,
-        change: str,
-        periods: Collection[int],
-        update: Callable[[DataFrame], DataFrame],
-        balanced: bool = False,
+        self, change: str, periods: Collection[int], update: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the folders of ``periods`` by a function of their stored rows."""
         if not self.folder.has_mark("grain", self._grain):
             raise ValueError(f"{self.folder.path} is no table that is laid out by {self._grain}")
         if self.has_applied(change):
             return
-        written = self._write(update(self.read(periods)), self._pending, balanced)
-        for emptied in _stored_periods(self.folder).intersection(periods) - written:
+        self._write(update(self.read(periods)), self._pending)
+        stored, written = _stored_periods(self.folder), _stored_periods(self._pending)
+        if not written and stored.issubset(periods):
+            self._write_schema(self._pending)
+        for emptied in stored.intersection(periods) - _stored_periods(self._pending):
             self._pending.mark("emptied", str(emptied))
         self._pending.mark("change", change)
         self._swap_in_pending()
@@ -99,24 +108,27 @@ class DatedTable(Table):
     def upsert(
         self, change: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Merge rows into the table, creating it if need be.
+        """Merge rows into the table by series and time, creating it if need be.
 
-        ``resolve`` receives the new rows together with the stored rows of the same folders, and
+        ``resolve`` receives the new rows together with the stored rows of the same keys, and
         returns one row per key.
         """
         if not self.exists():
-            self.replace(resolve(rows), change, balanced=True)
+            self.replace(resolve(rows), change)
         elif not self.has_applied(change):
             with temporary(rows, self.folder.spark) as new:
+                key = F.struct(*self._order)
+                keys, same = new.select(key.alias("_key")), key == F.col("_key")
 
                 def merged(old: DataFrame) -> DataFrame:
-                    return resolve(old.unionByName(new))
+                    touched = resolve(old.join(keys, same, "left_semi").unionByName(new))
+                    return touched.unionByName(old.join(keys, same, "left_anti"))
 
-                self.rewrite(change, self.periods_of(new), merged, balanced=True)
+                self.rewrite(change, self.periods_of(new), merged)
 
     def replace_span(self, change: str, rows: DataFrame, span: Span) -> None:
         """Make the table hold exactly these rows within ``span``, and leave other dates alone."""
-        periods = {int(f"{day:%Y%m%d}") // GRAIN_DIVISORS[self._grain] for day in span.days}
+        periods = set(map(self.period_of, span.days))
         inside = span.covers(self._time)
         new = rows.where(inside)
         self.rewrite(change, periods, lambda old: old.where(~inside).unionByName(new))
@@ -127,36 +139,33 @@ class DatedTable(Table):
         number = F.year(self._time) * 10_000 + F.month(self._time) * 100 + F.day(self._time)
         return F.coalesce((number / GRAIN_DIVISORS[self._grain]).cast("int"), F.lit(UNDATED))
 
-    def _write(self, rows: DataFrame, folder: Folder, balanced: bool) -> set[int]:
-        """Write rows over whatever the folder holds, and return the periods that got any."""
+    def _write(self, rows: DataFrame, folder: Folder, ranged: bool = False) -> None:
         rows = rows.withColumn(PERIOD, self._period())
-        # Unlike a repartition, a rebalance splits an oversized group among tasks. Years are so few
-        # that every task may write to all of them; months and days would make too many files.
-        if self._time and self._grain != "year":
-            rows = rows.hint("rebalance", PERIOD)
-        elif not balanced:
-            rows = rows.hint("rebalance", PERIOD, *SERIES_KEYS)
-        replace_partitioned(rows, folder.path, PERIOD, self._order)
+        # Years are so few that every task may write to all; months would make too many files.
+        if ranged and self._grain == "year":
+            rows = rows.sortWithinPartitions(PERIOD, *self._order)
+        else:
+            rows = clustered(rows, [PERIOD], self._order)
+        overwrite(rows, folder, [PERIOD])
         self._schema = rows.schema
-        written = _stored_periods(folder)
-        if not written:
-            self._write_empty(folder, UNDATED)
-        return written
 
-    def _write_empty(self, folder: Folder, period: int) -> None:
+    def _write_schema(self, folder: Folder) -> None:
         """A file without rows, which keeps the schema readable when a table holds nothing else."""
         nothing = folder.spark.createDataFrame([], self._schema).limit(0).drop(PERIOD)
-        replace_table(nothing, (folder / f"{PERIOD}={period}").path)
+        overwrite(nothing, folder / f"{PERIOD}={UNDATED}")
 
     def _swap_in_pending(self) -> None:
+        """Move the pending folders into place. Those that they replace stay aside meanwhile."""
         for change in self._pending.marks("change"):
             if self.folder.has_mark("applied", change):
                 continue
-            rows = self._scan(self._pending)
-            self._schema = rows.schema
-            replace_partitions(rows, self.folder.path, PERIOD, self._order)
-            for emptied in self._pending.marks("emptied"):
-                self._write_empty(self.folder, int(emptied))
+            replaced, waiting = self._pending / "_replaced", _stored_periods(self._pending)
+            replaced.create()
+            leaving = waiting.union(map(int, self._pending.marks("emptied")))
+            for period in leaving & _stored_periods(self.folder):
+                (self.folder / f"{PERIOD}={period}").move_to(replaced / f"{PERIOD}={period}")
+            for period in waiting:
+                (self._pending / f"{PERIOD}={period}").move_to(self.folder / f"{PERIOD}={period}")
             self.folder.mark("applied", change)
             log.info("applied %r to %s", change, self.folder.path)
 
@@ -168,16 +177,20 @@ def _stored_periods(folder: Folder) -> set[int]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables whose dated ones are all laid out by the same ``grain``."""
+    """A folder of tables. Dated ones are laid out by ``grain``, or finer if they get updates."""
 
     root: Folder
     grain: str = "year"
+    update_grain: str = "month"
 
     def within(self, name: str) -> Warehouse:
-        return Warehouse(self.root / name, self.grain)
+        return replace(self, root=self.root / name)
 
     def table(self, name: str) -> Table:
         return Table(self.root / name)
 
     def dated(self, name: str, time: str | None) -> DatedTable:
         return DatedTable(self.root / name, time, self.grain)
+
+    def updated(self, name: str, time: str) -> DatedTable:
+        return DatedTable(self.root / name, time, self.update_grain)

@@ -14,7 +14,7 @@ from shelfcast.series import DAILY, WEEKLY
 from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.schemas import INVOICE_LINES, SERIES
 from shelfcast.streaming.landing import replay
-from shelfcast.streaming.state import FINAL_BATCH, BatchLog, Snapshot
+from shelfcast.streaming.state import FINAL_BATCH, BatchLog, Snapshot, for_each_batch
 
 # A week closes this many days after the start of its Monday.
 DAYS_OPEN = 14
@@ -25,13 +25,20 @@ LINE = {
 WEEK_TOTAL = {WEEKLY.time: "date", **SERIES, "closed_lines": "bigint", "closed_sales": MONEY}
 
 
-def stream_close_weeks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Close each week 14 days after its Monday, and report later lines beside its frozen totals."""
+def stream_close_weeks(
+    spark: SparkSession, source: str, target: str | None = None, end: bool = False
+) -> DataFrame:
+    """Close each week 14 days after its Monday, and report later lines beside its frozen totals.
+
+    Weeks that are still open are reported as they stand, and a later run adds to them. ``end``
+    closes them for good, as does a run without a target.
+    """
     run = Run(spark, source, target=target)
     home = run.warehouse.root / "stream_close_weeks"
     books = WeeklyBooks(home)
     replay(run.inputs.invoice_lines, LINE, home, books.writer)
-    books.close_all()
+    if end or not target:
+        books.close_all()
     return books.report()
 
 
@@ -48,16 +55,17 @@ class WeeklyBooks:
         self.late = BatchLog(home / "late_lines", LINE)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return filter_filled(lines, *DAILY.grain).writeStream.foreachBatch(self._book)
+        return for_each_batch(filter_filled(lines, *DAILY.grain), self.closed.folder, self._book)
 
     def close_all(self) -> None:
         """End the stream: close the weeks that are still open."""
         self.closed.append(FINAL_BATCH, self.open.read())
 
     def report(self) -> DataFrame:
-        """The closed and the late lines and sales of each series and week."""
+        """The timely and the late lines and sales of each series and week, open or closed."""
         late = period_totals(self.late.read(), WEEKLY.of("late_sales"), late_lines=F.count("*"))
-        both = self.closed.read().unionByName(late, allowMissingColumns=True)
+        timely = self.closed.read(before=FINAL_BATCH).unionByName(self.open.read())
+        both = timely.unionByName(late, allowMissingColumns=True)
         return add_up(both, WEEKLY.grain).fillna(0).select(*WEEK_TOTAL, "late_lines", "late_sales")
 
     def _book(self, lines: DataFrame, batch: int) -> None:

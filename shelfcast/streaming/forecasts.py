@@ -19,7 +19,7 @@ from shelfcast.sources.folders import temporary
 from shelfcast.sources.schemas import SERIES
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.landing import replay
-from shelfcast.streaming.state import Snapshot
+from shelfcast.streaming.state import Snapshot, for_each_batch
 
 AMOUNTS = (*DAILY.grain, "sale_dollars")
 
@@ -47,7 +47,7 @@ class BreachWatch:
 
     def __init__(self, home: Warehouse, log: DataFrame, level: float) -> None:
         self.bounds = bound_names(level)
-        self.intervals, self.alerts = home.table("intervals"), home.dated("alerts", WEEKLY.time)
+        self.intervals, self.alerts = home.table("intervals"), home.updated("alerts", WEEKLY.time)
         if not self.alerts.exists():
             current = current_forecasts(log).withColumnRenamed("forecast_date", WEEKLY.time)
             usable = current.where((F.weekday(WEEKLY.time) == 0) & (F.col("standard_error") >= 0))
@@ -60,7 +60,7 @@ class BreachWatch:
         first, last = self.intervals.read().agg(F.min(WEEKLY.time), F.max(WEEKLY.time)).first()
         watched = lines.where(week_of("date").between(first, last))
         running = period_totals(watched, WEEKLY.of("actual_sales"))
-        return running.writeStream.outputMode("update").foreachBatch(self._update)
+        return for_each_batch(running, self.alerts.folder, self._update).outputMode("update")
 
     def _update(self, totals: DataFrame, batch: int) -> None:
         with temporary(totals, self.alerts.folder.spark) as changed:
@@ -110,7 +110,7 @@ def keep_smoothed(lines: DataFrame, table: Snapshot, alpha: float = 0.2) -> Data
         if now is not None:
             table.save(batch, _smoothed(known.union(arrived.select(state)), F.lit(now), alpha))
 
-    return lines.writeStream.foreachBatch(fold)
+    return for_each_batch(lines, table.folder, fold)
 
 
 def _smoothed(parts: DataFrame, now: Column, alpha: float) -> DataFrame:

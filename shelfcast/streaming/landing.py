@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import date_of
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import INVOICE_LINES, ddl
+from shelfcast.sources.tables import overwrite
 
 DELIVERY = "delivery"
 DELIVERIES = 3
@@ -33,22 +34,42 @@ def replay(
     consume: Callable[[DataFrame], DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Feed stored lines to a streaming query in order of arrival.
+    """Feed the stored lines that it has not had yet to a streaming query, in order of arrival.
 
-    The lines land in ``deliveries`` equal stretches of time. The query is started anew from its
+    They land in ``deliveries`` equal stretches of time. The query is started anew from its
     checkpoint for each, as a scheduled job would be. ``home`` holds the files and the checkpoint;
-    a replay that finds them there carries on where the last one stopped.
+    a replay that finds them there carries on, with whatever the source has gained since.
     """
     waiting, landing = home / "waiting", home / "landing"
-    if not landing.exists():
-        day = F.unix_date(date_of("loaded_at"))
-        first, last = lines.agg(F.min(day), F.max(day)).fillna(0).first()
-        delivery = F.floor((day - first) * deliveries / (last - first + 1)).alias(DELIVERY)
-        lines.select(*columns, delivery).write.parquet(waiting.path, "overwrite", DELIVERY)
-        landing.create()
+    landing.create()
+    fresh, days = _not_landed(lines.select(*dict.fromkeys([*columns, "loaded_at"])), landing)
+    first, last = min(days, default=0), max(days, default=0)
+    delivery = F.floor((_arrival_day() - first) * deliveries / (last - first + 1))
+    overwrite(fresh.withColumn(DELIVERY, delivery), waiting, [DELIVERY])
+
     writer = consume(stream_lines(landing, columns))
     for number in range(deliveries):
         files = waiting / f"{DELIVERY}={number}"
         if files.exists():
-            files.move_to(landing / f"{DELIVERY}-{number}")
+            files.move_to(landing / f"{DELIVERY}-{len(landing.names())}")
         catch_up(writer, home / "checkpoint")
+
+
+def _not_landed(lines: DataFrame, landing: Folder) -> tuple[DataFrame, list[int]]:
+    """The lines that the folder lacks, and the days on which they arrived.
+
+    Lines are counted by day, and compared one by one only on days that have landed in part.
+    """
+    day = _arrival_day()
+    landed = landing.spark.read.schema(lines.schema).parquet(landing.path, recursiveFileLookup=True)
+    had, offered = (dict(rows.groupBy(day).count().collect()) for rows in (landed, lines))
+    grown = [number for number, count in offered.items() if count > had.get(number, 0)]
+    if not had:
+        return lines, grown
+    begun = day.isin([number for number in grown if number in had])
+    whole_days = lines.where(day.isin([number for number in grown if number not in had]))
+    return whole_days.union(lines.where(begun).exceptAll(landed.where(begun))), grown
+
+
+def _arrival_day() -> Column:
+    return F.unix_date(date_of("loaded_at"))

@@ -9,7 +9,7 @@ from shelfcast.operators.filters import filter_filled, flag_excluded
 from shelfcast.plans.run import Run
 from shelfcast.sources.folders import Folder
 from shelfcast.streaming.landing import replay
-from shelfcast.streaming.state import FINAL_BATCH, BatchLog, Snapshot
+from shelfcast.streaming.state import FINAL_BATCH, BatchLog, Snapshot, for_each_batch
 
 SIGHTING = {"store_number": "string", "store_name": "string", "first_loaded_at": "timestamp_ntz"}
 NUMBERED_NAME = {
@@ -23,15 +23,20 @@ NUMBERED_NAME = {
 
 
 def stream_store_name_watch(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, end: bool = False
 ) -> DataFrame:
-    """Raise one alert for each name of a store after its first, saying whether a rule covers it."""
+    """Raise one alert for each name of a store after its first, saying whether a rule covers it.
+
+    Names of the very last instant are reported but not yet stored, as a later run may bring more.
+    ``end`` stores them for good, as does a run without a target.
+    """
     run = Run(spark, source, target=target)
     home = run.warehouse.root / "stream_store_name_watch"
     watch = NameWatch(home, run.inputs.name_exclusions)
     replay(run.inputs.invoice_lines, [*STORE_AND_NAME, "loaded_at"], home, watch.writer)
-    watch.release_all()
-    return watch.alerts()
+    if end or not target:
+        watch.release_all()
+    return watch.alerts(with_held=True)
 
 
 class NameWatch:
@@ -47,14 +52,21 @@ class NameWatch:
         self.fresh = Snapshot(home / "fresh_names", SIGHTING | {"is_held": "boolean"})
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return filter_filled(lines, *STORE_AND_NAME).writeStream.foreachBatch(self._watch)
+        return for_each_batch(filter_filled(lines, *STORE_AND_NAME), self.names.folder, self._watch)
 
     def release_all(self) -> None:
         """End the stream: number the names that are still held back."""
-        self._number(FINAL_BATCH, self.fresh.read().where("is_held"))
+        self.names.append(FINAL_BATCH, self._held())
+
+    def alerts(self, with_held: bool = False) -> DataFrame:
+        """The stored alerts and, if asked for, those that ending the stream now would add."""
+        names = self.names.read()
+        if with_held and not self.names.has_ended():
+            names = names.unionByName(self._held())
+        return names.where(F.col("name_number") > 1)
 
-    def alerts(self) -> DataFrame:
-        return self.names.read().where(F.col("name_number") > 1)
+    def _held(self) -> DataFrame:
+        return self._numbered(FINAL_BATCH, self.fresh.read().where("is_held"))
 
     def _watch(self, lines: DataFrame, batch: int) -> None:
         arrivals = lines.select(*STORE_AND_NAME, F.col("loaded_at").alias("first_loaded_at"))
@@ -68,9 +80,9 @@ class NameWatch:
             .join(self.names.read(before=batch), STORE_AND_NAME, "left_anti")
             .withColumn("is_held", F.col("first_loaded_at") == clock),
         )
-        self._number(batch, self.fresh.read().where(~F.col("is_held")))
+        self.names.append(batch, self._numbered(batch, self.fresh.read().where(~F.col("is_held"))))
 
-    def _number(self, batch: int, fresh: DataFrame) -> None:
+    def _numbered(self, batch: int, fresh: DataFrame) -> DataFrame:
         latest = (
             self.names.read(before=batch)
             .groupBy("store_number")
@@ -82,4 +94,4 @@ class NameWatch:
         numbered = fresh.join(latest, "store_number", "left").withColumns(
             {"name_number": number, "previous_name": previous}
         )
-        self.names.append(batch, flag_excluded(numbered, self.rules))
+        return flag_excluded(numbered, self.rules).select(*NUMBERED_NAME)

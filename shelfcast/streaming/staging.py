@@ -9,9 +9,9 @@ from shelfcast.plans.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import exports
 from shelfcast.sources.folders import Folder, temporary
-from shelfcast.sources.schemas import SALE, ddl
+from shelfcast.sources.schemas import SALE
 from shelfcast.streaming.landing import catch_up, replay
-from shelfcast.streaming.state import BatchLog
+from shelfcast.streaming.state import BatchLog, for_each_batch
 
 
 def stream_stage_sales(
@@ -20,27 +20,25 @@ def stream_stage_sales(
     """Append the lines in scope to a table as they arrive, cleaned and under their roster names."""
     run = Run(spark, source, settings, target)
     home = run.warehouse.root / "stream_stage_sales"
-    table = home / "cleaned_sales"
-    table.create()
+    table = BatchLog(home / "cleaned_sales", SALE)
     replay(run.inputs.invoice_lines, SALE, home, lambda lines: stage_lines(lines, run, table))
-    return spark.read.schema(ddl(SALE)).parquet(table.path)
+    return table.read()
 
 
-def stage_lines(lines: DataFrame, run: Run, table: Folder) -> DataStreamWriter:
-    """The batch filters on a stream. The file sink's own log makes every batch count once."""
+def stage_lines(lines: DataFrame, run: Run, table: BatchLog) -> DataStreamWriter:
+    """The batch filters on a stream."""
     scope = {"category_name": run.categories()}
     chosen = filters.filter_members(lines.where(run.settings.days.covers("date")), scope)
     named = filters.canonical_names(run.cleaned(chosen), run.stores(), listed_only=True)
-    return named.writeStream.format("parquet").option("path", table.path)
+    return for_each_batch(named, table.folder, lambda rows, batch: table.append(batch, rows))
 
 
 def ingest_export_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the export rows out as files and load those, twice, since a reload must add nothing."""
+    """Write new export rows out as files and load those, twice, since a reload must add nothing."""
     run = Run(spark, source, target=target)
     home = run.warehouse.root / "exports"
     inbox = home / "inbox"
-    if not (inbox / "_SUCCESS").exists():
-        exports.write_exports(run.inputs.export_rows, inbox)
+    exports.deliver_exports(run.inputs.export_rows, inbox)
     load_exports(inbox, home)
     return load_exports(inbox, home)
 
@@ -59,7 +57,7 @@ def load_exports(inbox: Folder, home: Folder, line_break: str = "\n") -> DataFra
             quarantine.append(batch, records.where(~F.col("is_good")))
 
     parsed = exports.parse_exports(exports.stream_exports(inbox, line_break))
-    catch_up(parsed.writeStream.foreachBatch(load), home / "checkpoint")
+    catch_up(for_each_batch(parsed, sales.folder, load), home / "checkpoint")
     good = sales.read().withColumn("is_good", F.lit(True))
     bad = quarantine.read().withColumn("is_good", F.lit(False))
     return good.unionByName(bad, allowMissingColumns=True).select(*parsed.columns)

@@ -1,15 +1,42 @@
 """Tables for ``foreachBatch`` functions, which Spark may call twice with the same batch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import Schema, ddl
-from shelfcast.sources.tables import replace_table
+from shelfcast.sources.tables import overwrite
 
 # The number under which a job writes what it still held when its stream ended.
 FINAL_BATCH = 2**63 - 1
 
+# Where Spark names the running query, whose id lasts as long as its checkpoint.
+QUERY_ID = "sql.streaming.queryId"
+
+
+def for_each_batch(
+    rows: DataFrame, table: Folder, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """``foreachBatch`` for a query that owns ``table``; any other query is refused.
+
+    A query with a new checkpoint counts its batches from 0 again. They would pass for repeats, and
+    nothing tells which of their lines the table has already.
+    """
+
+    def guarded(batch_rows: DataFrame, batch: int) -> None:
+        query = table.spark.sparkContext.getLocalProperty(QUERY_ID)
+        if set(table.marks("query")) - {query}:
+            raise RuntimeError(f"{table.path} belongs to a query with another checkpoint")
+        table.mark("query", query)
+        handle(batch_rows, batch)
+        # A first batch may have replaced the folder, marks and all.
+        table.mark("query", query)
+
+    return rows.writeStream.foreachBatch(guarded)
+
 
 def _read(folder: Folder, schema: Schema) -> DataFrame:
     folder.create()
@@ -25,9 +52,9 @@ class BatchLog:
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them read back."""
-        if batch != FINAL_BATCH and self._folder_of(FINAL_BATCH).exists():
+        if batch != FINAL_BATCH and self.has_ended():
             raise RuntimeError(f"the stream that wrote {self.folder.path} was declared ended")
-        replace_table(rows.select(*self.schema), self._folder_of(batch).path)
+        overwrite(rows.select(*self.schema), self._folder_of(batch))
         return _read(self._folder_of(batch), self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -35,6 +62,9 @@ class BatchLog:
         rows = _read(self.folder, {**self.schema, "batch": "bigint"})
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+    def has_ended(self) -> bool:
+        return self._folder_of(FINAL_BATCH).exists()
+
     def _folder_of(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"
 
@@ -46,6 +76,7 @@ class Snapshot:
     """
 
     def __init__(self, folder: Folder, schema: Schema) -> None:
+        self.folder = folder
         self._copies = [folder / "a", folder / "b"]
         self._blank = folder / "blank"
         self.schema = schema
@@ -60,7 +91,7 @@ class Snapshot:
 
     def save(self, batch: int, rows: DataFrame, note: str | None = None) -> None:
         folder = self._copies[self._latest(batch) is self._copies[0]]
-        replace_table(rows.select(*self.schema), folder.path)
+        overwrite(rows.select(*self.schema), folder)
         if note:
             folder.mark("note", note)
         folder.mark("batch", str(batch))

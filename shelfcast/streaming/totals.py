@@ -4,6 +4,8 @@ Any week or day may still change, so no watermark could bound a state store. The
 the state instead: each batch is summed on its own and added to the folders that it touches.
 """
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,11 @@ from shelfcast.operators.panels import period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import temporary
-from shelfcast.sources.schemas import INVOICE_LINES, SERIES
+from shelfcast.sources.folders import Folder, temporary
+from shelfcast.sources.schemas import INVOICE_LINES, SERIES, ddl
 from shelfcast.sources.warehouse import DatedTable
 from shelfcast.streaming.landing import replay
-from shelfcast.streaming.state import BatchLog
+from shelfcast.streaming.state import for_each_batch
 
 # What makes two rows the same line: everything but the time of arrival.
 LINE_IDENTITY = {name: kind for name, kind in INVOICE_LINES.items() if name != "loaded_at"}
@@ -50,7 +52,7 @@ def stream_weekly_totals(
     """Keep a table of flagged weekly sales per series up to date from the stream of lines."""
     run = Run(spark, source, settings, target)
     home = run.warehouse.within("stream_weekly_totals")
-    table = home.dated("weekly_totals", WEEKLY.time).declared(WEEK_TOTAL)
+    table = home.updated("weekly_totals", WEEKLY.time).declared(WEEK_TOTAL)
     consume = partial(keep_weekly_totals, run=run, table=table)
     replay(run.inputs.invoice_lines, [*DAILY.grain, "sale_dollars"], home.root, consume)
     return table.read()
@@ -67,7 +69,7 @@ def keep_weekly_totals(lines: DataFrame, run: Run, table: DatedTable) -> DataStr
         )
         table.upsert(f"batch {batch}", weeks, partial(add_up, keys=WEEKLY.grain, latest=WEEK_FLAGS))
 
-    return lines.writeStream.foreachBatch(add)
+    return for_each_batch(lines, table.folder, add)
 
 
 def stream_drop_resent_lines(
@@ -76,27 +78,49 @@ def stream_drop_resent_lines(
     """Keep daily totals that count each line once, and count the resent copies beside them."""
     run = Run(spark, source, settings, target)
     home = run.warehouse.within("stream_drop_resent_lines")
-    table = home.dated("daily_totals", DAILY.time).declared(DAY_TOTAL)
-    seen = BatchLog(home.root / "distinct_lines", LINE_IDENTITY)
-    consume = partial(count_lines_once, seen=seen, table=table)
+    table = home.updated("daily_totals", DAILY.time).declared(DAY_TOTAL)
+    consume = partial(count_lines_once, seen=SeenLines(home.root / "distinct_lines"), table=table)
     replay(run.inputs.invoice_lines, LINE_IDENTITY, home.root, consume)
     return table.read()
 
 
-def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> DataStreamWriter:
+class SeenLines:
+    """Every distinct line so far with its ``fingerprint``, by month of sale and then by batch."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def fingerprints(self, days: Collection[date], before: int) -> DataFrame:
+        """Those of some days of sale from earlier batches. No other month is even listed."""
+        months = {f"month={day:%Y%m}" for day in days}.intersection(self.folder.names())
+        schema = ddl({"date": "date", "fingerprint": "binary", "batch": "bigint"})
+        reader = self.folder.spark.read.schema(schema)
+        if months:
+            reader = reader.option("basePath", self.folder.path)
+        stored = reader.parquet(*(f"{self.folder.path}/{month}" for month in months))
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        return stored.where(f"batch < {before} AND date IN ({listed})").select("fingerprint")
+
+    def append(self, batch: int, lines: DataFrame) -> None:
+        """Store a batch's lines, over those of an earlier attempt at it."""
+        month = F.year("date") * 100 + F.month("date")
+        placed = lines.withColumns({"month": month, "batch": F.lit(batch)})
+        writer = placed.hint("rebalance", "month").sortWithinPartitions("month", "batch", "date").write
+        writer = writer.partitionBy("month", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, "overwrite")
+
+
+def count_lines_once(lines: DataFrame, seen: SeenLines, table: DatedTable) -> DataStreamWriter:
     """Append each batch's new lines to ``seen``, and count them and the copies in ``table``."""
-    fingerprint = F.xxhash64(*LINE_IDENTITY).alias("fingerprint")
+    spark = table.folder.spark
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*LINE_IDENTITY)), 256))
 
     def add(rows: DataFrame, batch: int) -> None:
         counted = rows.groupBy(*LINE_IDENTITY).agg(F.count("*").alias("copies"))
-        with temporary(counted, table.folder.spark) as arrived:
-            earliest = arrived.agg(F.min("date")).first()[0]
-            stored = seen.read(before=batch).where(F.col("date") >= F.lit(earliest))
-            # The hash only narrows down the stored lines; all columns are then compared.
-            similar = stored.select("*", fingerprint).join(
-                arrived.select(fingerprint), "fingerprint", "left_semi"
-            )
-            new = seen.append(batch, arrived.drop("copies").subtract(similar.drop("fingerprint")))
+        with temporary(counted.withColumn("fingerprint", fingerprint), spark) as arrived:
+            sold_on = [day for (day,) in arrived.select("date").distinct().collect()]
+            stored = seen.fingerprints(sold_on, before=batch)
+            new = arrived.join(stored, "fingerprint", "left_anti").drop("copies")
 
             # Every arrived copy counts as resent, less one for each line that proved to be new.
             days = period_totals(
@@ -106,5 +130,7 @@ def count_lines_once(lines: DataFrame, seen: BatchLog, table: DatedTable) -> Dat
                 resent_rows=F.sum(F.coalesce("copies", F.lit(-1))),
             ).select(*DAY_TOTAL)
             table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
+            seen.append(batch, new)
 
-    return filter_filled(lines, *DAILY.grain).select(*LINE_IDENTITY).writeStream.foreachBatch(add)
+    dated = filter_filled(lines, *DAILY.grain).select(*LINE_IDENTITY)
+    return for_each_batch(dated, table.folder, add)

@@ -1,6 +1,7 @@
 """A small source, made up for the tests, with every oddity that the jobs must survive."""
 
 from datetime import date, datetime, time, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ SCHEMAS = {
     "region_holidays": schemas.REGION_HOLIDAYS,
 }
 
+EXPORT_NAMES = ["plain.csv", "", "007", "_a b/é=%20+*.csv"]
 # Export lines that are corrupted on purpose, among some that only look it.
 EXPORT_LINES = [
     "\ufeffdate,after a byte order mark",
@@ -210,9 +212,8 @@ def tables() -> dict[str, list[dict]]:
         "invoice_lines": lines,
         "line_corrections": _corrections(lines),
         "export_rows": [
-            {"file_name": name, "raw_text": text}
-            for name in ["plain.csv", "", "007", "_a b/é=%20+*.csv"]
-            for text in EXPORT_LINES
+            {"record_id": number, "file_name": name, "raw_text": text}
+            for number, (name, text) in enumerate(product(EXPORT_NAMES, EXPORT_LINES))
         ],
         "store_roster": [dict(zip(schemas.STORE_ROSTER, row)) for row in roster],
         "name_exclusions": [dict(zip(schemas.NAME_EXCLUSIONS, row)) for row in rules],

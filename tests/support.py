@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.series import SERIES_KEYS, Span, monday_of
@@ -38,6 +39,8 @@ PAYDAY = np.array([float(when.day in (1, 15)) for when in CALENDAR.days]).reshap
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -107,6 +110,12 @@ def data_files(folder: Path) -> set[Path]:
     return files
 
 
+def store_ranges(folder: Path) -> list[tuple[str, str]]:
+    """The first and the last store of each file under a folder, in order."""
+    stores = (pq.read_table(file)["store_number"].to_pylist() for file in data_files(folder))
+    return sorted((min(numbers), max(numbers)) for numbers in stores)
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with a view for every table in a folder."""
     with duckdb.connect() as database:

@@ -1,5 +1,6 @@
 """What the incremental jobs leave in their tables, and what repeating them does."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import corrections
@@ -7,15 +8,16 @@ from shelfcast.operators.panels import period_totals
 from shelfcast.plans import incremental
 from shelfcast.plans.run import Run
 from shelfcast.series import WEEKLY
+from shelfcast.sources import schemas
 from shelfcast.statements import statements
 from tests import awkward as made_up
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, bag, data_files, frame, run_sql, sales
 
 
 def test_corrections_applied_again_under_a_new_name_change_nothing(spark, awkward, tmp_path):
     once = incremental.apply_line_corrections(spark, awkward, tmp_path).toArrow()
     run = Run(spark, awkward, target=tmp_path)
-    table = run.warehouse.dated("sale_lines", "date")
+    table = run.warehouse.updated("sale_lines", "date")
     final = corrections.final_corrections(run.inputs.line_corrections)
     incremental.merge_corrections(table, "resent", final)
     assert_same_rows(table.read().toArrow(), once)
@@ -28,7 +30,7 @@ def test_restated_totals_equal_those_of_the_corrected_lines(spark, awkward, tmp_
         corrections.uncorrected(run.inputs.invoice_lines),
         corrections.final_corrections(run.inputs.line_corrections),
     )
-    restated = run.warehouse.dated("weekly_totals", WEEKLY.time).read()
+    restated = run.warehouse.updated("weekly_totals", WEEKLY.time).read()
     tables = [restated, period_totals(corrected, WEEKLY)]
     assert_same_rows(*(table.where(F.col(WEEKLY.value) != 0).toArrow() for table in tables))
 
@@ -41,3 +43,32 @@ def test_an_older_run_that_arrives_later_overwrites_nothing_newer(spark, awkward
     incremental.upsert_forecast_runs(spark, first, tmp_path / "target")
     current = incremental.upsert_forecast_runs(spark, awkward, tmp_path / "target")
     assert_same_rows(current.toArrow(), run_sql(awkward, statements()["upsert_forecast_runs"]))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_the_latest_change_wins_in_whatever_batch_it_comes(spark, awkward, tmp_path, order):
+    columns = "line_id changed_at change_id is_deleted date sale_dollars"
+    batches = [
+        [(1, "2024-01-10", 9, False, "2023-01-05", 100), (2, "2024-01-01", 1, False, None, 5)],
+        [(1, "2024-01-20", 2, False, "2023-06-05", 200), (3, "2024-01-01", 3, True, None, None)],
+        [(1, "2024-01-20", 4, False, "2022-06-05", 300), (2, "2024-02-01", 5, True, None, None)],
+    ]
+    batches[2].append((3, "2024-03-01", 6, False, "2023-01-05", 7))
+    lines = [(number, "2023-01-05", 1) for number in (1, 1, 2, 3, 4, 4)]
+    stored = frame(spark, schemas.INVOICE_LINES, "line_id date sale_dollars", *lines)
+    table = Run(spark, awkward, target=tmp_path).warehouse.updated("lines", "date")
+    table.replace(corrections.uncorrected(stored))
+    for number in order:
+        changes = frame(spark, schemas.LINE_CORRECTIONS, columns, *batches[number])
+        incremental.merge_corrections(table, f"batch {number}", changes)
+    assert bag(table.read(), "line_id sale_dollars") == [(1, 300), (3, 7), (4, 1), (4, 1)]
+
+
+def test_one_late_line_rewrites_one_month_once(spark, awkward, tmp_path):
+    run = Run(spark, awkward, target=tmp_path)
+    table = run.warehouse.updated("days", "date")
+    incremental.merge_lines(table, "all", run.inputs.invoice_lines)
+    names = {file.name for file in data_files(tmp_path)}
+    incremental.merge_lines(table, "late", sales(spark, ("2021-03-09", "1", "tea", 5)))
+    written = [file for file in data_files(tmp_path) if file.name not in names]
+    assert [file.parent for file in written] == [tmp_path / "days" / "period=202103"]

@@ -9,7 +9,7 @@ import pytest
 from shelfcast.jobs import JOBS
 from shelfcast.plans import model_upkeep
 from shelfcast.plans.run import Run
-from shelfcast.settings import DEFAULTS
+from shelfcast.settings import DEFAULTS, Settings
 from tests import awkward as made_up
 from tests.support import KEYS, assert_same_rows, bag, run_sql
 
@@ -83,6 +83,20 @@ def test_a_challenger_serves_only_if_the_drift_lasts(spark, tmp_path):
     assert bag(model_upkeep.retrain_on_drift(spark, source, target), columns) == reviews
 
 
+def test_reviews_go_on_past_a_year_and_take_in_new_series(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(model_upkeep, "REVIEW_WEEKS", 20)
+    weeks = list(DEFAULTS.complete_weeks)
+    lines = [made_up.line(week, "old", "tea", 100) for week in weeks]
+    lines += [made_up.line(week, "new", "tea", 50) for week in weeks[-30:]]
+    source = made_up.write_source(tmp_path, invoice_lines=lines)
+    reviews = model_upkeep.retrain_on_drift(spark, source, settings=Settings(cutoff=weeks[-61]))
+    assert bag(reviews, "review_week store_number decision") == [
+        (str(weeks[-21]), "old", "renewed"),
+        (str(weeks[-1]), "new", "enrolled"),
+        (str(weeks[-1]), "old", "renewed"),
+    ]
+
+
 @pytest.mark.parametrize("source", ["awkward"], indirect=True)
 @pytest.mark.parametrize(
     "name",

@@ -1,6 +1,7 @@
 """The chain of stored tables: refreshing, resuming and running from end to end."""
 
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +12,16 @@ from shelfcast.plans import features, production
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.statements import statements
 from tests import awkward as made_up
-from tests.support import KEYS, assert_same_rows, bag, data_files, day, run_sql, to_pandas
+from tests.support import (
+    KEYS,
+    assert_same_rows,
+    bag,
+    data_files,
+    day,
+    run_sql,
+    store_ranges,
+    to_pandas,
+)
 
 STATEMENT_OF = {
     "staged_sales": "stage_sales",
@@ -27,6 +37,8 @@ def stored(spark, folder):
 def assert_stages_are_right(spark, source, target) -> None:
     for table, job in STATEMENT_OF.items():
         assert_same_rows(stored(spark, target / table), run_sql(source, statements()[job]))
+        ranges = store_ranges(target / table / "period=2022")
+        assert all(one[1] <= other[0] for one, other in pairwise(ranges))
 
 
 @pytest.mark.job("refresh_features")
@@ -92,6 +104,31 @@ def test_stored_models_are_scored_without_their_history(spark, awkward, tmp_path
     assert_same_rows(again.toArrow(), trained, ordered=True)
 
 
+def test_the_chain_runs_from_stored_tables_without_the_lines(spark, awkward, tmp_path):
+    target = tmp_path / "target"
+    expected = production.holdout_accuracy(spark, awkward).toArrow()
+    features.weekly_features(spark, awkward, target)
+    lists = made_up.write_source(tmp_path / "lists", invoice_lines=None)
+    production.train_models(spark, lists, target, from_weekly=True)
+    scores = production.holdout_accuracy(spark, lists, target, retrain=False, from_weekly=True)
+    assert_same_rows(scores.toArrow(), expected)
+
+    order = [*KEYS, "forecast_date"]
+    usual = to_pandas(production.publish_forecast(spark, lists, target, from_weekly=True), *order)
+    model_files = data_files(target / "publishing_models")
+    flags = spark.read.parquet(str(target / "future_regressors"))
+    flags.replace(0, 1, "has_payday").write.parquet(plan := str(tmp_path / "always_payday"))
+    planned = production.publish_forecast(spark, lists, target, retrain=False, regressors=plan)
+    assert data_files(target / "publishing_models") == model_files
+
+    models = spark.read.parquet(str(target / "publishing_models"))
+    lifts = flags.join(models, KEYS).selectExpr(
+        *KEYS, "week_start AS forecast_date", "(1 - has_payday) * beta.has_payday AS lift"
+    )
+    change = to_pandas(planned, *order)["predicted_sales"] - usual["predicted_sales"]
+    assert_allclose(change, usual.merge(to_pandas(lifts))["lift"], atol=0.011)
+
+
 def test_other_years_horizons_and_levels_are_settings(spark, awkward):
     settings = Settings(2018, 2023, cutoff=day("2023-06-26"), horizon=20, level=0.8, paydays=(31,))
     rows = to_pandas(production.publish_forecast(spark, awkward, settings=settings), *KEYS)

@@ -1,5 +1,6 @@
 """Streams under other batch boundaries, repeated batches, disorder and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
 
@@ -8,6 +9,7 @@ from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.jobs import JOBS
 from shelfcast.plans.run import Run
 from shelfcast.sources import schemas
 from shelfcast.sources.folders import Folder
@@ -17,8 +19,9 @@ from shelfcast.streaming import forecasts, staging, totals
 from shelfcast.streaming.closing import WeeklyBooks
 from shelfcast.streaming.landing import catch_up, stream_lines
 from shelfcast.streaming.name_watch import NameWatch
-from shelfcast.streaming.state import BatchLog, Snapshot
-from tests.support import assert_same_rows, bag, frame, run_sql
+from shelfcast.streaming.state import Snapshot
+from tests import awkward as made_up
+from tests.support import assert_same_rows, bag, day, frame, run_sql, sales
 
 
 @pytest.fixture
@@ -68,13 +71,18 @@ def test_late_lines_add_to_their_own_week(spark, awkward, home, deliver):
 
 
 def test_copies_are_recognised_across_batches_but_a_shared_id_is_no_copy(home, deliver):
-    table, seen = home.dated("days", "date"), BatchLog(home.root / "seen", totals.LINE_IDENTITY)
+    table, seen = home.dated("days", "date"), totals.SeenLines(home.root / "seen")
     consume = partial(totals.count_lines_once, seen=seen, table=table)
     columns, line = "line_id date sale_dollars city loaded_at", (7, "2020-01-06", 5)
     deliver(consume, columns, *2 * [(*line, None, "2020-01-07")])
     deliver(consume, columns, (*line, None, "2024-01-01"), (*line, "", "2024-01-01"))
     assert bag(table.read(), "line_count resent_rows daily_sales") == [(2, 2, 10.0)]
 
+    deliver(consume, "date", ("2020-01-07",), ("2023-05-01",))
+    of_one_day = seen.fingerprints([day("2020-01-06")], before=9)
+    assert of_one_day.count() == 2
+    assert all("month=202001" in file for file in of_one_day.inputFiles())
+
 
 def test_a_closed_week_is_written_once_and_never_changes(home, deliver):
     books, columns = WeeklyBooks(home.root), "date loaded_at sale_dollars"
@@ -145,6 +153,47 @@ def test_a_replay_that_stops_after_a_delivery_resumes_from_there(
     assert_same_rows(resumed, run_sql(awkward, statements()["stream_stage_sales"]))
 
 
+STREAMS = [name for name in JOBS if name.startswith(("stream_", "ingest_"))]
+
+
+@pytest.fixture(scope="module")
+def second_runs(spark, awkward, tmp_path_factory):
+    """Each stream's result on the whole source, after a run on the rows that arrived first."""
+    folder, tables = tmp_path_factory.mktemp("second_runs"), made_up.tables()
+    lines = sorted(tables["invoice_lines"], key=lambda line: str(line["loaded_at"]))
+    early = {"invoice_lines": lines[: len(lines) // 2], "export_rows": tables["export_rows"][:40]}
+    earlier = made_up.write_source(folder / "earlier", **early)
+
+    def run_twice(name: str):
+        JOBS[name](spark, earlier, folder / name)
+        return JOBS[name](spark, awkward, folder / name).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run_twice, name) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_second_run_takes_in_what_the_source_has_gained(awkward, second_runs, name):
+    assert_same_rows(second_runs[name].result(), run_sql(awkward, statements()[name]))
+
+
+def test_a_second_run_finds_copies_and_lines_with_an_old_time_of_arrival(spark, tmp_path):
+    lines = [made_up.line(day(when), "1", "tea", 5) for when in ("2024-03-04", "2020-03-02")]
+    for grown in (lines[:1], lines + lines[:1], lines + lines[:1]):
+        source = made_up.write_source(tmp_path / "source", invoice_lines=grown)
+        assert staging.stream_stage_sales(spark, source, tmp_path / "target").count() == len(grown)
+
+
+def test_a_query_with_a_new_checkpoint_is_refused(spark, awkward, home):
+    sales(spark, ("2024-01-01", "1", "tea", 5)).write.parquet((home.root / "landing/0").path)
+    lines, table = stream_lines(home.root / "landing"), home.updated("weeks", "week_start")
+    writer = totals.keep_weekly_totals(lines, Run(spark, awkward), table)
+    catch_up(writer, home.root / "first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(writer, home.root / "second")
+    assert bag(table.read(), "line_count") == [(1,)]
+
+
 def test_plain_export_files_load_once_each(home, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

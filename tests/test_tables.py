@@ -1,10 +1,13 @@
 """Stored tables: replacing, merging exactly once, and recovering from a stop."""
 
 from functools import partial
+from itertools import count, pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.models.forecasting import MODEL, load_model, save_model
 from shelfcast.operators.corrections import add_up
 from shelfcast.series import DAILY, DAY, Span, years
 from shelfcast.sources import schemas
@@ -12,7 +15,7 @@ from shelfcast.sources.folders import Folder, checkpoint_root, materialized
 from shelfcast.sources.inputs import Inputs, read_sales
 from shelfcast.sources.tables import replace_table
 from shelfcast.sources.warehouse import DatedTable
-from tests.support import bag, data_files, day, frame, sales
+from tests.support import bag, data_files, day, frame, sales, store_ranges
 
 COLUMNS = "date store_number n"
 ADD = partial(add_up, keys=DAILY.grain)
@@ -63,28 +66,75 @@ def test_a_change_counts_once_and_rewrites_only_its_folders(rows, open_table, tm
     assert data_files(tmp_path / "period=2020") == untouched
 
 
-@pytest.mark.parametrize("stopped_before", ["change", "applied"])
-def test_a_stopped_change_is_neither_lost_nor_doubled(
-    rows, open_table, monkeypatch, stopped_before
-):
-    open_table().replace(rows(("2020-01-01", "a", 1), ("2020-01-01", "b", 7)))
-    mark = Folder.mark
+def stop_at(patch: pytest.MonkeyPatch, step: int) -> None:
+    """Let so many marks and moves happen, and stop the job at the next."""
+    steps = count()
 
-    def stop(folder: Folder, kind: str, value: str) -> None:
-        if kind == stopped_before:
-            raise InterruptedError
-        mark(folder, kind, value)
+    def counted(action):
+        def act(*arguments) -> None:
+            if next(steps) == step:
+                raise InterruptedError
+            action(*arguments)
 
+        return act
+
+    patch.setattr(Folder, "mark", counted(Folder.mark))
+    patch.setattr(Folder, "move_to", counted(Folder.move_to))
+
+
+@pytest.mark.parametrize("step", range(6))
+def test_a_stopped_change_is_neither_lost_nor_doubled(rows, open_table, monkeypatch, step):
+    open_table().replace(rows(("2020-01-01", "a", 1), ("2020-01-01", "b", 7), ("2021-01-01", "c", 2)))
+    change = rows(("2020-01-01", "a", 10), ("2021-01-01", "c", 20))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "mark", stop)
-        open_table().upsert("stopped", rows(("2020-01-01", "a", 10)), ADD)
-    if stopped_before == "applied":
-        # The worst moment of a swap: the old files are gone and the new ones are not in place.
-        replace_table(rows(), (open_table().folder / "period=2020").path)
+        stop_at(patch, step)
+        open_table().upsert("stopped", change, ADD)
 
     open_table().upsert("next", rows(("2020-01-01", "a", 100)), ADD)
-    open_table().upsert("stopped", rows(("2020-01-01", "a", 10)), ADD)
-    assert bag(open_table().read(), "store_number n") == [("a", 111), ("b", 7)]
+    open_table().upsert("stopped", change, ADD)
+    assert bag(open_table().read(), "store_number n") == [("a", 111), ("b", 7), ("c", 22)]
+
+
+@pytest.mark.parametrize("step", range(5))
+def test_a_stopped_replace_leaves_the_old_table_or_the_new(rows, open_table, monkeypatch, step):
+    open_table().replace(rows(("2020-01-01", "old", 1)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, step)
+        open_table().replace(rows(("2021-01-01", "new", 1)))
+    assert open_table().exists()
+    assert bag(open_table().read(), "store_number") == [("old" if step < 3 else "new",)]
+
+
+def test_a_write_that_fails_in_its_last_stage_spares_the_earlier_table(spark, tmp_path):
+    columns = {name: F.lit(None).cast(kind) for name, kind in (schemas.SERIES | MODEL).items()}
+    sound = spark.range(9).withColumns(columns | {"date": F.lit(day("2020-01-01"))})
+    failing = sound.withColumn("id", F.expr("if(id < 8, id, raise_error('too late'))"))
+    plain, models = str(tmp_path / "plain"), str(tmp_path / "models")
+    dated = DatedTable(Folder(spark, tmp_path / "dated"), "date")
+    for write, read in [
+        (partial(replace_table, target=plain), partial(spark.read.parquet, plain)),
+        (partial(replace_table, target="catalog:spared"), partial(spark.table, "spared")),
+        (partial(dated.replace, ranged=True), dated.read),
+        (partial(save_model, target=models), partial(load_model, spark, models)),
+    ]:
+        write(sound)
+        with pytest.raises(Exception, match="too late"):
+            write(failing)
+        assert read().count() == 9
+
+
+def test_files_cover_separate_stores_and_a_busy_store_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = session.range(20_000).selectExpr(
+        "date_add(DATE '2020-01-01', int(id % 701)) AS date",
+        "if(id % 2 = 0, '50', string(id % 99)) AS store_number",
+        "'tea' AS category_name",
+    )
+    DatedTable(Folder(session, tmp_path), "date").replace(lines)
+    ranges = store_ranges(tmp_path / "period=2020")
+    assert len(ranges) > 3 and all(one[1] <= other[0] for one, other in pairwise(ranges))
+    assert sum(first <= "50" <= last for first, last in ranges) > 1
 
 
 @pytest.mark.parametrize("grain", ["year", "month", "day"])
