@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import periods_between, week_of
 from shelfcast.functions.money import cents, total
 from shelfcast.operators.panels import period_totals
-from shelfcast.series import DAILY, WEEK, WEEKLY, SeriesSpec, Span, monday_of
+from shelfcast.series import (
+    DAILY,
+    WEEK,
+    WEEKLY,
+    WEEKS_PER_QUARTER,
+    WEEKS_PER_YEAR,
+    SeriesSpec,
+    Span,
+    monday_of,
+)
 
 # The Syntetos-Boylan limits for the mean interval between demands and their squared variation.
 FREQUENT_BELOW, STEADY_BELOW = 1.32, 0.49
@@ -113,6 +122,15 @@ def demand_pattern_classes(totals: DataFrame, spec: SeriesSpec) -> DataFrame:
     return measured.withColumn("demand_class", demand_class)
 
 
+def with_busy_season(totals: DataFrame, spec: SeriesSpec, weeks: Span) -> DataFrame:
+    """The series that sold frequently through some quarter of the last year of ``weeks``."""
+    age = periods_between(spec.time, F.lit(weeks.last))
+    sold = totals.where((F.col(spec.value) > 0) & age.between(0, WEEKS_PER_YEAR - 1))
+    quarters = sold.groupBy(*spec.keys, F.floor(age / WEEKS_PER_QUARTER)).count()
+    busy = quarters.where(F.col("count") * FREQUENT_BELOW > WEEKS_PER_QUARTER)
+    return busy.select(*spec.keys).distinct()
+
+
 def bulk_order_stores(sales: DataFrame, min_weeks: int = 26, min_share: float = 0.5) -> DataFrame:
     """Find stores whose largest orders, one for every ten weeks of trading, hold most dollars."""
     spec = SeriesSpec(("store_number",), WEEKLY.time, "order", WEEK)

@@ -11,7 +11,7 @@ from shelfcast.models.daily import forecast_days
 from shelfcast.models.forecasting import forecast
 from shelfcast.models.pooled import PooledModel
 from shelfcast.operators.calendars import day_calendar
-from shelfcast.operators.demand import demand_pattern_classes
+from shelfcast.operators.demand import demand_pattern_classes, with_busy_season
 from shelfcast.operators.evaluation import with_actuals
 from shelfcast.operators.forecasts import FORECAST_KEY, with_forecast_date
 from shelfcast.operators.panels import fill_gaps, known_by, period_totals, series_grid
@@ -50,13 +50,15 @@ def forecast_by_demand_class(
 ) -> DataFrame:
     """Forecast the holdout by ARIMA where a series sells most weeks, elsewhere by a fading rate.
 
-    The class is settled before any fit, so the sparse series cost no model search.
+    The class is settled before any fit, so the sparse series cost no model search. One that is
+    sparse only outside its season goes to ARIMA too, since a flat rate would miss the season.
     """
     run = Run(spark, source, settings)
     weeks, keys = settings.training, list(WEEKLY.keys)
     totals = materialized(run.totals(weeks))
     classes = materialized(demand_pattern_classes(totals, WEEKLY).select(*keys, "demand_class"))
-    frequent = classes.where(F.col("demand_class").isin("smooth", "erratic"))
+    frequent = classes.where(F.col("demand_class").isin("smooth", "erratic")).select(keys)
+    frequent = frequent.union(with_busy_season(totals, WEEKLY, weeks))
 
     panel = run.flagged(fill_gaps(totals.join(frequent, keys, "left_semi"), WEEKLY, weeks), weeks)
     models = run.auto_model.fit(panel, settings.horizon)

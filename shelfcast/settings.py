@@ -3,9 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from shelfcast.series import Span, monday_of, years
-
-WEEKS_PER_QUARTER = 13
+from shelfcast.series import WEEKS_PER_QUARTER, Span, monday_of, years
 
 
 @dataclass(frozen=True)

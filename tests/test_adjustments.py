@@ -69,7 +69,8 @@ def test_each_series_is_forecast_by_the_method_of_its_class(source, result):
     assert (weeks.matrix(rows, "actual_sales") == weeks.holdout).all()
     for name in ["demand_pattern_classes", "intermittent_forecast"]:
         rows = rows.merge(to_pandas(run_sql(source, statements()[name])))
-    frequent = rows["mean_interval"] < 1.32
+    busiest_quarter = (weeks.training[:, -52:] > 0).reshape(-1, 4, 13).sum(axis=2).max(axis=1)
+    frequent = (rows["mean_interval"] < 1.32) | (busiest_quarter >= 10).repeat(12)
     assert len(rows) == result.num_rows and (frequent == (rows["method_name"] == "arima")).all()
     chance = np.zeros(len(weeks.training))
     for sold in weeks.training.T > 0:
