@@ -59,37 +59,50 @@ def with_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     return spread.repartition(tasks, *spread.columns).withColumn(name, F.explode(within))
 
 
-def with_offsets(rows: DataFrame) -> DataFrame:
+def sample_by_lot(rows: DataFrame, most_rows: int) -> DataFrame:
+    """At most so many rows, one for each value of the hash ``lot``, the same on every run.
+
+    The rows are thinned to about that number first, so that few reach the task that counts them.
+    """
+    share = most_rows / max(rows.count(), 1)
+    drawn = rows.where(uniform("lot") < share).dropDuplicates(["lot"])
+    return drawn.orderBy("lot").limit(most_rows)
+
+
+def with_offsets(rows: DataFrame, *then_by: Column) -> DataFrame:
     """Lay the rows of each ``group`` end to end and add ``offset``, the ``size`` before each.
 
-    The order follows ``rank``, a 64-bit hash that only interchangeable rows share. No group meets
-    in one task: it is cut into as many cells as the square root of the row count, and only the
-    cells' totals are added up together. The rows are read more than once, so they must not vary.
+    The order follows the 64-bit hash ``rank`` and then ``then_by``, but the rows of a
+    :func:`crowded` rank come in no fixed order. No group meets in one task: it is cut into as many
+    cells as the square root of the row count, and only the cells' totals are added up together.
+    The rows are read more than once, so they must not vary.
     """
     n_cells = isqrt(rows.count()) + 1
     part = F.floor(uniform("rank") * n_cells).alias("part")
     cells = _salted(rows, n_cells).withColumn("cell", F.struct("group", part, "salt"))
     totals = cells.groupBy("cell").agg(F.sum("size").alias("size"))
     starts = totals.select("cell", _size_before("cell.group", "cell").alias("start"))
-    offset = F.col("start") + _size_before("cell", "rank")
+    offset = F.col("start") + _size_before("cell", "rank", *then_by)
     return cells.join(materialized(starts), "cell").select(*rows.columns, offset.alias("offset"))
 
 
-def _size_before(within: str, order: str) -> Column:
-    so_far = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def crowded(rows: DataFrame) -> list[int]:
+    """The values of ``rank`` with over twice the square root of all rows; there are fewer still."""
+    most = 2 * (isqrt(rows.count()) + 1)
+    return [rank for rank, _ in rows.groupBy("rank").count().where(F.col("count") > most).collect()]
+
+
+def _size_before(within: str, *order: Column | str) -> Column:
+    so_far = Window.partitionBy(within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
 
 
 def _salted(rows: DataFrame, n_cells: int) -> DataFrame:
-    """Add ``salt``, which scatters the rows of any rank that would overfill a cell.
-
-    Fewer than ``n_cells`` ranks can do so. Their rows differ only by position, so they are stored.
-    """
-    crowds = rows.groupBy("rank").count().where(F.col("count") > 2 * n_cells).collect()
-    plain = rows.withColumn("salt", F.lit(0).cast("long"))
+    """Add ``salt``, which scatters crowded ranks. It depends on position, so they are stored."""
+    plain, crowds = rows.withColumn("salt", F.lit(0).cast("long")), crowded(rows)
     if not crowds:
         return plain
-    crowded = F.col("rank").isin([crowd["rank"] for crowd in crowds])
+    in_crowd = F.col("rank").isin(crowds)
     salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_cells)) + 1
-    scattered = materialized(rows.where(crowded).withColumn("salt", salt))
-    return plain.where(~crowded).unionByName(scattered)
+    scattered = materialized(rows.where(in_crowd).withColumn("salt", salt))
+    return plain.where(~in_crowd).unionByName(scattered)

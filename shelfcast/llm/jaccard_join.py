@@ -3,7 +3,7 @@
 A text's set holds its distinct shingles, with A to Z in lower case. A text shorter than a shingle
 is one shingle, and a text without words has an empty set and links with nothing. Equal texts are
 joined as one. Candidates share a signature (see :mod:`shelfcast.llm.prefixes`), pass bounds that
-lose no link, and are verified on their whole texts.
+lose no link, and are verified on all the shingles of their texts, each as a 58-bit hash.
 """
 
 from collections.abc import Iterator

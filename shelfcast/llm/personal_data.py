@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import slices, structs, text_udf
-from shelfcast.llm.frames import Scratch
+from shelfcast.llm.frames import Scratch, sample_by_lot
 from shelfcast.llm.patterns import ASSIGNMENT, FORM_MARK, Span, pattern_spans, rule_spans
 from shelfcast.llm.skip_chain import EDGES, LABELS, PUNCTUATION, Graph, prior_weights
 
@@ -55,20 +55,17 @@ def fit_tagger(
     likelihood by AdaGrad in their own tasks and are averaged after each round. A kind that the
     sample never shows keeps its prior weights, as all do if the table is empty.
     """
-    lot = F.xxhash64("text").alias("lot")
-    lots = docs.select(lot).distinct().orderBy("lot").limit(sample_rows)
-    n_rows, last = lots.agg(F.count("*"), F.max("lot")).first()
-    weights = prior_weights()
-    if not n_rows:
-        return weights
-
-    given = [] if spans is None else [spans.alias("spans")]
-    sample = docs.select(lot, "text", *given).where(F.col("lot") <= last).dropDuplicates(["lot"])
-    if spans is None:
-        sample = sample.withColumn("spans", text_udf(_annotate, SPANS)("text"))
+    weights, given = prior_weights(), [] if spans is None else [spans.alias("spans")]
     with Scratch() as scratch:
-        shard = F.pmod("lot", F.lit(ceil(n_rows / SHARD_ROWS)))
-        sample = scratch.table(sample.withColumn("shard", shard))
+        texts = docs.select(F.xxhash64("text").alias("lot"), "text", *given)
+        sample = scratch.table(sample_by_lot(texts, sample_rows))
+        n_shards = ceil(sample.count() / SHARD_ROWS)
+        if not n_shards:
+            return weights
+        sample = sample.withColumn("shard", F.pmod("lot", F.lit(n_shards)))
+        if spans is None:
+            annotations = text_udf(_annotate, SPANS)("text")
+            sample = scratch.table(sample.repartition(n_shards).withColumn("spans", annotations))
         shown = sample.select(F.explode("spans.kind").alias("kind")).distinct()
         kinds = {row.kind for row in shown.where(F.col("kind").isin(*LABELS)).collect()}
         for _ in range(rounds):

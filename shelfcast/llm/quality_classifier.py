@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Phrases, Words, bounds_of, changes, slices, text_udf
-from shelfcast.llm.frames import Scratch, broadcast_if_few
+from shelfcast.llm.frames import Scratch, broadcast_if_few, sample_by_lot
 
 SHARD_ROWS = 4096
 
@@ -64,8 +64,8 @@ def fit_classifier(
     marks = valid.groupBy("doc_id").agg(F.avg(label).alias("label"))
     marks = marks.join(docs.select("doc_id").distinct(), "doc_id")
     with Scratch() as scratch:
-        marks = marks.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot")
-        sample = scratch.table(marks.limit(training.sample_rows))
+        marks = scratch.table(marks.withColumn("lot", F.xxhash64("doc_id")))
+        sample = scratch.table(sample_by_lot(marks, training.sample_rows))
         n_shards = max(ceil(sample.count() / SHARD_ROWS), 1)
         examples = docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id")
         examples = examples.groupBy("lot", "label").agg(F.max("text").alias("text"))

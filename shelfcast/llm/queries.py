@@ -16,7 +16,6 @@ from shelfcast.llm.quality_rules import judge_documents
 from shelfcast.llm.repeated_units import remove_repeats
 from shelfcast.llm.sharding import assign_shards, rendezvous_shard
 from shelfcast.llm.url_filter import judge_urls
-from shelfcast.sources.folders import materialized
 from shelfcast.sources.inputs import Inputs, open_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -83,7 +82,7 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = rendezvous_shard(F.col("doc_id"), (*SHARD_WEIGHTS, 1))
-    return assign_shards(materialized(sized), SHARD_WEIGHTS).withColumn("grown_shard", grown)
+    return assign_shards(sized, SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import uniform
-from shelfcast.llm.frames import with_offsets
+from shelfcast.llm.frames import crowded, with_offsets
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -28,16 +28,23 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """Add ``shard``, chosen by the key, and ``slot``, the row's place in it, gapless from 0.
 
-    Slots follow a hash of the whole row, which shuffles each shard reproducibly. Rows that share a
-    key, or whose key is null, share a shard; repeated rows get a slot each. No other column
-    affects the shard, an empty table stays empty, and earlier ``shard`` and ``slot`` columns are
-    replaced.
+    Slots follow a hash of the key and then of the whole row, which shuffles each shard
+    reproducibly. They are planned from the key column alone, and the rows move once.
+
+    Rows that share a key, or whose key is null, share a shard; repeated rows get a slot each. No
+    other column affects the shard, an empty table stays empty, and earlier ``shard`` and ``slot``
+    columns are replaced.
     """
     placed = rows.select(
         rendezvous_shard(F.col(key), weights).alias("group"),
+        F.xxhash64(F.col(key).cast("string")).alias("rank"),
+        F.lit(1).alias("size"),
         F.struct("*").dropFields("shard", "slot").alias("row"),
     )
-    rank = F.xxhash64(F.col("row").cast("string"))
-    return with_offsets(placed.withColumns({"rank": rank, "size": F.lit(1)})).select(
+    content = F.xxhash64(F.col("row").cast("string"))
+    if hot_keys := crowded(placed):
+        spread = F.when(F.col("rank").isin(hot_keys), content).otherwise(F.col("rank"))
+        placed = placed.withColumn("rank", spread)
+    return with_offsets(placed, content).select(
         "row.*", F.col("group").alias("shard"), F.col("offset").alias("slot")
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "key row rank size group offset count digest node score kept shard slot held_out spans lot label "
-    "cell item start end removed taken rule verdict a.b"
+    "key row rank size group offset count digest node score kept shard slot held_out spans lot "
+    "label cell item start end removed taken rule verdict a.b"
 ).split()
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

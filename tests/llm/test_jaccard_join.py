@@ -32,9 +32,8 @@ def all_links(texts: list[str], similarity: Similarity) -> set[tuple[int, int]]:
         return {tuple(words[start : start + similarity.width]) for start in starts}
 
     pairs = combinations(enumerate(shingles(lowered(text)) for text in texts), 2)
-    return {
-        (i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= similarity.percent * len(a | b)
-    }
+    least = similarity.percent
+    return {(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= least * len(a | b)}
 
 
 @pytest.mark.parametrize("percent", [50, 67, 80, 90, 100])
@@ -43,7 +42,7 @@ def test_every_link_shares_a_signature_within_reach_whatever_the_classes(percent
     texts, similarity = drifting_texts(percent, 200), Similarity(3, percent)
     grades = np.resize(np.array(levels, np.uint8).repeat(999), prefixes.GRADE_SLOTS)
     profiles = prefixes.profiles(pa.array(texts), similarity, grades).to_pylist()
-    left = [{p["signature"]: one["size"] - p["missed"] for p in one["postings"]} for one in profiles]
+    left = [{p["signature"]: t["size"] - p["missed"] for p in t["postings"]} for t in profiles]
     for i, j in all_links(texts, similarity):
         possible = max(min(left[i][key], left[j][key]) for key in left[i].keys() & left[j].keys())
         assert possible * (100 + percent) >= percent * (profiles[i]["size"] + profiles[j]["size"])
@@ -71,7 +70,7 @@ def test_pairs_and_groups_are_those_of_comparing_all_texts(spark, monkeypatch, s
     while any(smallest[i] != smallest[j] for i, j in links):
         for i, j in links:
             smallest[i] = smallest[j] = min(smallest[i], smallest[j])
-    assert bag(jaccard_groups(docs, similarity), "doc_id component_id") == list(enumerate(smallest))
+    assert bag(jaccard_groups(docs, similarity), "doc_id component_id") == [*enumerate(smallest)]
 
 
 def test_the_threshold_itself_links(spark):

@@ -11,7 +11,8 @@ from tests.support import bag
 
 
 def shards(spark, *weightings) -> list[tuple]:
-    return spark.range(20_000).select([rendezvous_shard(F.col("id"), w) for w in weightings]).collect()
+    winners = [rendezvous_shard(F.col("id"), weights) for weights in weightings]
+    return spark.range(20_000).select(winners).collect()
 
 
 def assert_gapless(placed) -> None:
@@ -47,6 +48,13 @@ def test_odd_rows_each_get_a_slot_whatever_their_partitioning(odd, nothing):
     assert assign_shards(nothing, [1]).isEmpty()
 
 
+def test_a_hot_key_with_many_equal_rows_is_placed_reproducibly(spark):
+    rows = spark.range(3000).selectExpr("least(id, 1000) AS doc_id", "least(id, 2000) AS payload")
+    placed = assign_shards(rows, [1, 1])
+    assert_gapless(placed)
+    assert bag(assign_shards(rows.repartition(3), [1, 1])) == bag(placed)
+
+
 def test_the_job_sizes_and_places_every_document(spark, shared):
     placed = queries.document_shards(spark, shared)
     texts = bag(queries.table(spark, shared, "documents"), "doc_id text")
