@@ -94,7 +94,8 @@ class CalendarTerms:
         values[: len(known), :, : len(fixed)] = np.stack([term for _, term in fixed], axis=-1)
         values[len(known) :, :, len(fixed) - 1] = 1
         calendar = values[..., len(fixed) :]
-        np.multiply(np.stack(shared, axis=-1).take(own, axis=1), np.stack(scales, axis=-1), calendar)
+        calendar[:] = np.stack(shared, axis=-1).take(own, axis=1)
+        calendar *= np.stack(scales, axis=-1)
         calendar[..., 0] += 1
         calendar[~np.pad(trading, [(0, ahead), (0, 0)], mode="edge")] = 0
         return Design(

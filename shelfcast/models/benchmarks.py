@@ -129,6 +129,7 @@ def fading_rate(totals: DataFrame, spec: SeriesSpec, span: Span, beta: float = 0
     age = periods_between(spec.time, F.lit(span.last), spec.step)
     weight = F.when(F.col(spec.value) > 0, beta * (1 - beta) ** age).otherwise(0.0)
     series = totals.where(span.covers(spec.time)).groupBy(*spec.keys)
-    sized = series.agg(F.sum(weight).alias("chance")).join(croston(totals, spec, span), [*spec.keys])
+    chances = series.agg(F.sum(weight).alias("chance"))
+    sized = chances.join(croston(totals, spec, span), list(spec.keys))
     rate = F.col("chance") * F.zeroifnull("smoothed_size")
     return sized.select(*spec.keys, rate.alias("weekly_rate"))

@@ -29,7 +29,7 @@ def replace_table(rows: DataFrame, target: str) -> None:
 def replace_partitioned(
     rows: DataFrame, target: str, partition_by: Sequence[str], cluster_by: Sequence[str]
 ) -> None:
-    """:func:`replace_table` with a folder per ``partition_by`` value and :func:`clustered` files."""
+    """:func:`replace_table` with a folder per ``partition_by`` value and clustered files."""
     if target.startswith(CATALOG):
         # The catalog drops the old table first, so the query must have succeeded by then.
         with temporary(rows, rows.sparkSession) as complete:

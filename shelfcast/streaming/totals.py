@@ -22,6 +22,7 @@ from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.schemas import INVOICE_LINES, SERIES, ddl
+from shelfcast.sources.tables import clustered
 from shelfcast.sources.warehouse import DatedTable
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import for_each_batch
@@ -105,7 +106,7 @@ class SeenLines:
         """Store a batch's lines, over those of an earlier attempt at it."""
         month = F.year("date") * 100 + F.month("date")
         placed = lines.withColumns({"month": month, "batch": F.lit(batch)})
-        writer = placed.hint("rebalance", "month").sortWithinPartitions("month", "batch", "date").write
+        writer = clustered(placed, ["month", "batch"], ["date", "fingerprint"]).write
         writer = writer.partitionBy("month", "batch").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, "overwrite")
 

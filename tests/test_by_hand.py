@@ -114,7 +114,8 @@ def test_a_narrowed_scope_changes_the_reconciliation_and_the_ranking(spark, line
 
 def test_store_name_history(spark, lines):
     names = by_store(JOBS["store_name_history"](spark, lines), "store_name name_role proposed_name")
-    assert names["1"] == [("NEW", "current", "NEW"), ("OLD", "former", "NEW"), ("new", "stray", "NEW")]
+    roles = {"NEW": "current", "OLD": "former", "new": "stray"}
+    assert names["1"] == [(name, role, "NEW") for name, role in roles.items()]
     assert names["2"] == [("SHOP 2", "former", "STRAY"), ("STRAY", "current", "STRAY")]
 
 
@@ -203,7 +204,7 @@ def test_a_faulty_plan_is_refused_and_a_sound_one_is_forecast(spark, series, tmp
     planned = JOBS["forecast_planned_regressors"](spark, series, tmp_path)
     assert bag(planned, "store_number predicted_sales") == 12 * [("payday", approx(15))]
     refused = by_store(spark.read.parquet(str(tmp_path / "refused_plans")), "missing_weeks")
-    assert refused == {name: [(1 if name == "flat" else 12,)] for name in SERIES.keys() - {"payday"}}
+    assert refused == {name: [(1 if name == "flat" else 12,)] for name in {*SERIES} - {"payday"}}
 
 
 def test_forecast_revisions(spark, tmp_path):

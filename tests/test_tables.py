@@ -84,7 +84,8 @@ def stop_at(patch: pytest.MonkeyPatch, step: int) -> None:
 
 @pytest.mark.parametrize("step", range(6))
 def test_a_stopped_change_is_neither_lost_nor_doubled(rows, open_table, monkeypatch, step):
-    open_table().replace(rows(("2020-01-01", "a", 1), ("2020-01-01", "b", 7), ("2021-01-01", "c", 2)))
+    stored = rows(("2020-01-01", "a", 1), ("2020-01-01", "b", 7), ("2021-01-01", "c", 2))
+    open_table().replace(stored)
     change = rows(("2020-01-01", "a", 10), ("2021-01-01", "c", 20))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at(patch, step)
