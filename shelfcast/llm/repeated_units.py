@@ -40,10 +40,12 @@ class Units:
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
-    """Per document: ``doc_id``, the remaining ``text``, the spans ``removed``, ``removed_chars``.
+    """Per document: ``doc_id``, the remaining ``text``, the spans ``removed``, and their sizes.
 
     The spans are offsets into the original text, and include the white space after each unit. Up
     to half of ``passage_words`` may be left at either end of a passage that was inside a line.
+    ``removed_chars`` sums the spans, and ``n_passages`` counts those of that half or more words,
+    which tells copied passages from headers and footers.
 
     Occurrences are ordered by the column ``rank``, null last, then by a digest of the document,
     then by position. Rows equal in id and text are one document and give one row. Null and empty
@@ -56,12 +58,15 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
         cuts = materialized(_cuts(scratch.table(numbered(rows, "row")), scratch))
 
     texts = docs.select(key, "doc_id", "text").dropDuplicates(["key"]).join(cuts, "key", "left")
-    cut = F.arrow_udf(_cut_texts, f"text string, removed {SPANS}").asNondeterministic()
+    returns = f"text string, removed {SPANS}, words array<long>"
+    cut = F.arrow_udf(_cut_texts, returns).asNondeterministic()
     cleaned = texts.select("doc_id", cut("text", "cuts").alias("cut")).select("doc_id", "cut.*")
-    zero = F.lit(0).cast("long")
-    return cleaned.withColumn(
-        "removed_chars", F.aggregate("removed", zero, lambda n, span: n + span.end - span.start)
-    )
+    zero, long = F.lit(0).cast("long"), (units.passage_words or Units.passage_words) // 2
+    sizes = {
+        "removed_chars": F.aggregate("removed", zero, lambda n, span: n + span.end - span.start),
+        "n_passages": F.size(F.filter("words", lambda n_words: n_words >= long)),
+    }
+    return cleaned.withColumns(sizes).drop("words")
 
 
 def _cuts(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -140,7 +145,7 @@ def _joined(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_texts: i
 
 
 def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    kind = pa.struct({"text": texts.type, "removed": cuts.type})
+    kind = pa.struct({"text": texts.type, "removed": cuts.type, "words": pa.list_(pa.int64())})
     results = []
     for rows in slices(texts):
         owners = np.repeat(np.arange(len(cuts[rows])), cuts[rows].value_lengths().fill_null(0))
@@ -150,7 +155,7 @@ def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.concat_arrays(results)
 
 
-def _cut(text: str | None, spans: list[dict[str, int]]) -> dict:
+def _cut(text: str | None, spans: list[dict[str, int]]) -> tuple:
     kept, removed, done = [], [], 0
     for span in spans:
         if not removed or span["start"] > done:
@@ -160,4 +165,5 @@ def _cut(text: str | None, spans: list[dict[str, int]]) -> dict:
         while done < len(text) and text[done] in " \t\n\v\f\r":
             done += 1
         removed[-1]["end"] = done
-    return {"text": "".join(kept) + text[done:] if spans else text, "removed": removed}
+    words = [len(text[span["start"] : span["end"]].encode().split()) for span in removed]
+    return "".join(kept) + text[done:] if spans else text, removed, words

@@ -46,6 +46,12 @@ def test_every_long_passage_is_found_inside_a_line_and_nothing_around_it_is_cut(
         assert len(text.split()) - len(rest.split()) >= 25
 
 
+def test_passages_are_counted_apart_from_short_lines(spark):
+    texts = [f"{LINE}\nOne.\n{prose(1, 30)}", f"{LINE}\nTwo.\n{prose(1, 30)}", LINE]
+    counted = remove_repeats(documents(spark, enumerate(texts)))
+    assert bag(counted, "doc_id removed_chars n_passages") == [(0, 0, 0), (1, 217, 1), (2, 37, 0)]
+
+
 def test_a_text_that_repeats_one_word_keeps_its_first_run(spark):
     assert remaining(spark, ["ha " * 5000]) == ["ha " * 25]
 
@@ -55,7 +61,7 @@ def test_odd_rows_stay_but_for_the_later_copy(odd, nothing):
     rows = bag(remove_repeats(odd), "doc_id text")
     assert set(rows) == expected and len(rows) == len(expected)
     assert remove_repeats(nothing).isEmpty()
-    assert bag(remove_repeats(odd.where("text IS NULL"))) == [(None, None, [], 0)]
+    assert bag(remove_repeats(odd.where("text IS NULL"))) == [(None, None, [], 0, 0)]
 
 
 def test_an_unknown_kind_of_unit_is_refused():
