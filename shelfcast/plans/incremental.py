@@ -134,10 +134,10 @@ def upsert_forecast_runs(
     log = with_forecast_date(run.inputs.forecast_log)
     table = run.warehouse.updated("current_forecasts", "forecast_date")
     by_day = DatedTable(Folder.scratch(spark) / "runs", "issued_at", "day")
-    days = by_day.replace(log).groupBy(date_of("issued_at")).count()
-    for day, n_rows in sorted(days.collect()):
-        rows = by_day.read([by_day.period_of(day)])
-        table.upsert(f"{n_rows} rows issued on {day}", rows, current_forecasts)
+    name = F.concat_ws(" ", F.count("*"), F.lit("rows issued by"), F.max("issued_at"))
+    days = by_day.replace(log).groupBy(date_of("issued_at")).agg(name)
+    for day, change in sorted(days.collect()):
+        table.upsert(change, by_day.read([by_day.period_of(day)]), current_forecasts)
     current = table.read() if table.exists() else table.replace(log)
     return current.select(*FORECAST_KEY, "forecast_value", "standard_error", "issued_at")
 

@@ -74,6 +74,7 @@ def finish_exchange(folder: Folder) -> None:
         if not folder.exists():
             spare.move_to(folder)
         leaving.move_to(spare)
+        folder.spark.catalog.refreshByPath(folder.path)
 
 
 def _overwriting(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

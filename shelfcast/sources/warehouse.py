@@ -167,6 +167,7 @@ class DatedTable(Table):
             for period in waiting:
                 (self._pending / f"{PERIOD}={period}").move_to(self.folder / f"{PERIOD}={period}")
             self.folder.mark("applied", change)
+            self.folder.spark.catalog.refreshByPath(self.folder.path)
             log.info("applied %r to %s", change, self.folder.path)
 
 

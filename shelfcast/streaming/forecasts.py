@@ -1,5 +1,6 @@
 """Forecasts against the stream: alerts on breached intervals, and a level that follows sales."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,20 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import periods_between, week_of
 from shelfcast.functions.metrics import bound_names
-from shelfcast.functions.money import MONEY, total
+from shelfcast.functions.money import MONEY, or_zero, total
+from shelfcast.operators.corrections import add_up
 from shelfcast.operators.filters import filter_filled
 from shelfcast.operators.forecasts import current_forecasts, prediction_intervals
 from shelfcast.operators.panels import period_totals
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import temporary
 from shelfcast.sources.schemas import SERIES
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import Snapshot, for_each_batch
 
 AMOUNTS = (*DAILY.grain, "sale_dollars")
+ACTUAL_TOTAL = {WEEKLY.time: "date", **SERIES, "actual_sales": MONEY}
 
 SMOOTHED = {**SERIES, "weeks_seen": "bigint", "forecast_date": "date", "forecast_value": "double"}
 SMOOTHING_STATE = {"first_week": "date", "first_sales": MONEY, "as_of": "date", "faded": "double"}
@@ -41,42 +43,37 @@ def stream_forecast_breaches(
 class BreachWatch:
     """Raises, updates or withdraws the alert of each week whose running total changes.
 
-    The intervals are those that are current when the watch is first set up in ``home``. Only the
-    weeks that they span are summed, so the stream's state does not grow with time.
+    The intervals are those that are current when the watch is set up. The totals of all weeks are
+    stored, so a watch that starts again in ``home`` applies newer forecasts to earlier sales too.
     """
 
     def __init__(self, home: Warehouse, log: DataFrame, level: float) -> None:
         self.bounds = bound_names(level)
-        self.intervals, self.alerts = home.table("intervals"), home.updated("alerts", WEEKLY.time)
-        if not self.alerts.exists():
-            current = current_forecasts(log).withColumnRenamed("forecast_date", WEEKLY.time)
-            usable = current.where((F.weekday(WEEKLY.time) == 0) & (F.col("standard_error") >= 0))
-            bounded = prediction_intervals(usable, level).select(*WEEKLY.grain, *self.bounds)
-            stored = self.intervals.replace(bounded)
-            unsold = stored.withColumn("actual_sales", F.lit(0).cast(MONEY))
-            self.alerts.replace(self._breaches(unsold))
+        self.totals = home.updated("totals", WEEKLY.time).declared(ACTUAL_TOTAL)
+        self.intervals = home.updated("intervals", WEEKLY.time)
+        self.alerts = home.updated("alerts", WEEKLY.time)
+
+        current = current_forecasts(log).withColumnRenamed("forecast_date", WEEKLY.time)
+        usable = current.where((F.weekday(WEEKLY.time) == 0) & (F.col("standard_error") >= 0))
+        bounded = prediction_intervals(usable, level).select(*WEEKLY.grain, *self.bounds)
+        self.watched = self.intervals.periods_of(self.intervals.replace(bounded))
+        self.alerts.replace(self._breaches(self.watched))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        first, last = self.intervals.read().agg(F.min(WEEKLY.time), F.max(WEEKLY.time)).first()
-        watched = lines.where(week_of("date").between(first, last))
-        running = period_totals(watched, WEEKLY.of("actual_sales"))
-        return for_each_batch(running, self.alerts.folder, self._update).outputMode("update")
-
-    def _update(self, totals: DataFrame, batch: int) -> None:
-        with temporary(totals, self.alerts.folder.spark) as changed:
-            raised = self._breaches(changed.join(self.intervals.read(), WEEKLY.grain))
-            self.alerts.rewrite(
-                f"batch {batch}",
-                self.alerts.periods_of(changed),
-                lambda old: raised.unionByName(old.join(changed, WEEKLY.grain, "left_anti")),
-            )
-
-    def _breaches(self, weeks: DataFrame) -> DataFrame:
-        actual, (lower, upper) = F.col("actual_sales"), map(F.col, self.bounds)
+        return for_each_batch(lines, self.totals.folder, self._update)
+
+    def _update(self, lines: DataFrame, batch: int) -> None:
+        sums = period_totals(lines, WEEKLY.of("actual_sales"))
+        self.totals.upsert(f"batch {batch}", sums, partial(add_up, keys=WEEKLY.grain))
+        if changed := self.watched & self.totals.periods_of(sums):
+            self.alerts.rewrite(f"batch {batch}", changed, lambda _: self._breaches(changed))
+
+    def _breaches(self, periods: Collection[int]) -> DataFrame:
+        weeks = self.intervals.read(periods).join(self.totals.read(periods), WEEKLY.grain, "left")
+        actual, (lower, upper) = or_zero("actual_sales"), map(F.col, self.bounds)
         side = F.when(actual < lower, "below").when(actual > upper, "above")
-        return weeks.where(side.isNotNull()).select(
-            WEEKLY.time, *SERIES_KEYS, actual, lower, upper, side.alias("breach")
-        )
+        figures = actual.alias("actual_sales"), lower, upper, side.alias("breach")
+        return weeks.where(side.isNotNull()).select(WEEKLY.time, *SERIES_KEYS, *figures)
 
 
 def stream_smoothed_forecast(

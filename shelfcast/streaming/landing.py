@@ -58,12 +58,13 @@ def replay(
 def _not_landed(lines: DataFrame, landing: Folder) -> tuple[DataFrame, list[int]]:
     """The lines that the folder lacks, and the days on which they arrived.
 
-    Lines are counted by day, and compared one by one only on days that have landed in part.
+    Lines are taken never to change once stored. So they are counted by day, and compared one by one
+    only on days that have landed in part.
     """
     day = _arrival_day()
     landed = landing.spark.read.schema(lines.schema).parquet(landing.path, recursiveFileLookup=True)
     had, offered = (dict(rows.groupBy(day).count().collect()) for rows in (landed, lines))
-    grown = [number for number, count in offered.items() if count > had.get(number, 0)]
+    grown = [number for number, count in offered.items() if count != had.get(number)]
     if not had:
         return lines, grown
     begun = day.isin([number for number in grown if number in had])

@@ -162,6 +162,7 @@ def second_runs(spark, awkward, tmp_path_factory):
     folder, tables = tmp_path_factory.mktemp("second_runs"), made_up.tables()
     lines = sorted(tables["invoice_lines"], key=lambda line: str(line["loaded_at"]))
     early = {"invoice_lines": lines[: len(lines) // 2], "export_rows": tables["export_rows"][:40]}
+    early["forecast_log"] = tables["forecast_log"][:5]
     earlier = made_up.write_source(folder / "earlier", **early)
 
     def run_twice(name: str):
