@@ -99,7 +99,7 @@ class Table:
         self._schema: StructType | None = None
 
     def read(self) -> DataFrame:
-        return self._scan(self.folder)
+        return self._scan()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return its rows read back."""
@@ -107,6 +107,9 @@ class Table:
         self._schema = rows.schema
         return self.read()
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        reader = folder.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(folder.path)
+    def _scan(self, *parts: str) -> DataFrame:
+        """The whole table, or some of its partition folders."""
+        path, reader = self.folder.path, self.folder.spark.read
+        reader = reader.schema(self._schema) if self._schema else reader
+        paths = [f"{path}/{part}" for part in parts] or [path]
+        return reader.option("basePath", path).parquet(*paths)

@@ -53,11 +53,14 @@ class DatedTable(Table):
         return self
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """All rows, or those in the folders of some periods."""
-        rows = self._scan(self.folder)
-        if periods is not None:
-            rows = rows.where(F.col(PERIOD).isin(list(periods)))
-        return rows.drop(PERIOD)
+        """All rows, or those in the folders of some periods, without listing the others."""
+        if periods is None:
+            return self._scan().drop(PERIOD)
+        stored = _stored_periods(self.folder)
+        # If none of the periods is stored, any folder will do for the schema.
+        opened = stored.intersection(periods) or list(stored)[:1]
+        rows = self._scan(*(f"{PERIOD}={period}" for period in opened))
+        return rows.where(F.col(PERIOD).isin(list(periods))).drop(PERIOD)
 
     def period_of(self, day: date) -> int:
         return int(f"{day:%Y%m%d}") // GRAIN_DIVISORS[self._grain]
