@@ -45,9 +45,13 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     up and swaps some pairs, so the result is a bijection for any size, without a sort or a table.
     """
 
-    def swap(place: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - place, size)
-        heads = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
-        return F.when(heads, partner).otherwise(place)
+    def shuffle(deck: Column) -> Column:
+        def swap(place: Column, turn: Column) -> Column:
+            partner = F.pmod(F.pmod(F.xxhash64(deck.key, turn), deck.size) - place, deck.size)
+            heads = F.xxhash64(deck.key, turn, F.greatest(place, partner)) < 0
+            return F.when(heads, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), index.cast("long"), swap)
+        turns = F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS))
+        return F.aggregate(turns, index.cast("long"), swap)
+
+    return once(F.struct(size.alias("size"), key.alias("key")), shuffle)

@@ -123,7 +123,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     sized = materialized(sized.withColumn("rank", F.xxhash64("key", F.lit(recipe.seed))))
     sources = materialized(_targets(sized, weights, recipe))
     packed = materialized(with_offsets(sized).drop("rank"))
-    return Mix(docs, recipe, sources, packed, _draws(sources, recipe))
+    # Stored too, or Spark would judge the draws by the few counts behind them and broadcast them.
+    return Mix(docs, recipe, sources, packed, materialized(_draws(sources, recipe)))
 
 
 def cycled_weights(docs: DataFrame, pattern: tuple[float, ...]) -> DataFrame:
@@ -175,7 +176,7 @@ def _draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
             "n_slots": F.sum("count").over(Window.partitionBy("shard")),
         }
     )
-    slots = runs.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    slots = with_range(runs, "count", "nth")
 
     seed, draw = F.lit(recipe.seed), F.col("first_draw") + F.col("nth")
     epoch, turn = _div(draw, n_blocks), draw % n_blocks
