@@ -8,7 +8,6 @@ states are averaged. A text's score is a sparse dot product, with no shuffle.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -20,6 +19,8 @@ from shelfcast.llm.batches import Phrases, Words, bounds_of, changes, slices, te
 from shelfcast.llm.frames import Scratch, broadcast_if_few, sample_by_lot
 
 SHARD_ROWS = 4096
+# The shards' changes to the state are added up in dense blocks of this many numbers.
+BLOCK = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def fit_classifier(
     with Scratch() as scratch:
         marks = scratch.table(marks.withColumn("lot", F.xxhash64("doc_id")))
         sample = scratch.table(sample_by_lot(marks, training.sample_rows))
-        n_shards = max(ceil(sample.count() / SHARD_ROWS), 1)
+        n_shards = sample.count() // SHARD_ROWS + 1
         examples = docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id")
         examples = examples.groupBy("lot", "label").agg(F.max("text").alias("text"))
         shards = examples.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
@@ -139,19 +140,23 @@ def _run_epoch(learner: Ftrl, shards: DataFrame, n_shards: int) -> None:
                 yield from zip(part["shard"].to_pylist(), *vectors, part["label"].to_pylist())
 
     def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shard in groupby(examples(batches), key=itemgetter(0)):
+        for number, shard in groupby(examples(batches), key=itemgetter(0)):
             local = Ftrl(training, start.value)
             for _, *example in shard:
                 local.learn(*example)
-            moved = local.state - start.value
-            places = np.flatnonzero(moved.any(axis=0))
-            yield pa.record_batch({"place": places, "z": moved[0][places], "n": moved[1][places]})
-
-    # Decimal sums are exact, so the order in which the shards finish cannot change the model.
-    sums = (F.sum(F.col(name).cast("decimal(28,18)")).cast("double").alias(name) for name in "zn")
-    moved = shards.mapInArrow(moves, "place long, z double, n double").groupBy("place").agg(*sums)
-    places, *totals = (column.to_numpy() for column in moved.toArrow().columns)
-    learner.state[:, places] += np.array(totals) / n_shards
+            move = (local.state - start.value).astype(np.float32).ravel()
+            for first in range(0, len(move), BLOCK):
+                block = move[first : first + BLOCK].tobytes()
+                yield pa.record_batch({"first": [first], "move": [block], "shard": [number]})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        in_order = blocks.sort_by("shard")["move"].to_pylist()
+        total = sum(np.frombuffer(block, np.float32) for block in in_order)
+        return pa.table({"first": blocks["first"][:1], "move": [total.tobytes()]})
+
+    blocks = shards.mapInArrow(moves, "first long, move binary, shard long").groupBy("first")
+    for first, move in blocks.applyInArrow(add_up, "first long, move binary").collect():
+        learner.state.ravel()[first : first + BLOCK] += np.frombuffer(move, np.float32) / n_shards
     start.destroy()
 
 
