@@ -24,6 +24,8 @@ from shelfcast.sources.folders import materialized
 
 # A longer piece is looked up by its first words, which finds it wherever the whole piece stands.
 LOOKUP_WORDS = 8
+# About how many words around hits a task looks at in one go.
+CHUNK_WORDS = 1 << 20
 MATCHES = "array<struct<item long, distance long, item_words long, start long, end long>>"
 
 
@@ -84,13 +86,14 @@ def _block_matchers(items: DataFrame, matching: Matching) -> Iterator[Column]:
 
 
 class PieceIndex:
-    """A block of items, with the hashes of their pieces sorted for lookup."""
+    """A block of items, with the hashes of their pieces and their words indexed for lookup."""
 
     def __init__(self, numbers: np.ndarray, texts: pa.Array, error_percent: int) -> None:
         words = Words.of(texts).normalised()
         self.numbers, self.bounds = numbers, words.bounds
         self.vocabulary = words.spellings.unique()
         self.symbols = self._symbols(words)
+        self.item_symbols = pd.Index(np.unique((words.owners << 32) + self.symbols))
         self.lengths = np.diff(self.bounds)
         self.budgets = self.lengths * error_percent // 100
 
@@ -100,16 +103,15 @@ class PieceIndex:
         widths = np.minimum((nth + 1) * length // n_pieces - offsets, LOOKUP_WORDS)
         firsts = self.bounds[items] + offsets
         hashes = Phrases(words).between(firsts, firsts + widths)
-        order = np.argsort(hashes)
-        self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
-        self.known = pd.Index(np.unique(hashes))
+        self.items, self.offsets = items, offsets
+        self.codes, self.known = pd.Index(hashes).factorize()
         self.widths = np.unique(widths).tolist()
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts).normalised()
         symbols = self._symbols(words)
         closest: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, low, high in self._windows(words):
+        for text, item, low, high in self._candidates(words, symbols):
             pattern = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
             window = symbols[low:high].tolist()
             distance, end = closest_passage(pattern, window)
@@ -128,19 +130,42 @@ class PieceIndex:
         places = pc.index_in(words.spellings, value_set=self.vocabulary)
         return places.fill_null(-1).to_numpy()[words.codes]
 
-    def _windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and the run of words to compare, for all hits; overlapping runs are joined."""
+    def _candidates(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The windows that hold enough of their item's words, as every match must, in any order."""
+        for pieces, places in self._hits(words):
+            texts, items, lows, highs = self._windows(words, pieces, places)
+            windows, nth = expand(highs - lows)
+            sought = (items[windows] << 32) + symbols[lows[windows] + nth]
+            shared = np.bincount(windows, self.item_symbols.get_indexer(sought) >= 0, len(items))
+            enough = shared >= self.lengths[items] - self.budgets[items]
+            yield from zip(texts[enough], items[enough], lows[enough], highs[enough])
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pieces and the places where they stand, in chunks of whole items.
+
+        Items written from one template share pieces, so the hits can far outnumber the words.
+        """
         phrases = Phrases(words)
-        places, hashes = [np.empty(0, int)], [np.empty(0, np.uint64)]
+        places, codes = [np.empty(0, int)], [np.empty(0, int)]
         for width in self.widths:
-            runs = phrases.of_width(width)
-            places.append(np.flatnonzero(self.known.get_indexer(runs) >= 0))
-            hashes.append(runs[places[-1]])
-        places, hashes = np.concatenate(places), np.concatenate(hashes)
-        firsts = np.searchsorted(self.hashes, hashes)
-        hits, nth = expand(np.searchsorted(self.hashes, hashes, side="right") - firsts)
-        pieces, places = firsts[hits] + nth, places[hits]
-
+            found = self.known.get_indexer(phrases.of_width(width))
+            places.append(np.flatnonzero(found >= 0))
+            codes.append(found[places[-1]])
+        codes = np.concatenate(codes)
+        places = np.concatenate(places)[np.argsort(codes)]
+        counts = np.bincount(codes, minlength=len(self.known))
+        firsts, n_hits = np.cumsum(counts) - counts, counts[self.codes]
+
+        pieces = np.flatnonzero(n_hits)
+        work = n_hits[pieces] * self.lengths[self.items[pieces]]
+        opens = np.flatnonzero(changes(self.items[pieces]))
+        cuts = opens[changes((np.cumsum(work) - work)[opens] // CHUNK_WORDS)]
+        for chunk in np.split(pieces, cuts[1:]):
+            hits, nth = expand(n_hits[chunk])
+            yield chunk[hits], places[firsts[self.codes[chunk[hits]]] + nth]
+
+    def _windows(self, words: Words, pieces: np.ndarray, places: np.ndarray) -> tuple:
+        """Texts, items and the runs of words around some hits; overlapping runs are joined."""
         texts, items, bounds = words.owners[places], self.items[pieces], words.bounds
         origins, slack = places - self.offsets[pieces], self.budgets[items]
         lows = np.maximum(origins - slack, bounds[texts])
@@ -149,7 +174,7 @@ class PieceIndex:
         texts, items, lows, highs = texts[order], items[order], lows[order], highs[order]
         opens = changes(texts, items) | (lows > np.roll(highs, 1))
         closes = np.roll(opens, -1)
-        return zip(texts[opens], items[opens], lows[opens], highs[closes])
+        return texts[opens], items[opens], lows[opens], highs[closes]
 
 
 def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:

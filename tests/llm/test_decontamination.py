@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import decontamination, queries
 from shelfcast.llm.decontamination import (
     Matching,
     PieceIndex,
@@ -36,7 +37,9 @@ def test_the_bit_parallel_distance_is_that_of_the_full_table(pattern, text):
 
 
 @pytest.mark.parametrize("percent", [0, 20, 45])
-def test_the_pieces_lose_no_match_within_the_budget(percent):
+@pytest.mark.parametrize("chunk_words", [1, 5000, decontamination.CHUNK_WORDS])
+def test_the_pieces_lose_no_match_within_the_budget(monkeypatch, percent, chunk_words):
+    monkeypatch.setattr(decontamination, "CHUNK_WORDS", chunk_words)
     chance = random.Random(percent)
     items = [chance.choices("abc", k=chance.randint(1, 14)) for _ in range(30)]
     texts = [chance.choices("abcd", k=chance.randint(0, 50)) for _ in range(60)]
@@ -47,6 +50,16 @@ def test_the_pieces_lose_no_match_within_the_budget(percent):
         assert {match["item"]: match["distance"] for match in found} == within
 
 
+def test_a_template_that_all_items_share_is_verified_only_where_one_is_quoted(monkeypatch):
+    template, verify = "Which of the following statements is true?", Mock(wraps=closest_passage)
+    monkeypatch.setattr(decontamination, "closest_passage", verify)
+    items = [f"{template} {prose(number, 30)}" for number in range(2000)]
+    texts = [f"{template} {prose(3000 + number, 40)}" for number in range(50)] + [items[7]]
+    found = PieceIndex(np.arange(len(items)), pa.array(items), 20).matches(pa.array(texts))
+    assert [[match["item"] for match in row] for row in found.to_pylist()] == 50 * [[]] + [[7]]
+    assert verify.call_count == 2
+
+
 def test_an_edited_quotation_is_found_with_its_place(spark):
     item = "Which river runs through the old town, and where does it end?"
     quoted = "WHICH river runs\nthrough the new town and - where it end"
