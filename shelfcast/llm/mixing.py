@@ -50,7 +50,10 @@ class Mix:
         target, rounded to a word.
         """
         taken = self._pieces().groupBy("group", "offset", "size").agg(F.sum("n").alias("taken"))
-        counted = self.packed.join(taken, ["group", "offset", "size"], "left").fillna({"taken": 0})
+        # Any number of documents without words may share an offset, so they pass the join by.
+        filled, blank = self.packed.where("size > 0"), self.packed.where("size = 0")
+        counted = filled.join(taken, ["group", "offset", "size"], "left")
+        counted = counted.unionByName(blank, allowMissingColumns=True).fillna({"taken": 0})
         return counted.join(self.sources, "group").select(
             "doc_id", "size", "source_size", "target", "taken", "group.source"
         )

@@ -5,7 +5,7 @@ import pytest
 
 from shelfcast.llm import queries
 from shelfcast.llm.mixing import Recipe, cycled_weights, mix_sources
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
 
 WEIGHT = "source string, weight double"
@@ -93,6 +93,14 @@ def test_odd_rows_and_weights(spark, odd, nothing):
     assert empty.accounts().isEmpty() and empty.blocks().isEmpty()
 
 
+def test_a_source_without_words_is_accounted_for_row_by_row(spark):
+    blanks = [(doc_id, text, "en", "blank") for doc_id in range(100) for text in (None, " ")]
+    docs = documents(spark, [(100, prose(1, 40)), *blanks])
+    accounts = mix_sources(docs, cycled_weights(docs, (1,)), RECIPE).accounts()
+    expected = {("blank", 0, 0.0, 0): 200, ("web", 40, 60.0, 60): 1}
+    assert Counter(bag(accounts, "source size target taken")) == expected
+
+
 def test_the_job_meets_every_target(spark, shared):
     _, sizes, targets, taken = zip(*totals(queries.source_mix(spark, shared)))
     assert taken == pytest.approx(targets, abs=0.5)
