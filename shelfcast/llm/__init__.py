@@ -3,4 +3,5 @@
 Operators take a DataFrame with the columns ``doc_id`` and ``text`` unless they say otherwise. A
 *word* is a run of characters other than space, tab and the ASCII line and page breaks. A null text
 counts as empty, texts are always read whole, and offsets are in code points with the end excluded.
+Bytes that are not UTF-8 are read as U+FFFD; filters return the rows that they keep unchanged.
 """

@@ -31,14 +31,19 @@ def slices(*texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that calls ``function`` on slices of text columns, with nulls as empty."""
+    """A column function that calls ``function`` on slices of text columns.
+
+    Nulls arrive as empty texts. Bytes that are not UTF-8, which Spark's strings may hold but
+    Arrow's may not, arrive as U+FFFD.
+    """
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         texts = [column.fill_null("") for column in columns]
         return pa.concat_arrays([function(*(t[rows] for t in texts)) for rows in slices(*texts)])
 
     # The marking stops the optimizer from copying the call into filters and running it twice.
-    return F.arrow_udf(over_slices, returns).asNondeterministic()
+    udf = F.arrow_udf(over_slices, returns).asNondeterministic()
+    return lambda *columns: udf(*map(F.make_valid_utf8, columns))
 
 
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -13,6 +13,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable_text() -> Column:
+    """The column ``text`` with U+FFFD for bytes that are not UTF-8, so that Arrow can take it."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 

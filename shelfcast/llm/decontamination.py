@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Phrases, Words, changes, expand, lists, structs, text_udf
+from shelfcast.llm.columns import readable_text
 from shelfcast.llm.frames import with_offsets
 from shelfcast.sources.folders import materialized
 
@@ -52,7 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = _numbered_items(benchmark)
     passes = (docs.select("doc_id", F.inline(found)) for found in _block_matchers(items, matching))
     leaks = reduce(lambda so_far, more: so_far.union(more), map(materialized, passes))
-    names = benchmark.select("item_id", "text").distinct().join(items, "text").drop("text")
+    names = benchmark.select("item_id", readable_text()).distinct().join(items, "text").drop("text")
     return leaks.join(names, "item").select(
         "doc_id", "item_id", "distance", "item_words", "start", "end"
     )
@@ -69,7 +70,7 @@ def decontaminate(
 
 def _numbered_items(benchmark: DataFrame) -> DataFrame:
     """The distinct texts, each numbered by the bytes of those before it."""
-    texts = benchmark.select("text").where(F.length("text") > 0).distinct()
+    texts = benchmark.select(readable_text()).where(F.length("text") > 0).distinct()
     layout = {"group": F.lit(0), "rank": F.xxhash64("text"), "size": F.octet_length("text")}
     placed = with_offsets(materialized(texts.withColumns(layout)))
     return materialized(placed.select(F.col("offset").alias("item"), "text"))

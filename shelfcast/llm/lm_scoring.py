@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Words, lists, slices, structs, text_udf
+from shelfcast.llm.columns import readable_text
 from shelfcast.llm.frames import numbered
 from shelfcast.llm.lattice import Lattice
 from shelfcast.sources.folders import materialized
@@ -63,7 +64,7 @@ def score_documents(
     columns are ignored.
     """
     flag = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    rows = docs.select("doc_id", flag.alias("held_out"), "text")
+    rows = docs.select("doc_id", flag.alias("held_out"), readable_text())
     counts = materialized(_word_counts(rows))
     seen = counts.where(F.col("trained") > 0)
     n_ends = rows.where(~F.col("held_out")).count()

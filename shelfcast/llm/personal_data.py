@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import slices, structs, text_udf
+from shelfcast.llm.columns import readable_text
 from shelfcast.llm.frames import Scratch, sample_by_lot
 from shelfcast.llm.patterns import ASSIGNMENT, FORM_MARK, Span, pattern_spans, rule_spans
 from shelfcast.llm.skip_chain import EDGES, LABELS, PUNCTUATION, Graph, prior_weights
@@ -57,7 +58,7 @@ def fit_tagger(
     """
     weights, given = prior_weights(), [] if spans is None else [spans.alias("spans")]
     with Scratch() as scratch:
-        texts = docs.select(F.xxhash64("text").alias("lot"), "text", *given)
+        texts = docs.select(F.xxhash64("text").alias("lot"), readable_text(), *given)
         sample = scratch.table(sample_by_lot(texts, sample_rows))
         n_shards = ceil(sample.count() / SHARD_ROWS)
         if not n_shards:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Phrases, Words, bounds_of, changes, slices, text_udf
+from shelfcast.llm.columns import readable_text
 from shelfcast.llm.frames import Scratch, broadcast_if_few, sample_by_lot
 
 SHARD_ROWS = 4096
@@ -68,7 +69,7 @@ def fit_classifier(
         marks = scratch.table(marks.withColumn("lot", F.xxhash64("doc_id")))
         sample = scratch.table(sample_by_lot(marks, training.sample_rows))
         n_shards = sample.count() // SHARD_ROWS + 1
-        examples = docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id")
+        examples = docs.select("doc_id", readable_text()).join(broadcast_if_few(sample), "doc_id")
         examples = examples.groupBy("lot", "label").agg(F.max("text").alias("text"))
         shards = examples.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
         shards = shards.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "lot")

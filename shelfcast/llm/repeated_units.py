@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Phrases, Words, changes, lists, slices, structs, text_udf
-from shelfcast.llm.columns import record_key
+from shelfcast.llm.columns import readable_text, record_key
 from shelfcast.llm.frames import Scratch, numbered
 from shelfcast.sources.folders import materialized
 
@@ -59,8 +59,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
 
     texts = docs.select(key, "doc_id", "text").dropDuplicates(["key"]).join(cuts, "key", "left")
     returns = f"text string, removed {SPANS}, words array<long>"
-    cut = F.arrow_udf(_cut_texts, returns).asNondeterministic()
-    cleaned = texts.select("doc_id", cut("text", "cuts").alias("cut")).select("doc_id", "cut.*")
+    cut = F.arrow_udf(_cut_texts, returns).asNondeterministic()(readable_text(), "cuts")
+    cleaned = texts.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
     zero, long = F.lit(0).cast("long"), (units.passage_words or Units.passage_words) // 2
     sizes = {
         "removed_chars": F.aggregate("removed", zero, lambda n, span: n + span.end - span.start),
