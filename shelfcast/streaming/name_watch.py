@@ -12,6 +12,8 @@ from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import FINAL_BATCH, BatchLog, Snapshot, for_each_batch
 
 SIGHTING = {"store_number": "string", "store_name": "string", "first_loaded_at": "timestamp_ntz"}
+FRESH_NAME = SIGHTING | {"is_held": "boolean", "part": "int"}
+ARRIVAL = ("first_loaded_at", "store_name")
 NUMBERED_NAME = {
     "store_number": "string",
     "store_name": "string",
@@ -43,13 +45,14 @@ class NameWatch:
     """Numbers each store's names in order of arrival, and writes each of them once.
 
     A name first seen at a batch's last instant is held back, because the next batch may bring
-    another of the same instant that sorts before it.
+    another of the same instant that sorts before it. New names are stored in numbered ranges of
+    their order, so that a store with very many is numbered by several tasks.
     """
 
     def __init__(self, home: Folder, rules: DataFrame) -> None:
         self.rules = rules
         self.names = BatchLog(home / "names", NUMBERED_NAME)
-        self.fresh = Snapshot(home / "fresh_names", SIGHTING | {"is_held": "boolean"})
+        self.fresh = Snapshot(home / "fresh_names", FRESH_NAME)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return for_each_batch(filter_filled(lines, *STORE_AND_NAME), self.names.folder, self._watch)
@@ -78,20 +81,33 @@ class NameWatch:
             sightings.groupBy(*STORE_AND_NAME)
             .agg(first)
             .join(self.names.read(before=batch), STORE_AND_NAME, "left_anti")
-            .withColumn("is_held", F.col("first_loaded_at") == clock),
+            .withColumn("is_held", F.col("first_loaded_at") == clock)
+            .repartitionByRange("store_number", *ARRIVAL)
+            .withColumn("part", F.spark_partition_id()),
         )
         self.names.append(batch, self._numbered(batch, self.fresh.read().where(~F.col("is_held"))))
 
     def _numbered(self, batch: int, fresh: DataFrame) -> DataFrame:
-        latest = (
-            self.names.read(before=batch)
-            .groupBy("store_number")
-            .agg(F.max(F.struct("name_number", "store_name")).alias("latest"))
-        )
-        arrival = Window.partitionBy("store_number").orderBy("first_loaded_at", "store_name")
-        number = F.coalesce("latest.name_number", F.lit(0)) + F.row_number().over(arrival)
-        previous = F.coalesce(F.lag("store_name").over(arrival), "latest.store_name")
-        numbered = fresh.join(latest, "store_number", "left").withColumns(
-            {"name_number": number, "previous_name": previous}
-        )
+        arrival = Window.partitionBy("store_number", "part").orderBy(*ARRIVAL)
+        number = (F.col("names_before") + F.row_number().over(arrival)).cast("int")
+        previous = F.coalesce(F.lag("store_name").over(arrival), "name_before")
+        placed = fresh.join(self._starts(batch, fresh), ["store_number", "part"])
+        numbered = placed.withColumns({"name_number": number, "previous_name": previous})
         return flag_excluded(numbered, self.rules).select(*NUMBERED_NAME)
+
+    def _starts(self, batch: int, fresh: DataFrame) -> DataFrame:
+        """Per store and part: how many names came before it, stored or not, and the last one."""
+
+        def tally(names: DataFrame, *order: str) -> DataFrame:
+            last = F.max_by("store_name", F.struct(*order)).alias("last")
+            return names.groupBy("store_number", "part").agg(F.count("*").alias("names"), last)
+
+        stored = self.names.read(before=batch).withColumn("part", F.lit(-1))
+        tallies = tally(stored, "name_number").unionByName(tally(fresh, *ARRIVAL))
+        parts = Window.partitionBy("store_number").orderBy("part")
+        return tallies.select(
+            "store_number",
+            "part",
+            (F.sum("names").over(parts) - F.col("names")).alias("names_before"),
+            F.lag("last").over(parts).alias("name_before"),
+        )

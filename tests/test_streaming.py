@@ -117,6 +117,21 @@ def test_names_of_one_instant_are_ordered_even_across_batches(spark, home, deliv
     ]
 
 
+def test_a_store_with_very_many_names_is_numbered_across_parts(spark, home, deliver, request):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, False)
+    request.addfinalizer(lambda: spark.conf.unset(coalescing))
+    rules = frame(spark, schemas.NAME_EXCLUSIONS, "store_number store_name", ("2", "B"))
+    watch, names = NameWatch(home.root, rules), [f"NAME {number:03}" for number in range(400)]
+    first = [(name, f"2024-01-0{1 + place // 200}") for place, name in enumerate(names[:300])]
+    deliver(watch.writer, "store_name loaded_at", *reversed(first))
+    assert watch.fresh.read().select("part").distinct().count() > 1
+    deliver(watch.writer, "store_name loaded_at", *((name, "2024-01-03") for name in names))
+    watch.release_all()
+    expected = list(zip(count(2), names[1:], names))
+    assert bag(watch.alerts(), "name_number store_name previous_name") == expected
+
+
 def test_an_alert_is_withdrawn_and_raised_as_sales_come_in(spark, home, deliver):
     logged = ("1", "tea", "2024-01-01", 100, 10, "2023-12-01")
     log = frame(spark, schemas.FORECAST_LOG, " ".join(schemas.FORECAST_LOG), logged)
