@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.folders import Folder, temporary
@@ -42,9 +43,15 @@ def replace_partitioned(
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Rows in ranges, so that a task writes to few folders and a reader of one key skips files."""
+    """Rows in ranges, so that a task writes to few folders and a reader of one key skips files.
+
+    The partition that a row comes from breaks ties, so even the copies of one line are spread over
+    ranges. Unlike a random salt, it is the same when a lost task runs again.
+    """
+    if not cluster_by:
+        return rows
     order = [*partition_by, *cluster_by]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if cluster_by else rows
+    return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
 def overwrite(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:

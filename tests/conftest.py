@@ -23,6 +23,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def scaled_down(spark: SparkSession) -> SparkSession:
+    """A session that plans for kilobytes as a cluster would for gigabytes, so that skew shows."""
+    session = spark.newSession()
+    settings = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def shared() -> str:
     """The shared test tables."""
