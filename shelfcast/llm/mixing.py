@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import once, permuted, record_key, words
-from shelfcast.llm.frames import broadcast_if_few, keyed, with_offsets, with_range
+from shelfcast.llm.frames import broadcast_if_few, keyed, with_offsets, with_range, without
 from shelfcast.sources.folders import materialized
 
 RECORD = ("doc_id", "source", "text")
@@ -65,14 +65,13 @@ class Mix:
         """
         pieces = F.collect_list(F.struct("shard", "slot", "skip", "n")).alias("pieces")
         plans = self._pieces().groupBy("key", "offset").agg(pieces)
-        texts = self.docs.select(record_key(*RECORD).alias("key"), *RECORD).dropDuplicates(["key"])
 
         def cut(tokens: Column) -> Column:
             return F.transform(
                 "pieces", lambda p: p.withField("part", F.slice(tokens, p.skip + 1, p.n))
             )
 
-        parts = texts.join(plans, "key").select(
+        parts = self._distinct_records().join(plans, "key").select(
             "doc_id", "source", "offset", F.inline(once(words("text"), cut))
         )
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "part")))
@@ -94,6 +93,17 @@ class Mix:
         chosen = keyed(self.docs, record_key(*RECORD)).join(wanted, "key")
         return chosen.select(F.inline(F.array_repeat("row", F.col("times"))))
 
+    def _distinct_records(self) -> DataFrame:
+        """Each record once, with its ``key``, in a form whose hot keys a join can split.
+
+        Adaptive execution splits no join that an aggregation feeds, so only the repeated records
+        are aggregated, and those are stored.
+        """
+        records = self.docs.select(record_key(*RECORD).alias("key"), *RECORD)
+        repeated = materialized(self.packed.groupBy("key").count().where("count > 1").drop("count"))
+        single = records.join(broadcast_if_few(repeated), "key").dropDuplicates(["key"])
+        return without(records, F.col("key"), repeated).unionByName(materialized(single))
+
     def _pieces(self) -> DataFrame:
         """What each draw takes of each document: ``n`` words after the first ``skip``."""
         length = F.lit(self.recipe.block_words)

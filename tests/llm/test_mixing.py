@@ -101,6 +101,16 @@ def test_a_source_without_words_is_accounted_for_row_by_row(spark):
     assert Counter(bag(accounts, "source size target taken")) == expected
 
 
+def test_the_copies_of_one_row_are_cut_into_blocks_by_several_tasks(scaled_down, capsys):
+    rows = [(0, prose(0, 20))] * 1000 + [(n, prose(n, 20)) for n in range(1, 1001)]
+    docs = documents(scaled_down, rows)
+    blocks = mix_sources(docs, cycled_weights(docs, (1,)), Recipe(volume=1.0)).blocks()
+    uses = Counter(token for block in blocks.collect() for token in block.tokens)
+    assert uses == Counter(word for _, text in rows for word in text.split())
+    blocks.explain()
+    assert "Join(skew=true) [key" in capsys.readouterr().out
+
+
 def test_the_job_meets_every_target(spark, shared):
     _, sizes, targets, taken = zip(*totals(queries.source_mix(spark, shared)))
     assert taken == pytest.approx(targets, abs=0.5)
