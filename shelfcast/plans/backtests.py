@@ -1,6 +1,7 @@
 """Refitting at several cutoffs, so that a verdict on a model does not rest on one quarter."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,10 @@ def rolling_origin_backtest(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refit the AR(1) model at each cutoff and score the weeks that follow."""
-    run = Run(spark, source, settings)
-    panel, spec = _histories(run)
-    scored = _forecasts_and_actuals(run, fit_ar1(panel, spec, REGRESSORS, settings.horizon), spec)
+    run, cutoffs = Run(spark, source, settings), settings.backtest_cutoffs
+    panel, spec = _histories(run, cutoffs)
+    models = fit_ar1(panel, spec, REGRESSORS, settings.horizon)
+    scored = _forecasts_and_actuals(run, cutoffs, models, spec)
     actual, predicted = F.col("actual_sales"), F.col("forecast_value")
     return scored.groupBy(*spec.keys).agg(
         mae(actual, predicted).alias("mae"), mape(actual, predicted).alias("mape_pct")
@@ -35,11 +37,11 @@ def backtest_auto_models(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Repeat the automatic fit at each cutoff and set its MAPE beside two naive forecasts."""
-    run = Run(spark, source, settings)
-    panel, spec = _histories(run)
+    run, cutoffs = Run(spark, source, settings), settings.backtest_cutoffs
+    panel, spec = _histories(run, cutoffs)
     models = replace(run.auto_model, spec=spec).fit(panel, settings.horizon)
     orders = ["p", "d", "q"]
-    scored = _forecasts_and_actuals(run, models, spec, *orders, "last_value", "mean_value")
+    scored = _forecasts_and_actuals(run, cutoffs, models, spec, *orders, "last_value", "mean_value")
     actual = F.col("actual_sales")
     return scored.groupBy(*spec.keys, *orders).agg(
         F.count_if(actual > 0).cast("int").alias("positive_weeks"),
@@ -52,17 +54,20 @@ def backtest_auto_models(
 def calibrate_intervals(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn from the earlier backtests how wide intervals must be for each class of demand.
+    """Learn from the same weeks of earlier years how wide intervals must be per class of demand.
+
+    Errors are larger in busy seasons, so those of the quarters just before would not carry over.
 
     One row per class, with its multiplier of the standard error and the share of holdout weeks
     that the normal and the calibrated interval then cover. A class whose past errors give no
     multiplier has none, and no calibrated coverage.
     """
-    run = Run(spark, source, settings)
-    panel, spec = _histories(run)
+    run, cutoffs = Run(spark, source, settings), settings.yearly_cutoffs
+    panel, spec = _histories(run, cutoffs)
     models = replace(run.auto_model, spec=spec).fit(panel, settings.horizon)
     classes = demand_pattern_classes(panel, spec).select(*spec.keys, "demand_class")
-    scored = materialized(_forecasts_and_actuals(run, models, spec).join(classes, list(spec.keys)))
+    aligned = _forecasts_and_actuals(run, cutoffs, models, spec)
+    scored = materialized(aligned.join(classes, list(spec.keys)))
 
     is_holdout = F.col("cutoff_week") == settings.cutoff
     multipliers = interval_multipliers(scored.where(~is_holdout), ["demand_class"], settings.level)
@@ -78,14 +83,16 @@ def calibrate_intervals(
     return by_class.agg(F.count("*").alias("forecasts"), *coverages)
 
 
-def _histories(run: Run) -> tuple[DataFrame, SeriesSpec]:
+def _histories(run: Run, cutoffs: list[date]) -> tuple[DataFrame, SeriesSpec]:
     weeks = run.settings.training
-    panel, spec = at_cutoffs(run.totals(weeks), WEEKLY, weeks.first, run.settings.backtest_cutoffs)
+    panel, spec = at_cutoffs(run.totals(weeks), WEEKLY, weeks.first, cutoffs)
     return run.flagged(panel, weeks), spec
 
 
-def _forecasts_and_actuals(run: Run, models: DataFrame, spec: SeriesSpec, *keep: str) -> DataFrame:
+def _forecasts_and_actuals(
+    run: Run, cutoffs: list[date], models: DataFrame, spec: SeriesSpec, *keep: str
+) -> DataFrame:
     settings = run.settings
-    scored = Span(settings.backtest_cutoffs[0], settings.holdout.last)
+    scored = Span(cutoffs[0], settings.holdout.last)
     forecasts = forecast(models, run.calendar(scored), spec, settings.horizon, keep=keep)
     return with_actuals(forecasts, run.totals(scored), WEEKLY)

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from math import ceil
 
-from shelfcast.series import WEEKS_PER_QUARTER, Span, monday_of, years
+from shelfcast.series import WEEKS_PER_QUARTER, WEEKS_PER_YEAR, Span, monday_of, years
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class Settings:
         builtin_holidays: work those holidays out by rule instead of reading ``region_holidays``.
         paydays: the days of the month on which wages arrive.
         ranking_since, ranking_size: the first year and the length of the revenue rankings.
-        backtests: the number of cutoffs, one horizon apart, at which backtests refit.
+        backtests: the number of cutoffs at which backtests and the calibration of intervals refit.
         partition_grain: ``year``, ``month`` or ``day``; how much time a stored folder holds.
         update_grain: the same for tables that take updates, each of which rewrites whole folders.
     """
@@ -98,9 +99,17 @@ class Settings:
 
     @property
     def backtest_cutoffs(self) -> list[date]:
-        """The last learned week of each backtest, oldest first."""
+        """The last learned week of each backtest, one horizon apart and oldest first."""
+        return self._cutoffs(weeks_apart=self.horizon)
+
+    @property
+    def yearly_cutoffs(self) -> list[date]:
+        """The cutoff and the same week of the years before it, oldest first."""
+        return self._cutoffs(weeks_apart=WEEKS_PER_YEAR * ceil(self.horizon / WEEKS_PER_YEAR))
+
+    def _cutoffs(self, weeks_apart: int) -> list[date]:
         earlier = reversed(range(self.backtests))
-        return [self.cutoff - timedelta(weeks=back * self.horizon) for back in earlier]
+        return [self.cutoff - timedelta(weeks=back * weeks_apart) for back in earlier]
 
 
 DEFAULTS = Settings()

@@ -59,7 +59,10 @@ def test_a_multiplier_is_the_conformal_rank_of_all_past_errors(spark):
 def test_calibrated_intervals_hold_on_weeks_that_they_never_saw(source, result):
     report = to_pandas(result)
     assert report["forecasts"].sum() == series_weeks(source).holdout.size
-    assert 0.8 <= np.average(report["calibrated_coverage"], weights=report["forecasts"]) <= 0.95
+    coverages = report[["normal_coverage", "calibrated_coverage"]]
+    normal, calibrated = np.average((coverages - 0.9).abs(), axis=0, weights=report["forecasts"])
+    assert calibrated < normal
+    assert 0.88 <= np.average(report["calibrated_coverage"], weights=report["forecasts"]) <= 0.92
 
 
 @on_awkward_tables
