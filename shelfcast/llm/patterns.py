@@ -1,9 +1,14 @@
 """Personal data that has a fixed form, and the looser rules that annotate texts for training."""
 
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import regex
 
+Forms = Mapping[str, tuple[regex.Pattern, Callable[[str], bool]]]
+
 
 class Span(NamedTuple):
     kind: str
@@ -38,6 +43,14 @@ FORMS = {
     "card": (regex.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card),
     "phone": (regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 }
+# Those forms run on into a number that follows, such as a card's expiry date, and then fail their
+# test. These stop where a word ends. Four groups in a longer row of groups are taken for a table.
+_FOUR_GROUPS = r"(?<![0-9]{4}\x20)[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\1[0-9]{4})"
+_BEGINS, _ENDS = r"(?<![\w.+-])", r"(?![.-]?\w)"
+TIGHT_FORMS = {
+    "card": (regex.compile(rf"{_BEGINS}(?:[0-9]{{13,19}}|{_FOUR_GROUPS}){_ENDS}"), _is_card),
+    "phone": (regex.compile(rf"\+(?:[0-9][\x20().-]{{0,2}}){{8,14}}[0-9]{_ENDS}"), _is_phone),
+}
 # No form reaches across a line, and each has one of these characters.
 FORM_MARK = regex.compile(r"[0-9@]")
 
@@ -69,13 +82,13 @@ _CUED = {
 }
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, forms: Forms = FORMS) -> list[Span]:
     """The leftmost matches of each form that pass its test, by start and then in their order."""
     spans, line_end = [], 0
     while mark := FORM_MARK.search(text, line_end):
         first, line_end = text.rfind("\n", 0, mark.start()) + 1, text.find("\n", mark.start())
         line_end = len(text) if line_end < 0 else line_end
-        for kind, (form, passes) in FORMS.items():
+        for kind, (form, passes) in forms.items():
             matches = form.finditer(text, first, line_end)
             spans += [Span(kind, *match.span()) for match in matches if passes(match[0])]
     return sorted(spans, key=lambda span: span.start)
@@ -90,4 +103,5 @@ def rule_spans(text: str) -> list[Span]:
         for word in match[0].split()
     }
     words = regex.finditer(r"[\w+/-]+", text) if marked else []
-    return [Span(marked[w[0]], *w.span()) for w in words if w[0] in marked] + pattern_spans(text)
+    mentions = [Span(marked[word[0]], *word.span()) for word in words if word[0] in marked]
+    return mentions + pattern_spans(text, TIGHT_FORMS) + pattern_spans(text)

@@ -1,7 +1,8 @@
 """Finding and redacting personal data with patterns and a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The random field adds names
-and secrets, and carries a label from a telling mention to the bare ones elsewhere in the same text.
+and secrets, and numbers that the patterns lose because another number follows. It carries a label
+from a telling mention to the bare ones elsewhere in the same text.
 """
 
 from functools import partial
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import slices, structs, text_udf
 from shelfcast.llm.columns import readable_text
 from shelfcast.llm.frames import Scratch, sample_by_lot
-from shelfcast.llm.patterns import ASSIGNMENT, FORM_MARK, Span, pattern_spans, rule_spans
+from shelfcast.llm.patterns import (
+    ASSIGNMENT,
+    FORM_MARK,
+    TIGHT_FORMS,
+    Span,
+    pattern_spans,
+    rule_spans,
+)
 from shelfcast.llm.skip_chain import EDGES, LABELS, PUNCTUATION, Graph, prior_weights
 
 SPANS = "array<struct<kind string, start long, end long, by_pattern boolean>>"
@@ -83,7 +91,7 @@ def _train_round(sample: DataFrame, start: np.ndarray, kinds: set[str]) -> np.nd
         shard = shard.sort_by("lot")
         texts, weights, squares = shard["text"].combine_chunks().fill_null(""), start.copy(), 0.0
         for rows in slices(texts, most_bytes=STEP_BYTES):
-            graph = Graph(texts[rows], _pattern_spans(texts[rows]))
+            graph, _ = _graph_and_patterns(texts[rows])
             marked = [
                 [Span(s["kind"], s["start"], s["end"]) for s in spans or [] if s["kind"] in kinds]
                 for spans in shard["spans"][rows].to_pylist()
@@ -105,15 +113,17 @@ def _annotate(texts: pa.Array) -> pa.Array:
     return pa.array(spans, pa.list_(SPAN_TYPE))
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    marked = pc.match_substring_regex(texts, FORM_MARK.pattern).to_pylist()
-    return [pattern_spans(texts[i].as_py()) if mark else [] for i, mark in enumerate(marked)]
+def _graph_and_patterns(texts: pa.Array) -> tuple[Graph, list[list[Span]]]:
+    """The field over some texts, which also sees the tight forms, and the patterns' own spans."""
+    marked = pc.if_else(pc.match_substring_regex(texts, FORM_MARK.pattern), texts, "").to_pylist()
+    patterns = [pattern_spans(text) for text in marked]
+    evidence = [pattern_spans(text, TIGHT_FORMS) + spans for text, spans in zip(marked, patterns)]
+    return Graph(texts, evidence), patterns
 
 
 def _tag(texts: pa.Array, weights: np.ndarray, redact: bool) -> pa.Array:
-    patterns, strings = _pattern_spans(texts), texts.to_pylist()
-    graph = Graph(texts, patterns)
-    beliefs = graph.propagate(weights)
+    graph, patterns = _graph_and_patterns(texts)
+    beliefs, strings = graph.propagate(weights), texts.to_pylist()
     labels = np.where(graph.labels_of(patterns) > 0, 0, beliefs.nodes.argmax(axis=1))
 
     spans = [[(*span, True) for span in of_text] for of_text in patterns]

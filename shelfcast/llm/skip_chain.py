@@ -7,7 +7,7 @@ letters and digits, so their number stays linear. Loopy belief propagation gives
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -132,7 +132,10 @@ class Graph:
         title = self.shapes == list(SHAPES).index("title")
         runs_on = _fits(words.spellings.take(codes[lefts]), r"\pL$")
         same_line = words.lines[places[lefts]] == words.lines[places[lefts] + 1]
-        joined = title[lefts] & title[lefts + 1] & runs_on & same_line
+        form_goes_on = np.zeros(len(places), bool)
+        for _, nodes in self._covered(patterns):
+            form_goes_on[nodes][:-1] = True
+        joined = (title[lefts] & title[lefts + 1] & runs_on & same_line) | form_goes_on[lefts]
         hubs, repeats = self._skip_edges(cores, codes)
         self.tails, self.heads = np.append(lefts, hubs), np.append(lefts + 1, repeats)
         self.kinds = np.append(joined, np.full(len(hubs), EDGES.index("skip")))
@@ -151,12 +154,17 @@ class Graph:
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """Each node's label, if a span of its text overlaps it."""
         labels = np.zeros(len(self.owners), int)
-        for nodes, of_text in zip(map(slice, self.bounds, self.bounds[1:]), spans):
-            for kind, start, end in of_text:
-                first = np.searchsorted(self.ends[nodes], start, side="right")
-                labels[nodes][first : np.searchsorted(self.starts[nodes], end)] = LABELS.index(kind)
+        for kind, nodes in self._covered(spans):
+            labels[nodes] = LABELS.index(kind)
         return labels
 
+    def _covered(self, spans: Sequence[Sequence[Span]]) -> Iterator[tuple[str, slice]]:
+        """Each span's kind and the nodes that it overlaps."""
+        for low, high, of_text in zip(self.bounds, self.bounds[1:], spans):
+            for kind, start, end in of_text:
+                first = low + np.searchsorted(self.ends[low:high], start, side="right")
+                yield kind, slice(first, low + np.searchsorted(self.starts[low:high], end))
+
     def propagate(self, weights: np.ndarray, barred: np.ndarray | float = 0.0) -> Beliefs:
         """Pass damped sum-product messages, each sweep only from nodes that have heard news."""
         unary, pairwise = potentials(weights)

@@ -145,3 +145,18 @@ def test_the_job_digests_the_fixed_forms_and_leaves_plain_prose_alone(spark, sha
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert set(spans) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9]|AKIA", texts[row.doc_id])
+
+
+def test_a_number_that_runs_into_the_next_is_still_redacted(spark):
+    # All numbers are made up for the test; the card is the usual dummy that passes Luhn.
+    expected = {
+        "call +1 (202) 555-0143 192.0.2.173 now": "call [PHONE] [IP] now",
+        "pay 4111 1111 1111 1111 12/29, thanks": "pay [CARD] 12/29, thanks",
+        "order 1234567890123456 4111111111111111.": "order 1234567890123456 [CARD].",
+        "+1 202 555 0143 4111111111111111": "[PHONE] [CARD]",
+        "counts 2020 4111 1111 1111 1111 3000": "counts 2020 4111 1111 1111 1111 3000",
+    }
+    docs = documents(spark, enumerate(expected))
+    rows = find_personal_data(docs, fit_tagger(docs), redact=True).orderBy("doc_id").collect()
+    assert [row.redacted for row in rows] == list(expected.values())
+    assert [span.kind for row in rows for span in row.spans if span.by_pattern] == ["ip"]
