@@ -2,6 +2,8 @@
 
 Units are compared by the letters and digits of their words, in lower case, through a 64-bit digest.
 Digests are grouped over the whole corpus, the earliest occurrence stays, and the others are cut.
+Short lines also recur by chance, so theirs are cut once enough documents turn out to have them. A
+line without letters or digits, such as ``* * *``, is short and is compared by its signs.
 
 A passage pasted into the middle of a line repeats no whole line. So some runs of words are units as
 well, chosen by their content (winnowing: Schleimer, Wilkerson and Aiken, 2003) in such a way that
@@ -23,7 +25,8 @@ from shelfcast.sources.folders import materialized
 # How many line feeds between two words end a unit of each kind.
 BREAKS = {"line": 1, "paragraph": 2}
 SPANS = "array<struct<start int, end int>>"
-UNITS = f"firsts array<struct<digest long, start int, end int>>, repeats {SPANS}"
+OCCURRENCES = "array<struct<digest long, start int, end int, short boolean, first boolean>>"
+UNITS = f"occurrences {OCCURRENCES}, repeats {SPANS}"
 
 
 @dataclass(frozen=True)
@@ -31,8 +34,9 @@ class Units:
     """What counts as a unit."""
 
     kind: str = "line"
-    least_words: int = 5  # shorter lines and paragraphs recur by chance, and stay
+    least_words: int = 5  # shorter lines and paragraphs may recur by chance
     passage_words: int | None = 50  # a repeat this long is found anywhere; None looks for none
+    least_documents: int = 5  # a short unit in this many documents is boilerplate, not chance
 
     def __post_init__(self) -> None:
         if self.kind not in BREAKS or (self.passage_words is not None and self.passage_words < 2):
@@ -55,7 +59,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     split = text_udf(lambda texts: _units(texts, units), UNITS)("text").alias("units")
     with Scratch() as scratch:
         rows = docs.select(key, F.col(rank).alias("rank"), split).select("key", "rank", "units.*")
-        cuts = materialized(_cuts(scratch.table(numbered(rows, "row")), scratch))
+        cuts = materialized(_cuts(scratch.table(numbered(rows, "row")), units, scratch))
 
     texts = docs.select(key, "doc_id", "text").dropDuplicates(["key"]).join(cuts, "key", "left")
     returns = f"text string, removed {SPANS}, words array<long>"
@@ -69,53 +73,64 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     return cleaned.withColumns(sizes).drop("words")
 
 
-def _cuts(rows: DataFrame, scratch: Scratch) -> DataFrame:
+def _cuts(rows: DataFrame, units: Units, scratch: Scratch) -> DataFrame:
     """The spans to cut from each ``key``: its own repeats, and units that others had earlier."""
-    occurrences = rows.select("row", F.inline("firsts"))
+    occurrences = rows.select("row", F.inline("occurrences"))
     shared = occurrences.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     place = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "key", "row")
     places = rows.groupBy("key").agg(F.min(place).alias("place")).select("place", "place.row")
     contested = scratch.table(scratch.join_back(occurrences, shared, "digest").join(places, "row"))
 
-    earliest = contested.groupBy("digest").agg(F.min("place")["row"].alias("earliest"))
-    later = scratch.join_back(contested, earliest, "digest").where("row != earliest")
+    summary = contested.groupBy("digest").agg(
+        F.min("place")["row"].alias("earliest"),
+        (F.count_if("first") >= units.least_documents).alias("common"),
+    )
+    telling = scratch.join_back(contested, summary, "digest").where("common OR NOT short")
+    later = telling.where("row != earliest OR NOT first")
     spans = later.select("place.key", "start", "end").union(rows.select("key", F.inline("repeats")))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
 
 def _units(texts: pa.Array, units: Units) -> pa.Array:
-    """Each text's ``UNITS``: the first of each digest, and the spans of those that repeat it."""
+    """Each text's ``UNITS``: the first of each digest, and the spans of those that repeat it.
+
+    Only the whole corpus tells whether a short unit goes, so all its occurrences are listed.
+    """
     whole = Words.of(texts)
     words = whole.normalised()
     phrases = Phrases(words)
     found = [_separated_units(whole, words, phrases, units)]
     if units.passage_words:
         found.append(_winnowed_units(words, phrases, units.passage_words // 2))
-    owners, digests, starts, ends = (np.concatenate(parts) for parts in zip(*found))
+    owners, digests, starts, ends, short = (np.concatenate(parts) for parts in zip(*found))
 
     order = np.lexsort((-ends, starts, digests, owners))
     owners, digests = owners[order], digests[order].view(np.int64)
     starts, ends = starts[order].astype(np.int32), ends[order].astype(np.int32)
     first = changes(owners, digests)
+    group = np.cumsum(first) - 1
+    short = (np.bincount(group, ~short[order]) == 0)[group]
     # A run that overlaps its own first occurrence, as in "ha ha ha ...", leaves that one whole.
-    clear = np.maximum(starts, ends[first][np.cumsum(first) - 1] + 1)
-    repeat = clear < ends
-    firsts = structs(digest=digests[first], start=starts[first], end=ends[first])
+    clear = np.maximum(starts, ends[first][group] + 1)
+    repeat, listed = (clear < ends) & ~short, first | short
+    occurrences = structs(digest=digests, start=starts, end=ends, short=short, first=first)
     return structs(
-        firsts=lists(firsts, owners[first], len(texts)),
+        occurrences=lists(occurrences.filter(listed), owners[listed], len(texts)),
         repeats=_joined(owners[repeat], clear[repeat], ends[repeat], len(texts)),
     )
 
 
 def _separated_units(whole: Words, words: Words, phrases: Phrases, units: Units) -> tuple:
-    """Owners, digests and spans of the lines or paragraphs; spans include bare punctuation."""
+    """Owners, digests, spans and shortness of lines or paragraphs; spans take in bare signs."""
     opens = changes(whole.owners) | (np.diff(whole.lines, prepend=0) >= BREAKS[units.kind])
     owners, starts, ends = whole.owners[opens], whole.starts[opens], whole.ends[np.roll(opens, -1)]
     firsts = np.searchsorted((words.owners << 32) + words.starts, (owners << 32) + starts)
     lengths = np.diff(firsts, append=len(words.codes))
-    long = lengths >= max(units.least_words, 1)
-    digests = phrases.between(firsts[long], (firsts + lengths)[long])
-    return owners[long], digests, starts[long], ends[long]
+    digests, bare = phrases.between(firsts, firsts + lengths), lengths == 0
+    if bare.any():
+        bounds = np.append(np.flatnonzero(opens), len(opens))
+        digests[bare] = Phrases(whole).between(bounds[:-1][bare], bounds[1:][bare])
+    return owners, digests, starts, ends, lengths < units.least_words
 
 
 def _winnowed_units(words: Words, phrases: Phrases, width: int) -> tuple:
@@ -130,8 +145,8 @@ def _winnowed_units(words: Words, phrases: Phrases, width: int) -> tuple:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     firsts = least[changes(least) & (least != never)] & (2**32 - 1)
-    lasts = firsts + width - 1
-    return words.owners[firsts], digests[firsts], words.starts[firsts], words.ends[lasts]
+    lasts, short = firsts + width - 1, np.zeros(len(firsts), bool)
+    return words.owners[firsts], digests[firsts], words.starts[firsts], words.ends[lasts], short
 
 
 def _joined(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_texts: int) -> pa.Array:

@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
 
 LINE = "Prices may change without any notice."
+FOOTER = "All rights reserved."
 
 
 def remaining(spark, texts: list[str], **options) -> list[str]:
@@ -22,6 +23,24 @@ def test_a_line_stays_where_it_came_first_and_its_cuts_keep_their_offsets(spark)
     assert [row.removed for row in rows] == [[(43, 81)], [(8, 8 + len(shouted) + 3)]]
 
 
+def test_a_short_footer_of_hundreds_of_documents_stays_only_where_it_came_first(spark):
+    bodies = [f"{prose(seed, 8)}\n" for seed in range(300)]
+    texts = [f"{FOOTER}\n{bodies[0]}{FOOTER.upper()}", *(body + FOOTER for body in bodies[1:])]
+    assert remaining(spark, texts) == [f"{FOOTER}\n{bodies[0]}", *bodies[1:]]
+
+
+@pytest.mark.parametrize("kind", ["line", "paragraph"])
+def test_short_units_go_once_enough_documents_have_them(spark, kind):
+    texts = ["Home\n\n* * *\n\nYes."] * 4 + ["Home\n\n* * *\n\n---"]
+    assert remaining(spark, texts, kind=kind) == [texts[0], "Yes.", "Yes.", "Yes.", "---"]
+    assert remaining(spark, texts, kind=kind, least_documents=2) == [texts[0], "", "", "", "---"]
+
+
+def test_a_document_counts_once_however_often_its_row_or_its_short_line_recurs(spark):
+    rows = [(0, "Yes.\n" * 6), (1, "Yes.")]
+    assert bag(remove_repeats(documents(spark, rows * 6)), "doc_id text") == rows
+
+
 def test_another_column_can_rank_the_documents(spark):
     docs = documents(spark, enumerate([LINE] * 3))
     ranked = docs.withColumn("age", F.when(F.col("doc_id") > 0, -F.col("doc_id")))
