@@ -132,10 +132,9 @@ def _tag(texts: pa.Array, weights: np.ndarray, redact: bool) -> pa.Array:
     continues[graph.heads[joined]] = labels[graph.heads[joined]] == labels[graph.tails[joined]]
     firsts = np.flatnonzero((labels > 0) & ~continues)
     lasts = np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
-    for first, last in zip(firsts, lasts):
-        owner = graph.owners[first]
-        start, end = _trimmed(strings[owner], int(graph.starts[first]), int(graph.ends[last]))
-        spans[owner].append((LABELS[labels[first]], start, end, False))
+    runs = zip(graph.owners[firsts], labels[firsts], graph.starts[firsts], graph.ends[lasts])
+    for owner, label, start, end in (*runs, *graph.plain_repeats(weights, labels)):
+        spans[owner].append((LABELS[label], *_trimmed(strings[owner], int(start), int(end)), False))
     for of_text in spans:
         of_text.sort(key=lambda span: span[1])
 

@@ -1,8 +1,11 @@
 """A skip-chain conditional random field over the words of some texts (Sutton and McCallum, 2004).
 
-Nodes are the words that could be personal data; words in plain lower case are fixed as ``other``.
+Nodes are the words whose shape could be that of personal data, so none in plain lower case.
 Chain edges join neighbours. Skip edges join each node to the first in its text with the same
 letters and digits, so their number stays linear. Loopy belief propagation gives the marginals.
+
+Plain words that repeat a tagged node then join it as leaves, each by one skip edge. They hear its
+label but send nothing back, or a few of them would outvote the cue that marked it.
 """
 
 from __future__ import annotations
@@ -107,6 +110,7 @@ class Graph:
         shapes, cues = _shapes(cores), _cues(cores)
         places = np.flatnonzero(shapes[words.codes] != PLAIN)
         codes = words.codes[places]
+        self._words, self._cores, self._places = words, cores, places
         self.owners, self.shapes = words.owners[places], shapes[codes]
         self.starts, self.ends = words.starts[places], words.ends[places]
         self.bounds = bounds_of(self.owners, len(texts))
@@ -136,19 +140,21 @@ class Graph:
         for _, nodes in self._covered(patterns):
             form_goes_on[nodes][:-1] = True
         joined = (title[lefts] & title[lefts + 1] & runs_on & same_line) | form_goes_on[lefts]
-        hubs, repeats = self._skip_edges(cores, codes)
+        hubs, repeats = self._skip_edges(places)
         self.tails, self.heads = np.append(lefts, hubs), np.append(lefts + 1, repeats)
         self.kinds = np.append(joined, np.full(len(hubs), EDGES.index("skip")))
 
-    def _skip_edges(self, cores: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _skip_edges(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges among the words at ``places``, from the first listed of a form to the others."""
+        cores, codes, owners = self._cores, self._words.codes[places], self._words.owners[places]
         distinct, of_node = np.unique(codes, return_inverse=True)
         bare = pc.replace_substring_regex(cores.take(distinct), rf"^\S*{ASSIGNMENT}|['’]s$", "")
         forms = letters_and_digits(bare).dictionary_encode()
         telling = _fits(forms.dictionary, rf"^\pL\pL|.{{{LEAST_SKIP_DIGITS}}}")
         form = forms.indices.to_numpy()[of_node]
         nodes = np.flatnonzero(telling[form])
-        nodes = nodes[np.lexsort((form[nodes], self.owners[nodes]))]
-        first = changes(self.owners[nodes], form[nodes])
+        nodes = nodes[np.lexsort((form[nodes], owners[nodes]))]
+        first = changes(owners[nodes], form[nodes])
         return nodes[first][np.cumsum(first) - 1][~first], nodes[~first]
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
@@ -192,6 +198,19 @@ class Graph:
             due = np.flatnonzero(pending)
         return Beliefs(nodes, messages, senders[due])
 
+    def plain_repeats(self, weights: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+        """Owner, label, start and end of each plain word that the nodes' ``labels`` reach."""
+        words, tagged = self._words, np.flatnonzero(labels)
+        plain = np.isin(words.owners, self.owners[tagged])
+        plain[self._places] = False
+        places = np.append(self._places[tagged], np.flatnonzero(plain))
+        hubs, repeats = self._skip_edges(places)
+        to_leaf = (hubs < len(tagged)) & (repeats >= len(tagged))
+        favoured = potentials(weights)[1][EDGES.index("skip")].argmax(axis=1)
+        heard = favoured[labels[tagged[hubs[to_leaf]]]]
+        leaves = places[repeats[to_leaf]][heard > 0]
+        return zip(words.owners[leaves], heard[heard > 0], words.starts[leaves], words.ends[leaves])
+
     def gradient(self, weights: np.ndarray, labels: np.ndarray, barred: np.ndarray) -> np.ndarray:
         """The slope of the labels' log likelihood: features seen, less those that were expected."""
         beliefs = self.propagate(weights, barred)

@@ -103,6 +103,18 @@ def test_a_label_reaches_distant_similar_words_only_over_skip_edges(spark, weigh
     assert redacted(spark, chain_only, text) == [text.replace("Ilse Varga", "[NAME]")]
 
 
+def test_a_label_reaches_every_lower_case_repeat_in_its_own_text(spark, weights):
+    # The password and the name are made up for the test.
+    cases = {
+        "password=correcthorse or (correcthorse).": "password=[SECRET] or ([SECRET]).",
+        "é varga, Dr. Ilse Varga took ilse's pen": "é [NAME], Dr. [NAME] took [NAME]'s pen",
+        "pwd=correcthorse" + " or correcthorse" * 300: "pwd=[SECRET]" + " or [SECRET]" * 300,
+        "no cue for correcthorse, Varga or varga": "no cue for correcthorse, Varga or varga",
+    }
+    for field in (prior_weights(), weights):
+        assert redacted(spark, field, *cases) == list(cases.values())
+
+
 def test_fixed_forms_and_secrets_are_redacted_and_lookalikes_stay(spark, weights):
     cases = {
         "é a.b@mail.example, 10.0.0.1 or +1 (202) 555-0100.": "é [EMAIL], [IP] or [PHONE].",
