@@ -59,6 +59,12 @@ def test_series_are_shuffled_only_as_sparse_sums(large, awkward, name, python_st
     assert not re.search("CartesianProduct|NestedLoop|Exchange SinglePartition", plan)
 
 
+def test_no_packed_array_is_rebuilt_for_each_of_its_periods(large, awkward):
+    plan = plan_of(JOBS["backtest_auto_models"](large, awkward))
+    assert "lambdafunction" in plan
+    assert not re.search(r"rows#\d+\.\w+\[lambda", plan)
+
+
 def test_lines_are_summed_before_they_meet_a_large_roster(large, awkward):
     plan = plan_of(Run(large, awkward).cleaned_sums(DEFAULTS.days))
     above_scan = plan[: plan.index("invoice_lines")]
