@@ -1,6 +1,9 @@
 """The NumPy steps on series that are built to break them."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -47,6 +50,22 @@ def test_the_automatic_fit_stays_finite_with_redundant_regressors(scale, d, trad
     assert all(np.isfinite(values).all() for values in fit.values())
 
 
+def test_a_newton_step_runs_through_time_once(monkeypatch):
+    errors = np.random.default_rng(3).normal(size=(50, 4))
+    monkeypatch.setattr(arma, "deconvolve", Mock(wraps=arma.deconvolve))
+    arma._newton_step(errors, np.full((2, 4), 0.3), np.ones((2, 4), dtype=bool))
+    assert arma.deconvolve.call_count == 1
+
+
+@pytest.mark.parametrize("weights", [[], [0, 0], [0.5], [0.5, 0], [0, 0.2], [0.5, -0.2, 0.1]])
+@pytest.mark.parametrize("periods", [1, 2, 30])
+def test_filters_agree_with_a_plain_convolution(weights, periods):
+    x, block_weights = SERIES[:periods], for_each_series(np.array(weights, dtype=float))
+    expected = np.array([np.convolve(column, [1, *weights])[:periods] for column in x.T]).T
+    assert_allclose(arma.convolve(x, block_weights), expected, atol=1e-12)
+    assert_allclose(arma.deconvolve(expected, block_weights), x, atol=1e-12)
+
+
 def test_a_search_says_whether_its_fits_settled(monkeypatch):
     shocks = np.random.default_rng(2).normal(size=(300, 5))
     arguments = shocks[1:] + 0.8 * shocks[:-1], np.zeros(5, dtype=int), 3, 1
