@@ -72,6 +72,10 @@ def test_lines_are_summed_before_they_meet_a_large_roster(large, awkward):
     assert join < shuffle < partial_sum
 
 
+def test_level_shifts_measure_each_stretch_once(large, awkward):
+    assert plan_of(JOBS["adjust_level_shifts"](large, awkward)).count("var_pop(") == 1
+
+
 def test_copies_of_a_forecast_are_thinned_before_the_shuffle(large, awkward):
     plan = plan_of(JOBS["forecast_rollup"](large, awkward))
     assert re.search(r"WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
