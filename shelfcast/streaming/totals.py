@@ -8,7 +8,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,7 +22,6 @@ from shelfcast.series import DAILY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder, temporary
 from shelfcast.sources.schemas import INVOICE_LINES, SERIES, ddl
-from shelfcast.sources.tables import clustered
 from shelfcast.sources.warehouse import DatedTable
 from shelfcast.streaming.landing import replay
 from shelfcast.streaming.state import for_each_batch
@@ -30,6 +29,9 @@ from shelfcast.streaming.state import for_each_batch
 # What makes two rows the same line: everything but the time of arrival.
 LINE_IDENTITY = {name: kind for name, kind in INVOICE_LINES.items() if name != "loaded_at"}
 
+# Repeated fingerprints are marked in at most 2 ** SIEVE_BITS words, which every executor gets.
+SIEVE_BITS = 20
+
 WEEK_TOTAL = {
     "week_start": "date",
     **SERIES,
@@ -86,52 +88,92 @@ def stream_drop_resent_lines(
 
 
 class SeenLines:
-    """Every distinct line so far with its ``fingerprint``, by month of sale and then by batch."""
+    """Every distinct line so far, by month of sale and then by batch."""
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
-    def fingerprints(self, days: Collection[date], before: int) -> DataFrame:
+    def lines(self, days: Collection[date], before: int) -> DataFrame:
         """Those of some days of sale from earlier batches. No other month is even listed."""
         months = {f"month={day:%Y%m}" for day in days}.intersection(self.folder.names())
-        schema = ddl({"date": "date", "fingerprint": "binary", "batch": "bigint"})
-        reader = self.folder.spark.read.schema(schema)
+        reader = self.folder.spark.read.schema(ddl({**LINE_IDENTITY, "batch": "bigint"}))
         if months:
             reader = reader.option("basePath", self.folder.path)
         stored = reader.parquet(*(f"{self.folder.path}/{month}" for month in months))
         listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        return stored.where(f"batch < {before} AND date IN ({listed})").select("fingerprint")
+        return stored.where(f"batch < {before} AND date IN ({listed})").select(*LINE_IDENTITY)
+
+    def fingerprints(self, days: Collection[date], before: int) -> DataFrame:
+        """The ``fingerprint`` of each line of those days from earlier batches."""
+        return self.lines(days, before).select(_fingerprint())
 
     def append(self, batch: int, lines: DataFrame) -> None:
-        """Store a batch's lines, over those of an earlier attempt at it."""
+        """Store a batch's lines from where they lie, over those of an earlier attempt at it."""
         month = F.year("date") * 100 + F.month("date")
         placed = lines.withColumns({"month": month, "batch": F.lit(batch)})
-        writer = clustered(placed, ["month", "batch"], ["date", "fingerprint"]).write
-        writer = writer.partitionBy("month", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, "overwrite")
+        writer = placed.write.partitionBy("month", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
 
 
 def count_lines_once(lines: DataFrame, seen: SeenLines, table: DatedTable) -> DataStreamWriter:
-    """Append each batch's new lines to ``seen``, and count them and the copies in ``table``."""
+    """Append each batch's new lines to ``seen``, and count them and the copies in ``table``.
+
+    A line whose fingerprint occurs once is new. Only the others are shuffled and compared in full.
+    """
     spark = table.folder.spark
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*LINE_IDENTITY)), 256))
 
     def add(rows: DataFrame, batch: int) -> None:
-        counted = rows.groupBy(*LINE_IDENTITY).agg(F.count("*").alias("copies"))
-        with temporary(counted.withColumn("fingerprint", fingerprint), spark) as arrived:
-            sold_on = [day for (day,) in arrived.select("date").distinct().collect()]
-            stored = seen.fingerprints(sold_on, before=batch)
-            new = arrived.join(stored, "fingerprint", "left_anti").drop("copies")
-
-            # Every arrived copy counts as resent, less one for each line that proved to be new.
-            days = period_totals(
-                new.unionByName(arrived.select(*DAILY.grain, "copies"), allowMissingColumns=True),
-                DAILY,
-                line_count=F.count_if(F.isnull("copies")),
-                resent_rows=F.sum(F.coalesce("copies", F.lit(-1))),
-            ).select(*DAY_TOTAL)
-            table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
-            seen.append(batch, new)
+        sold_on = [day for (day,) in rows.select("date").distinct().collect()]
+        fingerprints = seen.fingerprints(sold_on, before=batch).union(rows.select(_fingerprint()))
+        with temporary(_sieve(fingerprints), spark) as sieve:
+            alike, unique = _sifted(rows, sieve)
+            stored, _ = _sifted(seen.lines(sold_on, before=batch), sieve)
+            with temporary(_compared(stored, alike), spark) as compared:
+                once = unique.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
+                arrived, is_new = compared.unionByName(once), F.col("is_new")
+                days = period_totals(
+                    arrived.withColumn("sale_dollars", F.when(is_new, F.col("sale_dollars"))),
+                    DAILY,
+                    line_count=F.count_if(is_new),
+                    resent_rows=F.sum(F.col("copies") - is_new.cast("int")),
+                ).select(*DAY_TOTAL)
+                table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
+                seen.append(batch, arrived.where(is_new).select(*LINE_IDENTITY))
 
     dated = filter_filled(lines, *DAILY.grain).select(*LINE_IDENTITY)
     return for_each_batch(dated, table.folder, add)
+
+
+def _fingerprint() -> Column:
+    """A hash that all copies of a line share, and now and then different lines too."""
+    return F.xxhash64(*LINE_IDENTITY).alias("fingerprint")
+
+
+def _sieve_place() -> dict[str, Column]:
+    """The ``word`` of the sieve that a fingerprint belongs to, and its two ``bits`` there."""
+    bits = (f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in (0, 6))
+    word = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS)
+    return {"word": word, "bits": F.expr(" | ".join(bits))}
+
+
+def _sieve(fingerprints: DataFrame) -> DataFrame:
+    """A Bloom filter of the fingerprints that occur more than once, as ``marks`` by ``word``."""
+    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
+    return repeated.withColumns(_sieve_place()).groupBy("word").agg(F.bit_or("bits").alias("marks"))
+
+
+def _sifted(lines: DataFrame, sieve: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that may have a copy, and those that certainly have none."""
+    placed = lines.select("*", _fingerprint()).withColumns(_sieve_place())
+    marked = placed.join(F.broadcast(sieve), "word", "left")
+    caught = F.expr("(marks & bits) <=> bits")
+    return marked.where(caught).select(*LINE_IDENTITY), marked.where(~caught).select(*LINE_IDENTITY)
+
+
+def _compared(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each distinct line that arrived, with its number of ``copies`` and whether it ``is_new``."""
+    both = stored.withColumn("copies", F.lit(0)).union(arrived.withColumn("copies", F.lit(1)))
+    counted = both.groupBy(*LINE_IDENTITY).agg(
+        F.sum("copies").alias("copies"), (F.min("copies") == 1).alias("is_new")
+    )
+    return counted.where(F.col("copies") > 0)

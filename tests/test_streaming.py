@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.jobs import JOBS
@@ -84,6 +85,23 @@ def test_copies_are_recognised_across_batches_but_a_shared_id_is_no_copy(home, d
     assert all("month=202001" in file for file in of_one_day.inputFiles())
 
 
+def test_only_lines_with_a_copy_are_compared_in_full(spark):
+    ids = [*range(1000), 3, 3, 500]
+    lines = frame(spark, schemas.INVOICE_LINES, "line_id", *zip(ids)).drop("loaded_at")
+    alike, unique = totals._sifted(lines, totals._sieve(lines.select(totals._fingerprint())))
+    assert bag(alike, "line_id") == [(3,), (3,), (3,), (500,), (500,)]
+    assert unique.count() == 998
+
+
+def test_different_lines_with_one_fingerprint_all_count(home, deliver, monkeypatch):
+    monkeypatch.setattr(totals, "_fingerprint", lambda: F.xxhash64("date").alias("fingerprint"))
+    table, seen = home.dated("days", "date"), totals.SeenLines(home.root / "seen")
+    consume = partial(totals.count_lines_once, seen=seen, table=table)
+    deliver(consume, "line_id date sale_dollars", (1, "2020-01-06", 1), (2, "2020-01-06", 10))
+    deliver(consume, "line_id date sale_dollars", (2, "2020-01-06", 10), (3, "2020-01-06", 100))
+    assert bag(table.read(), "line_count resent_rows daily_sales") == [(3, 1, 111.0)]
+
+
 def test_a_closed_week_is_written_once_and_never_changes(home, deliver):
     books, columns = WeeklyBooks(home.root), "date loaded_at sale_dollars"
     deliver(books.writer, columns, ("2024-01-01", "2024-01-14 23:59:59", 1))
