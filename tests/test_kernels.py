@@ -88,3 +88,10 @@ def test_ragged_arrays_pass_through_blocks_unchanged(spark):
     counted = F.sequence("id", F.col("id") + F.col("id") % 5).cast("array<double>")
     rows = spark.range(2 * BLOCK_SERIES + 1, numPartitions=1).select(counted, echo(counted))
     assert all(tuple(back) == (sent, sent[-1]) for sent, back in rows.collect())
+
+
+def test_a_block_is_sent_back_before_the_next_is_computed(spark):
+    kernel = Mock(side_effect=lambda y: {"last": y[-1]})
+    blocks = series_udf(kernel, "last double", block=4).func(iter([pa.array(10 * [[1.0, 2.0]])]))
+    assert (len(next(blocks)), kernel.call_count) == (4, 1)
+    assert [len(block) for block in blocks] == [4, 2]
