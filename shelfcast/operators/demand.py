@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import periods_between, week_of
 from shelfcast.functions.money import cents, total
-from shelfcast.operators.panels import period_totals
+from shelfcast.operators.panels import period_totals, spread_series
 from shelfcast.series import (
     DAILY,
     WEEK,
@@ -82,7 +82,7 @@ def grain_sparsity(sales: DataFrame, days: Span) -> DataFrame:
     )
     by_period = (
         period_totals(sales, DAILY, days)
-        .repartition(*DAILY.keys)
+        .transform(spread_series, DAILY)
         .select("*", F.inline(each_grain))
         .groupBy(*DAILY.keys, "grain", "periods", "period")
         .agg(F.sum(DAILY.value).alias("sales"))
