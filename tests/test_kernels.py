@@ -66,6 +66,36 @@ def test_filters_agree_with_a_plain_convolution(weights, periods):
     assert_allclose(arma.deconvolve(expected, block_weights), x, atol=1e-12)
 
 
+@pytest.mark.parametrize("width", [1, arma.FEW_SERIES - 1, arma.FEW_SERIES])
+@pytest.mark.parametrize("periods", [3, 16, 405])
+def test_recursions_are_undone_in_narrow_and_wide_blocks(width, periods):
+    random = np.random.default_rng(4)
+    x, weights = random.normal(size=(periods, width)), random.uniform(-0.2, 0.2, (5, width))
+    assert_allclose(arma.deconvolve(arma.convolve(x, weights), weights), x, atol=1e-12)
+
+
+def test_a_few_series_do_not_take_a_step_for_every_period(monkeypatch):
+    monkeypatch.setattr(arma, "np", Mock(wraps=np))
+    arma.deconvolve(np.ones((900, 2)), np.full((1, 2), 0.5))
+    assert len(arma.np.mock_calls) < 100
+
+
+def test_series_share_the_work_on_equal_terms_and_are_fitted_as_if_alone(monkeypatch):
+    calendar = terms.CalendarTerms(7, SEASONS[:2], [range(-1400, 99, 365)], holiday_window=1)
+    y = SERIES + np.random.default_rng(5).normal(size=SERIES.shape)
+    trading, flags = for_each_series(1.0 + 0 * T), for_each_series(1.0 * FLAG)
+    last_day = np.zeros(len(SHAPES), dtype=int)
+    trading[:30, 1], flags[:, 2], last_day[3] = 0, FLAG[::-1], 7
+    y[:20, 4] = trading[:20, 4] = flags[:20, 4] = np.nan
+    inputs = y, trading, last_day, flags
+    monkeypatch.setattr(np.linalg, "inv", Mock(wraps=np.linalg.inv))
+    together = terms.remove_calendar(calendar, *inputs)["u"]
+    assert sum(len(call.args[0]) for call in np.linalg.inv.call_args_list) == 5
+    for at in range(len(SHAPES)):
+        alone = terms.remove_calendar(calendar, *(values[..., [at]] for values in inputs))["u"]
+        assert_allclose(together[:, [at]], alone, atol=1e-6)
+
+
 def test_a_search_says_whether_its_fits_settled(monkeypatch):
     shocks = np.random.default_rng(2).normal(size=(300, 5))
     arguments = shocks[1:] + 0.8 * shocks[:-1], np.zeros(5, dtype=int), 3, 1
