@@ -1,4 +1,4 @@
-"""The NumPy steps that column expressions cannot state: recursions in time and iterative fits.
+"""The NumPy steps of the models: recursions in time, iterative fits and what prepares them.
 
 Spark builds, spreads and joins the series; a kernel sees one block of them at a time.
 """
