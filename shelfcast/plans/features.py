@@ -15,6 +15,7 @@ from shelfcast.operators.panels import condensed, fill_between, period_totals, s
 from shelfcast.plans.run import Run
 from shelfcast.series import DAILY, DAY, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.sizing import size_for_stage
 from shelfcast.sources.warehouse import DatedTable
 
 # How the status of a finished refresh begins; callers match on these words.
@@ -122,6 +123,8 @@ def refresh_tables(run: Run, through: Stage = WEEKS, resume: bool = False) -> li
         table = stage.stored_in(run)
         keeping = keeping and table.has_applied(number)
         rows = table.read() if keeping else table.replace(build(rows), number, stage is DAYS)
+        if keeping and stage is STAGED:
+            size_for_stage(rows)
         done.append(Refreshed(stage, "kept" if keeping else "built", rows))
         if stage is through:
             break
