@@ -25,6 +25,7 @@ from shelfcast.series import SERIES_KEYS, WEEK, WEEKLY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.schemas import REGRESSOR_PLANS
+from shelfcast.sources.sizing import size_for_stage
 
 SCORING_MODELS, PUBLISHING_MODELS = "scoring_models", "publishing_models"
 
@@ -133,7 +134,7 @@ def forecast_end_to_end(
 def _weekly(run: Run, stored: bool) -> DataFrame:
     if not stored:
         return run.weekly_features(modelled=True)
-    return run.in_scope(WEEKS.stored_in(run).read(), modelled=True)
+    return run.in_scope(size_for_stage(WEEKS.stored_in(run).read()), modelled=True)
 
 
 def _trained(run: Run, retrain: bool, from_weekly: bool) -> DataFrame:
