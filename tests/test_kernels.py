@@ -96,6 +96,35 @@ def test_series_share_the_work_on_equal_terms_and_are_fitted_as_if_alone(monkeyp
         assert_allclose(together[:, [at]], alone, atol=1e-6)
 
 
+def test_series_with_equal_filters_share_the_work_of_the_joint_fit(monkeypatch):
+    calendar = terms.CalendarTerms(7, SEASONS[:2], [range(-1400, 99, 365)], holiday_window=1)
+    y = SERIES + np.random.default_rng(6).normal(size=SERIES.shape)
+    d, last_day = np.zeros((2, len(SHAPES)), dtype=int)
+    ar, ma = np.zeros((2, 1, len(SHAPES)))
+    d[:4], ar[0, 4], ma[0, 0] = 1, 0.5, -0.4
+    inputs = d, ar, ma, y, for_each_series(1.0 + 0 * T), last_day, for_each_series(1.0 * FLAG)
+    monkeypatch.setattr(np.linalg, "inv", Mock(wraps=np.linalg.inv))
+    together = terms.fit_jointly(calendar, 3, *inputs)
+    assert sum(len(call.args[0]) for call in np.linalg.inv.call_args_list) == 4
+    for at in range(len(SHAPES)):
+        alone = terms.fit_jointly(calendar, 3, *(values[..., [at]] for values in inputs))
+        for name, values in alone.items():
+            assert_allclose(together[name][..., [at]], values, atol=1e-6, err_msg=name)
+
+
+def test_a_model_comes_back_with_its_paths_and_without_its_history():
+    calendar = terms.CalendarTerms(7, SEASONS[:2], [range(-1400, 99, 365)], holiday_window=1)
+    zero, no_terms = np.zeros(len(SHAPES), dtype=int), np.zeros((1, len(SHAPES)))
+    inputs = calendar, 12, zero, no_terms, no_terms, SERIES, for_each_series(1.0 + 0 * T), zero
+    paths, whole = terms.fit_paths(*inputs), terms.fit_jointly(*inputs)
+    assert all(values.size <= 12 * len(SHAPES) for values in paths.values())
+    seasonal = whole["yearly"] + whole["quarterly"]
+    unflagged = whole["base"] + whole["regional"] + whole["window"] + seasonal
+    assert_allclose(paths["base_path"], unflagged[-12:], atol=1e-12)
+    assert_allclose(paths["seasonal_path"], seasonal[-12:])
+    assert_allclose(paths["regional_path"], whole["regional"][-12:])
+
+
 def test_a_search_says_whether_its_fits_settled(monkeypatch):
     shocks = np.random.default_rng(2).normal(size=(300, 5))
     arguments = shocks[1:] + 0.8 * shocks[:-1], np.zeros(5, dtype=int), 3, 1
