@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.models import upkeep
 from shelfcast.models.forecasting import forecast
 from shelfcast.operators.evaluation import with_actuals
-from shelfcast.operators.panels import fill_gaps, period_totals
+from shelfcast.operators.panels import fill_gaps, pack, period_totals, spread_series
 from shelfcast.plans.run import Run
 from shelfcast.series import SERIES_KEYS, WEEKLY, WEEKS_PER_YEAR, Span
 from shelfcast.settings import DEFAULTS, Settings
@@ -67,7 +67,7 @@ def retrain_on_drift(
     ``target`` a later run carries on from the models in service and skips finished reviews.
     """
     run = Run(spark, source, settings, target)
-    totals = materialized(run.totals(settings.complete_weeks))
+    totals = materialized(_packed(run.totals(settings.complete_weeks)))
     service = run.warehouse.dated("models_in_service", time=None)
     if not service.exists():
         service.replace(_fit(run, totals, settings.training, WEEKS_PER_YEAR))
@@ -91,13 +91,16 @@ def review_models(run: Run, service: DatedTable, totals: DataFrame, week: date)
     trial, and the challenger is ``promoted`` only if its error there is the smaller; otherwise it
     is ``rejected``. A model that would not reach to the next review is ``renewed`` in any case, a
     series that has begun to sell is ``enrolled``, and the other series are ``steady``.
+
+    ``totals`` has a row per series and week, or per series with arrays ``periods`` and ``sales``.
     """
     learned = run.settings.training.through(week - timedelta(weeks=REVIEW_WEEKS))
     watched, trial = Span(learned[-REVIEW_WEEKS], learned.last), learned.following(REVIEW_WEEKS)
+    recent = materialized(_by_week(totals).where(watched.through(trial.last).covers(WEEKLY.time)))
 
     def outcomes(models: DataFrame, weeks: Span) -> DataFrame:
         forecasts = forecast(models, run.calendar(weeks), WEEKLY, len(weeks), start=weeks.first)
-        return with_actuals(forecasts, totals.where(weeks.covers(WEEKLY.time)), WEEKLY)
+        return with_actuals(forecasts, recent.where(weeks.covers(WEEKLY.time)), WEEKLY)
 
     champions = service.read()
     scores = materialized(upkeep.drift_scores(outcomes(champions, watched), WEEKLY))
@@ -126,9 +129,23 @@ def _review_name(week: date) -> str:
     return f"review of {week}"
 
 
+def _packed(totals: DataFrame) -> DataFrame:
+    """Weekly totals as one row per series, which is far cheaper to pick out and to shuffle."""
+    return pack(spread_series(totals, WEEKLY), WEEKLY, sales=F.col(WEEKLY.value))
+
+
+def _by_week(totals: DataFrame) -> DataFrame:
+    """Totals with a row per week, whether or not they were packed."""
+    if WEEKLY.time in totals.columns:
+        return totals
+    weeks = F.inline(F.arrays_zip("periods", "sales"))
+    return totals.select(*KEYS, weeks.alias(WEEKLY.time, WEEKLY.value))
+
+
 def _fit(run: Run, totals: DataFrame, weeks: Span, horizon: int | None = None) -> DataFrame:
     """Stored at once, since laying a table out in ranges reads its rows twice."""
-    panel = run.flagged(fill_gaps(totals, WEEKLY, weeks), weeks)
+    placed = _by_week(spread_series(totals, WEEKLY))
+    panel = run.flagged(fill_gaps(placed, WEEKLY, weeks, spread=False), weeks)
     return materialized(run.auto_model.fit(panel, horizon or run.settings.horizon))
 
 

@@ -7,11 +7,13 @@ import pyarrow.compute as pc
 import pytest
 
 from shelfcast.jobs import JOBS
+from shelfcast.operators.panels import fill_gaps
 from shelfcast.plans import model_upkeep
 from shelfcast.plans.run import Run
 from shelfcast.settings import DEFAULTS, Settings
 from tests import awkward as made_up
 from tests.support import KEYS, assert_same_rows, bag, run_sql
+from tests.test_plans import plan_of
 
 CHANGES_SQL = """
     SELECT store_number, category_name,
@@ -83,6 +85,26 @@ def test_a_challenger_serves_only_if_the_drift_lasts(spark, tmp_path):
     assert bag(model_upkeep.retrain_on_drift(spark, source, target), columns) == reviews
 
 
+def test_the_fits_of_a_review_move_whole_series_and_not_their_weeks(
+    scaled_down, tmp_path, monkeypatch
+):
+    steps_by_week = []
+
+    def recorded(*arguments, **options):
+        filled = fill_gaps(*arguments, **options)
+        steps_by_week.append(plan_of(filled).partition("Generate inline")[0])
+        return filled
+
+    monkeypatch.setattr(model_upkeep, "fill_gaps", recorded)
+    weeks = list(DEFAULTS.complete_weeks)
+    lines = [made_up.line(week, "old", "tea", 100) for week in weeks]
+    lines += [made_up.line(week, "new", "tea", 50) for week in weeks[-6:]]
+    source = made_up.write_source(tmp_path, invoice_lines=lines)
+    reviews = model_upkeep.retrain_on_drift(scaled_down, source, settings=Settings(horizon=8))
+    assert bag(reviews, "store_number decision") == [("new", "enrolled"), ("old", "steady")]
+    assert ["Exchange" in steps or "Join" in steps for steps in steps_by_week] == [False, False]
+
+
 def test_reviews_go_on_past_a_year_and_take_in_new_series(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(model_upkeep, "REVIEW_WEEKS", 20)
     weeks = list(DEFAULTS.complete_weeks)
