@@ -65,6 +65,13 @@ def test_no_packed_array_is_rebuilt_for_each_of_its_periods(large, awkward):
     assert not re.search(r"rows#\d+\.\w+\[lambda", plan)
 
 
+def test_anomalies_unpack_only_the_arrays_that_they_read(large, awkward):
+    plan = plan_of(JOBS["detect_sales_anomalies"](large, awkward))
+    after_the_fit = plan[: plan.index("ArrowEvalPython")]
+    assert "errors" in after_the_fit
+    assert not re.search("yearly|regional|arrays_zip", after_the_fit)
+
+
 def test_lines_are_summed_before_they_meet_a_large_roster(large, awkward):
     plan = plan_of(Run(large, awkward).cleaned_sums(DEFAULTS.days))
     above_scan = plan[: plan.index("invoice_lines")]
