stream_drop_resent_lines: add a batch to the totals in one sum

Symptom: Each batch's daily totals were stored, read back three times and joined twice with the stored totals before being summed again.
Evidence: On 7.56 million lines the job read 72.8 million rows in 45 scans and 64 stages; sampling for the write ran the anti join a second time.
Fix: Sum the batch's rows, less their copies, straight into the totals of the months that its dates already name; a first load skips the search for dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2660 -> 2053 s, shuffle 6.28 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 7.31 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 252 -> 242 MB; at 6 GB of input CPU 13603 -> 10617 s, shuffle 39.63 -> 29.72 GB, spill 0.00 -> 0.00 GB, read 50.14 -> 44.87 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 327 -> 258 MB; with hot keys, at 1 GB of input CPU 2534 -> 2030 s, shuffle 5.61 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 7.49 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 252 -> 239 MB.

@@ -109,15 +109,25 @@ class DatedTable(Table):
         self._swap_in_pending()
 
     def upsert(
-        self, change: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+        self,
+        change: str,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        dates: DataFrame | None = None,
     ) -> None:
         """Merge rows into the table by series and time, creating it if need be.
 
         ``resolve`` receives the new rows together with the stored rows of the same keys, and
         returns one row per key.
+
+        A caller that has all ``dates`` of the rows at hand spares storing the rows and looking up
+        their keys. Either side is then read once, and ``resolve`` receives every stored row of the
+        folders concerned, so it must leave alone a row that has no partner.
         """
         if not self.exists():
             self.replace(resolve(rows), change)
+        elif dates is not None:
+            self.rewrite(change, self.periods_of(dates), lambda old: resolve(old.unionByName(rows)))
         elif not self.has_applied(change):
             with temporary(rows, self.folder.spark) as new:
                 key = F.struct(*self._order)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.functions.money import MONEY
+from shelfcast.functions.money import MONEY, or_zero
 from shelfcast.operators.calendars import WEEK_FLAGS, week_holiday_flag, week_payday_flag
 from shelfcast.operators.corrections import add_up
 from shelfcast.operators.filters import filter_filled
@@ -119,26 +119,24 @@ def count_lines_once(lines: DataFrame, seen: SeenLines, table: DatedTable) -> Da
     """Append each batch's new lines to ``seen``, and count them and the copies in ``table``.
 
     A line whose fingerprint occurs once is new. Only the others are shuffled and compared in full.
+    The totals take every row for a line and take the copies back, so they need no fingerprints.
     """
     spark = table.folder.spark
 
     def add(rows: DataFrame, batch: int) -> None:
-        sold_on = [day for (day,) in rows.select("date").distinct().collect()]
+        # The dates pick the stored lines and totals to open. A first load has none of either.
+        has_past = batch > 0 or table.exists()
+        dates = rows.where(F.lit(has_past)).select("date").distinct().toArrow()
+        sold_on = dates["date"].to_pylist()
         fingerprints = seen.fingerprints(sold_on, before=batch).union(rows.select(_fingerprint()))
         with temporary(_sieve(fingerprints), spark) as sieve:
             alike, unique = _sifted(rows, sieve)
             stored, _ = _sifted(seen.lines(sold_on, before=batch), sieve)
             with temporary(_compared(stored, alike), spark) as compared:
-                once = unique.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
-                arrived, is_new = compared.unionByName(once), F.col("is_new")
-                days = period_totals(
-                    arrived.withColumn("sale_dollars", F.when(is_new, F.col("sale_dollars"))),
-                    DAILY,
-                    line_count=F.count_if(is_new),
-                    resent_rows=F.sum(F.col("copies") - is_new.cast("int")),
-                ).select(*DAY_TOTAL)
-                table.upsert(f"batch {batch}", days, partial(add_up, keys=DAILY.grain))
-                seen.append(batch, arrived.where(is_new).select(*LINE_IDENTITY))
+                entries = _taken_back(compared).unionByName(_as_lines(rows))
+                table.upsert(f"batch {batch}", entries, _day_totals, spark.createDataFrame(dates))
+                first_copies = compared.where("is_new").select(*LINE_IDENTITY)
+                seen.append(batch, first_copies.unionByName(unique))
 
     dated = filter_filled(lines, *DAILY.grain).select(*LINE_IDENTITY)
     return for_each_batch(dated, table.folder, add)
@@ -177,3 +175,27 @@ def _compared(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), (F.min("copies") == 1).alias("is_new")
     )
     return counted.where(F.col("copies") > 0)
+
+
+def _as_lines(rows: DataFrame) -> DataFrame:
+    """What each row adds to its day's totals if it is no copy."""
+    return rows.withColumns(
+        {"line_count": F.lit(1), "resent_rows": F.lit(0), DAILY.value: F.col("sale_dollars")}
+    ).select(*DAY_TOTAL)
+
+
+def _taken_back(compared: DataFrame) -> DataFrame:
+    """Daily sums that move the copies out of the lines and their dollars, into ``resent_rows``."""
+    resent = F.col("copies") - F.col("is_new").cast("int")
+    return period_totals(
+        compared.where(resent > 0),
+        DAILY,
+        line_count=-F.sum(resent),
+        resent_rows=F.sum(resent),
+        daily_sales=F.sum(-resent * F.col("sale_dollars")),
+    ).select(*DAY_TOTAL)
+
+
+def _day_totals(entries: DataFrame) -> DataFrame:
+    """One row per series and day. Only the net dollars, without copies, have to fit the column."""
+    return add_up(entries, DAILY.grain).withColumn(DAILY.value, or_zero(DAILY.value))

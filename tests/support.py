@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.series import SERIES_KEYS, Span, monday_of
 from shelfcast.sources import schemas
@@ -116,6 +117,22 @@ def store_ranges(folder: Path) -> list[tuple[str, str]]:
     return sorted((min(numbers), max(numbers)) for numbers in stores)
 
 
+class ReadCounter:
+    """Counts the rows that Spark really reads of a table, over all the jobs that use it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._total = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._total.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        total = self._total
+        counted = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+        return rows.where(counted())
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with a view for every table in a folder."""
     with duckdb.connect() as database:

@@ -1,6 +1,7 @@
 """Streams under other batch boundaries, repeated batches, disorder and restarts."""
 
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from functools import partial
 from itertools import count
 
@@ -22,7 +23,8 @@ from shelfcast.streaming.landing import catch_up, stream_lines
 from shelfcast.streaming.name_watch import NameWatch
 from shelfcast.streaming.state import Snapshot
 from tests import awkward as made_up
-from tests.support import assert_same_rows, bag, day, frame, run_sql, sales
+from tests.support import ReadCounter, assert_same_rows, bag, day, frame, run_sql, sales
+from tests.test_plans import plan_of
 
 
 @pytest.fixture
@@ -102,6 +104,56 @@ def test_different_lines_with_one_fingerprint_all_count(home, deliver, monkeypat
     assert bag(table.read(), "line_count resent_rows daily_sales") == [(3, 1, 111.0)]
 
 
+@pytest.fixture
+def counting(home, monkeypatch):
+    """A table of daily totals, and the function that adds a batch of lines to it."""
+    monkeypatch.setattr(totals, "for_each_batch", lambda rows, table, handle: handle)
+    table, seen = home.updated("days", "date"), totals.SeenLines(home.root / "seen")
+    return table, totals.count_lines_once(sales(home.root.spark), seen, table)
+
+
+def test_a_first_batch_is_not_searched_for_dates_to_look_up(spark, counting):
+    (table, add), reads = counting, ReadCounter(spark)
+    add(reads.watch(sales(spark, ("2020-01-06", "1", "tea", 5)).drop("loaded_at")), 0)
+    assert reads.rows <= 4
+    assert bag(table.read(), "line_count resent_rows daily_sales") == [(1, 0, 5.0)]
+
+
+def test_a_batch_joins_the_stored_totals_in_one_pass(spark, counting, monkeypatch):
+    table, add = counting
+    line = sales(spark, ("2020-01-06", "1", "tea", 5)).drop("loaded_at")
+    add(line, 0)
+    plans, write = [], table._write
+
+    def explain_and_write(rows, folder):
+        plans.append(plan_of(rows))
+        write(rows, folder)
+
+    monkeypatch.setattr(table, "_write", explain_and_write)
+    add(line, 1)
+    (plan,) = plans
+    assert "Join" not in plan and "xxhash64" not in plan
+    # The stored totals and the compared lines; the batch itself is not in a file here.
+    assert plan.count("FileScan") == 2
+    assert bag(table.read(), "line_count resent_rows daily_sales") == [(1, 1, 5.0)]
+
+
+def test_copies_with_null_or_huge_dollars_or_null_keys_are_taken_back_exactly(home, deliver):
+    table, seen = home.updated("days", "date"), totals.SeenLines(home.root / "seen")
+    consume = partial(totals.count_lines_once, seen=seen, table=table)
+    most = Decimal("9999999999999999.99")
+    lines = [("2020-01-06", None), ("2020-02-06", most), ("2020-02-07", -3), (None, 1)]
+    deliver(consume, "date sale_dollars", *2 * lines[3:])
+    deliver(consume, "date sale_dollars", *3 * lines)
+    deliver(consume, "date sale_dollars", *lines[:2])
+    assert dict(table.read().dtypes) == totals.DAY_TOTAL
+    assert sorted(map(tuple, table.read().drop(*schemas.SERIES).collect())) == [
+        (day("2020-01-06"), 1, 3, 0),
+        (day("2020-02-06"), 1, 3, most),
+        (day("2020-02-07"), 1, 2, -3),
+    ]
+
+
 def test_a_closed_week_is_written_once_and_never_changes(home, deliver):
     books, columns = WeeklyBooks(home.root), "date loaded_at sale_dollars"
     deliver(books.writer, columns, ("2024-01-01", "2024-01-14 23:59:59", 1))
