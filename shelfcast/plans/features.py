@@ -112,17 +112,18 @@ def refresh_tables(run: Run, through: Stage = WEEKS, resume: bool = False) -> li
     number = started[-1] if resume and started else f"{len(started) + 1:06d}"
     run.warehouse.root.mark("refresh", number)
 
+    ranged = {STAGED: False, DAYS: True, WEEKS: run.warehouse.grain == "year"}
     builders = {
         STAGED: lambda _: _staged_rows(run),
         DAYS: lambda staged: _daily_rows(run, run.cleaned(condensed(staged, DAY))),
-        WEEKS: weekly_from_daily,
+        WEEKS: lambda daily: weekly_from_daily(daily, ranged[WEEKS]),
     }
     done: list[Refreshed] = []
     rows, keeping = None, True
     for stage, build in builders.items():
         table = stage.stored_in(run)
         keeping = keeping and table.has_applied(number)
-        rows = table.read() if keeping else table.replace(build(rows), number, stage is DAYS)
+        rows = table.read() if keeping else table.replace(build(rows), number, ranged[stage])
         if keeping and stage is STAGED:
             size_for_stage(rows)
         done.append(Refreshed(stage, "kept" if keeping else "built", rows))

@@ -1,5 +1,6 @@
 """The chain of stored tables: refreshing, resuming and running from end to end."""
 
+import re
 from datetime import UTC, datetime
 from itertools import pairwise
 
@@ -8,8 +9,11 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import AnalysisException
 
+from shelfcast.operators.features import daily_panel, weekly_from_daily
 from shelfcast.plans import features, production
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources import schemas
+from shelfcast.sources.folders import materialized
 from shelfcast.statements import statements
 from tests import awkward as made_up
 from tests.support import (
@@ -18,10 +22,13 @@ from tests.support import (
     bag,
     data_files,
     day,
+    frame,
     run_sql,
+    sales,
     store_ranges,
     to_pandas,
 )
+from tests.test_plans import plan_of
 
 STATEMENT_OF = {
     "staged_sales": "stage_sales",
@@ -74,6 +81,39 @@ def test_resume_keeps_what_this_refresh_finished_and_nothing_older(spark, awkwar
     assert bag(features.resume_refresh(spark, awkward, target), "action") == 3 * [("kept",)]
 
 
+@pytest.fixture(scope="module")
+def odd_days(spark):
+    """A daily table of repeated, cancelled, null and keyless lines, some in a week of two years."""
+    lines = sales(
+        spark,
+        *2 * [("2019-12-31", "new year", "tea", 1)],
+        ("2020-01-01", "new year", "tea", 10),
+        ("2021-03-09", "returned", "tea", 5),
+        ("2021-03-10", "returned", "tea", -5),
+        ("2021-03-09", "no dollars", "", None),
+        ("2021-03-09", None, "tea", 7),
+        ("2017-01-01", "both ends", "tea", 2),
+        ("2024-12-31", "both ends", "tea", -3),
+    )
+    holidays = frame(spark, schemas.HOLIDAY_DATES, "holiday_date", ("2020-01-01",), ("2022-07-04",))
+    return materialized(daily_panel(lines, holidays, DEFAULTS))
+
+
+def test_empty_weeks_and_flags_are_added_after_the_last_shuffle(odd_days):
+    plan = plan_of(weekly_from_daily(odd_days, ranged=True))
+    series, _, _ = plan.partition("BroadcastExchange")
+    filled, _, sparse = series.partition("Generate explode")
+    assert "Exchange" not in filled
+    assert "Not(EqualTo(daily_sales,0.00))" in sparse
+    assert not re.search("holiday|payday", sparse)
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "date BETWEEN '2019-06-05' AND '2021-01-02'"])
+def test_weeks_filled_in_ranges_equal_the_roll_up_of_every_day(odd_days, kept):
+    daily = odd_days.where(kept)
+    assert_same_rows(*(weekly_from_daily(daily, ranged).toArrow() for ranged in (True, False)))
+
+
 def test_end_to_end_stores_every_stage_and_summarises_them(spark, awkward, tmp_path):
     summary = to_pandas(production.forecast_end_to_end(spark, awkward, tmp_path), *KEYS)
     assert_stages_are_right(spark, awkward, tmp_path)
