@@ -74,9 +74,10 @@ def merge_corrections(table: DatedTable, batch: str, changes: DataFrame) -> None
         # Recorded first: if the batch stops here, its own record does not hold back its retry.
         record = ledger / f"batch=x{sha256(batch.encode()).hexdigest()}"
         replace_table(winners.select(*corrections.VERSION), record.path)
-        leaving = corrections.replaced_lines(table.read(), winners).select("date")
-        entering = corrections.replacement_lines(winners).select("date")
-        periods = table.periods_of(leaving.union(entering))
+        periods = table.periods_of(corrections.replacement_lines(winners))
+        # A folder that lines enter is rewritten anyway, so only the others are searched.
+        others = table.read(table.periods() - periods)
+        periods |= table.periods_of(corrections.replaced_lines(others, winners))
         table.rewrite(batch, periods, lambda lines: corrections.apply_corrections(lines, winners))
 
 

@@ -11,7 +11,7 @@ from shelfcast.series import WEEKLY
 from shelfcast.sources import schemas
 from shelfcast.statements import statements
 from tests import awkward as made_up
-from tests.support import assert_same_rows, bag, data_files, frame, run_sql, sales
+from tests.support import ReadCounter, assert_same_rows, bag, data_files, frame, run_sql, sales
 
 
 def test_corrections_applied_again_under_a_new_name_change_nothing(spark, awkward, tmp_path):
@@ -64,6 +64,37 @@ def test_the_latest_change_wins_in_whatever_batch_it_comes(spark, awkward, tmp_p
     assert bag(table.read(), "line_id sale_dollars") == [(1, 300), (3, 7), (4, 1), (4, 1)]
 
 
+def test_replaced_lines_are_sought_only_in_months_that_no_line_enters(
+    spark, awkward, tmp_path, monkeypatch
+):
+    lines = [(number, "2023-01-05") for number in range(10, 60)]
+    lines += [(1, "2023-02-05"), (1, "2023-02-05"), (1, None), (2, None), (3, "2023-03-05")]
+    stored = frame(spark, schemas.INVOICE_LINES, "line_id date", *lines)
+    table = Run(spark, awkward, target=tmp_path).warehouse.updated("lines", "date")
+    table.replace(corrections.uncorrected(stored))
+    march = data_files(tmp_path / "lines/period=202303")
+    searched, search = ReadCounter(spark), corrections.replaced_lines
+    monkeypatch.setattr(
+        corrections, "replaced_lines", lambda rows, winners: search(searched.watch(rows), winners)
+    )
+
+    def merge(batch: str, *rows: tuple) -> None:
+        changes = frame(spark, schemas.LINE_CORRECTIONS, "line_id is_deleted date", *rows)
+        incremental.merge_corrections(table, batch, changes)
+
+    merge("moves", (1, False, "2023-01-09"), (4, False, "2023-04-05"), (10, True, None))
+    assert searched.rows == 5
+    merge("nothing")
+    merge("only deletions", (2, True, None), (99, True, None))
+    assert data_files(tmp_path / "lines/period=202303") == march
+
+    before = searched.rows
+    everywhere = [(1, "2023-04-01"), (3, "2023-01-01"), (4, "2023-03-01"), (5, None)]
+    merge("every month", *((number, False, when) for number, when in everywhere))
+    assert searched.rows == before
+    assert bag(table.read(), "line_id date") == everywhere + lines[1:50]
+
+
 def test_one_late_line_rewrites_one_month_once(spark, awkward, tmp_path):
     run = Run(spark, awkward, target=tmp_path)
     table = run.warehouse.updated("days", "date")
